@@ -45,5 +45,5 @@ def run_steps(
             time.sleep(retry_delay.total_seconds())
             counts = step.run()
         entry = dict(zip(JOURNAL.names, (step_no, step.name, *counts), strict=True))
-        files.write_new_text(spark, entry_path, json.dumps(entry) + "\n")
+        files.write_new(spark, entry_path, json.dumps(entry).encode())
     return spark.read.schema(JOURNAL).json(journal_path).orderBy("step_no")

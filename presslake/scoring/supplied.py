@@ -47,12 +47,17 @@ class ModelScorer:
         return rows.withColumn("verdict", verdict("model_text"))
 
 
-def term_weight_scorer(terms: DataFrame) -> ModelScorer:
-    """A ``TermWeightModel`` over a word list, which like any model has to fit in memory."""
+def term_weights(terms: DataFrame) -> dict[str, int]:
+    """A word list as the parameters of a model, which like any model has to fit in memory."""
     listed = terms.select("term", "weight").take(MAX_MODEL_TERMS + 1)
     if len(listed) > MAX_MODEL_TERMS:
         raise ValueError(f"over {MAX_MODEL_TERMS} terms; WordListScorer takes a list of any length")
-    weights = {row.term: row.weight for row in listed}
+    return {row.term: row.weight for row in listed}
+
+
+def term_weight_scorer(terms: DataFrame) -> ModelScorer:
+    """A ``TermWeightModel`` over a word list."""
+    weights = term_weights(terms)
     # This model gains nothing from batches, and single texts waste no work when one fails.
     return ModelScorer(lambda: TermWeightModel(weights), batch_size=1)
 

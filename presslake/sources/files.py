@@ -45,13 +45,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file under a hidden name first, so that no reader sees half of it."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, child(location.getParent().toString(), f"_{location.getName()}.draft"))
     stream = system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
