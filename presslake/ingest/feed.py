@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from presslake.functions.json import json_object
 from presslake.functions.rows import once
@@ -14,17 +14,12 @@ FIRST_ERROR_STATUS = 400
 # Enough of a listed article to tell whether it can be sent.
 LISTING = schema_of(title=TEXT, url=TEXT)
 
-# Fields with a default are variants, which keep an explicit null apart from an absent key.
-ARTICLE = schema_of(
-    LISTING,
-    source=schema_of(name=TEXT),
-    description=VariantType(),
-    author=VariantType(),
-    publishedAt=VariantType(),
-)
+# The whole article. Unlike a struct, a map keeps an explicit null apart from an absent key.
+ARTICLE = MapType(TEXT, TEXT)
+ARTICLE_SOURCE = schema_of(name=TEXT)
 
 
-def parse_responses(responses: DataFrame, article: StructType = ARTICLE) -> DataFrame:
+def parse_responses(responses: DataFrame, article: StructType | MapType = ARTICLE) -> DataFrame:
     """Replace each ``body`` with the array ``articles``, which is null if the poll failed.
 
     A poll failed if it has no status, an error status, or a body that is not a JSON object. An

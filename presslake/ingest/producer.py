@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.times import iso_text
-from presslake.ingest.feed import is_sendable, parse_responses
+from presslake.ingest.feed import ARTICLE_SOURCE, is_sendable, parse_responses
 from presslake.ingest.messages import encode_records
 from presslake.operators.counting import RowCounter
 from presslake.schemas import CATEGORIES
@@ -39,14 +39,14 @@ def article_records(parsed: DataFrame) -> DataFrame:
     article = F.col("article")
 
     def or_default(key: str) -> Column:
-        return F.when(article[key].isNull(), DEFAULTS[key]).otherwise(article[key].cast("string"))
+        return F.when(F.map_contains_key(article, key), article[key]).otherwise(DEFAULTS[key])
 
     return parsed.withColumn("article", F.explode(F.filter("articles", is_sendable))).select(
         F.md5(article["url"]).alias("article_id"),
         article["title"].alias("title"),
         or_default("description").alias("description"),
         article["url"].alias("url"),
-        article["source"]["name"].alias("source"),
+        F.from_json(article["source"], ARTICLE_SOURCE)["name"].alias("source"),
         "category",
         or_default("author").alias("author"),
         or_default("publishedAt").alias("published_at"),
