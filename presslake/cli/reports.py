@@ -91,3 +91,6 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.write.parquet(output)
     else:
         rows.show(truncate=60)
+
+
+COMMANDS = (query, dashboard, explore, live)
