@@ -4,10 +4,9 @@ import logging
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.operators.counting import sums
 from presslake.operators.joins import Lookup
 from presslake.sources.scratch import checkpoint, checkpoint_and_measure
 
@@ -21,7 +20,7 @@ class NotConverged(RuntimeError):
 def solve_linear(
     equations: DataFrame,
     links: DataFrame,
-    tolerance: float = 1e-11,
+    tolerance: float = 1e-10,
     memory: int = 10,
     max_steps: int = 500,
 ) -> DataFrame:
@@ -36,55 +35,57 @@ def solve_linear(
     """
     links = checkpoint(links)
     vector = Lookup.measure(equations.selectExpr("node", "double(diagonal)", "double(constant)"))
-    state, value = vector.table, F.expr("constant / diagonal")
-    products = np.zeros((0, 0))
-    for step in range(max_steps):
-        kept = range(max(0, step - memory + 1), step)
-        history = [f"{name}_{past}" for past in kept for name in ("result", "residual")]
-        carried = ["diagonal", "constant", *history]
-        current = state.select("node", value.alias("value"), *carried)
+
+    # The last results and residuals are arrays, newest first. So every step has the same plan,
+    # and Spark compiles it only once.
+    result = "(constant + zeroifnull(inflow)) / diagonal"
+    remembered = (
+        f"slice(array_prepend(results, {result}), 1, {memory}) AS results",
+        f"slice(array_prepend(residuals, {result} - value), 1, {memory}) AS residuals",
+    )
+    products = (f"sum(diagonal * residuals[0] * get(residuals, {age}))" for age in range(memory))
+    measures = {
+        "size": F.expr("sum(diagonal * results[0] * results[0])"),
+        "products": F.expr(f"array_compact(array({', '.join(products)}))"),
+    }
+
+    start = "constant / diagonal AS value", "array() AS results", "array() AS residuals"
+    state, gram = vector.table.selectExpr("*", *start), np.zeros((0, 0))
+    for step in range(1, max_steps + 1):
         inflow = (
-            replace(vector, table=current.select("node", "value"))
+            replace(vector, table=state.selectExpr("node", "value"))
             .join(links, ["node"], "inner")
-            .selectExpr("target AS node", "weight * value AS inflow")
+            .groupBy(F.expr("target AS node"))
+            .agg(F.expr("sum(weight * value) AS inflow"))
         )
+        advanced = state.hint("merge").join(inflow, "node", "left")
         state, measured = checkpoint_and_measure(
-            current.unionByName(inflow, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*sums("value", "inflow", *carried))
-            .selectExpr(
-                "node",
-                *carried,
-                f"(constant + zeroifnull(inflow)) / diagonal AS result_{step}",
-                f"(constant + zeroifnull(inflow)) / diagonal - value AS residual_{step}",
-            ),
-            size=F.expr(f"sum(result_{step} * result_{step})"),
-            **{
-                f"product_{past}": F.expr(f"sum(residual_{step} * residual_{past})")
-                for past in (*kept, step)
-            },
+            advanced.selectExpr("node", "diagonal", "constant", *remembered), **measures
         )
-        size, *new_products = (figure or 0.0 for figure in measured.values())
-        if new_products[-1] <= tolerance**2 * size:
-            log.info("converged in %d steps", step + 1)
-            return state.select("node", F.col(f"result_{step}").alias("value"))
-        products = _extended(products, new_products)
-        shares = zip((*kept, step), _best_blend(products))
-        value = F.expr(" + ".join(f"result_{past} * {share:.17e}" for past, share in shares))
+        if not measured["products"] or measured["products"][0] <= tolerance**2 * measured["size"]:
+            log.info("converged in %d steps", step)
+            return state.selectExpr("node", "results[0] AS value")
+        gram = _extended(gram, measured["products"])
+        state = state.withColumn("value", _blend(_best_shares(gram)))
     raise NotConverged(f"no solution within {max_steps} steps")
 
 
-def _extended(products: np.ndarray, new_products: list[float]) -> np.ndarray:
+def _blend(shares: np.ndarray) -> Column:
+    listed = ", ".join(f"{share:.17e}" for share in shares)
+    parts = f"zip_with(results, array({listed}), (result, share) -> result * share)"
+    return F.expr(f"aggregate({parts}, 0D, (total, part) -> total + part)")
+
+
+def _extended(gram: np.ndarray, products: list[float]) -> np.ndarray:
     """The residuals' matrix of dot products, with the newest added and forgotten ones dropped."""
-    size = len(new_products)
-    extended = np.pad(products, (0, 1))[-size:, -size:]
-    extended[-1, :] = extended[:, -1] = new_products
+    extended = np.pad(gram, (1, 0))[: len(products), : len(products)]
+    extended[0, :] = extended[:, 0] = products
     return extended
 
 
-def _best_blend(products: np.ndarray) -> np.ndarray:
+def _best_shares(gram: np.ndarray) -> np.ndarray:
     """Shares that add up to one and minimise the length of the blended residual."""
-    scale = 1 / np.sqrt(products.diagonal())
-    conditioned = products * np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
+    scale = 1 / np.sqrt(gram.diagonal())
+    conditioned = gram * np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
     shares = scale * np.linalg.solve(conditioned, scale)
     return shares / shares.sum()
