@@ -11,7 +11,7 @@ from presslake.session import open_session
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="presslake", description="News analytics on Apache Spark.")
+    parser = argparse.ArgumentParser("presslake", description="News analytics on Apache Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in (*batch.COMMANDS, *streams.COMMANDS, *reports.COMMANDS):
         add_command(subcommands, command)

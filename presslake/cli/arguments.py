@@ -40,7 +40,9 @@ def add_command(subcommands: Any, command: Callable[..., int | None]) -> None:
     """Register ``command`` under its name, with its docstring as the help text."""
     description = inspect.getdoc(command)
     parser = subcommands.add_parser(
-        command.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+        command.__name__.replace("_", "-"),
+        help=description.splitlines()[0],
+        description=description,
     )
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
@@ -51,8 +53,9 @@ def add_command(subcommands: Any, command: Callable[..., int | None]) -> None:
 
     def run(spark: SparkSession, options: Options) -> int | None:
         def value(parameter: inspect.Parameter) -> Any:
-            composite = COMPOSITES.get(parameter.annotation)
-            return composite.build(spark, options, parameter.name) if composite else options[parameter.name]
+            if composite := COMPOSITES.get(parameter.annotation):
+                return composite.build(spark, options, parameter.name)
+            return options[parameter.name]
 
         return command(spark, *map(value, parameters))
 
@@ -79,7 +82,7 @@ def _settings_file(path: str) -> dict[str, str]:
 def _declare_location(parser: argparse.ArgumentParser, name: str, forms: str) -> None:
     parser.add_argument(f"--{name}", required=True, help=forms)
     parser.add_argument(
-        f"--{name}-settings", type=_settings_file, metavar="FILE", help="JSON object of connection options"
+        f"--{name}-settings", type=_settings_file, metavar="FILE", help="connection options as JSON"
     )
 
 
@@ -101,10 +104,12 @@ def _build_topic(spark: SparkSession, options: Options, name: str) -> Topic:
 
 def _declare_consumer(parser: argparse.ArgumentParser, name: str) -> None:
     _declare_topic(parser, "topic")
-    parser.add_argument("--checkpoint", required=True, help="this job's own folder for its progress")
-    parser.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="on the first start")
+    parser.add_argument("--checkpoint", required=True, help="this job's own progress folder")
+    parser.add_argument(
+        "--start", choices=(LATEST, EARLIEST), default=LATEST, help="applies to the first start"
+    )
     parser.add_argument("--interval", default=DEFAULT_INTERVAL, help="default: %(default)s")
-    parser.add_argument("--drain", action="store_true", help="end once the topic is read to its end")
+    parser.add_argument("--drain", action="store_true", help="stop at the end of the topic")
 
 
 def _build_consumer(spark: SparkSession, options: Options, name: str) -> Consumer:
@@ -114,10 +119,10 @@ def _build_consumer(spark: SparkSession, options: Options, name: str) -> Consume
 
 def _declare_scorer(parser: argparse.ArgumentParser, name: str) -> None:
     choice = parser.add_mutually_exclusive_group(required=True)
-    choice.add_argument("--word-list", metavar="PATH", help="score with Parquet rows of term and weight")
-    choice.add_argument("--network", metavar="FOLDER", help="score with a pretrained ONNX export")
-    choice.add_argument("--trained-model", metavar="FOLDER", help="score with a model from `train`")
-    choice.add_argument("--model-factory", metavar="MODULE:NAME", help="score with your own Python model")
+    choice.add_argument("--word-list", metavar="PATH", help="Parquet rows of term and weight")
+    choice.add_argument("--network", metavar="FOLDER", help="a pretrained ONNX export")
+    choice.add_argument("--trained-model", metavar="FOLDER", help="a model saved by `train`")
+    choice.add_argument("--model-factory", metavar="MODULE:NAME", help="your own Python model")
 
 
 def _build_scorer(spark: SparkSession, options: Options, name: str) -> Scorer:

@@ -43,7 +43,9 @@ def clean(spark: SparkSession, bronze: str, silver: str, run_date: date | None =
     run_cleaner(BRONZE_LAYER.read(spark, bronze), silver, run_date or utc_today())
 
 
-def merge_silver(spark: SparkSession, bronze: str, silver: str, run_date: date | None = None) -> None:
+def merge_silver(
+    spark: SparkSession, bronze: str, silver: str, run_date: date | None = None
+) -> None:
     """Merge newly loaded bronze rows into silver."""
     MergedSilver(spark, silver).merge_from_layer(bronze, run_date or utc_today())
 
@@ -58,13 +60,17 @@ def rescore(spark: SparkSession, gold: str, category: str, scorer: Scorer) -> No
     rescore_category(spark, gold, category, scorer)
 
 
-def score_new_texts(spark: SparkSession, bronze: str, gold: str, verdicts: str, scorer: Scorer) -> None:
+def score_new_texts(
+    spark: SparkSession, bronze: str, gold: str, verdicts: str, scorer: Scorer
+) -> None:
     """Store a verdict for each bronze description, scoring only those that never had one."""
     articles, archive = BRONZE_LAYER.read(spark, bronze), GOLD_LAYER.read(spark, gold)
     VerdictStore(spark, verdicts).resolve(articles, archive, scorer)
 
 
-def update_archive(spark: SparkSession, bronze: str, gold: str, archive: str, scorer: Scorer) -> None:
+def update_archive(
+    spark: SparkSession, bronze: str, gold: str, archive: str, scorer: Scorer
+) -> None:
     """Merge deliveries into the archive by url, which starts from gold, and score what changed."""
     by_url = UrlArchive(spark, archive)
     if by_url.table.position() is None:
@@ -113,13 +119,20 @@ def validate(spark: SparkSession, warehouse: Store) -> int:
     return 1 if failed else 0
 
 
-def sync(spark: SparkSession, warehouse: Store, replica: Store, tables: str = SERVED_TABLES) -> None:
+def sync(
+    spark: SparkSession, warehouse: Store, replica: Store, tables: str = SERVED_TABLES
+) -> None:
     """Replace tables in the replica with those of the warehouse."""
-    replication.sync_tables(warehouse, replica, [TableName.parse(name) for name in tables.split(",")])
+    chosen = [TableName.parse(name) for name in tables.split(",")]
+    replication.sync_tables(warehouse, replica, chosen)
 
 
 def sync_changes(
-    spark: SparkSession, warehouse: Store, replica: str, table: str = RAW_GOLD_NAME, keys: str = "article_id"
+    spark: SparkSession,
+    warehouse: Store,
+    replica: str,
+    table: str = RAW_GOLD_NAME,
+    keys: str = "article_id",
 ) -> None:
     """Send only the changed rows of one warehouse table to a replica folder."""
     wanted = warehouse.read(TableName.parse(table))
@@ -137,7 +150,8 @@ def daily(
 ) -> None:
     """Clean, enrich and sync; run it again with the same date to resume after a stop."""
     site = Site.under(lake, warehouse, replica)
-    journal = refresh(spark, site, scorer, run_date or utc_today(), timedelta(seconds=retry_seconds))
+    retry_delay = timedelta(seconds=retry_seconds)
+    journal = refresh(spark, site, scorer, run_date or utc_today(), retry_delay)
     journal.show(truncate=False)
 
 
@@ -153,7 +167,8 @@ def end_to_end(
 ) -> None:
     """Take polled responses through every job to the replica."""
     polled = spark.read.schema(FEED_RESPONSE).parquet(responses)
-    run_pipeline(polled, topic, Site.under(lake, warehouse, replica), scorer, run_date or utc_today())
+    site = Site.under(lake, warehouse, replica)
+    run_pipeline(polled, topic, site, scorer, run_date or utc_today())
 
 
 COMMANDS = (

@@ -15,7 +15,9 @@ from presslake.streaming.stays import HeadlineStays
 from presslake.warehouse.models import usable_articles
 
 
-def consume(spark: SparkSession, consumer: Consumer, bronze: str, quarantine: str | None = None) -> None:
+def consume(
+    spark: SparkSession, consumer: Consumer, bronze: str, quarantine: str | None = None
+) -> None:
     """Append the topic's messages to bronze; with a quarantine, only the usable ones."""
     if quarantine:
         landing.land_with_quarantine(consumer, bronze, quarantine).awaitTermination()
@@ -24,13 +26,18 @@ def consume(spark: SparkSession, consumer: Consumer, bronze: str, quarantine: st
 
 
 def stream_dedup(
-    spark: SparkSession, consumer: Consumer, output: str, memory_days: float = landing.DEFAULT_MEMORY.days
+    spark: SparkSession,
+    consumer: Consumer,
+    output: str,
+    memory_days: float = landing.DEFAULT_MEMORY.days,
 ) -> None:
     """Pass on each article id once."""
     landing.pass_first_deliveries(consumer, output, timedelta(days=memory_days)).awaitTermination()
 
 
-def stream_silver(spark: SparkSession, consumer: Consumer, silver: str, run_date: date | None = None) -> None:
+def stream_silver(
+    spark: SparkSession, consumer: Consumer, silver: str, run_date: date | None = None
+) -> None:
     """Keep silver current straight from the topic."""
     refining.upsert_silver(consumer, MergedSilver(spark, silver), run_date).awaitTermination()
 

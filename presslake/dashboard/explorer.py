@@ -59,15 +59,18 @@ def match_filters(articles: DataFrame, filters: DataFrame) -> DataFrame:
         wanted = wanted.withColumn(choices, F.explode(F.coalesce(listed, F.array(F.lit(_ANY)))))
         offered = offered.withColumn(choices, F.explode(own))
     found = F.isnull("lower_search") | F.col("lower_title").contains(F.col("lower_search"))
-    return offered.join(wanted, list(FACETS.values())).filter(found).select("filter_id", *articles.columns)
+    matches = offered.join(wanted, list(FACETS.values())).filter(found)
+    return matches.select("filter_id", *articles.columns)
 
 
 def shown_of_total(facts: DataFrame, filters: DataFrame, weight: Column | None = None) -> DataFrame:
-    """How many facts each saved filter shows, of how many. A row of ``facts`` counts ``weight`` times."""
+    """How many facts each saved filter shows, of how many. Each row counts ``weight`` times."""
     counted = F.zeroifnull(F.sum(F.lit(1) if weight is None else weight))
     shown = match_filters(facts, filters).groupBy("filter_id").agg(counted.alias("shown"))
     return filters.join(shown, "filter_id", "left").select(
-        "filter_id", F.zeroifnull("shown").alias("shown"), facts.agg(counted).scalar().alias("total")
+        "filter_id",
+        F.zeroifnull("shown").alias("shown"),
+        facts.agg(counted).scalar().alias("total"),
     )
 
 

@@ -36,11 +36,12 @@ def category_distribution(tallies: DataFrame) -> DataFrame:
 def trend_series(trends: DataFrame) -> DataFrame:
     """The line chart: each category's mean score by day, with points numbered oldest first."""
     point_no = F.row_number().over(Window.partitionBy("category").orderBy("publish_date"))
-    return trends.select("category", point_no.alias("point_no"), "publish_date", "avg_sentiment_score")
+    numbered = trends.withColumn("point_no", point_no)
+    return numbered.select("category", "point_no", "publish_date", "avg_sentiment_score")
 
 
 def top_sources(sources: DataFrame, limit: int = TOP_SOURCES) -> DataFrame:
-    """The busiest rows of the source dimension. A source takes a place for each of its categories."""
+    """The busiest rows of the source dimension. A source takes one place per category."""
     order = F.desc("total_articles"), F.asc_nulls_last("source_name"), F.asc_nulls_last("category")
     rank_no = F.row_number().over(Window.orderBy(*order)).alias("rank_no")
     leaders = sources.orderBy(*order).limit(limit)

@@ -23,7 +23,8 @@ def dashboard_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentiment_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The count and share of each sentiment label."""
-    return panels.sentiment_distribution(fact_tallies(read_staged(spark, sf_dir), "sentiment_label"))
+    tallies = fact_tallies(read_staged(spark, sf_dir), "sentiment_label")
+    return panels.sentiment_distribution(tallies)
 
 
 def category_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def article_explorer(
 ) -> DataFrame:
     """The facts in the chosen categories and labels, newest first."""
     staged = read_staged(spark, sf_dir)
-    return explorer.explore(models.fact_articles(staged, models.dim_sources(staged)), categories, labels)
+    facts = models.fact_articles(staged, models.dim_sources(staged))
+    return explorer.explore(facts, categories, labels)
 
 
 def explorer_shown_of_total(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def ranked_search(articles: DataFrame, searches: DataFrame, limit: int = BEST_MA
 
     All searches share one pass over the texts, and only occurrences of searched words are kept.
     """
-    wanted = searches.select("filter_id", F.explode(F.array_distinct(words("search_text"))).alias("word"))
+    search_words = F.array_distinct(words("search_text"))
+    wanted = searches.select("filter_id", F.explode(search_words).alias("word"))
     postings, corpus = checkpoint_and_measure(
         _postings(articles, wanted),
         documents=F.sum("documents"),
@@ -57,7 +58,9 @@ def _postings(articles: DataFrame, wanted: DataFrame) -> DataFrame:
     tokens = articles.select("article_id", once(words(full_text())).alias("tokens")).select(
         "article_id", F.size("tokens").alias("length"), "tokens"
     )
-    occurrences = tokens.select("article_id", "length", F.posexplode_outer("tokens").alias("place", "token"))
+    occurrences = tokens.select(
+        "article_id", "length", F.posexplode_outer("tokens").alias("place", "token")
+    )
     is_first, is_wanted = F.zeroifnull("place") == 0, F.isnotnull("word")
     return (
         join_lookup(occurrences, vocabulary, ["token"])

@@ -12,7 +12,8 @@ from presslake.warehouse.sql import (
 
 def _admits(choices: str, value: str) -> str:
     has_null = f"list_count({choices}) < len({choices})"
-    return f"({choices} IS NULL OR if({value} IS NULL, {has_null}, list_contains({choices}, {value})))"
+    listed = f"if({value} IS NULL, {has_null}, list_contains({choices}, {value}))"
+    return f"({choices} IS NULL OR {listed})"
 
 
 _MATCHES = f"""
@@ -63,7 +64,8 @@ SHOWN_OF_TOTAL = f"""
     FROM explorer_filters LEFT JOIN facts ON {_MATCHES} GROUP BY filter_id"""
 
 FIRST_PAGES = f"""
-    SELECT filter_id, (row_number() OVER newest)::INTEGER AS rank_no, article_id, title, published_at
+    SELECT filter_id, (row_number() OVER newest)::INTEGER AS rank_no,
+           article_id, title, published_at
     FROM explorer_filters JOIN ({USABLE_ARTICLES}) ON {_MATCHES}
     WINDOW newest AS (PARTITION BY filter_id ORDER BY published_at DESC, article_id)
     QUALIFY rank_no <= 20"""
@@ -76,12 +78,14 @@ MOST_RELEVANT_ARTICLES = f"""
         SELECT article_id, size, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS d
         FROM (SELECT article_id, size, unnest(tokens) AS word FROM texts)
         GROUP BY article_id, size, word),
-    wanted AS (SELECT DISTINCT filter_id, unnest({words("search_text")}) AS word FROM explorer_filters),
+    wanted AS (
+        SELECT DISTINCT filter_id, unnest({words("search_text")}) AS word FROM explorer_filters),
     matches AS (
         SELECT filter_id, article_id,
                sum(ln(1 + ((SELECT count(*) FROM texts) - d + 0.5) / (d + 0.5)) * 2.2 * f
                    / (f + 1.2 * (0.25 + 0.75 * size / (SELECT avg(size) FROM texts)))) AS relevance
         FROM frequencies JOIN wanted USING (word) GROUP BY filter_id, article_id)
-    SELECT filter_id, (row_number() OVER best)::INTEGER AS rank_no, article_id, relevance FROM matches
+    SELECT filter_id, (row_number() OVER best)::INTEGER AS rank_no, article_id, relevance
+    FROM matches
     WINDOW best AS (PARTITION BY filter_id ORDER BY round(relevance, 6) DESC, article_id)
     QUALIFY rank_no <= 10"""

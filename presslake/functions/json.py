@@ -31,10 +31,11 @@ def json_object(text: Column, schema: StructType | MapType) -> Column:
         schema_of(items=ArrayType(schema), closed=FLAG, broken=TEXT),
         _STRICT,
     )
-    intact = F.filter(
-        F.array(envelope),
-        lambda parsed: parsed["broken"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1),
-    )
+
+    def is_intact(parsed: Column) -> Column:
+        return parsed["broken"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
+
+    intact = F.filter(F.array(envelope), is_intact)
     return F.get(F.get(intact, 0)["items"], 0)
 
 

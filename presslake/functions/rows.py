@@ -8,6 +8,10 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from presslake.schemas import LONG, schema_of
+
+FINGERPRINT = schema_of(high=LONG, low=LONG)
+
 _HEX_DIGITS = "0123456789ABCDEF"
 
 
@@ -30,17 +34,13 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """Join condition between two aliased frames in which null is a key like any other."""
-    return reduce(and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))
+    matches = (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys)
+    return reduce(and_, matches)
 
 
 @dataclass(frozen=True)
 class Preference:
-    """An order among copies: ``greatest`` text first, then ``least`` values, nulls always last.
-
-    ``key`` is least for the preferred row and holds its values under their own names. So
-    ``min(key)`` picks that row as an ordinary aggregate, which is combined before the shuffle,
-    sits beside counts in the same ``groupBy`` and works on streams.
-    """
+    """An order among copies: ``greatest`` text first, then ``least`` values, nulls always last."""
 
     greatest: str
     least: tuple[str, ...]
@@ -50,8 +50,16 @@ class Preference:
         """The columns that take part, most significant first."""
         return (self.greatest, *self.least)
 
+    def order(self) -> list[Column]:
+        """The order for a window, which is the cheapest way to pick the preferred row."""
+        return [F.desc_nulls_last(self.greatest), *map(F.asc_nulls_last, self.least)]
+
     def key(self) -> Column:
-        """A struct that sorts preferred rows first."""
+        """The same order as one struct, which also holds the row's values under their names.
+
+        ``min(key)`` picks the preferred row as an ordinary aggregate. Unlike a window, that can sit
+        beside counts in one ``groupBy`` and works on streams.
+        """
         # Mirrored digits reverse the order of the bytes; the final G puts a prefix last.
         mirrored = F.translate(F.hex(self.greatest), _HEX_DIGITS, _HEX_DIGITS[::-1])
         fields = [F.coalesce(F.concat(mirrored, F.lit("G")), F.lit("H")).alias("descending")]

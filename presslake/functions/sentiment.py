@@ -50,4 +50,5 @@ def rounded_mean_score(score_units: Column, score_count: Column, places: int) ->
     """``mean_score`` rounded half up in whole numbers, so that no tie is lost to a float."""
     divisor = F.nullifzero(score_count).cast("decimal(20,0)") * 10 ** (SCORE_PLACES - places)
     doubled = F.abs(score_units).cast("decimal(20,0)") * 2
-    return F.signum(score_units) * F.call_function("div", doubled + divisor, divisor * 2) / 10**places
+    rounded = F.call_function("div", doubled + divisor, divisor * 2)
+    return F.signum(score_units) * rounded / 10**places

@@ -53,7 +53,8 @@ def from_epoch_micros(micros: Column) -> Column:
 
 def period_number(time: Column, length: timedelta) -> Column:
     """How many whole periods of the given length, in seconds, have passed since 1970."""
-    return F.floor((time - _epoch()).cast("decimal(18,6)") / int(length.total_seconds())).cast("long")
+    seconds = (time - _epoch()).cast("decimal(18,6)")
+    return F.floor(seconds / int(length.total_seconds())).cast("long")
 
 
 def as_instant(time: Column) -> Column:

@@ -33,7 +33,8 @@ def parse_responses(responses: DataFrame, article: StructType | MapType = ARTICL
         lambda element: F.from_json(element, article),
     )
     unlisted = F.when(json_object(body, schema_of(articles=TEXT)).isNotNull(), F.array())
-    return responses.withColumn("articles", once(F.coalesce(regular, irregular, unlisted))).drop("body")
+    articles = F.coalesce(regular, irregular, unlisted)
+    return responses.withColumn("articles", once(articles)).drop("body")
 
 
 def is_sendable(article: Column) -> Column:

@@ -69,6 +69,6 @@ def publish(
     topic.publish(encode_records(records))
     report = PublishReport(polls.total, polls.parts["failed"], messages.total, messages.parts)
     if report.failed_responses:
-        log.warning("%d of %d responses failed or were unreadable", report.failed_responses, polls.total)
+        log.warning("%d of %d polls failed", report.failed_responses, report.responses)
     log.info("sent %d messages: %s", report.sent, report.sent_per_category)
     return report

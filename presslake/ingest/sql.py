@@ -32,6 +32,7 @@ _FIELDS = ", ".join(f"doc ->> '{name}' AS {name}" for name in RECORD.names)
 DECODED_MESSAGES = f"""
     SELECT *, {_FIELDS}
     FROM (SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS doc
-          FROM (SELECT *, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS parsed FROM topic_messages))"""
+          FROM (SELECT *, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS parsed
+                FROM topic_messages))"""
 
 READABLE_MESSAGES = f"SELECT * FROM ({DECODED_MESSAGES}) WHERE doc IS NOT NULL"

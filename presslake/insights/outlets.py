@@ -27,7 +27,8 @@ TONE_SHRINKAGE = 10.0
 def scorecard(articles: DataFrame) -> DataFrame:
     """Each outlet's volume, reach, and balance of good and bad news."""
     confidence = F.when(is_toned() & has_valid_score(), F.col("sentiment_score"))
-    per_day = articles.groupBy(F.col("source").alias("source_name"), "category", "publish_date").agg(
+    named = articles.withColumnRenamed("source", "source_name")
+    per_day = named.groupBy("source_name", "category", "publish_date").agg(
         F.count("*").alias("article_count"),
         *label_counts(POSITIVE, NEGATIVE),
         F.count(confidence).alias("confidence_count"),
@@ -63,10 +64,13 @@ def weekly_league(articles: DataFrame, size: int = LEAGUE_SIZE) -> DataFrame:
     totals = counts.groupBy("league").agg(F.sum("article_count").alias("league_count"))
 
     next_league = F.col("league").withField("week_start", F.date_add("league.week_start", 7))
-    week_before = counts.select(next_league.alias("league"), "source_name", standing.alias("standing"))
+    week_before = counts.select(
+        next_league.alias("league"), "source_name", standing.alias("standing")
+    )
     returning = week_before.join(leaders, ["league", "source_name"], "left_semi")
+    rivals = week_before.select("league", F.col("standing").alias("rival"))
     previous_ranks = (
-        join_lookup(week_before.selectExpr("league", "standing AS rival"), returning, ["league"], "inner")
+        join_lookup(rivals, returning, ["league"], "inner")
         .groupBy("league", "source_name")
         .agg(F.count_if(F.col("rival") <= F.col("standing")).cast("int").alias("previous_rank"))
     )
@@ -86,7 +90,8 @@ def weekly_league(articles: DataFrame, size: int = LEAGUE_SIZE) -> DataFrame:
 
 def top_authors(articles: DataFrame, size: int = LEAGUE_SIZE) -> DataFrame:
     """The most published names per category. A byline with commas counts for each name in it."""
-    names = F.array_except(F.transform(F.split("author", ","), tidy), F.lit(["", DEFAULTS["author"]]))
+    nameless = F.lit(["", DEFAULTS["author"]])
+    names = F.array_except(F.transform(F.split("author", ","), tidy), nameless)
     per_author = (
         articles.withColumn("author_name", F.explode(names))
         .groupBy("category", "author_name")

@@ -51,7 +51,8 @@ ROLLING_MOOD = f"""
     WINDOW days AS (PARTITION BY category ORDER BY publish_date RANGE INTERVAL 6 DAYS PRECEDING)"""
 
 WEEKLY_TOTALS = f"""
-    SELECT ['week_category', 'week', 'category', 'total'][grouping(week_start, category) + 1] AS grain,
+    SELECT ['week_category', 'week', 'category', 'total'][grouping(week_start, category) + 1]
+               AS grain,
            week_start, category, count(*) AS article_count, count(DISTINCT source) AS source_count,
            {LABEL_COUNTS}
     FROM (SELECT *, {week_start("publish_date")} AS week_start FROM ({USABLE_ARTICLES}))
@@ -72,7 +73,8 @@ VOLUME_SPIKES = f"""
 TRENDING_WORDS = f"""
     WITH daily AS (
         SELECT publish_date, word, count(DISTINCT article_id) AS article_count
-        FROM (SELECT article_id, publish_date, unnest({words("title")}) AS word FROM ({USABLE_ARTICLES}))
+        FROM (SELECT article_id, publish_date, unnest({words("title")}) AS word
+              FROM ({USABLE_ARTICLES}))
         GROUP BY ALL),
     rated AS (
         SELECT this.publish_date, this.word, this.article_count,

@@ -26,14 +26,14 @@ def story_groups(bronze: DataFrame) -> DataFrame:
         .select(F.col("url").alias("node"), headline("title").alias("group"))
         .distinct()
     )
-    linked = connected_components(titled.filter(F.isnotnull("group")))
+    linked = checkpoint(connected_components(titled.filter(F.isnotnull("group"))))
     stories = linked.groupBy("component").agg(
         F.min("node").alias("story_url"), F.count("*").alias("story_size")
     )
     return (
         titled.select("node")
         .distinct()
-        .join(join_lookup(linked, stories, ["component"]), "node", "left")
+        .join(join_lookup(linked, stories, ["component"], counted_in="story_size"), "node", "left")
         .select(
             F.col("node").alias("url"),
             F.coalesce("story_url", "node").alias("story_url"),
@@ -57,7 +57,7 @@ def influence(articles: DataFrame, damping: float = DAMPING) -> DataFrame:
         .count()
     )
     outgoing = reprinted.groupBy("node").agg(F.sum("count").alias("outgoing"))
-    links = join_lookup(reprinted, outgoing, ["node"]).select(
+    links = join_lookup(reprinted, outgoing, ["node"], counted_in="outgoing").select(
         "node", "target", (damping * F.col("count") / F.col("outgoing")).alias("weight")
     )
     outlets = (

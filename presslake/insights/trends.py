@@ -40,7 +40,8 @@ def rolling_mood(articles: DataFrame) -> DataFrame:
 
 def weekly_totals(articles: DataFrame) -> DataFrame:
     """Articles, outlets and labels per week and category, with every subtotal."""
-    per_outlet = articles.groupBy(week_start("publish_date").alias("week_start"), "category", "source").agg(
+    week = week_start("publish_date").alias("week_start")
+    per_outlet = articles.groupBy(week, "category", "source").agg(
         F.count("*").alias("article_count"), *label_counts(*LABELS)
     )
     totals = per_outlet.cube("week_start", "category").agg(
@@ -55,7 +56,7 @@ def weekly_totals(articles: DataFrame) -> DataFrame:
 def volume_spikes(
     articles: DataFrame, days: int = BASELINE_DAYS, threshold: float = SPIKE_DEVIATIONS
 ) -> DataFrame:
-    """Days on which a category's count lies over ``threshold`` deviations above the ``days`` before.
+    """Days whose count lies over ``threshold`` deviations above the category's ``days`` before.
 
     Days without articles count as zero. The deviation is at least 1, so that a handful of
     articles in a quiet category is no spike.

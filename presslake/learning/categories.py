@@ -14,7 +14,9 @@ def classify_categories(gold: DataFrame, first_test_run: date, model_path: str)
     """Train on the earlier runs' articles in a known category, save the model, predict the rest."""
     known = F.isnotnull("category") & F.col("category").isin(*CATEGORIES)
     is_example = known & (F.col("processing_date") < first_test_run)
-    examples = gold.filter(is_example).select(full_text().alias("text"), F.col("category").alias("label"))
+    examples = gold.filter(is_example).select(
+        full_text().alias("text"), F.col("category").alias("label")
+    )
     others = gold.filter(~is_example)
     predicted = no_predictions(others)
     if seen := labels_present(examples, CATEGORIES):

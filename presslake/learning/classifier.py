@@ -27,11 +27,14 @@ class TextClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame, labels: Sequence[str]) -> "TextClassifier":
-        """Learn from the rows of ``text`` and ``label`` that have one of ``labels``; all must occur."""
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+        """Learn from rows of ``text`` and ``label``. Only ``labels`` are used; each must occur."""
+        hashing = HashingTF(
+            inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+        )
         label_no = F.array_position(F.lit(list(labels)), F.col("label")) - 1
         numbered = examples.filter(F.col("label").isin(*labels)).withColumn("label_no", label_no)
-        bayes = NaiveBayes(labelCol="label_no").fit(hashing.transform(_with_terms(numbered, F.col("text"))))
+        features = hashing.transform(_with_terms(numbered, F.col("text")))
+        bayes = NaiveBayes(labelCol="label_no").fit(features)
         if bayes.numClasses != len(labels):
             raise ValueError(f"the examples lack some of the labels {list(labels)}")
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
@@ -49,12 +52,14 @@ class TextClassifier:
     def predict(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the ``predicted`` label of each text and its probability, ``confidence``."""
         confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-        return self.pipeline.transform(_with_terms(rows, text)).select(*rows.columns, "predicted", confidence)
+        predicted = self.pipeline.transform(_with_terms(rows, text))
+        return predicted.select(*rows.columns, "predicted", confidence)
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add the ``verdict`` on each ``model_text``."""
         verdict = F.struct(F.col("predicted").alias("label"), F.col("confidence").alias("score"))
-        return self.predict(rows, F.col("model_text")).select(*rows.columns, verdict.alias("verdict"))
+        predicted = self.predict(rows, F.col("model_text"))
+        return predicted.select(*rows.columns, verdict.alias("verdict"))
 
 
 def labels_present(examples: DataFrame, labels: Sequence[str]) -> list[str]:

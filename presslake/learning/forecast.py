@@ -41,7 +41,8 @@ def forecast_volume(
         return F.zeroifnull(statistic("clipped", "day_no").over(category))
 
     drift = TREND_DAMPING * fitted(F.regr_slope) * (F.col("day_no") - fitted(F.regr_avgx))
-    forecast = F.greatest((fitted(F.regr_avgy) + drift) * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
+    level = F.greatest(fitted(F.regr_avgy) + drift, F.lit(0.0))
+    forecast = level * F.coalesce("factor", F.lit(1.0))
     return (
         days.withColumn("forecast_count", forecast)
         .filter(F.col("day_no") >= 0)
@@ -55,16 +56,19 @@ def forecast_volume(
 
 
 def _calendar(gold: DataFrame, first_day: date, horizon: int, history: int) -> DataFrame:
-    """Every day around ``first_day`` for each category with a past; ``known_count`` is the past's."""
+    """The days around ``first_day`` of each category with a past, which is in ``known_count``."""
     day_no = F.datediff(F.to_date("published_at"), F.lit(first_day)).alias("day_no")
     counts = gold.dropna(subset=["category", "published_at"]).groupBy("category", day_no).count()
     in_view = F.when(F.col("day_no").between(-history, horizon - 1), F.struct("day_no", "count"))
     count = F.zeroifnull(F.try_element_at("counts", "day_no"))
     return (
         counts.groupBy("category")
-        .agg(F.min("day_no").alias("start"), F.map_from_entries(F.collect_list(in_view)).alias("counts"))
+        .agg(
+            F.greatest(F.min("day_no"), F.lit(-history)).alias("start"),
+            F.map_from_entries(F.collect_list(in_view)).alias("counts"),
+        )
         .filter(F.col("start") < 0)
-        .withColumn("day_no", F.explode(F.sequence(F.greatest("start", F.lit(-history)), F.lit(horizon - 1))))
+        .withColumn("day_no", F.explode(F.sequence("start", F.lit(horizon - 1))))
         .select(
             "category",
             "day_no",

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslake.learning.categories import classify_categories
 from presslake.learning.forecast import forecast_volume
-from presslake.learning.sentiment import UntrainedScorer, evaluate_on_later_runs, train_sentiment_model
+from presslake.learning.sentiment import (
+    UntrainedScorer,
+    evaluate_on_later_runs,
+    train_sentiment_model,
+)
 from presslake.learning.topics import daily_topics
 from presslake.refine.queries import clean_and_enrich
 from presslake.scoring.verdicts import is_scorable
@@ -26,8 +30,9 @@ def train_sentiment_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def enrich_with_trained_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build gold with a model trained on the archive, and return each article's verdict."""
     archive = read_table(spark, sf_dir, "scored_articles")
-    scorer = train_sentiment_model(archive, new_folder(spark, "sentiment-model")) or UntrainedScorer()
-    gold = clean_and_enrich(read_table(spark, sf_dir, "bronze_articles"), scorer)
+    model = train_sentiment_model(archive, new_folder(spark, "sentiment-model"))
+    bronze = read_table(spark, sf_dir, "bronze_articles")
+    gold = clean_and_enrich(bronze, model or UntrainedScorer())
     guarded = ~is_scorable("description")
     return gold.select("article_id", guarded.alias("guarded"), "sentiment_label", "sentiment_score")
 

@@ -105,13 +105,15 @@ def subject_words(articles: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]
     shares = sizes.select(
         "section", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("section_share")
     )
-    uses = articles.select(section, F.explode("words").alias("word")).groupBy("word", "section").count()
+    occurrences = articles.select(section, F.explode("words").alias("word"))
+    uses = occurrences.groupBy("word", "section").count()
     total = F.sum("count")
-    divergence = F.sum(F.col("count") * F.log(F.col("count") / F.col("section_share"))) / total - F.log(total)
+    divergence = F.sum(F.expr("count * ln(count / section_share)")) / total - F.log(total)
     telling = (
         join_lookup(uses, shares, ["section"])
         .groupBy("word")
-        .agg(divergence.alias("divergence"), F.round(2 * total * divergence, 6).alias("g_statistic"))
+        .agg(divergence.alias("divergence"), total.alias("uses"))
+        .withColumn("g_statistic", F.expr("round(2 * uses * divergence, 6)"))
         .filter((F.col("divergence") >= MIN_DIVERGENCE) & (F.col("g_statistic") >= MIN_G_STATISTIC))
     )
     return [row.word for row in telling.orderBy(F.desc("g_statistic"), "word").take(size)]
@@ -128,14 +130,16 @@ def fit_topics(articles: DataFrame, vocabulary: list[str], max_topics: int) -> T
             .groupBy("topic_no")
             .agg(Summarizer.sum(F.col("features")).alias("total"))
         )
-        centres = [row.total.toArray() for row in sorted(totals.collect()) if row.topic_no != NO_TOPIC]
+        found = sorted(totals.collect())
+        centres = [row.total.toArray() for row in found if row.topic_no != NO_TOPIC]
         model = TopicModel(vocabulary, _unit_rows(np.array(centres)))
     return model
 
 
 def _with_features(articles: DataFrame, vocabulary: list[str]) -> DataFrame:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(articles))
+    scaler = Normalizer(inputCol="counts", outputCol="features")
+    return scaler.transform(counter.transform(articles))
 
 
 def _seed_centres(correlations: np.ndarray, usage: np.ndarray, max_topics: int) -> np.ndarray:

@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.rows import Preference, fingerprint
-from presslake.functions.text import is_filled, is_proper_title, strip_white_space, tidy, tidy_category
-from presslake.functions.times import epoch_micros, has_published_shape, parse_published, period_number
+from presslake.functions.text import (
+    is_filled,
+    is_proper_title,
+    strip_white_space,
+    tidy,
+    tidy_category,
+)
+from presslake.functions.times import (
+    epoch_micros,
+    has_published_shape,
+    parse_published,
+    period_number,
+)
 from presslake.operators.counting import sums
 from presslake.operators.percentiles import exact_percentiles
-from presslake.refine.silver import is_valid, latest_copies
+from presslake.refine.silver import counted_copies, is_valid
 from presslake.schemas import BRONZE, RECORD
 from presslake.sources.scratch import checkpoint
 from presslake.warehouse.tallies import fact_copies
@@ -25,7 +36,8 @@ _DECIDING_FIELDS = Preference("ingested_at", ("title", "description", "url"))
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values and the greatest length of every text field, in one scan."""
     value, rows = F.col("value"), F.col("count")
-    per_value = bronze.unpivot([], RECORD.names, "column_name", "value").groupBy("column_name", "value")
+    cells = bronze.unpivot([], RECORD.names, "column_name", "value")
+    per_value = cells.groupBy("column_name", "value")
     # A null that occurs zero times gives each column its row even if bronze is empty.
     placeholders = bronze.sparkSession.range(1).select(
         F.explode(F.lit(RECORD.names)).alias("column_name"), F.lit(0).alias("count")
@@ -48,7 +60,7 @@ def row_funnel(bronze: DataFrame) -> DataFrame:
     """The rows left at each stage from bronze to the fact table, without building any of them."""
     staged = is_valid() & parse_published("published_at").isNotNull()
     per_source = (
-        latest_copies(bronze)
+        counted_copies(bronze)
         .withColumn("is_staged", staged)
         .groupBy(
             F.when(F.col("is_staged"), tidy("source")).alias("source"),
@@ -63,7 +75,8 @@ def row_funnel(bronze: DataFrame) -> DataFrame:
         )
         .withColumn("facts", F.col("staged") * fact_copies("source"))
     )
-    totals = per_source.agg(F.array(*(F.zeroifnull(F.sum(name)) for name in FUNNEL_STAGES)).alias("counts"))
+    counts = F.array([F.zeroifnull(F.sum(name)) for name in FUNNEL_STAGES])
+    totals = per_source.agg(counts.alias("counts"))
     index = F.col("index")
     return totals.select("counts", F.posexplode("counts").alias("index", "row_count")).select(
         (index + 1).alias("stage_no"),
@@ -156,7 +169,8 @@ def ingest_delays(bronze: DataFrame) -> DataFrame:
         F.sum("count").alias("article_count"),
         F.sum(F.when(F.col("delay") < 0, F.col("count")).otherwise(0)).alias("future_dated"),
     )
-    return per_day.join(exact_percentiles(delays, ["load_date"], "delay", DELAY_PERCENTILES), "load_date")
+    percentiles = exact_percentiles(delays, ["load_date"], "delay", DELAY_PERCENTILES)
+    return per_day.join(percentiles, "load_date")
 
 
 def redelivery_rates(bronze: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def distinct_counts(bronze: DataFrame) -> DataFrame:
     """Estimated distinct urls, outlets and authors per category, and from those over all."""
     counted = {"url": F.col("url"), "source": tidy("source"), "author": F.col("author")}
     sketches = bronze.groupBy(tidy("category").alias("category")).agg(
-        F.count("*").alias("deliveries"), *(_sketch(value).alias(name) for name, value in counted.items())
+        F.count("*").alias("deliveries"),
+        *(_sketch(value).alias(name) for name, value in counted.items()),
     )
     per_category = sketches.select(
         F.lit("category").alias("grain"),
@@ -33,7 +34,10 @@ def distinct_counts(bronze: DataFrame) -> DataFrame:
     overall = sketches.agg(
         F.lit("total").alias("grain"),
         F.zeroifnull(F.sum("deliveries")).alias("deliveries"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in counted),
+        *(
+            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate")
+            for name in counted
+        ),
     )
     return per_category.unionByName(overall, allowMissingColumns=True)
 

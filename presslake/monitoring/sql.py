@@ -34,8 +34,8 @@ FEED_TURNOVER = f"""
         SELECT response_id, category, coalesce(urls, []) AS now,
                coalesce(lag(urls) OVER series, []) AS earlier
         FROM ({RESPONSES})
-        LEFT JOIN (SELECT response_id, list(DISTINCT url) AS urls FROM ({SENT_ARTICLES}) GROUP BY ALL)
-            USING (response_id)
+        LEFT JOIN (SELECT response_id, list(DISTINCT url) AS urls
+                   FROM ({SENT_ARTICLES}) GROUP BY ALL) USING (response_id)
         WHERE doc IS NOT NULL
         WINDOW series AS (PARTITION BY run_id, category ORDER BY fetched_at, response_id))
     SELECT response_id, category, len(now) AS url_count,
@@ -52,15 +52,17 @@ HEADLINE_PROMINENCE = f"""
 
 OFFSET_GAPS = """
     SELECT msg_partition,
-           lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) + 1 AS first_missing,
+           lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) + 1
+               AS first_missing,
            msg_offset - 1 AS last_missing, msg_offset - first_missing AS missing_count,
            appended_at AS resumed_at
     FROM topic_messages QUALIFY missing_count > 0"""
 
 SCHEMA_DRIFT = f"""
     WITH messages AS (
-        SELECT msg_partition, msg_offset, appended_at::DATE AS message_date, json_keys(doc) AS names,
-               json_type(doc, '$.*') AS types, count(*) OVER (PARTITION BY message_date) AS day_count
+        SELECT msg_partition, msg_offset, appended_at::DATE AS message_date,
+               json_keys(doc) AS names, json_type(doc, '$.*') AS types,
+               count(*) OVER (PARTITION BY message_date) AS day_count
         FROM ({READABLE_MESSAGES})),
     fields AS (
         SELECT * FROM (SELECT *, unnest(names) AS field_name, unnest(types) AS type,
@@ -120,7 +122,8 @@ PUBLISHED_FORMATS = f"""
            count(*) FILTER (NOT shaped AND text <> '') AS other_format_count,
            count(parsed) / count(*) AS parsed_share
     FROM (SELECT {tidy("source")} AS source, {PUBLISHED_TIME} AS parsed,
-                 coalesce(published_at, '') AS text, regexp_full_match(text, {PUBLISHED_SHAPE}) AS shaped
+                 coalesce(published_at, '') AS text,
+                 regexp_full_match(text, {PUBLISHED_SHAPE}) AS shaped
           FROM bronze_articles)
     GROUP BY source"""
 
@@ -138,7 +141,8 @@ INGEST_DELAYS = f"""
     FROM firsts GROUP BY load_date"""
 
 REDELIVERY_RATES = """
-    SELECT load_date, count(*) AS deliveries, count(*) FILTER (coalesce(url, '') = '') AS without_url,
+    SELECT load_date, count(*) AS deliveries,
+           count(*) FILTER (coalesce(url, '') = '') AS without_url,
            count(DISTINCT url) FILTER (url <> '' AND load_date = first_date) AS new_urls,
            deliveries - without_url - new_urls AS redeliveries,
            deliveries - count(DISTINCT whole_row) AS exact_repeats

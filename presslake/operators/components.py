@@ -1,12 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.joins import Lookup, join_lookup
-from presslake.sources.scratch import checkpoint_and_measure
+from presslake.sources.scratch import scratch_table
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -16,43 +14,41 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     first of its neighbours in a hashed order, so the graph shrinks geometrically and even a long
     chain takes only a logarithmic number of passes. The label is one of the component's nodes.
 
-    ``memberships`` are read twice, so checkpoint them if they are costly to make.
+    ``memberships`` must be distinct. They are read twice, so checkpoint them if they are costly.
     """
+    edges = _stored_edges(_stars(memberships))
+    merges: list[DataFrame] = []
+    while not edges.isEmpty():
+        pass_no = len(merges)
+        first = F.least(_place("node", pass_no), F.min(_place("neighbour", pass_no)))
+        merge = Lookup.measure(
+            edges.groupBy("node").agg(first["node"].alias("component"), F.count("*").alias("edges"))
+        )
+        merges.append(merge.table.drop("edges"))
+        edges = _stored_edges(_rename_one_end(_rename_one_end(edges, merge), merge))
+
+    labels = merges.pop() if merges else edges.withColumnRenamed("neighbour", "component")
+    for earlier in reversed(merges):
+        labels = join_lookup(earlier.toDF("member", "node"), labels, ["node"]).select(
+            F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
+        )
+    return labels
+
+
+def _stars(memberships: DataFrame) -> DataFrame:
+    """Edges, in both directions, between each member of a group and its first member."""
     centres = (
         memberships.groupBy("group")
         .agg(F.min(_place("node", 0))["node"].alias("neighbour"), F.count("*").alias("members"))
         .filter(F.col("members") > 1)
-        .select("group", "neighbour")
-    )
-    ends = F.array(
-        F.struct("node", "neighbour"),
-        F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")),
     )
-    edges = join_lookup(memberships, centres, ["group"], "inner").select(F.inline(ends))
+    spokes = join_lookup(memberships, centres, ["group"], "inner", counted_in="members")
+    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
+    return spokes.select(both_ways.alias("node", "neighbour"))
 
-    merges: list[Lookup] = []
-    for pass_no in count():
-        edges, measured = checkpoint_and_measure(
-            edges.filter(F.col("node") != F.col("neighbour")).distinct(), edges=F.count("*")
-        )
-        if not measured["edges"]:
-            break
-        first = F.least(_place("node", pass_no), F.min(_place("neighbour", pass_no)))
-        merge = Lookup.measure(edges.groupBy("node").agg(first["node"].alias("component")))
-        merges.append(merge)
-        edges = _rename_one_end(_rename_one_end(edges, merge), merge)
 
-    if not merges:
-        return edges.withColumnRenamed("neighbour", "component")
-    labels = merges.pop()
-    while merges:
-        earlier = merges.pop().table.toDF("member", "node")
-        labels = Lookup.measure(
-            labels.join(earlier, ["node"]).select(
-                F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
-            )
-        )
-    return labels.table
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    return scratch_table(edges.filter(F.col("node") != F.col("neighbour")).distinct(), "edges")
 
 
 def _place(node: str, pass_no: int) -> Column:
@@ -62,6 +58,6 @@ def _place(node: str, pass_no: int) -> Column:
 
 def _rename_one_end(edges: DataFrame, merge: Lookup) -> DataFrame:
     """Replace each edge's ``node`` by what it merged into, and turn the edge over."""
-    return merge.join(edges, ["node"], "inner").select(
+    return merge.join(edges, ["node"], "inner", counted_in="edges").select(
         F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
     )

@@ -19,7 +19,10 @@ class RowCounter:
         self._names: list[str] = []
 
     def watch(
-        self, rows: DataFrame, weight: Column | None = None, parts: Mapping[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        weight: Column | None = None,
+        parts: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """The same rows; each counts ``weight`` times in the total and in the parts it meets."""
         weight = F.lit(1) if weight is None else weight
@@ -45,10 +48,9 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def labelled_count(rows: DataFrame, **labels: str) -> DataFrame:
-    """One row of constant ``labels`` and ``row_count``, also when there are no rows."""
-    constants = [F.lit(value).alias(name) for name, value in labels.items()]
-    return rows.agg(F.count("*").alias("row_count")).select(*constants, "row_count")
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """The rows behind constant columns that say what they are."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
 def sums(*columns: str) -> list[Column]:

@@ -1,22 +1,20 @@
 """Joining many rows to a lookup table when one key may hold a large share of them."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from presslake.sources.scratch import checkpoint_and_measure
 
-BROADCAST_LIMIT_SETTING = "spark.presslake.lookup.maxBroadcastBytes"
-LANE_ROWS_SETTING = "spark.presslake.lookup.rowsPerLane"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-DEFAULT_LANE_ROWS = 250_000
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
-# No key beyond the busiest 10,000 can hold more than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
-MAX_LANES = 4_096
+# A key is hot once it has over a quarter of the rows that a shuffle partition gets on average.
+LANES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -27,22 +25,26 @@ class Lookup:
     small: bool
 
     @classmethod
-    def measure(cls, table: DataFrame) -> "Lookup":
-        """Compute the table once, into the shared folder, and take its size on the way."""
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    def measure(cls, table: DataFrame) -> Self:
+        """Compute the table once, into the shared folder, and take its size on the way.
+
+        Spark cannot estimate the size of an aggregate, and by the time that it finds out, it has
+        begun to shuffle the other side of the join.
+        """
         table, measured = checkpoint_and_measure(table, size=F.sum(_row_bytes(table.schema)))
-        return cls(table, (measured["size"] or 0) <= int(limit))
+        return cls(table, (measured["size"] or 0) <= broadcast_limit(table.sparkSession))
 
     def join(
-        self,
-        rows: DataFrame,
-        on: Sequence[str],
-        how: str = "left",
-        key_counts: DataFrame | None = None,
+        self, rows: DataFrame, on: Sequence[str], how: str = "left", counted_in: str | None = None
     ) -> DataFrame:
-        """Left or inner join of ``rows`` to the table: by broadcast, or else ``salted_join``."""
+        """Left or inner join of ``rows`` to the table: by broadcast, or else ``salted_join``.
+
+        If a column of the table already counts the rows of each key, name it in ``counted_in``.
+        That saves the salted join a pass over ``rows``.
+        """
         if self.small:
             return rows.join(F.broadcast(self.table), list(on), how)
+        key_counts = self.table.withColumn("count", F.col(counted_in)) if counted_in else None
         return salted_join(rows, self.table, on, how, key_counts)
 
 
@@ -51,10 +53,10 @@ def join_lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    key_counts: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """``Lookup.join`` for a table that is used only once."""
-    return Lookup.measure(table).join(rows, on, how, key_counts)
+    return Lookup.measure(table).join(rows, on, how, counted_in)
 
 
 def salted_join(
@@ -67,24 +69,17 @@ def salted_join(
     """Shuffle join that deals the rows of each hot key over several lanes.
 
     Only the table's rows for hot keys are repeated, once per lane. ``key_counts`` says how many
-    rows to expect per key, in a column ``count``; without it ``rows`` are counted, which a stream
-    cannot do. A row's lane follows from its input partition, so even identical rows are spread,
-    and a retried task deals them the same way.
+    rows to expect per key, in a column ``count``; without it ``rows`` are counted. A row's lane
+    follows from its input partition, so even identical rows are spread, and a retried task deals
+    them the same way.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"only left and inner joins can be salted, not {how!r}")
-    lane_rows = int(rows.sparkSession.conf.get(LANE_ROWS_SETTING, str(DEFAULT_LANE_ROWS)))
     if key_counts is None:
         key_counts = rows.select(*on, F.lit(1).alias("count"))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
-    hot_keys = F.broadcast(
-        key_counts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.sum("count") / lane_rows).alias("_lanes"))
-        .filter(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-    )
-    lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(MAX_LANES))
+    hot_keys = F.broadcast(_hot_keys(key_counts.select(key_hash.alias("_key_hash"), "count")))
+    lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
@@ -95,9 +90,30 @@ def salted_join(
     return dealt.join(repeated.hint("merge"), [*on, "_lane"], how).drop("_lane")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit on broadcast tables, in bytes; negative if they are turned off."""
+    setting = spark.conf.get(BROADCAST_LIMIT_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def _hot_keys(key_counts: DataFrame) -> DataFrame:
+    """The keys that need several lanes.
+
+    Each has over one ``all_lanes``-th of the rows. So there are fewer than ``all_lanes`` of them,
+    however large the input is.
+    """
+    partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_lanes = LANES_PER_PARTITION * partitions
+    per_key = key_counts.groupBy("_key_hash").agg(F.sum("count").alias("count"))
+    share = F.try_divide("count", per_key.agg(F.sum("count")).scalar())
+    needs = per_key.select("_key_hash", F.ceil(share * all_lanes).alias("_lanes"))
+    return needs.filter(F.col("_lanes") > 1)
+
+
 def _row_bytes(schema: StructType) -> Column:
     """About how much room a row takes in a hash table."""
-    size = F.lit(32 + 16 * len(schema)).cast("long")
+    size = F.lit(16 + 8 * len(schema)).cast("long")
     for column in schema:
         if isinstance(column.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(column.name))

@@ -27,7 +27,8 @@ def solve_linear(
     """The ``value`` of each ``node`` such that diagonal * value = constant + what flows in.
 
     ``equations`` has the ``diagonal`` and ``constant`` of each ``node``. A row of ``links`` passes
-    ``weight`` times the value of its ``node`` to its ``target``. The diagonal must dominate.
+    ``weight`` times the value of its ``node`` to its ``target``, which must be a node too. The
+    diagonal must dominate.
 
     Each step is one join and one aggregation. It starts from the blend of the last ``memory``
     results that has the least residual (Anderson acceleration; Walker and Ni, 2011), which takes
@@ -35,41 +36,54 @@ def solve_linear(
     """
     links = checkpoint(links)
     vector = Lookup.measure(equations.selectExpr("node", "double(diagonal)", "double(constant)"))
-
-    # The last results and residuals are arrays, newest first. So every step has the same plan,
-    # and Spark compiles it only once.
-    result = "(constant + zeroifnull(inflow)) / diagonal"
-    remembered = (
-        f"slice(array_prepend(results, {result}), 1, {memory}) AS results",
-        f"slice(array_prepend(residuals, {result} - value), 1, {memory}) AS residuals",
+    state = vector.table.selectExpr(
+        "*", "constant / diagonal AS value", "array() AS results", "array() AS residuals"
     )
-    products = (f"sum(diagonal * residuals[0] * get(residuals, {age}))" for age in range(memory))
-    measures = {
-        "size": F.expr("sum(diagonal * results[0] * results[0])"),
-        "products": F.expr(f"array_compact(array({', '.join(products)}))"),
-    }
-
-    start = "constant / diagonal AS value", "array() AS results", "array() AS residuals"
-    state, gram = vector.table.selectExpr("*", *start), np.zeros((0, 0))
+    gram, measures = np.zeros((0, 0)), _dot_products(memory)
     for step in range(1, max_steps + 1):
-        inflow = (
-            replace(vector, table=state.selectExpr("node", "value"))
-            .join(links, ["node"], "inner")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr("sum(weight * value) AS inflow"))
-        )
-        advanced = state.hint("merge").join(inflow, "node", "left")
-        state, measured = checkpoint_and_measure(
-            advanced.selectExpr("node", "diagonal", "constant", *remembered), **measures
-        )
-        if not measured["products"] or measured["products"][0] <= tolerance**2 * measured["size"]:
+        flows = replace(vector, table=state.select("node", "value")).join(links, ["node"], "inner")
+        state, measured = checkpoint_and_measure(_advance(state, flows, memory), **measures)
+        products = measured["residual_products"]
+        if not products or products[0] <= tolerance**2 * measured["result_square"]:
             log.info("converged in %d steps", step)
             return state.selectExpr("node", "results[0] AS value")
-        gram = _extended(gram, measured["products"])
+        gram = _extended(gram, products)
         state = state.withColumn("value", _blend(_best_shares(gram)))
     raise NotConverged(f"no solution within {max_steps} steps")
 
 
+def _advance(state: DataFrame, flows: DataFrame, memory: int) -> DataFrame:
+    """Put each node's next result, and its distance from ``value``, before the earlier ones.
+
+    They are kept in arrays so that every step has the same plan, which Spark compiles only once.
+    """
+    own = state.selectExpr("node", "struct(diagonal, constant, value, results, residuals) AS own")
+    inflows = flows.selectExpr("target AS node", "weight * value AS inflow")
+    result = "(own.constant + zeroifnull(inflow)) / own.diagonal"
+    return (
+        own.unionByName(inflows, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("any_value(own, true) AS own"), F.expr("sum(inflow) AS inflow"))
+        .selectExpr(
+            "node",
+            "own.diagonal",
+            "own.constant",
+            f"slice(array_prepend(own.results, {result}), 1, {memory}) AS results",
+            f"slice(array_prepend(own.residuals, {result} - own.value), 1, {memory}) AS residuals",
+        )
+    )
+
+
+def _dot_products(memory: int) -> dict[str, Column]:
+    """Aggregates: the newest result times itself, and the newest residual times each one."""
+
+    def product(vectors: str, age: int) -> Column:
+        return F.sum(F.col("diagonal") * F.get(vectors, 0) * F.get(vectors, age))
+
+    residual_products = F.array_compact(F.array([product("residuals", n) for n in range(memory)]))
+    return {"result_square": product("results", 0), "residual_products": residual_products}
+
+
 def _blend(shares: np.ndarray) -> Column:
     listed = ", ".join(f"{share:.17e}" for share in shares)
     parts = f"zip_with(results, array({listed}), (result, share) -> result * share)"

@@ -1,12 +1,8 @@
-"""Bringing a keyed table up to date."""
+"""Naming what a merge does to each key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from presslake.operators.counting import sums
-from presslake.sources.keyed_table import KeyedTable
-from presslake.sources.scratch import cached
-
 INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
@@ -20,14 +16,3 @@ def merge_action(was_there: Column, is_there: Column, unchanged: Column) -> Colu
         .when(is_there, INSERT)
         .when(was_there, DELETE)
     )
-
-
-def add_to_totals(table: KeyedTable, increments: DataFrame, position: int) -> None:
-    """Add one row per key to a table of running sums, once for each ``position``."""
-    if table.position() is None:
-        table.commit(increments, position)
-    elif not table.has_applied(position):
-        measures = [name for name in table.schema.names if name not in table.keys]
-        with cached(increments) as added:
-            touched = added.unionByName(table.lookup(added))
-            table.commit(touched.groupBy(*table.keys).agg(*sums(*measures)), position)

@@ -28,17 +28,21 @@ class Site:
 
     @classmethod
     def under(cls, lake: str, warehouse: Store, replica: Store) -> "Site":
-        """The usual layout: the layers, and ``control`` for journals and checkpoints, in one folder."""
+        """The usual layout: one folder with the layers, and ``control`` for the jobs' progress."""
         folders = (child(lake, name) for name in ("bronze", "silver", "gold", "control"))
         return cls(*folders, warehouse, replica)
 
 
 def refresh(
-    spark: SparkSession, site: Site, scorer: Scorer, run_date: date, retry_delay: timedelta = RETRY_DELAY
+    spark: SparkSession,
+    site: Site,
+    scorer: Scorer,
+    run_date: date,
+    retry_delay: timedelta = RETRY_DELAY,
 ) -> DataFrame:
     """Run or resume the refresh of ``run_date`` and return one row per step.
 
-    The sync copies the warehouse as it stands; loading gold and building marts are jobs of their own.
+    The sync copies the warehouse as it stands. Loading gold and building marts are separate jobs.
     """
 
     def clean() -> tuple[int, int]:

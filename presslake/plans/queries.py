@@ -22,7 +22,8 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     BRONZE_LAYER.append(read_table(spark, sf_dir, "bronze_articles"), site.bronze)
     site.warehouse.write(read_table(spark, sf_dir, "scored_articles"), RAW_GOLD)
     build_models(site.warehouse)
-    return refresh(spark, site, WordListScorer(read_table(spark, sf_dir, "sentiment_terms")), RUN_DATE)
+    scorer = WordListScorer(read_table(spark, sf_dir, "sentiment_terms"))
+    return refresh(spark, site, scorer, RUN_DATE)
 
 
 def feed_to_daily_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,5 +36,6 @@ def feed_to_daily_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _new_site(spark: SparkSession) -> Site:
     root = new_folder(spark, "site")
-    warehouse, replica = (FolderStore(spark, child(root, name)) for name in ("warehouse", "replica"))
+    warehouse = FolderStore(spark, child(root, "warehouse"))
+    replica = FolderStore(spark, child(root, "replica"))
     return Site.under(root, warehouse, replica)

@@ -27,7 +27,10 @@ class Step:
 
 
 def run_steps(
-    spark: SparkSession, steps: Sequence[Step], journal_path: str, retry_delay: timedelta = RETRY_DELAY
+    spark: SparkSession,
+    steps: Sequence[Step],
+    journal_path: str,
+    retry_delay: timedelta = RETRY_DELAY,
 ) -> DataFrame:
     """Run the steps that the journal does not list yet, and return the journal.
 

@@ -12,6 +12,7 @@ from presslake.sources.keyed_table import JUST_CHANGED, KeyedTable
 from presslake.sources.scratch import cached
 
 _WORDING = schema_of(url=TEXT, merge_action=TEXT, title=TEXT, description=TEXT, needs_scoring=FLAG)
+_VERDICT = SENTIMENT.names
 ARCHIVE = schema_of(_WORDING, SENTIMENT)
 
 
@@ -32,23 +33,19 @@ class UrlArchive:
 
     def merge(self, bronze: DataFrame) -> None:
         """Insert new urls and update reworded ones. Merging the same rows again changes nothing."""
-        delivered = (
-            bronze.filter(is_valid())
-            .select("url", LATEST_WORDING.key().alias("copy"))
-            .groupBy("url")
-            .agg(F.min("copy").alias("copy"))
-            .select("url", F.trim("copy.title").alias("title"), "copy.description")
-        )
+        latest = first_row(bronze.filter(is_valid()), ["url"], LATEST_WORDING.order())
+        delivered = latest.select("url", F.trim("title").alias("title"), "description")
         known = F.isnotnull("held")
         verdict_holds = known & F.col("description").eqNullSafe(F.col("held.description"))
         unchanged = verdict_holds & F.col("title").eqNullSafe(F.col("held.title"))
+        verdict = [F.when(verdict_holds, F.col("held")[name]).alias(name) for name in _VERDICT]
         with cached(delivered) as offered:
             held = self.table.lookup(offered).select("url", F.struct("*").alias("held"))
             merged = offered.join(held, "url", "left").select(
                 *offered.columns,
                 merge_action(known, F.lit(True), unchanged).alias("merge_action"),
                 (~verdict_holds | F.col("held.needs_scoring")).alias("needs_scoring"),
-                *(F.when(verdict_holds, F.col("held")[name]).alias(name) for name in SENTIMENT.names),
+                *verdict,
             )
             self.table.commit(merged.filter(F.col("merge_action") != KEEP))
 

@@ -38,26 +38,27 @@ def compact(
 ) -> CompactionReport:
     """Copy bronze into folders by category and load date. Bronze itself is left as it is.
 
-    Each folder gets as many files, written by as many tasks, as it has ``file_bytes`` of text
-    before compression. The copy becomes readable only once every folder's row count agrees.
+    A folder gets one file for every ``file_bytes`` of text before compression, and those files are
+    spread over the tasks. The copy becomes readable only once every folder's row count agrees.
     """
     if file_bytes <= 0:
         raise ValueError("file_bytes must be positive")
     if files.overlap(spark, bronze_path, target_path):
         raise ValueError("the compacted copy must lie apart from bronze")
-    bronze = BRONZE_LAYER.read(spark, bronze_path).withColumn("load_date", F.to_date("load_timestamp"))
+    bronze = BRONZE_LAYER.read(spark, bronze_path)
+    bronze = bronze.withColumn("load_date", F.to_date("load_timestamp"))
     row_bytes = F.octet_length(F.concat_ws("", *RECORD.names)) + 8
     folders, totals = checkpoint_and_measure(
         bronze.groupBy(*_FOLDER).agg(
-            F.count("*").alias("count"), F.ceil(F.sum(row_bytes) / file_bytes).alias("files")
+            F.count("*").alias("count"), (F.sum(row_bytes) / file_bytes).alias("files")
         ),
         rows=F.zeroifnull(F.sum("count")),
         folders=F.count("*"),
-        files=F.sum("files"),
+        full_files=F.zeroifnull(F.ceil(F.sum("files"))),
     )
-    _deal_into_files(bronze, folders, totals["files"] or 1).write.partitionBy(*_FOLDER).option(
-        "partitionOverwriteMode", "static"
-    ).parquet(target_path, "overwrite")
+    tasks = max(totals["full_files"], spark.sparkContext.defaultParallelism)
+    writer = _deal_into_files(bronze, folders, tasks).write.partitionBy(*_FOLDER)
+    writer.option("partitionOverwriteMode", "static").parquet(target_path, "overwrite")
 
     _verify(folders, spark.read.schema(COMPACTED).parquet(target_path))
     files.touch(spark, files.child(target_path, _VERIFIED))
@@ -82,15 +83,15 @@ def folder_contents(compacted: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_files(bronze: DataFrame, folders: DataFrame, file_count: int) -> DataFrame:
+def _deal_into_files(bronze: DataFrame, folders: DataFrame, tasks: int) -> DataFrame:
     # A struct is a join key that matches on a null category too.
     folder = F.struct(*_FOLDER).alias("folder")
-    folders = folders.select(folder, "count", "files")
-    sized = join_lookup(bronze.select("*", folder), folders, ["folder"], key_counts=folders)
+    folders = folders.select(folder, "count", F.ceil("files").alias("files"))
+    sized = join_lookup(bronze.select("*", folder), folders, ["folder"], counted_in="count")
     file_no = F.pmod(F.xxhash64("article_id", "load_timestamp", F.spark_partition_id()), "files")
     return (
         sized.select(*COMPACTED.names, file_no.alias("file_no"))
-        .repartition(file_count, *_FOLDER, "file_no")
+        .repartition(tasks, *_FOLDER, "file_no")
         .drop("file_no")
     )
 

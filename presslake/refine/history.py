@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.functions.rows import fingerprint
+from presslake.operators.ranking import first_row
 from presslake.refine.silver import LATEST_WORDING, addressable
-from presslake.sources.scratch import checkpoint
 from presslake.sources.stores import Store, TableName
 
 REVISIONS = TableName("analytics", "article_revisions")
@@ -17,7 +17,7 @@ def revision_history(bronze: DataFrame) -> DataFrame:
     No task sorts all deliveries of a url, since a placeholder url can hold a large share of
     bronze. Changes are found within each day, and the days are stitched by one narrow row each.
     """
-    runs = checkpoint(_runs_within_days(bronze))
+    runs = _runs_within_days(bronze)
     return (
         runs.join(_day_links(runs), ["url", "day"])
         .filter((F.col("run_no") > 1) | ~F.col("continues"))
@@ -40,12 +40,11 @@ def store_revision_history(bronze: DataFrame, warehouse: Store) -> int:
 def _runs_within_days(bronze: DataFrame) -> DataFrame:
     """The first row of each url and day, and every later one that changes the wording."""
     per_load = (
-        addressable(bronze)
-        .select("url", F.col("load_timestamp").alias("valid_from"), LATEST_WORDING.key().alias("copy"))
-        .groupBy("url", "valid_from")
-        .agg(F.min("copy").alias("copy"))
-        .select("url", "valid_from", "copy.title", "copy.description")
+        first_row(addressable(bronze), ["url", "load_timestamp"], LATEST_WORDING.order())
+        .select("url", F.col("load_timestamp").alias("valid_from"), "title", "description")
         .withColumn("day", F.to_date("valid_from"))
+        # Spelled out so that both sides of the later join get the same plan and share its shuffles.
+        .filter(F.isnotnull("day"))
     )
     in_day = Window.partitionBy("url", "day").orderBy("valid_from")
     wording = F.struct("title", "description")

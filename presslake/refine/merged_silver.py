@@ -95,13 +95,15 @@ def _as_stored(copies: DataFrame, run_date: date) -> DataFrame:
 
 
 def _with_rank(stored: DataFrame) -> DataFrame:
-    raw = stored.select("article_id", F.struct("*").alias("row"), "description", "url", "author", "raw.*")
+    whole = F.struct("*").alias("row")
+    raw = stored.select("article_id", whole, "description", "url", "author", "raw.*")
     return raw.select("article_id", "row", LATEST_COPY.key().alias("rank"))
 
 
 def _improvements(offered: DataFrame, held: DataFrame) -> DataFrame:
     """The offered rows that beat the held row of their id, with the effect that has on silver."""
-    new, old = (F.struct(*(f"{side}.row.{name}" for name in SILVER.names)) for side in ("new", "old"))
+    new = F.struct([f"new.row.{name}" for name in SILVER.names])
+    old = F.struct([f"old.row.{name}" for name in SILVER.names])
     action = merge_action(F.col("old.row.live").eqNullSafe(True), F.col("new.row.live"), new == old)
     return (
         _with_rank(offered)

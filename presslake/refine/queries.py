@@ -74,7 +74,9 @@ def upsert_articles_by_url(spark: SparkSession, sf_dir: str) -> DataFrame:
     return archive.read()
 
 
-def rescore_one_category(spark: SparkSession, sf_dir: str, *, category: str = "health") -> DataFrame:
+def rescore_one_category(
+    spark: SparkSession, sf_dir: str, *, category: str = "health"
+) -> DataFrame:
     """Store the scored articles as gold, rescore one category, and return every verdict."""
     gold_path = new_folder(spark, "gold")
     GOLD_LAYER.overwrite(read_table(spark, sf_dir, "scored_articles"), gold_path)
@@ -100,7 +102,7 @@ def compact_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact a bronze layer of several files per category and describe each new folder."""
     bronze = read_table(spark, sf_dir, "bronze_articles")
     writers = max(spark.sparkContext.defaultParallelism, 4)
-    if bronze.rdd.getNumPartitions() < writers:
+    if len(bronze.inputFiles()) < writers:
         bronze = bronze.repartition(writers, "load_timestamp")
     target_path = new_folder(spark, "compacted")
     compaction.compact(spark, land_bronze(bronze), target_path)

@@ -11,7 +11,8 @@ from presslake.functions.rows import Preference
 from presslake.functions.text import empty_to_null, is_filled, is_proper_title, tidy, tidy_category
 from presslake.functions.times import parse_published
 from presslake.operators.counting import RowCounter
-from presslake.schemas import SILVER
+from presslake.operators.ranking import first_row
+from presslake.schemas import RECORD, SILVER
 from presslake.sources.layers import SILVER_LAYER
 
 log = logging.getLogger(__name__)
@@ -45,9 +46,14 @@ def is_valid() -> Column:
 
 
 def latest_copies(records: DataFrame) -> DataFrame:
-    """The winning raw copy of each article id, valid or not, and its number of ``deliveries``."""
+    """The winning raw copy of each article id, valid or not."""
+    return first_row(_comparable(records), ["article_id"], LATEST_COPY.order())
+
+
+def counted_copies(records: DataFrame) -> DataFrame:
+    """``latest_copies`` with each id's number of ``deliveries``. This form takes streams too."""
     return (
-        records.withColumn("category", empty_to_null("category"))
+        _comparable(records)
         .select("article_id", LATEST_COPY.key().alias("copy"))
         .groupBy("article_id")
         .agg(F.min("copy").alias("copy"), F.count("*").alias("deliveries"))
@@ -57,28 +63,28 @@ def latest_copies(records: DataFrame) -> DataFrame:
 
 def normalise(records: DataFrame, run_date: date) -> DataFrame:
     """Bring raw fields into their silver form. Rows and other columns are left alone."""
-    pieces = F.octet_length("description") - F.octet_length(F.replace("description", F.lit(" "))) + 1
+    spaces = F.octet_length("description") - F.octet_length(F.replace("description", F.lit(" ")))
     return records.withColumns(
         {
             "title": F.trim("title"),
             "source": tidy("source"),
             "category": tidy_category("category"),
             "published_at": parse_published("published_at"),
-            "word_count": F.coalesce(pieces, F.lit(WORD_COUNT_WITHOUT_DESCRIPTION)),
+            "word_count": F.coalesce(spaces + 1, F.lit(WORD_COUNT_WITHOUT_DESCRIPTION)),
             "processing_date": F.lit(run_date.isoformat()).cast("date"),
         }
     )
 
 
 def clean(bronze: DataFrame, run_date: date) -> DataFrame:
-    """Silver rows. Validity is judged after deduplication, so a bad last copy withdraws an article."""
+    """Silver rows. Deduplication comes first, so an invalid last copy withdraws its article."""
     return _to_silver(latest_copies(bronze), run_date)
 
 
 def run_cleaner(bronze: DataFrame, silver_path: str, run_date: date) -> CleanReport:
     """Rebuild the silver layer in one scan of bronze and one shuffle."""
     deliveries = RowCounter()
-    copies = deliveries.watch(latest_copies(bronze), weight=F.col("deliveries"))
+    copies = deliveries.watch(counted_copies(bronze), weight=F.col("deliveries"))
     written = SILVER_LAYER.overwrite(_to_silver(copies, run_date), silver_path)
     log.info("cleaned %d bronze rows into %d silver rows", deliveries.total, written)
     return CleanReport(deliveries.total, written)
@@ -90,7 +96,7 @@ def addressable(bronze: DataFrame) -> DataFrame:
 
 
 def best_copy_per_url(bronze: DataFrame) -> DataFrame:
-    """One row per url, whatever ids it came under. Bad copies are set aside first and hide nothing."""
+    """One row per url, whatever its ids. Bad copies are set aside first and hide no good one."""
     return (
         addressable(bronze)
         .withColumn("copy", LATEST_LISTING.key())
@@ -114,5 +120,10 @@ def best_copy_per_url(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _comparable(records: DataFrame) -> DataFrame:
+    # A record ranks the same on the topic as in bronze, where an empty category reads as null.
+    return records.select(*RECORD.names).withColumn("category", empty_to_null("category"))
+
+
 def _to_silver(copies: DataFrame, run_date: date) -> DataFrame:
     return normalise(copies.filter(is_valid()), run_date).select(*SILVER.names)

@@ -32,12 +32,15 @@ SILVER_ARTICLES = cleaned(_BRONZE)
 
 GOLD_ARTICLES = word_list_scored(SILVER_ARTICLES)
 
+_LOADED_EARLIER = f"{_BRONZE} WHERE load_timestamp < TIMESTAMP '2025-03-13 06:00:00'"
+
 SILVER_MERGE = f"""
-    WITH earlier AS ({cleaned(_BRONZE + " WHERE load_timestamp < TIMESTAMP '2025-03-13 06:00:00'")}),
+    WITH earlier AS ({cleaned(_LOADED_EARLIER)}),
     later AS ({SILVER_ARTICLES})
     SELECT CASE WHEN earlier.url IS NULL THEN 'insert' WHEN later.url IS NULL THEN 'delete'
                 WHEN earlier IS DISTINCT FROM later THEN 'update' ELSE 'keep' END AS merge_action,
-           coalesce(later.article_id, earlier.article_id) AS article_id, later.* EXCLUDE (article_id)
+           coalesce(later.article_id, earlier.article_id) AS article_id,
+           later.* EXCLUDE (article_id)
     FROM earlier FULL JOIN later ON earlier.article_id IS NOT DISTINCT FROM later.article_id"""
 
 ARCHIVE_BY_URL = """
@@ -51,8 +54,8 @@ ARCHIVE_BY_URL = """
             PARTITION BY url ORDER BY ingested_at DESC, raw.title, description) = 1)
     SELECT coalesce(h.url, d.url) AS url,
            CASE WHEN h.url IS NULL THEN 'insert' WHEN d.url IS NULL THEN 'keep'
-                WHEN (d.title, d.description) IS DISTINCT FROM (h.title, h.description) THEN 'update'
-                ELSE 'keep' END AS merge_action,
+                WHEN (d.title, d.description) IS DISTINCT FROM (h.title, h.description)
+                THEN 'update' ELSE 'keep' END AS merge_action,
            if(d.url IS NULL, h.title, d.title) AS title,
            if(d.url IS NULL, h.description, d.description) AS description,
            h.url IS NULL OR (d.url IS NOT NULL AND d.description IS DISTINCT FROM h.description)
@@ -93,8 +96,8 @@ REVISION_HISTORY = f"""
     FROM changes WINDOW versions AS (PARTITION BY url ORDER BY load_timestamp)"""
 
 COMPACTED_FOLDERS = """
-    SELECT nullif(category, '') AS category, load_timestamp::DATE AS load_date, count(*) AS row_count,
-           count(DISTINCT article_id) AS id_count,
+    SELECT nullif(category, '') AS category, load_timestamp::DATE AS load_date,
+           count(*) AS row_count, count(DISTINCT article_id) AS id_count,
            coalesce(sum(length(description)), 0)::BIGINT AS description_chars,
            max(load_timestamp) AS last_loaded
     FROM bronze_articles GROUP BY ALL"""

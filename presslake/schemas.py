@@ -38,7 +38,7 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
 
 
 # The headline lists that the producers poll.
-CATEGORIES = ("business", "entertainment", "health", "science", "technology")
+CATEGORIES = ("technology", "business", "science", "health", "entertainment")
 
 FEED_RESPONSE = schema_of(
     response_id=LONG,

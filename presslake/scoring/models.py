@@ -18,7 +18,7 @@ Model = Callable[[list[str]], Sequence[Verdict]]
 
 
 def judge_separately(model: Model, texts: list[str]) -> dict[str, Verdict]:
-    """The model's verdicts by text. A batch that fails is halved until the bad texts stand alone."""
+    """The model's verdicts by text. A failing batch is halved until the bad texts stand alone."""
     try:
         verdicts = zip(texts, model(texts), strict=True)
         return {text: _checked(label, score) for text, (label, score) in verdicts}
@@ -79,11 +79,14 @@ class NetworkModel:
 
     def __call__(self, texts: list[str]) -> list[Verdict]:
         encoded = self._tokenizer.encode_batch_fast(texts)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-        inputs = {
-            wanted.name: np.array([getattr(text, fields[wanted.name]) for text in encoded], np.int64)
-            for wanted in self._session.get_inputs()
+        offered = {
+            "input_ids": [text.ids for text in encoded],
+            "attention_mask": [text.attention_mask for text in encoded],
+            "token_type_ids": [text.type_ids for text in encoded],
         }
+        wanted = (port.name for port in self._session.get_inputs())
+        inputs = {name: np.array(offered[name], np.int64) for name in wanted}
         logits = self._session.run(None, inputs)[0].astype(np.float64)
         confidence = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-        return [(self._labels[best], score) for best, score in zip(logits.argmax(axis=1), confidence)]
+        labels = [self._labels[best] for best in logits.argmax(axis=1)]
+        return list(zip(labels, confidence))

@@ -31,13 +31,14 @@ class VerdictStore:
             .groupBy(F.md5(text).alias("text_md5"))
             .agg(F.any_value(text).alias("text"))
         )
-        sound = is_scorable("description") & F.col("sentiment_label").isin(*LABELS) & has_valid_score()
+        has_verdict = F.col("sentiment_label").isin(*LABELS) & has_valid_score()
+        sound = has_verdict & is_scorable("description")
         archived = first_row(
             archive.filter(sound).withColumn("text_md5", F.md5(text)),
             ["text_md5"],
             [F.desc("processing_date"), "article_id"],
         ).select("text_md5", verdict.alias("archived"))
-        stored = self.table.read().filter(~F.col("failed")).select("text_md5", verdict.alias("stored"))
+        stored = self.table.read().filter("NOT failed").select("text_md5", verdict.alias("stored"))
 
         matched = (
             texts.join(archived, "text_md5", "left")

@@ -14,7 +14,8 @@ def _with_weights(rows: str) -> str:
         FROM (SELECT description, unnest({words("left(description, 512)")}) AS term
               FROM (SELECT DISTINCT description FROM texts WHERE {_SCORABLE}))
         JOIN sentiment_terms USING (term) GROUP BY description)
-    SELECT texts.*, coalesce(weights, []) AS weights FROM texts LEFT JOIN hits USING (description)"""
+    SELECT texts.*, coalesce(weights, []) AS weights
+    FROM texts LEFT JOIN hits USING (description)"""
 
 
 def word_list_scored(rows: str) -> str:
@@ -70,8 +71,8 @@ WEEKLY_SCORE_DRIFT = f"""
         SELECT week_start, bin, count(*) AS article_count, avg(score) AS avg_score,
                count(*) FILTER (least(floor(score * 16), 15) = bin) / count(*) AS share
         FROM (SELECT *, unnest(range(16)) AS bin FROM scores) GROUP BY ALL)
-    SELECT this.week_start, min(this.article_count) AS article_count, min(this.avg_score) AS avg_score,
-           sum(abs(this.share - prior.share)) / 2 AS drift
+    SELECT this.week_start, min(this.article_count) AS article_count,
+           min(this.avg_score) AS avg_score, sum(abs(this.share - prior.share)) / 2 AS drift
     FROM shares AS this
     LEFT JOIN shares AS prior ON prior.week_start = this.week_start - 7 AND prior.bin = this.bin
     GROUP BY this.week_start"""

@@ -44,7 +44,8 @@ class ModelScorer:
                 in_order = [verdicts.get(text, (None, None)) for text in texts]
                 yield pd.DataFrame(in_order, columns=["label", "score"])
 
-        return rows.withColumn("verdict", verdict("model_text"))
+        # Otherwise the optimizer would run the model again for each filter on its verdict.
+        return rows.withColumn("verdict", verdict.asNondeterministic()("model_text"))
 
 
 def term_weights(terms: DataFrame) -> dict[str, int]:

@@ -45,7 +45,9 @@ def add_verdicts(rows: DataFrame, scorer: Scorer, text: Column) -> DataFrame:
     """
     judged = scorer.judge(rows.withColumn("model_text", text))
     outcome = (
-        F.when(F.isnull("model_text"), GUARDED).when(F.isnull("verdict.label"), FAILED).otherwise(SCORED)
+        F.when(F.isnull("model_text"), GUARDED)
+        .when(F.isnull("verdict.label"), FAILED)
+        .otherwise(SCORED)
     )
     scored = outcome == SCORED
     score = F.when(scored, F.col("verdict.score")).otherwise(NEUTRAL_SCORE)
@@ -60,4 +62,5 @@ def add_verdicts(rows: DataFrame, scorer: Scorer, text: Column) -> DataFrame:
 
 def add_sentiment(articles: DataFrame, scorer: Scorer) -> DataFrame:
     """``add_verdicts`` for each article's description. Blank ones never reach the model."""
-    return add_verdicts(articles, scorer, F.when(is_scorable("description"), model_input("description")))
+    text = F.when(is_scorable("description"), model_input("description"))
+    return add_verdicts(articles, scorer, text)

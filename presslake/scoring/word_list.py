@@ -53,7 +53,8 @@ class WordListScorer:
         text_id = F.md5("model_text").alias("text_id")
         texts = rows.select("model_text").distinct()
         occurrences = texts.select(text_id, F.explode(words("model_text")).alias("term"))
-        hits = F.struct(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
+        is_good = F.col("is_good")
+        hits = F.struct(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
         per_text = (
             join_lookup(occurrences, self._terms, ["term"], "inner")
             .groupBy("text_id")

@@ -22,7 +22,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same folder, or one lies inside the other."""
     located = (_locate(spark, path) for path in (first, second))
-    outer, inner = sorted(child(system.makeQualified(path).toString(), "") for system, path in located)
+    qualified = (system.makeQualified(path).toString() for system, path in located)
+    outer, inner = sorted(child(path, "") for path in qualified)
     return inner.startswith(outer)
 
 
@@ -48,7 +49,8 @@ def touch(spark: SparkSession, path: str) -> None:
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file under a hidden name first, so that no reader sees half of it."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, child(location.getParent().toString(), f"_{location.getName()}.draft"))
+    folder, name = location.getParent().toString(), location.getName()
+    _, draft = _locate(spark, child(folder, f"_{name}.draft"))
     stream = system.create(draft, True)
     try:
         stream.write(content)

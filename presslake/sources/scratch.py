@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="presslake-")
     if not current:
@@ -38,13 +38,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """``checkpoint``, with aggregates over the rows taken in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows as read back from a new Parquet table in the shared folder.
+
+    A checkpoint inherits the optimizer's guess at its size. In a loop of self-joins those guesses
+    multiply until they have millions of digits and planning stalls. A table has its real size.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a ``with`` block.

@@ -5,14 +5,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from presslake.operators.counting import RowCounter
 from presslake.sources.files import child
+from presslake.sources.scratch import checkpoint
 
 _CATALOG_PREFIX = "catalog:"
+_DATED = DateType | TimestampNTZType | TimestampType
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,10 @@ class Store(ABC):
     def read(self, table: TableName) -> DataFrame:
         """All rows of a table."""
 
+    def count(self, table: TableName) -> DataFrame:
+        """One row with the table's ``row_count``, found without reading its rows."""
+        return self.read(table).agg(F.count("*").alias("row_count"))
+
     def write(self, rows: DataFrame, table: TableName, mode: str = "overwrite") -> int:
         """Write a table, creating its schema if that is missing, and return the rows written."""
         if mode not in ("overwrite", "append", "error"):
@@ -92,7 +101,7 @@ class CatalogStore(Store):
 class JdbcStore(Store):
     """Tables in a relational database, read and written by up to ``connections`` tasks.
 
-    ``properties`` are JDBC options such as ``user``, ``password`` and ``driver``.
+    ``properties`` are JDBC options such as ``user`` and ``password``.
     """
 
     spark: SparkSession
@@ -102,21 +111,46 @@ class JdbcStore(Store):
     batch_rows: int = 10_000
 
     def read(self, table: TableName) -> DataFrame:
-        """Read in parallel ranges of a time, date or integer column, if the table has one."""
-        whole = self._load(dbtable=str(table))
-        column = self._range_column(whole.schema)
-        if column is None:
-            return whole
-        quoted = self._dialect().quoteIdentifier(column)
-        bounds = self._load(query=f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}")
-        low, high = bounds.selectExpr("string(lo)", "string(hi)").first()
-        if low == high:
+        """Read in parallel ranges of days, if the table has a date or time column."""
+        name = self._quoted(table.schema, table.name)
+        whole = self._load(dbtable=name)
+        dated = [column.name for column in whole.schema if isinstance(column.dataType, _DATED)]
+        ranges = self._day_ranges(name, dated[0]) if dated and self.connections > 1 else []
+        if not ranges:
             return whole
-        return self._load(dbtable=str(table), partitionColumn=column, lowerBound=low, upperBound=high)
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=self._options())
+
+    def count(self, table: TableName) -> DataFrame:
+        name = self._quoted(table.schema, table.name)
+        counted = self._load(query=f"SELECT COUNT(*) AS n FROM {name}")
+        return counted.select(F.col("n").cast("long").alias("row_count"))
 
     def _save(self, rows: DataFrame, table: TableName, mode: str) -> None:
+        # Finished first, so that the whole cluster computes the rows and not just the few tasks
+        # with a connection, and so that the old table is not dropped before they are ready.
+        finished = checkpoint(rows)
         self._create_schema(table.schema)
-        rows.write.save(format="jdbc", mode=mode, **self._options(dbtable=str(table)))
+        name = self._quoted(table.schema, table.name)
+        finished.write.save(format="jdbc", mode=mode, **self._options(dbtable=name))
+
+    def _day_ranges(self, table: str, column: str) -> list[str]:
+        """Conditions that cut a table into parts with about equally many rows.
+
+        Spark's own ranges are equally long, so a few articles from years ago would leave nearly
+        all rows in the last one.
+        """
+        day = f"CAST({self._quoted(column)} AS DATE)"
+        per_day = self._load(
+            query=f"SELECT d, COUNT(*) AS n FROM (SELECT {day} AS d FROM {table}) t GROUP BY d"
+        )
+        shares = [part / self.connections for part in range(1, self.connections)]
+        quantiles = F.percentile(F.unix_date("d"), shares, F.col("n").cast("long"))
+        day_numbers = sorted({int(number) for number in per_day.agg(quantiles).first()[0] or []})
+        cuts = [f"'{date(1970, 1, 1) + timedelta(number)}'" for number in day_numbers]
+        if not cuts:
+            return []
+        inner = [f"{day} >= {start} AND {day} < {end}" for start, end in pairwise(cuts)]
+        return [f"{day} IS NULL OR {day} < {cuts[0]}", *inner, f"{day} >= {cuts[-1]}"]
 
     def _options(self, **options: str) -> dict[str, str]:
         return {
@@ -135,8 +169,11 @@ class JdbcStore(Store):
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
+    def _quoted(self, *names: str) -> str:
+        return ".".join(map(self._dialect().quoteIdentifier, names))
+
     def _create_schema(self, schema: str) -> None:
-        # Spark's own connection factory finds drivers that were added with --jars.
+        # Spark's own connection factory finds the database's classes also if --jars added them.
         jvm = self.spark._jvm
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
             jvm.PythonUtils.toScalaMap(self._options(dbtable=schema))
@@ -144,18 +181,10 @@ class JdbcStore(Store):
         with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
             with closing(connection.getMetaData().getSchemas()) as known:
                 while known.next():
-                    if known.getString(1).lower() == schema.lower():
+                    if known.getString(1) == schema:
                         return
             with closing(connection.createStatement()) as statement:
-                statement.executeUpdate(f"CREATE SCHEMA {schema}")
-
-    @staticmethod
-    def _range_column(schema: StructType) -> str | None:
-        for kinds in ((TimestampNTZType, TimestampType), DateType, IntegralType):
-            for column in schema:
-                if isinstance(column.dataType, kinds):
-                    return column.name
-        return None
+                statement.executeUpdate(f"CREATE SCHEMA {self._quoted(schema)}")
 
 
 def open_store(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from presslake import schemas
 from presslake.functions.times import as_wall_clock
 from presslake.sources import files
+from presslake.sources.scratch import checkpoint
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -50,7 +51,9 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self._options(topic=self.name)).mode("append").save()
+        # A broker cannot take a message back, so all are made before the first is sent.
+        writer = checkpoint(records).write.format("kafka").options(**self._options(topic=self.name))
+        writer.mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self._options(subscribe=self.name)

@@ -48,6 +48,11 @@ class Consumer:
         return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """A batch's own folder in an appended output. A replay of the batch writes it again."""
+    return files.child(path, f"batch_id={batch_id}")
+
+
 def table_writer(
     stream: DataFrame, table: KeyedTable, merge: Callable[[DataFrame, int], None] | None = None
 ) -> DataStreamWriter:

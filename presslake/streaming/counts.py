@@ -1,76 +1,87 @@
 """Live counts from the topic. Each is a table that its job updates batch by batch.
 
-A message counts however late it comes, so none of these jobs sets a watermark.
+A message counts however late it comes, so none of these jobs sets a watermark. What they have
+seen is held in Spark's state store, and a batch costs the same however much came before it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from presslake.functions.rows import fingerprint
+from presslake.functions.rows import FINGERPRINT, fingerprint
 from presslake.functions.sentiment import LABELS, label_counts
 from presslake.functions.text import is_filled, tidy_category
 from presslake.functions.times import as_instant, as_wall_clock, parse_published
 from presslake.ingest.messages import decode_messages
-from presslake.operators.merging import add_to_totals
+from presslake.operators.repeats import drop_nearby_repeats
 from presslake.refine.silver import is_valid
 from presslake.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from presslake.scoring.verdicts import Scorer, add_sentiment
-from presslake.sources.files import child
+from presslake.sources import files
 from presslake.sources.keyed_table import KeyedTable
-from presslake.sources.scratch import cached
 from presslake.streaming.consumer import Consumer, table_writer
 
 _DAY = schema_of(publish_date=DATE, category=TEXT)
-_LABEL_COUNTS = schema_of(positive_count=LONG, negative_count=LONG, neutral_count=LONG)
 
-# The history is counted as the batch before the stream's first.
-_HISTORY_BATCH = -1
+TREND = schema_of(
+    _DAY,
+    article_count=LONG,
+    avg_sentiment_score=DOUBLE,
+    positive_count=LONG,
+    negative_count=LONG,
+    neutral_count=LONG,
+)
+RATE = schema_of(
+    window_start=TIME, window_end=TIME, message_count=LONG, unreadable_count=LONG, total_bytes=LONG
+)
+URL_COUNT = schema_of(_DAY, batch_urls=LONG, stream_urls=LONG, total_urls=LONG)
 
 
 class LiveTrends:
     """Article and label counts per publication day and category."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        stored = schema_of(_DAY, _LABEL_COUNTS, article_count=LONG, score_sum=DOUBLE)
-        self.table = KeyedTable(spark, path, stored, _DAY.names)
+        self.table = KeyedTable(spark, path, TREND, _DAY.names)
 
     def start(self, consumer: Consumer, scorer: Scorer) -> StreamingQuery:
-        """Score and count each article once. The state store keeps 16 bytes for each."""
-
-        def add(articles: DataFrame, batch_id: int) -> None:
-            counts = add_sentiment(articles, scorer).groupBy(*_DAY.names).agg(
-                F.count("*").alias("article_count"),
-                F.sum("sentiment_score").alias("score_sum"),
-                *label_counts(*LABELS),
-            )
-            add_to_totals(self.table, counts, batch_id)
+        """Score and count each article once. The state store keeps a fingerprint of each."""
 
         def job(messages: DataFrame) -> DataStreamWriter:
-            identity = [*_DAY.names, "url", "description"]
-            articles = _dated(decode_messages(messages).filter(is_valid())).select(
-                *_DAY.names, "description", fingerprint(identity).alias("article")
+            deliveries = _fingerprinted(
+                decode_messages(messages).filter(is_valid()), "url", "description"
             )
-            return table_writer(articles.dropDuplicates(["article"]), self.table, add)
+            articles = (
+                drop_nearby_repeats(deliveries, *FINGERPRINT.names)
+                .drop("url")
+                .dropDuplicates(FINGERPRINT.names)
+            )
+            trends = (
+                add_sentiment(articles, scorer)
+                .groupBy(*_DAY.names)
+                .agg(
+                    F.count("*").alias("article_count"),
+                    F.avg("sentiment_score").alias("avg_sentiment_score"),
+                    *label_counts(*LABELS),
+                )
+            )
+            return table_writer(trends, self.table)
 
         return consumer.run(job)
 
     def read(self) -> DataFrame:
         """The trends as of the last batch."""
-        mean = (F.col("score_sum") / F.col("article_count")).alias("avg_sentiment_score")
-        return self.table.read().select(*_DAY.names, "article_count", mean, *_LABEL_COUNTS.names)
+        return self.table.read()
 
 
 class IngestRates:
     """Message volume and unreadable messages in sliding windows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        stored = schema_of(
-            window_start=TIME, window_end=TIME, message_count=LONG, unreadable_count=LONG, total_bytes=LONG
-        )
-        self.table = KeyedTable(spark, path, stored, ["window_start"])
+        self.table = KeyedTable(spark, path, RATE, ["window_start"])
 
-    def start(self, consumer: Consumer, length: str = "30 minutes", slide: str = "5 minutes") -> StreamingQuery:
+    def start(
+        self, consumer: Consumer, length: str = "30 minutes", slide: str = "5 minutes"
+    ) -> StreamingQuery:
         """Rewrite the windows that each batch falls in. The state is one small row per window."""
 
         def job(messages: DataFrame) -> DataStreamWriter:
@@ -103,49 +114,58 @@ class ServedCounts:
     """Distinct urls per publication day and category, from stored history plus the live stream."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        counts = schema_of(_DAY, batch_urls=LONG, stream_urls=LONG)
-        seen = schema_of(_DAY, high=LONG, low=LONG)
-        self.counts = KeyedTable(spark, child(path, "counts"), counts, _DAY.names)
-        self.seen = KeyedTable(spark, child(path, "seen"), seen, ["high", "low"])
+        self.table = KeyedTable(spark, files.child(path, "counts"), URL_COUNT, _DAY.names)
+        self._history_path = files.child(path, "history")
 
     def start(self, consumer: Consumer, history: DataFrame) -> StreamingQuery:
         """Count the bronze rows ``history`` on the first start, then add only what is new.
 
-        Counts are committed before the fingerprints behind them. A batch replayed between the
-        two therefore finds the same urls new, and skips the counts that it already added.
+        The history's urls join the stream in its first batch. That puts them into the state store,
+        so no later batch has to read the history again.
         """
-        if self.counts.position() is None:
-            self.seen.commit(_url_fingerprints(history), _HISTORY_BATCH)
-            self._add(self.seen.read(), "batch_urls", _HISTORY_BATCH)
+        stored = self._history_stream(history)
 
-        def add(messages: DataFrame, batch_id: int) -> None:
-            records = decode_messages(messages, "url", "category", "published_at")
-            with (
-                cached(_url_fingerprints(records)) as offered,
-                cached(offered.join(self.seen.lookup(offered), ["high", "low"], "left_anti")) as new,
-            ):
-                self._add(new, "stream_urls", batch_id)
-                self.seen.commit(new, batch_id)
+        def job(messages: DataFrame) -> DataStreamWriter:
+            live = _daily_urls(decode_messages(messages, "url", "category", "published_at"))
+            either = stored.unionByName(drop_nearby_repeats(live, *FINGERPRINT.names))
+            counts = (
+                either.dropDuplicates(FINGERPRINT.names)
+                .withColumn("is_total", F.lit(True))
+                .unionByName(stored.withColumn("is_total", F.lit(False)))
+                .groupBy(*_DAY.names)
+                .agg(
+                    F.count_if(~F.col("is_total")).alias("batch_urls"),
+                    F.count_if("is_total").alias("total_urls"),
+                )
+                .withColumn("stream_urls", F.col("total_urls") - F.col("batch_urls"))
+            )
+            return table_writer(counts, self.table)
 
-        return consumer.run(lambda messages: table_writer(messages, self.seen, add))
+        return consumer.run(job)
 
     def read(self) -> DataFrame:
         """The counts as of the last batch."""
-        return self.counts.read().withColumn("total_urls", F.col("batch_urls") + F.col("stream_urls"))
+        return self.table.read()
 
-    def _add(self, urls: DataFrame, side: str, batch_id: int) -> None:
-        counts = [(F.count("*") if name == side else F.lit(0)).alias(name) for name in ("batch_urls", "stream_urls")]
-        add_to_totals(self.counts, urls.groupBy(*_DAY.names).agg(*counts), batch_id)
+    def _history_stream(self, history: DataFrame) -> DataFrame:
+        """The history's distinct daily urls as they were at the first start."""
+        spark, complete = self.table.spark, files.child(self._history_path, "_complete")
+        if not files.exists(spark, complete):
+            _daily_urls(history).distinct().write.parquet(self._history_path, "overwrite")
+            files.touch(spark, complete)
+        return spark.readStream.schema(schema_of(_DAY, FINGERPRINT)).parquet(self._history_path)
 
 
-def _dated(records: DataFrame) -> DataFrame:
-    """The records with a real publication time, with their ``publish_date`` and a tidy category."""
-    day = F.to_date(parse_published("published_at"))
-    dated = records.withColumns({"publish_date": day, "category": tidy_category("category")})
-    return dated.filter(F.isnotnull("publish_date"))
+def _fingerprinted(records: DataFrame, *fields: str) -> DataFrame:
+    """Publication day, tidy category, ``fields`` and their fingerprint, where the day is real."""
+    day = F.to_date(parse_published("published_at")).alias("publish_date")
+    dated = records.select(day, tidy_category("category").alias("category"), *fields)
+    return (
+        dated.filter(F.isnotnull("publish_date"))
+        .withColumn("identity", fingerprint(dated.columns))
+        .select(*dated.columns, "identity.*")
+    )
 
 
-def _url_fingerprints(records: DataFrame) -> DataFrame:
-    identity = fingerprint([*_DAY.names, "url"]).alias("identity")
-    marked = _dated(records.filter(is_filled("url"))).select(*_DAY.names, identity)
-    return marked.select(*_DAY.names, "identity.*").distinct()
+def _daily_urls(records: DataFrame) -> DataFrame:
+    return _fingerprinted(records.filter(is_filled("url")), "url").drop("url")

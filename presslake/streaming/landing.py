@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from presslake.functions.text import is_filled, is_proper_title
 from presslake.functions.times import as_wall_clock
 from presslake.ingest.messages import decode_messages
+from presslake.operators.repeats import drop_nearby_repeats
 from presslake.schemas import MESSAGE, MESSAGE_POSITION, RECORD, TEXT, schema_of
 from presslake.sources import files
 from presslake.sources.layers import BRONZE_LAYER
 from presslake.sources.scratch import cached
-from presslake.streaming.consumer import Consumer
+from presslake.streaming.consumer import Consumer, batch_folder
 
 QUARANTINED = schema_of(MESSAGE, reason=TEXT)
 FIRST_DELIVERY = schema_of(MESSAGE_POSITION, RECORD)
@@ -23,19 +24,25 @@ DEFAULT_MEMORY = timedelta(days=30)
 
 def bronze_rows(messages: DataFrame) -> DataFrame:
     """The decoded messages, stamped with the UTC time of their batch."""
-    return decode_messages(messages).withColumn("load_timestamp", as_wall_clock(F.current_timestamp()))
+    now = as_wall_clock(F.current_timestamp())
+    return decode_messages(messages).withColumn("load_timestamp", now)
 
 
 def land_in_bronze(consumer: Consumer, bronze_path: str) -> StreamingQuery:
     """Append exactly one bronze row per message. An unreadable message gives a row of nulls."""
-    return consumer.run(lambda messages: BRONZE_LAYER.stream_writer(bronze_rows(messages), bronze_path))
+
+    def job(messages: DataFrame) -> DataStreamWriter:
+        return BRONZE_LAYER.stream_writer(bronze_rows(messages), bronze_path)
+
+    return consumer.run(job)
 
 
-def land_with_quarantine(consumer: Consumer, bronze_path: str, quarantine_path: str) -> StreamingQuery:
+def land_with_quarantine(
+    consumer: Consumer, bronze_path: str, quarantine_path: str
+) -> StreamingQuery:
     """Append usable articles to bronze, and all other messages, with their bytes, to a quarantine.
 
-    One query feeds both outputs, so no message can reach both or neither. Each batch has a folder
-    of its own in each, which a replay of that batch writes again.
+    One query feeds both outputs, so no message can reach both or neither.
     """
     reason = (
         F.when(~is_filled("msg_value"), "empty")
@@ -46,14 +53,14 @@ def land_with_quarantine(consumer: Consumer, bronze_path: str, quarantine_path:
     )
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch_id={batch_id}"
         with cached(batch.withColumn("reason", reason)) as judged:
-            BRONZE_LAYER.overwrite(judged.filter(F.isnull("reason")), files.child(bronze_path, folder))
+            accepted = judged.filter(F.isnull("reason"))
+            BRONZE_LAYER.overwrite(accepted, batch_folder(bronze_path, batch_id))
             rejected = judged.filter(F.isnotnull("reason")).select(*QUARANTINED.names)
-            rejected.write.parquet(files.child(quarantine_path, folder), "overwrite")
+            rejected.write.parquet(batch_folder(quarantine_path, batch_id), "overwrite")
 
     if files.exists(consumer.spark, files.child(bronze_path, "_spark_metadata")):
-        raise ValueError(f"{bronze_path} has a file log, so its readers would not see these batches")
+        raise ValueError(f"{bronze_path} has a file log, which would hide these batches")
     for path in (bronze_path, quarantine_path):
         files.make_folder(consumer.spark, path)
     return consumer.run(lambda messages: bronze_rows(messages).writeStream.foreachBatch(split))
@@ -64,7 +71,9 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINED).parquet(path).select(*QUARANTINED.names)
 
 
-def pass_first_deliveries(consumer: Consumer, path: str, memory: timedelta = DEFAULT_MEMORY) -> StreamingQuery:
+def pass_first_deliveries(
+    consumer: Consumer, path: str, memory: timedelta = DEFAULT_MEMORY
+) -> StreamingQuery:
     """Append one message per article id, and drop the others that arrive within ``memory``.
 
     That time runs on the consumer's clock. A watermark on the messages' own times would throw away
@@ -72,10 +81,10 @@ def pass_first_deliveries(consumer: Consumer, path: str, memory: timedelta = DEF
     """
 
     def job(messages: DataFrame) -> DataStreamWriter:
+        deliveries = decode_messages(messages).select(*FIRST_DELIVERY.names)
         return (
-            decode_messages(messages)
-            .filter(F.isnotnull("article_id"))
-            .select(*FIRST_DELIVERY.names, F.current_timestamp().alias("read_at"))
+            drop_nearby_repeats(deliveries.filter(F.isnotnull("article_id")), "article_id")
+            .withColumn("read_at", F.current_timestamp())
             .withWatermark("read_at", f"{memory.total_seconds():f} seconds")
             .dropDuplicatesWithinWatermark(["article_id"])
             .drop("read_at")

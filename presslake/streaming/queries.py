@@ -58,7 +58,8 @@ def stream_quarantine_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze, quarantine = new_folder(spark, "bronze"), new_folder(spark, "quarantine")
     landing.land_with_quarantine(_replay(spark, sf_dir), bronze, quarantine).awaitTermination()
     size = F.octet_length("msg_value").alias("value_bytes")
-    return landing.read_quarantine(spark, quarantine).select(*MESSAGE_POSITION.names, "reason", size)
+    rejected = landing.read_quarantine(spark, quarantine)
+    return rejected.select(*MESSAGE_POSITION.names, "reason", size)
 
 
 def stream_dedup_articles(
@@ -89,9 +90,9 @@ def stream_score_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_source_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tag arriving articles with their outlet's history, and mark outlets never seen before."""
-    path = new_folder(spark, "tagged")
-    refining.tag_with_outlet(_replay(spark, sf_dir), path, read_usable(spark, sf_dir)).awaitTermination()
-    return spark.read.schema(refining.TAGGED_MESSAGE).parquet(path)
+    path, known = new_folder(spark, "tagged"), read_usable(spark, sf_dir)
+    refining.tag_with_outlet(_replay(spark, sf_dir), path, known).awaitTermination()
+    return refining.read_tagged(spark, path)
 
 
 def stream_daily_trends(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -10,10 +10,11 @@ from presslake.functions.text import tidy
 from presslake.ingest.messages import decode_messages, readable_messages
 from presslake.operators.joins import Lookup
 from presslake.refine.merged_silver import MergedSilver
-from presslake.refine.silver import is_valid, latest_copies, utc_today
+from presslake.refine.silver import counted_copies, is_valid, utc_today
 from presslake.schemas import FLAG, LONG, MESSAGE_POSITION, RECORD, SENTIMENT, TEXT, schema_of
 from presslake.scoring.verdicts import Scorer, add_sentiment
-from presslake.streaming.consumer import Consumer, table_writer
+from presslake.sources.files import make_folder
+from presslake.streaming.consumer import Consumer, batch_folder, table_writer
 from presslake.warehouse.models import source_totals
 
 SCORED_MESSAGE = schema_of(MESSAGE_POSITION, RECORD, SENTIMENT)
@@ -22,7 +23,9 @@ TAGGED_MESSAGE = schema_of(
 )
 
 
-def upsert_silver(consumer: Consumer, silver: MergedSilver, run_date: date | None = None) -> StreamingQuery:
+def upsert_silver(
+    consumer: Consumer, silver: MergedSilver, run_date: date | None = None
+) -> StreamingQuery:
     """Keep ``silver`` equal to what the batch cleaner would make of all messages so far.
 
     The winning copy of each id is held in Spark's state store, so a batch writes only the ids it
@@ -33,9 +36,10 @@ def upsert_silver(consumer: Consumer, silver: MergedSilver, run_date: date | Non
     def store(winners: DataFrame, batch_id: int) -> None:
         silver.store_winners(winners, run_date or utc_today(), batch_id)
 
-    return consumer.run(
-        lambda messages: table_writer(latest_copies(readable_messages(messages)), silver.table, store)
-    )
+    def job(messages: DataFrame) -> DataStreamWriter:
+        return table_writer(counted_copies(readable_messages(messages)), silver.table, store)
+
+    return consumer.run(job)
 
 
 def score_on_arrival(consumer: Consumer, path: str, scorer: Scorer) -> StreamingQuery:
@@ -43,7 +47,7 @@ def score_on_arrival(consumer: Consumer, path: str, scorer: Scorer) -> Streaming
 
     def job(messages: DataFrame) -> DataStreamWriter:
         scored = add_sentiment(decode_messages(messages).filter(is_valid()), scorer)
-        return scored.select(*SCORED_MESSAGE.names).writeStream.format("parquet").option("path", path)
+        return scored.select(*SCORED_MESSAGE.names).writeStream.format("parquet").options(path=path)
 
     return consumer.run(job)
 
@@ -51,19 +55,26 @@ def score_on_arrival(consumer: Consumer, path: str, scorer: Scorer) -> Streaming
 def tag_with_outlet(consumer: Consumer, path: str, staged: DataFrame) -> StreamingQuery:
     """Append each readable message's outlet, with how many ``staged`` articles it is known for.
 
-    Those counts are taken once per start, not for every batch.
+    Those counts are taken once per start. The join is made batch by batch, so that with too many
+    outlets to broadcast it is salted on the ones that are busy now.
     """
     outlets = Lookup.measure(source_totals(staged).withColumnRenamed("source", "source_name"))
 
-    def job(messages: DataFrame) -> DataStreamWriter:
+    def tag(messages: DataFrame, batch_id: int) -> None:
         named = readable_messages(messages, "source").withColumn("source_name", tidy("source"))
-        tagged = outlets.join(named, ["source_name"], key_counts=outlets.table).select(
+        tagged = outlets.join(named, ["source_name"]).select(
             *MESSAGE_POSITION.names,
             "source_name",
             F.md5("source_name").alias("source_key"),
             F.zeroifnull("count").alias("known_articles"),
             (F.isnotnull("source_name") & F.isnull("count")).alias("new_source"),
         )
-        return tagged.writeStream.format("parquet").option("path", path)
+        tagged.write.parquet(batch_folder(path, batch_id), "overwrite")
 
-    return consumer.run(job)
+    make_folder(consumer.spark, path)
+    return consumer.run(lambda messages: messages.writeStream.foreachBatch(tag))
+
+
+def read_tagged(spark: SparkSession, path: str) -> DataFrame:
+    """What ``tag_with_outlet`` has written so far."""
+    return spark.read.schema(TAGGED_MESSAGE).parquet(path).select(*TAGGED_MESSAGE.names)

@@ -67,7 +67,7 @@ def flag_reprints(sightings: DataFrame, reach: timedelta) -> DataFrame:
         F.min("appended_at").alias("first"), F.max("appended_at").alias("last")
     )
     roles = F.stack(F.lit(2), F.lit(0), "first", F.lit(1), "last").alias("periods_on", "time")
-    candidates = per_outlet.select("*", roles).withColumn("period", F.col("period") + F.col("periods_on"))
+    candidates = per_outlet.select("*", roles).withColumn("period", F.expr("period + periods_on"))
     outermost = epoch_micros(F.col("time")) * F.when(F.col("periods_on") == 0, 1).otherwise(-1)
     witnesses = (
         top_rows(candidates, ["headline", "period", "periods_on"], [outermost, "source"], 2)
@@ -78,10 +78,12 @@ def flag_reprints(sightings: DataFrame, reach: timedelta) -> DataFrame:
 
     def precedes(witness: Column) -> Column:
         then, now = witness["time"], F.col("appended_at")
-        return (witness["source"] != F.col("source")) & (then < now) & (now <= then + interval(reach))
+        shortly_before = (then < now) & (now <= then + interval(reach))
+        return shortly_before & (witness["source"] != F.col("source"))
 
     is_reprint = F.exists("witnesses", precedes).eqNullSafe(True).alias("is_reprint")
-    return join_lookup(timed, witnesses, ["headline", "period"]).select(*sightings.columns, is_reprint)
+    witnessed = join_lookup(timed, witnesses, ["headline", "period"])
+    return witnessed.select(*sightings.columns, is_reprint)
 
 
 def _sightings(messages: DataFrame) -> DataFrame:

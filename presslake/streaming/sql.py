@@ -10,9 +10,16 @@ _VALID = f"SELECT * FROM ({READABLE_MESSAGES}) WHERE url IS NOT NULL AND length(
 _DAY = f"({PUBLISHED_TIME})::DATE AS publish_date, nullif({tidy('category')}, '') AS category"
 _ARTICLES = f"SELECT DISTINCT url, description, {_DAY} FROM ({_VALID})"
 
+# Bronze without its ``load_timestamp``, which is the time of the run.
+LANDED_RECORDS = f"""
+    SELECT article_id, title, description, url, source, nullif(category, '') AS category, author,
+           published_at, ingested_at
+    FROM ({DECODED_MESSAGES})"""
+
 CONSUMED_OFFSETS = """
     SELECT if(appended_at < DATE '2025-03-28', 1, 2) AS run_no, msg_partition,
-           count(*) AS message_count, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+           count(*) AS message_count, min(msg_offset) AS first_offset,
+           max(msg_offset) AS last_offset
     FROM topic_messages WHERE appended_at >= DATE '2025-03-26' GROUP BY ALL"""
 
 QUARANTINED_MESSAGES = f"""
@@ -32,10 +39,11 @@ SCORED_MESSAGES = f"""
 
 TAGGED_MESSAGES = f"""
     SELECT msg_partition, msg_offset, source_name, md5(source_name) AS source_key,
-           coalesce(known, 0) AS known_articles, source_name IS NOT NULL AND known IS NULL AS new_source
+           coalesce(known, 0) AS known_articles,
+           source_name IS NOT NULL AND known IS NULL AS new_source
     FROM (SELECT *, {tidy("source")} AS source_name FROM ({READABLE_MESSAGES}))
-    LEFT JOIN (SELECT source AS source_name, count(*) AS known FROM ({USABLE_ARTICLES}) GROUP BY ALL)
-        USING (source_name)"""
+    LEFT JOIN (SELECT source AS source_name, count(*) AS known
+               FROM ({USABLE_ARTICLES}) GROUP BY ALL) USING (source_name)"""
 
 LIVE_TRENDS = f"""
     SELECT publish_date, category, count(*) AS article_count,
@@ -55,7 +63,8 @@ HEADLINE_STAYS = f"""
                appended_at - lag(appended_at) OVER (PARTITION BY url ORDER BY appended_at)
                    > INTERVAL 30 MINUTES AS after_gap
         FROM ({READABLE_MESSAGES}) WHERE url <> '')
-    SELECT url, min(appended_at) AS first_seen, max(appended_at) AS last_seen, count(*) AS message_count
+    SELECT url, min(appended_at) AS first_seen, max(appended_at) AS last_seen,
+           count(*) AS message_count
     FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY url ORDER BY appended_at) AS stay
           FROM marked)
     GROUP BY url, stay"""
@@ -63,7 +72,8 @@ HEADLINE_STAYS = f"""
 REPRINT_ALERTS = f"""
     WITH sightings AS (
         SELECT * FROM (SELECT msg_partition, msg_offset, {tidy("title")} AS headline,
-                              {tidy("source")} AS source, url, appended_at FROM ({READABLE_MESSAGES}))
+                              {tidy("source")} AS source, url, appended_at
+                       FROM ({READABLE_MESSAGES}))
         WHERE length(headline) > 10 AND source <> '' AND url <> '')
     SELECT * EXCLUDE (appended_at) FROM sightings AS this
     WHERE EXISTS (

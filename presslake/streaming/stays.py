@@ -68,7 +68,8 @@ class HeadlineStays:
         )
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
-        seconds = (F.col("last_seen") - F.col("first_seen") + interval(self.gap)).cast("decimal(18,6)")
+        reach = F.col("last_seen") - F.col("first_seen") + interval(self.gap)
+        seconds = reach.cast("decimal(18,6)")
         session = F.session_window(as_instant(F.col("first_seen")), F.make_interval(secs=seconds))
         return (
             spans.groupBy("url", session)

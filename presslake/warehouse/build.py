@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from presslake.operators.counting import labelled_count, union_all
+from presslake.operators.counting import labelled, union_all
 from presslake.sources.stores import Store, TableName
 from presslake.warehouse import models, names
 from presslake.warehouse.quality import STAGING_TESTS, run_tests
@@ -86,8 +87,10 @@ def model_sizes(warehouse: Store) -> DataFrame:
     """Each model's name, kind and row count, as read back."""
 
     def size(relation: Relation) -> DataFrame:
-        name, kind = (relation.name, "table") if isinstance(relation, TableName) else (relation, "view")
-        return labelled_count(read_relation(warehouse, relation), model=name, materialised=kind)
+        if isinstance(relation, TableName):
+            return labelled(warehouse.count(relation), model=relation.name, materialised="table")
+        counted = warehouse.spark.table(relation).agg(F.count("*").alias("row_count"))
+        return labelled(counted, model=relation, materialised="view")
 
     return union_all([size(model.relation) for model in MODELS])
 
@@ -95,7 +98,8 @@ def model_sizes(warehouse: Store) -> DataFrame:
 def _materialise(warehouse: Store, model: Model) -> None:
     rows = model.build(*(read_relation(warehouse, needed) for needed in model.inputs))
     if isinstance(model.relation, TableName):
-        log.info("built table %s with %d rows", model.relation, warehouse.write(rows, model.relation))
+        written = warehouse.write(rows, model.relation)
+        log.info("built table %s with %d rows", model.relation, written)
     else:
         rows.createOrReplaceTempView(model.relation)
         log.info("built view %s", model.relation)

@@ -74,21 +74,23 @@ def source_totals(staged: DataFrame) -> DataFrame:
 
 def fact_articles(staged: DataFrame, sources: DataFrame) -> DataFrame:
     """Each staged article once per dimension row of its source, or once if it has no source."""
-    keys = sources.select(F.col("source_name").alias("source"), "source_key", "source_name")
-    return join_lookup(staged, keys, ["source"]).select(*FACT_COLUMNS)
+    keys = sources.withColumn("source", F.col("source_name")).drop("category")
+    return join_lookup(staged, keys, ["source"], counted_in="total_articles").select(*FACT_COLUMNS)
 
 
 def with_fact_copies(staged: DataFrame) -> DataFrame:
     """Each staged article once, with the number of ``copies`` that the fact table holds of it."""
-    per_source = staged.groupBy("source").agg(F.count_distinct(F.struct("category")).alias("copies"))
-    weighted = join_lookup(staged, per_source, ["source"])
+    per_source = staged.groupBy("source").agg(
+        F.count_distinct(F.struct("category")).alias("copies"), F.count("*").alias("articles")
+    )
+    weighted = join_lookup(staged, per_source, ["source"], counted_in="articles").drop("articles")
     return weighted.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
 def fact_articles_by_source(staged: DataFrame) -> DataFrame:
     """Each staged article exactly once, with its source's key and article count."""
     return (
-        join_lookup(staged, source_totals(staged), ["source"])
+        join_lookup(staged, source_totals(staged), ["source"], counted_in="count")
         .withColumns({"source_key": F.md5("source"), "source_name": F.col("source")})
         .select(*FACT_COLUMNS, F.col("count").alias("source_articles"))
     )

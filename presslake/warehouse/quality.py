@@ -31,7 +31,11 @@ def unique(column: str) -> ColumnTest:
 
 def accepted_values(column: str, values: Sequence[object]) -> ColumnTest:
     """Fails once for each distinct non-null value outside ``values``."""
-    return ColumnTest("accepted_values", column, lambda value: value.isNotNull() & ~value.isin(*values))
+
+    def is_stray(value: Column) -> Column:
+        return value.isNotNull() & ~value.isin(*values)
+
+    return ColumnTest("accepted_values", column, is_stray)
 
 
 STAGING_TESTS = (
@@ -48,7 +52,9 @@ def offending_values(model: DataFrame, tests: Sequence[ColumnTest], *details: Co
     suspects = [
         F.when(
             test.suspect(F.col(test.column)),
-            F.struct(F.lit(number).alias("test_no"), F.col(test.column).cast("string").alias("bad_value")),
+            F.struct(
+                F.lit(number).alias("test_no"), F.col(test.column).cast("string").alias("bad_value")
+            ),
         )
         for number, test in enumerate(tests)
     ]

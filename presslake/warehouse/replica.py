@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.rows import fingerprint, same_key
-from presslake.operators.counting import labelled_count, union_all
+from presslake.operators.counting import labelled, union_all
 from presslake.operators.merging import DELETE, KEEP, merge_action
 from presslake.sources.keyed_table import REMOVED, KeyedTable
 from presslake.sources.scratch import cached, checkpoint
@@ -30,7 +30,7 @@ def sync_tables(
     copied = {}
     for table in tables:
         copied[table] = replica.write(warehouse.read(table), table)
-        arrived = replica.read(table).count()
+        arrived = replica.count(table).first().row_count
         if arrived != copied[table]:
             raise SyncError(f"{table}: sent {copied[table]} rows, but the replica has {arrived}")
         log.info("copied %d rows of %s", arrived, table)
@@ -43,7 +43,7 @@ def compare_sizes(
     """Each table's ``source_rows`` in the warehouse beside its ``replica_rows``."""
     sides = {"source_rows": warehouse, "replica_rows": replica}
     counts = [
-        labelled_count(store.read(table), schema_name=table.schema, table_name=table.name, side=side)
+        labelled(store.count(table), schema_name=table.schema, table_name=table.name, side=side)
         for table in tables
         for side, store in sides.items()
     ]

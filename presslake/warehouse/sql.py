@@ -13,8 +13,8 @@ def usable(gold: str) -> str:
 def staged(gold: str) -> str:
     """The staging model."""
     return f"""
-    SELECT md5(coalesce(url, title || published_at::VARCHAR)) AS article_id, title, description, url,
-           source, author, category, word_count, published_at, publish_date, processing_date,
+    SELECT md5(coalesce(url, title || published_at::VARCHAR)) AS article_id, title, description,
+           url, source, author, category, word_count, published_at, publish_date, processing_date,
            sentiment_label, TRY_CAST(sentiment_score::DOUBLE AS DECIMAL(6, 4)) AS sentiment_score
     FROM ({usable(gold)})"""
 
@@ -39,14 +39,15 @@ def exact_mean(places: int) -> str:
     """The mean fixed-point score, rounded half up without passing through a float."""
     doubled = f"(abs(sum(sentiment_score)) * 20000 * {10**places})::HUGEINT"
     divisor = "(count(sentiment_score) * 10000)"
-    return f"sign(sum(sentiment_score)) * (({doubled} + {divisor}) // (2 * {divisor})) / {10**places}"
+    rounded = f"(({doubled} + {divisor}) // (2 * {divisor}))"
+    return f"sign(sum(sentiment_score)) * {rounded} / {10**places}"
 
 
 def trends(gold: str) -> str:
     """The daily trends."""
     return f"""
-    SELECT publish_date, category, count(*) AS article_count, {exact_mean(4)} AS avg_sentiment_score,
-           {LABEL_COUNTS}
+    SELECT publish_date, category, count(*) AS article_count,
+           {exact_mean(4)} AS avg_sentiment_score, {LABEL_COUNTS}
     FROM ({facts(gold)}) GROUP BY publish_date, category"""
 
 

@@ -71,5 +71,6 @@ def fanout_audit(staged: DataFrame) -> DataFrame:
 
 
 def _staged_tallies(staged: DataFrame, *by: str) -> DataFrame:
-    tallies = tally(staged.withColumnRenamed("source", "source_name"), "source_name", "category", *by)
+    named = staged.withColumnRenamed("source", "source_name")
+    tallies = tally(named, "source_name", "category", *by)
     return tallies.withColumn("copies", fact_copies("source_name"))

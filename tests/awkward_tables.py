@@ -43,7 +43,8 @@ DESCRIPTIONS = [
     "🎬" * 508 + "goodness",
 ]
 SOURCES = [None, "", " ", "Wire One", " WIRE ONE ", "wire one", "Daily Two", "Überblatt", "Solo"]
-CATEGORIES = [None, "", " ", "health", "HEALTH", " health ", "technology", "science", "01", "a/b=c%"]
+CATEGORIES = [None, "", " ", "health", "HEALTH", " health ", "technology", "science"]
+CATEGORIES += ["01", "a/b=c%"]
 AUTHORS = [None, "", "unknown", " Unknown", "Ann Lee", "ann lee, Bo Ek", "Bo Ek,bo ek, ,", "Cy"]
 URLS = [None, "", " ", *(f"https://news.example/{number}" for number in range(14))]
 PUBLISHED = [
@@ -68,7 +69,8 @@ PUBLISHED = [
     " 2025-03-01T10:00:00Z",
     "２０２５-03-01T10:00:00Z",
 ]
-INGESTED = [None, "", "2025-03-12T10:00:00", "2025-03-12T10:00:00.000001", "2025-03-13T09:00:00", "é"]
+INGESTED = [None, "", "2025-03-12T10:00:00", "2025-03-12T10:00:00.000001", "2025-03-13T09:00:00"]
+INGESTED += ["é"]
 LABELS = [None, "MIXED", "positive", "NEGATIVE ", "NEUTRAL", *["POSITIVE", "NEGATIVE"] * 3]
 SCORES = [None, 0.0, 0.03125, 0.5, 0.5625, 0.7, 0.7001, 0.99995, 0.12345, 1.0, 100.0, -0.25, 7.5]
 
@@ -130,7 +132,8 @@ def _bronze(draw: random.Random) -> list[dict]:
     times += [datetime(2025, 3, 10) + timedelta(hours=6 * step) for step in range(0, 40, 1)]
     rows = [{**record, "load_timestamp": draw.choice(times)} for record in _records(draw, 400)]
     steady = {**_record(draw), "url": "https://news.example/steady", "title": "One of two wordings"}
-    rows += [{**steady, "description": draw.choice("aaaaab"), "load_timestamp": time} for time in times]
+    for time in times:
+        rows.append({**steady, "description": draw.choice("aaaaab"), "load_timestamp": time})
     rows += [{"load_timestamp": times[0]}] * 2
     return rows + draw.sample(rows, 20)
 
@@ -139,9 +142,11 @@ def _messages(draw: random.Random) -> list[dict]:
     values = [None, b"\xff\xfe not text", b'{"title": "bad byte \xff inside", "url": "u"}', b"{}"]
     values += [text.encode() for text in BROKEN_JSON]
     values += [
-        b' {"article_id": 7, "title": ["a list", "of two"], "url": true, "source": {"b": 1, "a": null}} ',
+        b' {"article_id": 7, "title": ["a list", "of two"], "url": true,'
+        b' "source": {"b": 1, "a": null}} ',
         b'{"article_id": "x", "Title": "wrong case of key", "url": "u", "extra": {"k": 1, "k": 2}}',
-        b'{"article_id": "y", "title": "{not an object}", "url": "12", "extra": "a", "extra": -1.5}',
+        b'{"article_id": "y", "title": "{not an object}", "url": "12",'
+        b' "extra": "a", "extra": -1.5}',
     ]
     for record in _records(draw, 360):
         if draw.random() < 0.2:
@@ -195,7 +200,8 @@ def _responses(draw: random.Random) -> list[dict]:
             "run_id": draw.randrange(2),
             "cycle_no": draw.randrange(1, 9),
             "category": draw.choice(["health", "science", " Sport"]),
-            "fetched_at": datetime(2025, 3, 9, draw.randrange(14), 30, 0, draw.choice([0, 0, 120_000])),
+            "fetched_at": datetime(2025, 3, 9, draw.randrange(14), 30)
+            + timedelta(microseconds=draw.choice([0, 0, 120_000])),
             "http_status": draw.choice([200] * 8 + [399, 400, 429, 429, None]),
             "body": body,
         }
@@ -213,7 +219,7 @@ def _scored(draw: random.Random) -> list[dict]:
             "article_id": str(number - 40),
             "published_at": draw.choice(times),
             "word_count": draw.choice([None, -1, 3]),
-            "processing_date": date(2025, 2, 17) + timedelta(days=draw.choice([-30, -8, -1, 0, 6, 7])),
+            "processing_date": date(2025, 2, 17) + timedelta(draw.choice([-30, -8, -1, 0, 6, 7])),
             "sentiment_label": draw.choice(LABELS),
             "sentiment_score": draw.choice(SCORES),
         }
@@ -243,6 +249,6 @@ def _filters() -> list[dict]:
         (None, None, "nowhere to be found"),
     ]
     return [
-        {"filter_id": number, "categories": categories, "sentiment_labels": labels, "search_text": text}
+        dict(filter_id=number, categories=categories, sentiment_labels=labels, search_text=text)
         for number, (categories, labels, text) in enumerate(choices)
     ]

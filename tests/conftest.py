@@ -6,10 +6,15 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from presslake.operators.joins import BROADCAST_LIMIT_SETTING, LANE_ROWS_SETTING
+from presslake.operators.joins import BROADCAST_LIMIT_SETTING
+from presslake.scoring.word_list import WordListScorer
+from presslake.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
 
+# Tests run many short queries, which never repay the JVM's optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,6 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .appName("presslake-tests")
         .config("spark.checkpoint.dir", str(home / "shared"))
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", f"{QUICK_START_JVM} -Dderby.system.home={home}")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(home / "catalog"))
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.shuffle.partitions", "8")
@@ -37,6 +45,12 @@ def sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """Ten times ``sample``: enough rows to fill a sketch or to forecast from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of small tables full of edge cases."""
@@ -49,13 +63,14 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def word_list(spark: SparkSession, awkward: str) -> WordListScorer:
+    """A scorer for which "good" and "growth" are good news, and "bad" and "losses" bad news."""
+    return WordListScorer(read_table(spark, awkward, "sentiment_terms"))
+
+
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     """Make every join take the path meant for huge inputs: no broadcast, and salted hot keys."""
-    limits = {
-        BROADCAST_LIMIT_SETTING: -1,
-        LANE_ROWS_SETTING: 5,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, limits):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: -1}):
         yield

@@ -1,14 +1,16 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,12 +23,42 @@ def arrow_table(rows: Sequence[Mapping | tuple], schema: StructType) -> pa.Table
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Sequence[Mapping | tuple], schema: StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[Mapping | tuple], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of the rows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def delivery(**fields: object) -> dict:
+    """A valid, made-up bronze row with the given fields changed."""
+    return {
+        "article_id": "1",
+        "title": "A title that is long enough",
+        "description": "good growth",
+        "url": "https://news.example/1",
+        "source": "wire",
+        "category": "health",
+        "published_at": "2025-03-10T08:00:00Z",
+        "ingested_at": "2025-03-10T09:00:00",
+        "load_timestamp": datetime(2025, 3, 10, 9, 2),
+        **fields,
+    }
+
+
+def article(**fields: object) -> dict:
+    """A valid, made-up gold row with the given fields changed."""
+    scored = {
+        "published_at": datetime(2025, 3, 10, 8),
+        "word_count": 2,
+        "processing_date": date(2025, 3, 11),
+        "sentiment_label": "POSITIVE",
+        "sentiment_score": 0.75,
+    }
+    return delivery(**scored | fields)
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write a folder of input tables. Those not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -35,6 +67,11 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def embedded_database() -> str:
+    """A new database inside the tests' own JVM, which needs no server."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as connection:
@@ -43,6 +80,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def values_of(result: DataFrame, column: Column | str) -> list:
+    """One column, or expression over the columns, in the result's own order."""
+    return result.select(column).toArrow().column(0).to_pylist()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order that small float errors do not disturb."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
