@@ -1,4 +1,8 @@
-"""A text classifier that trains in a single pass: naive Bayes over hashed words and word pairs."""
+"""A text classifier that trains in a single pass: naive Bayes over hashed words.
+
+It is the complement form (Rennie and others, ICML 2003). The plain one favours whichever label has
+the most examples, and the categories differ greatly in size.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +14,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.rows import once
 from presslake.functions.text import words
 
 HASHED_FEATURES = 2**17
@@ -34,7 +37,7 @@ class TextClassifier:
         label_no = F.array_position(F.lit(list(labels)), F.col("label")) - 1
         numbered = examples.filter(F.col("label").isin(*labels)).withColumn("label_no", label_no)
         features = hashing.transform(_with_terms(numbered, F.col("text")))
-        bayes = NaiveBayes(labelCol="label_no").fit(features)
+        bayes = NaiveBayes(labelCol="label_no", modelType="complement").fit(features)
         if bayes.numClasses != len(labels):
             raise ValueError(f"the examples lack some of the labels {list(labels)}")
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
@@ -75,8 +78,4 @@ def no_predictions(rows: DataFrame) -> DataFrame:
 
 
 def _with_terms(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the text's words, and its pairs of neighbours, which tell "not good" from "good"."""
-    following = F.slice("tokens", 2, F.size("tokens"))
-    pairs = F.zip_with("tokens", following, lambda first, second: F.concat_ws(" ", first, second))
-    tokenised = rows.withColumn("tokens", once(words(F.coalesce(text, F.lit("")))))
-    return tokenised.withColumn("terms", F.concat("tokens", pairs))
+    return rows.withColumn("terms", words(F.coalesce(text, F.lit(""))))
