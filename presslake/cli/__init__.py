@@ -9,9 +9,18 @@ from presslake.cli.arguments import add_command
 from presslake.session import open_session
 
 
+def setting(text: str) -> tuple[str, str]:
+    """The two sides of ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser("presslake", description="News analytics on Apache Spark.")
+    parser.add_argument(
+        "--conf", action="append", type=setting, metavar="KEY=VALUE", help="a Spark setting"
+    )
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in (*batch.COMMANDS, *streams.COMMANDS, *reports.COMMANDS):
         add_command(subcommands, command)
@@ -23,5 +32,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("presslake").setLevel(logging.INFO)
-    run = options.pop("run")
-    return run(open_session(f"presslake {options['command']}"), options) or 0
+    spark = open_session(f"presslake {options['command']}", dict(options["conf"] or []))
+    return options["run"](spark, options) or 0

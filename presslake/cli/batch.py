@@ -24,10 +24,11 @@ from presslake.sources.stores import Store, TableName
 from presslake.sources.topics import Topic
 from presslake.warehouse import build as marts
 from presslake.warehouse import replica as replication
-from presslake.warehouse.loader import DailySummary, load_gold
+from presslake.warehouse.loader import load_gold
 from presslake.warehouse.models import stg_articles
-from presslake.warehouse.names import RAW_GOLD, TEST_FAILURES
+from presslake.warehouse.names import DAILY_SENTIMENT, DAILY_TRENDS, RAW_GOLD, TEST_FAILURES
 from presslake.warehouse.quality import staging_failures
+from presslake.warehouse.running import DailySummary, RunningTrends
 
 SERVED_TABLES = ",".join(map(str, replication.SERVED_TABLES))
 RAW_GOLD_NAME = str(RAW_GOLD)
@@ -101,9 +102,18 @@ def load(spark: SparkSession, gold: str, warehouse: Store, mode: str = "overwrit
     load_gold(GOLD_LAYER.read(spark, gold), warehouse, mode)
 
 
-def merge_summary(spark: SparkSession, gold: str, summary: str) -> None:
-    """Add gold's newest daily runs to a stored daily sentiment summary."""
-    DailySummary(spark, summary).merge(GOLD_LAYER.read(spark, gold))
+def merge_summary(spark: SparkSession, gold: str, sums: str, warehouse: Store) -> None:
+    """Refresh the daily summary from the new runs of a gold layer that only ever grows."""
+    summary = DailySummary(spark, sums)
+    summary.merge(GOLD_LAYER.read(spark, gold))
+    warehouse.write(summary.read().drop("merge_action", "added_count"), DAILY_SENTIMENT)
+
+
+def merge_trends(spark: SparkSession, gold: str, sums: str, warehouse: Store) -> None:
+    """Refresh the daily trends from the new runs of a gold layer that only ever grows."""
+    trends = RunningTrends(spark, sums)
+    trends.merge(GOLD_LAYER.read(spark, gold))
+    warehouse.write(trends.read(), DAILY_TRENDS)
 
 
 def build(spark: SparkSession, warehouse: Store) -> None:
@@ -183,6 +193,7 @@ COMMANDS = (
     end_to_end,
     merge_silver,
     merge_summary,
+    merge_trends,
     rescore,
     score_new_texts,
     update_archive,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslake.monitoring import bronze, feed, sketches, topic
+from presslake.monitoring import bronze, feed, freshness, sketches, topic
 from presslake.sources.scratch import new_folder
 from presslake.sources.stores import FolderStore
 from presslake.sources.tables import read_table
@@ -78,6 +78,16 @@ def category_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bronze.category_overlap(read_table(spark, sf_dir, "bronze_articles"))
 
 
+def consumer_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stretches in which nothing was loaded into bronze."""
+    return freshness.consumer_outages(read_table(spark, sf_dir, "bronze_articles"))
+
+
+def source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each outlet last delivered, and which ones have fallen silent."""
+    return freshness.outlet_freshness(read_table(spark, sf_dir, "scored_articles"))
+
+
 def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct urls, outlets and authors, per category and overall."""
     return sketches.distinct_counts(read_table(spark, sf_dir, "bronze_articles"))

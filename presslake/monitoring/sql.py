@@ -160,3 +160,19 @@ CATEGORY_OVERLAP = f"""
            count(*) AS shared_urls, count(*) / (a.urls + b.urls - count(*)) AS jaccard
     FROM listed AS a JOIN listed AS b ON a.url = b.url AND a.list < b.list
     GROUP BY a.list, b.list, a.urls, b.urls"""
+
+CONSUMER_OUTAGES = """
+    SELECT lag(load_timestamp) OVER (ORDER BY load_timestamp) AS stopped_at,
+           load_timestamp AS resumed_at,
+           count(*) OVER (PARTITION BY date_trunc('minute', load_timestamp)) AS catch_up_rows
+    FROM bronze_articles QUALIFY resumed_at > stopped_at + INTERVAL 1 HOUR"""
+
+OUTLET_FRESHNESS = """
+    SELECT source AS source_name, min(processing_date) AS first_run,
+           max(processing_date) AS last_run, count(DISTINCT processing_date) AS active_days,
+           (latest - last_run)::INTEGER AS quiet_days,
+           if(active_days = 1, 1, pow(1 - quiet_days / (latest - first_run), active_days - 1))
+               AS chance,
+           chance < 0.01 AS is_silent
+    FROM (SELECT *, max(processing_date) OVER () AS latest FROM scored_articles)
+    WHERE source IS NOT NULL GROUP BY source, latest"""

@@ -6,21 +6,20 @@ from presslake.plans.daily import Site, refresh
 from presslake.plans.end_to_end import run_pipeline
 from presslake.refine.queries import RUN_DATE
 from presslake.scoring.word_list import WordListScorer
-from presslake.sources.files import child
 from presslake.sources.layers import BRONZE_LAYER
 from presslake.sources.scratch import new_folder
-from presslake.sources.stores import FolderStore
+from presslake.sources.stores import FolderStore, Store
 from presslake.sources.tables import read_table
 from presslake.sources.topics import FolderTopic
 from presslake.warehouse.build import build_models
-from presslake.warehouse.names import DAILY_TRENDS, RAW_GOLD
+from presslake.warehouse.names import DAILY_TRENDS
+from presslake.warehouse.queries import new_warehouse
 
 
 def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill bronze and the warehouse, run the daily job, and return its journal."""
-    site = _new_site(spark)
+    site = _new_site(new_warehouse(read_table(spark, sf_dir, "scored_articles")))
     BRONZE_LAYER.append(read_table(spark, sf_dir, "bronze_articles"), site.bronze)
-    site.warehouse.write(read_table(spark, sf_dir, "scored_articles"), RAW_GOLD)
     build_models(site.warehouse)
     scorer = WordListScorer(read_table(spark, sf_dir, "sentiment_terms"))
     return refresh(spark, site, scorer, RUN_DATE)
@@ -28,14 +27,14 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_to_daily_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the polled responses through every job and return the replica's daily trends."""
-    site, topic = _new_site(spark), FolderTopic(new_folder(spark, "topic"))
+    site = _new_site(FolderStore(spark, new_folder(spark, "warehouse")))
+    topic = FolderTopic(new_folder(spark, "topic"))
     scorer = WordListScorer(read_table(spark, sf_dir, "sentiment_terms"))
     run_pipeline(read_table(spark, sf_dir, "feed_responses"), topic, site, scorer, RUN_DATE)
     return site.replica.read(DAILY_TRENDS)
 
 
-def _new_site(spark: SparkSession) -> Site:
-    root = new_folder(spark, "site")
-    warehouse = FolderStore(spark, child(root, "warehouse"))
-    replica = FolderStore(spark, child(root, "replica"))
-    return Site.under(root, warehouse, replica)
+def _new_site(warehouse: Store) -> Site:
+    spark = warehouse.spark
+    replica = FolderStore(spark, new_folder(spark, "replica"))
+    return Site.under(new_folder(spark, "lake"), warehouse, replica)

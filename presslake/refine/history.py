@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from presslake.functions.rows import fingerprint
 from presslake.operators.ranking import first_row
 from presslake.refine.silver import LATEST_WORDING, addressable
+from presslake.scoring.verdicts import Scorer, add_sentiment
+from presslake.sources.scratch import checkpoint
 from presslake.sources.stores import Store, TableName
 
 REVISIONS = TableName("analytics", "article_revisions")
@@ -37,6 +39,26 @@ def store_revision_history(bronze: DataFrame, warehouse: Store) -> int:
     return warehouse.write(revision_history(bronze), REVISIONS)
 
 
+def tone_changes(revisions: DataFrame, scorer: Scorer) -> DataFrame:
+    """The versions whose label differs from that of the version before.
+
+    These are the articles whose verdict goes stale if they are scored only once. Articles that were
+    never rewritten do not reach the scorer.
+    """
+    rewritten = revisions.filter((F.col("version_no") > 1) | F.isnotnull("valid_to"))
+    labelled = checkpoint(
+        add_sentiment(rewritten, scorer).selectExpr(
+            "url", "version_no", "valid_from", "sentiment_label AS new_label"
+        )
+    )
+    before = labelled.selectExpr("url", "version_no + 1 AS version_no", "new_label AS old_label")
+    return (
+        labelled.join(before, ["url", "version_no"])
+        .filter(F.col("new_label") != F.col("old_label"))
+        .select("url", "version_no", "valid_from", "old_label", "new_label")
+    )
+
+
 def _runs_within_days(bronze: DataFrame) -> DataFrame:
     """The first row of each url and day, and every later one that changes the wording."""
     per_load = (

@@ -12,6 +12,7 @@ from presslake.refine import compaction, history
 from presslake.refine.archive import UrlArchive
 from presslake.refine.gold import rescore_category, run_enricher
 from presslake.refine.merged_silver import MergedSilver
+from presslake.refine.recovery import recover_published
 from presslake.refine.silver import best_copy_per_url, run_cleaner
 from presslake.scoring.verdicts import Scorer
 from presslake.scoring.word_list import WordListScorer
@@ -68,10 +69,14 @@ def merge_new_bronze_into_silver(
 
 def upsert_articles_by_url(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge new deliveries into the scored archive and mark the articles that need scoring."""
-    archive = UrlArchive(spark, new_folder(spark, "archive"))
-    archive.load(read_table(spark, sf_dir, "scored_articles"))
-    archive.merge(read_table(spark, sf_dir, "bronze_articles"))
-    return archive.read()
+    return _merged_archive(spark, sf_dir).read()
+
+
+def score_pending_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge new deliveries into the archive, score those that need it, and return every verdict."""
+    archive = _merged_archive(spark, sf_dir)
+    archive.score_pending(WordListScorer(read_table(spark, sf_dir, "sentiment_terms")))
+    return archive.read().select("url", "sentiment_label", "sentiment_score")
 
 
 def rescore_one_category(
@@ -98,6 +103,17 @@ def article_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(history.REVISIONS)
 
 
+def revision_tone_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rewrites that changed an article's sentiment label."""
+    scorer = WordListScorer(read_table(spark, sf_dir, "sentiment_terms"))
+    return history.tone_changes(article_revision_history(spark, sf_dir), scorer)
+
+
+def recover_published_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A publication time for each silver article whose own could not be parsed."""
+    return recover_published(read_table(spark, sf_dir, "bronze_articles"))
+
+
 def compact_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact a bronze layer of several files per category and describe each new folder."""
     bronze = read_table(spark, sf_dir, "bronze_articles")
@@ -107,3 +123,10 @@ def compact_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     target_path = new_folder(spark, "compacted")
     compaction.compact(spark, land_bronze(bronze), target_path)
     return compaction.folder_contents(compaction.read_compacted(spark, target_path))
+
+
+def _merged_archive(spark: SparkSession, folder: str) -> UrlArchive:
+    archive = UrlArchive(spark, new_folder(spark, "archive"))
+    archive.load(read_table(spark, folder, "scored_articles"))
+    archive.merge(read_table(spark, folder, "bronze_articles"))
+    return archive

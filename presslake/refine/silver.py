@@ -12,7 +12,7 @@ from presslake.functions.text import empty_to_null, is_filled, is_proper_title,
 from presslake.functions.times import parse_published
 from presslake.operators.counting import RowCounter
 from presslake.operators.ranking import first_row
-from presslake.schemas import RECORD, SILVER
+from presslake.schemas import SILVER
 from presslake.sources.layers import SILVER_LAYER
 
 log = logging.getLogger(__name__)
@@ -50,14 +50,15 @@ def latest_copies(records: DataFrame) -> DataFrame:
     return first_row(_comparable(records), ["article_id"], LATEST_COPY.order())
 
 
-def counted_copies(records: DataFrame) -> DataFrame:
-    """``latest_copies`` with each id's number of ``deliveries``. This form takes streams too."""
+def counted_copies(records: DataFrame, *aggregates: Column) -> DataFrame:
+    """``latest_copies`` with each id's ``deliveries`` and any ``aggregates``. Takes streams too."""
     return (
         _comparable(records)
-        .select("article_id", LATEST_COPY.key().alias("copy"))
+        .withColumn("copy", LATEST_COPY.key())
         .groupBy("article_id")
-        .agg(F.min("copy").alias("copy"), F.count("*").alias("deliveries"))
-        .select("article_id", *LATEST_COPY.values("copy"), "deliveries")
+        .agg(F.min("copy").alias("copy"), F.count("*").alias("deliveries"), *aggregates)
+        .select("*", *LATEST_COPY.values("copy"))
+        .drop("copy")
     )
 
 
@@ -122,7 +123,7 @@ def best_copy_per_url(bronze: DataFrame) -> DataFrame:
 
 def _comparable(records: DataFrame) -> DataFrame:
     # A record ranks the same on the topic as in bronze, where an empty category reads as null.
-    return records.select(*RECORD.names).withColumn("category", empty_to_null("category"))
+    return records.withColumn("category", empty_to_null("category"))
 
 
 def _to_silver(copies: DataFrame, run_date: date) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the lake's batch jobs store, as DuckDB SQL."""
 
-from presslake.functions.sql import PUBLISHED_TIME, tidy
+from presslake.functions.sql import PUBLISHED_TIME, WHITE_SPACE, tidy
 from presslake.scoring.sql import word_list_scored
 
 _BRONZE = "SELECT * FROM bronze_articles"
@@ -64,6 +64,12 @@ ARCHIVE_BY_URL = """
            if(needs_scoring, NULL, h.sentiment_score) AS sentiment_score
     FROM held AS h FULL JOIN delivered AS d ON h.url = d.url"""
 
+_PENDING = f"SELECT url, description FROM ({ARCHIVE_BY_URL}) WHERE needs_scoring"
+
+ARCHIVE_VERDICTS = f"""
+    SELECT url, sentiment_label, sentiment_score FROM ({ARCHIVE_BY_URL}) WHERE NOT needs_scoring
+    UNION ALL SELECT url, sentiment_label, sentiment_score FROM ({word_list_scored(_PENDING)})"""
+
 _HEALTH = "SELECT article_id, category, description FROM scored_articles WHERE category = 'health'"
 
 RESCORED_GOLD = f"""
@@ -95,6 +101,32 @@ REVISION_HISTORY = f"""
            load_timestamp AS valid_from, lead(load_timestamp) OVER versions AS valid_to
     FROM changes WINDOW versions AS (PARTITION BY url ORDER BY load_timestamp)"""
 
+TONE_CHANGES = f"""
+    SELECT url, version_no, valid_from,
+           lag(sentiment_label) OVER (PARTITION BY url ORDER BY version_no) AS old_label,
+           sentiment_label AS new_label
+    FROM ({word_list_scored(REVISION_HISTORY)}) QUALIFY old_label <> new_label"""
+
+_WITH_FIRST_LOAD = """
+    SELECT *, min(load_timestamp) OVER (PARTITION BY article_id) AS first_loaded
+    FROM bronze_articles"""
+
+RECOVERED_TIMES = rf"""
+    WITH undated AS (
+        SELECT *, regexp_replace(trim(published_at, {WHITE_SPACE}), '\.\d+', '') AS text,
+               replace(replace(text, 'T', ' '), 'Z', '')
+                   || CASE length(text) WHEN 10 THEN ' 00:00:00+00:00' WHEN 25 THEN ''
+                      ELSE '+00:00' END AS in_full,
+               try_strptime(if(text >= '1000', in_full, NULL), '%Y-%m-%d %H:%M:%S%z')
+                   AT TIME ZONE 'UTC' AS stated
+        FROM ({latest_copies(_WITH_FIRST_LOAD)})
+        WHERE length(title) > 10 AND url IS NOT NULL AND {PUBLISHED_TIME} IS NULL)
+    SELECT article_id, {tidy("source")} AS source, published_at AS published_text,
+           CASE WHEN stated IS NULL THEN 'first_load' WHEN length(text) = 10 THEN 'date_only'
+                ELSE 'other_format' END AS method,
+           coalesce(stated, first_loaded) AS recovered_at
+    FROM undated"""
+
 COMPACTED_FOLDERS = """
     SELECT nullif(category, '') AS category, load_timestamp::DATE AS load_date,
            count(*) AS row_count, count(DISTINCT article_id) AS id_count,

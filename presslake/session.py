@@ -1,8 +1,15 @@
 """The Spark session that the command line runs its jobs in."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# These are fixed once Spark has started, so only ``settings`` can change them.
+STARTUP_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 RUNTIME_DEFAULTS = {
     # Streams remember every article they have seen, which belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,15 +21,12 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def open_session(app_name: str) -> SparkSession:
-    """Get or start a session; whatever the cluster configures wins over ``RUNTIME_DEFAULTS``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-    configured = SparkConf()
+def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session. Whatever the cluster configures wins over ``RUNTIME_DEFAULTS``."""
+    chosen = {**STARTUP_DEFAULTS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    configured = spark.sparkContext.getConf()
     for key, value in RUNTIME_DEFAULTS.items():
-        if not configured.contains(key):
+        if key not in chosen and not configured.contains(key):
             spark.conf.set(key, value)
     return spark

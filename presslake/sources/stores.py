@@ -69,15 +69,23 @@ class Store(ABC):
 
 @dataclass(frozen=True)
 class FolderStore(Store):
-    """Parquet tables at ``root/schema/name``."""
+    """Parquet tables at ``root/schema/name``.
+
+    ``external`` tables, such as the lake's gold layer, are read where they lie and never written.
+    """
 
     spark: SparkSession
     root: str
+    external: Mapping[TableName, DataFrame] = field(default_factory=dict)
 
     def read(self, table: TableName) -> DataFrame:
+        if table in self.external:
+            return self.external[table]
         return self.spark.read.parquet(child(self.root, table.schema, table.name))
 
     def _save(self, rows: DataFrame, table: TableName, mode: str) -> None:
+        if table in self.external:
+            raise ValueError(f"{table} is an external table")
         rows.write.parquet(child(self.root, table.schema, table.name), mode)
 
 

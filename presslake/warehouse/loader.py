@@ -2,26 +2,20 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.operators.counting import sums
-from presslake.operators.merging import merge_action
-from presslake.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
-from presslake.sources.keyed_table import JUST_CHANGED, KeyedTable
-from presslake.sources.scratch import checkpoint_and_measure
 from presslake.sources.stores import Store, TableName
 from presslake.warehouse.names import DAILY_SENTIMENT, RAW_GOLD
 
 log = logging.getLogger(__name__)
 
-_DAY = ("publish_date", "category")
-_SUMS = schema_of(added_count=LONG, article_count=LONG, score_count=LONG, score_sum=DOUBLE)
-
 
 def daily_sentiment(gold: DataFrame) -> DataFrame:
     """Article count and mean score per publication day and category. Nulls form groups too."""
-    return _daily_sums(gold).select(*_DAY, "article_count", _mean_score())
+    return gold.groupBy(F.to_date("published_at").alias("publish_date"), "category").agg(
+        F.count("*").alias("article_count"), F.avg("sentiment_score").alias("avg_sentiment_score")
+    )
 
 
 def load_gold(gold: DataFrame, warehouse: Store, mode: str = "overwrite") -> dict[TableName, int]:
@@ -38,54 +32,3 @@ def load_gold(gold: DataFrame, warehouse: Store, mode: str = "overwrite") -> dic
     for table, rows in written.items():
         log.info("wrote %d rows to %s", rows, table)
     return written
-
-
-class DailySummary:
-    """``daily_sentiment`` kept as running sums, so that new gold rows are all a merge reads."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        stored = schema_of(_SUMS, publish_date=DATE, category=TEXT)
-        self.table = KeyedTable(spark, path, stored, _DAY)
-
-    def merge(self, gold: DataFrame) -> None:
-        """Add the daily runs in ``gold`` that are newer than the last one merged.
-
-        Their articles may have been published on any date. A run offered again is ignored.
-        """
-        reached = self.table.position()
-        if reached is not None:
-            gold = gold.filter(F.col("processing_date") > F.date_from_unix_date(F.lit(reached)))
-        added, measured = checkpoint_and_measure(
-            _daily_sums(gold), last_run=F.unix_date(F.max("last_run"))
-        )
-        if reached is None and measured["last_run"] is None:
-            return
-        held = self.table.lookup(added).withColumn("added_count", F.lit(0))
-        touched = added.withColumn("added_count", F.col("article_count")).drop("last_run")
-        totals = touched.unionByName(held).groupBy(*_DAY).agg(*sums(*_SUMS.names))
-        self.table.commit(totals, measured["last_run"])
-
-    def read(self) -> DataFrame:
-        """The summary, with what the last merge did to each row."""
-        added = F.when(F.col(JUST_CHANGED), F.col("added_count")).otherwise(0)
-        action = merge_action(added < F.col("article_count"), F.lit(True), added == 0)
-        return self.table.read_marked().select(
-            *_DAY,
-            action.alias("merge_action"),
-            added.alias("added_count"),
-            "article_count",
-            _mean_score(),
-        )
-
-
-def _daily_sums(gold: DataFrame) -> DataFrame:
-    return gold.groupBy(F.to_date("published_at").alias("publish_date"), "category").agg(
-        F.count("*").alias("article_count"),
-        F.count("sentiment_score").alias("score_count"),
-        F.sum("sentiment_score").alias("score_sum"),
-        F.max("processing_date").alias("last_run"),
-    )
-
-
-def _mean_score() -> Column:
-    return F.try_divide("score_sum", "score_count").alias("avg_sentiment_score")

@@ -12,8 +12,12 @@ from presslake.sources.scratch import new_folder
 from presslake.sources.stores import FolderStore, Store, TableName
 from presslake.sources.tables import read_table
 from presslake.warehouse import build, models, names, quality, tallies
-from presslake.warehouse.loader import DailySummary, load_gold
+from presslake.warehouse.loader import load_gold
 from presslake.warehouse.replica import compare_sizes, sync_tables
+from presslake.warehouse.running import DailySummary, RunningTrends
+
+# The incremental jobs start from the runs before this day, and then merge the rest.
+FIRST_NEW_RUN = date(2025, 2, 17)
 
 
 def read_usable(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,10 +31,9 @@ def read_staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_warehouse(gold: DataFrame) -> Store:
-    """A new warehouse that holds nothing but ``gold``."""
-    warehouse = FolderStore(gold.sparkSession, new_folder(gold.sparkSession, "warehouse"))
-    warehouse.write(gold, names.RAW_GOLD)
-    return warehouse
+    """A new warehouse whose only table is ``gold``, read where it lies."""
+    spark = gold.sparkSession
+    return FolderStore(spark, new_folder(spark, "warehouse"), external={names.RAW_GOLD: gold})
 
 
 def load_gold_to_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def load_gold_to_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_late_daily_sentiment(
-    spark: SparkSession, sf_dir: str, *, first_new_run: date = date(2025, 2, 17)
+    spark: SparkSession, sf_dir: str, *, first_new_run: date = FIRST_NEW_RUN
 ) -> DataFrame:
     """Summarise the runs before ``first_new_run``, merge the later ones, and show the effect."""
     gold = read_table(spark, sf_dir, "scored_articles")
@@ -51,6 +54,17 @@ def merge_late_daily_sentiment(
     return summary.read()
 
 
+def merge_daily_trends(
+    spark: SparkSession, sf_dir: str, *, first_new_run: date = FIRST_NEW_RUN
+) -> DataFrame:
+    """The daily trends, built up to ``first_new_run`` and then brought up to date by a merge."""
+    gold = read_table(spark, sf_dir, "scored_articles")
+    trends = RunningTrends(spark, new_folder(spark, "running-trends"))
+    trends.merge(gold.filter(F.col("processing_date") < first_new_run))
+    trends.merge(gold)
+    return trends.read()
+
+
 def build_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and test all models, and return the size of each."""
     warehouse = new_warehouse(read_table(spark, sf_dir, "scored_articles"))

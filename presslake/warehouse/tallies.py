@@ -21,18 +21,25 @@ MEASURES = ("article_count", "score_count", "score_units")
 
 def tally(facts: DataFrame, *by: str) -> DataFrame:
     """Tallies of the given rows per group."""
-    units = (F.col("sentiment_score").try_cast("decimal(14,4)") * 10**SCORE_PLACES).cast("long")
+    # The widest decimal that Spark still adds up as plain 64-bit integers.
+    score = F.col("sentiment_score").try_cast(f"decimal(8,{SCORE_PLACES})")
     return facts.groupBy(*by).agg(
         F.count("*").alias("article_count"),
-        F.count(units).alias("score_count"),
-        F.sum(units).alias("score_units"),
+        F.count(score).alias("score_count"),
+        (F.sum(score) * 10**SCORE_PLACES).cast("long").alias("score_units"),
     )
 
 
 def fact_tallies(staged: DataFrame, *by: str) -> DataFrame:
     """Tallies of the fact table per source, category and ``by``, from one scan of staging."""
+    return in_facts(_staged_tallies(staged, *by))
+
+
+def in_facts(tallies: DataFrame) -> DataFrame:
+    """Turn tallies of staged articles, per source and category at least, into tallies of facts."""
     multiplied = {name: F.col(name) * F.col("copies") for name in MEASURES}
-    return _staged_tallies(staged, *by).withColumns(multiplied).drop("copies")
+    weighted = tallies.withColumn("copies", fact_copies("source_name"))
+    return weighted.withColumns(multiplied).drop("copies")
 
 
 def fact_copies(source: str) -> Column:
@@ -54,23 +61,23 @@ def daily_trends(tallies: DataFrame) -> DataFrame:
 def fanout_audit(staged: DataFrame) -> DataFrame:
     """How far the fact table's copies inflate each day's count and shift its mean score."""
 
-    def in_facts(measure: str) -> Column:
+    def with_copies(measure: str) -> Column:
         return F.sum(F.col(measure) * F.col("copies"))
 
+    fact_mean = mean_score(with_copies("score_units"), with_copies("score_count"))
     return (
         _staged_tallies(staged, "publish_date")
+        .withColumn("copies", fact_copies("source_name"))
         .groupBy("publish_date", "category")
         .agg(
             F.sum("article_count").alias("staged_count"),
-            in_facts("article_count").alias("fact_count"),
-            (in_facts("article_count") / F.sum("article_count")).alias("inflation"),
+            with_copies("article_count").alias("fact_count"),
+            (with_copies("article_count") / F.sum("article_count")).alias("inflation"),
             mean_score(F.sum("score_units"), F.sum("score_count")).alias("staged_avg_score"),
-            mean_score(in_facts("score_units"), in_facts("score_count")).alias("fact_avg_score"),
+            fact_mean.alias("fact_avg_score"),
         )
     )
 
 
 def _staged_tallies(staged: DataFrame, *by: str) -> DataFrame:
-    named = staged.withColumnRenamed("source", "source_name")
-    tallies = tally(named, "source_name", "category", *by)
-    return tallies.withColumn("copies", fact_copies("source_name"))
+    return tally(staged.withColumnRenamed("source", "source_name"), "source_name", "category", *by)

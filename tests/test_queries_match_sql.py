@@ -28,9 +28,12 @@ STATEMENTS = {
     refine.enrich_silver_to_gold: refine_sql.GOLD_ARTICLES,
     refine.merge_new_bronze_into_silver: refine_sql.SILVER_MERGE,
     refine.upsert_articles_by_url: refine_sql.ARCHIVE_BY_URL,
+    refine.score_pending_articles: refine_sql.ARCHIVE_VERDICTS,
     refine.rescore_one_category: refine_sql.RESCORED_GOLD,
     refine.dedup_articles_by_url: refine_sql.BEST_COPY_PER_URL,
     refine.article_revision_history: refine_sql.REVISION_HISTORY,
+    refine.revision_tone_changes: refine_sql.TONE_CHANGES,
+    refine.recover_published_times: refine_sql.RECOVERED_TIMES,
     refine.compact_bronze: refine_sql.COMPACTED_FOLDERS,
     scoring.score_new_descriptions_only: scoring_sql.VERDICTS_PER_TEXT,
     scoring.score_with_supplied_model: scoring_sql.TERM_WEIGHT_VERDICTS,
@@ -39,6 +42,7 @@ STATEMENTS = {
     scoring.score_drift_weekly: scoring_sql.WEEKLY_SCORE_DRIFT,
     warehouse.load_gold_to_warehouse: warehouse_sql.DAILY_SENTIMENT,
     warehouse.merge_late_daily_sentiment: warehouse_sql.MERGED_DAILY_SENTIMENT,
+    warehouse.merge_daily_trends: warehouse_sql.DAILY_TRENDS,
     warehouse.build_marts: warehouse_sql.MODEL_SIZES,
     warehouse.sync_warehouse_to_replica: warehouse_sql.SYNCED_TABLE_SIZES,
     warehouse.stg_articles: warehouse_sql.STAGED_ARTICLES,
@@ -65,6 +69,8 @@ STATEMENTS = {
     monitoring.headline_prominence: monitoring_sql.HEADLINE_PROMINENCE,
     monitoring.topic_offset_gaps: monitoring_sql.OFFSET_GAPS,
     monitoring.message_schema_drift: monitoring_sql.SCHEMA_DRIFT,
+    monitoring.consumer_outages: monitoring_sql.CONSUMER_OUTAGES,
+    monitoring.source_freshness: monitoring_sql.OUTLET_FRESHNESS,
     monitoring.layer_row_funnel: monitoring_sql.ROW_FUNNEL,
     monitoring.bronze_column_profile: monitoring_sql.COLUMN_PROFILE,
     monitoring.unstable_article_ids: monitoring_sql.UNSTABLE_IDS,

@@ -12,6 +12,7 @@ from presslake.refine import compaction
 from presslake.refine.archive import UrlArchive
 from presslake.refine.gold import EnrichReport, rescore_category, run_enricher
 from presslake.refine.merged_silver import MergedSilver, read_silver
+from presslake.refine.recovery import recover_published
 from presslake.refine.silver import CleanReport, clean, run_cleaner
 from presslake.schemas import BRONZE, GOLD, SILVER
 from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
@@ -90,6 +91,22 @@ def test_a_merge_from_the_layer_does_not_open_old_files(spark, tmp_path):
     assert sorted(values_of(silver.read(), "article_id")) == ["first", "second"]
 
 
+def test_times_in_other_formats_are_recovered_in_utc(spark):
+    first_load = ("first_load", delivery()["load_timestamp"])
+    expected = {
+        "2025-03-09T02:30:00.999Z": ("other_format", datetime(2025, 3, 9, 2, 30)),
+        " 2025-03-09 02:30:00\n": ("other_format", datetime(2025, 3, 9, 2, 30)),
+        "2025-03-09T23:00:00-03:30": ("other_format", datetime(2025, 3, 10, 2, 30)),
+        "2025-03-09": ("date_only", datetime(2025, 3, 9)),
+        "2025-02-30": first_load,
+        "yesterday": first_load,
+        None: first_load,
+    }
+    rows = [delivery(), *(delivery(article_id=text, published_at=text) for text in expected)]
+    recovered = recover_published(frame(spark, rows, BRONZE)).drop("article_id", "source")
+    assert {text: (method, time) for text, method, time in rows_of(recovered)} == expected
+
+
 def test_the_enricher_reports_its_labels(spark, word_list, tmp_path):
     rows = [article(description=text) for text in ("good news", "bad news", "bad losses", None)]
     report = run_enricher(frame(spark, rows, SILVER), str(tmp_path), word_list)

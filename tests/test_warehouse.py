@@ -12,7 +12,8 @@ from presslake.sources.keyed_table import KeyedTable
 from presslake.sources.stores import FolderStore, JdbcStore, TableName
 from presslake.sources.tables import read_table
 from presslake.warehouse import build, models, names, quality, queries, replica, sql
-from presslake.warehouse.loader import DailySummary, daily_sentiment, load_gold
+from presslake.warehouse.loader import daily_sentiment, load_gold
+from presslake.warehouse.running import DailySummary, RunningTrends
 from tests.support import (
     article,
     assert_matches_sql,
@@ -81,6 +82,19 @@ def test_a_daily_run_offered_twice_counts_once(spark, gold, tmp_path):
     assert_same_rows(summary.read().drop("merge_action", "added_count"), daily_sentiment(gold))
 
 
+def test_a_new_category_of_a_source_multiplies_its_old_days_too(spark, tmp_path):
+    trends = RunningTrends(spark, str(tmp_path))
+    later = article(category="science", processing_date=date(2025, 3, 12))
+    for row, expected in ((article(), {"health": 1}), (later, {"health": 2, "science": 2})):
+        trends.merge(frame(spark, [row], GOLD))
+        assert dict(rows_of(trends.read().select("category", "article_count"))) == expected
+
+
+def test_an_external_table_is_never_written(gold):
+    with pytest.raises(ValueError, match="external"):
+        load_gold(gold, queries.new_warehouse(gold))
+
+
 def test_marts_are_built_in_one_database_and_synced_to_another(spark, awkward, gold):
     warehouse, served = (JdbcStore(spark, embedded_database(), connections=2) for _ in range(2))
     served.write(spark.range(3).toDF("stale"), names.FACT_ARTICLES)
