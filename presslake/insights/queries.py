@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslake.insights import outlets, stories, trends
+from presslake.insights import outlets, stories, tone, trends
 from presslake.sources.tables import read_table
 from presslake.warehouse.queries import read_usable
 
@@ -24,7 +24,7 @@ def top_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_tone_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each outlet's own lean to good news, apart from the categories and days it covers."""
-    return outlets.tone_effects(read_usable(spark, sf_dir))
+    return tone.tone_effects(read_usable(spark, sf_dir))
 
 
 def rolling_net_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def influence(articles: DataFrame, damping: float = DAMPING) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("count").alias("times_reprinted"))
     )
-    ranks = solve_linear(outlets.selectExpr("node", "1 AS diagonal", "1 AS constant"), links)
+    equations = outlets.selectExpr("node", "1 AS diagonal", "1 AS constant")
+    ranks = solve_linear(equations, checkpoint(links))
     return outlets.join(ranks, "node").select(
         F.col("node").alias("source_name"),
         "times_reprinted",

@@ -16,7 +16,7 @@ RATE_LIMITED_STATUS = 429
 # A producer's polls of one category form a series, which is sorted in stretches of this length.
 _SERIES = ("run_id", "category")
 _ORDER = ("fetched_at", "response_id")
-_STRETCH = timedelta(hours=3)
+_STRETCH = timedelta(minutes=30)
 
 
 def production_counts(responses: DataFrame) -> DataFrame:

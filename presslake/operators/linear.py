@@ -1,6 +1,7 @@
 """Solving large sparse linear systems whose matrix and vectors both stay on the cluster."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.joins import Lookup
-from presslake.sources.scratch import checkpoint, checkpoint_and_measure
+from presslake.sources.scratch import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -17,32 +18,40 @@ class NotConverged(RuntimeError):
     """The solver ran out of steps."""
 
 
+def to_targets(links: DataFrame) -> DataFrame:
+    """The flow in a plain graph: each link passes ``weight`` times its value to its ``target``."""
+    return links.selectExpr("target AS node", "weight * value AS inflow")
+
+
 def solve_linear(
     equations: DataFrame,
     links: DataFrame,
+    flow: Callable[[DataFrame], DataFrame] = to_targets,
     tolerance: float = 1e-10,
     memory: int = 10,
     max_steps: int = 500,
 ) -> DataFrame:
     """The ``value`` of each ``node`` such that diagonal * value = constant + what flows in.
 
-    ``equations`` has the ``diagonal`` and ``constant`` of each ``node``. A row of ``links`` passes
-    ``weight`` times the value of its ``node`` to its ``target``, which must be a node too. The
-    diagonal must dominate.
+    ``equations`` has the ``diagonal`` and ``constant`` of each ``node``. ``flow`` is given the
+    ``links``, each with the ``value`` of its ``node``, and returns rows of a receiving ``node`` and
+    an ``inflow``. It must be linear in the values, and weaker than the diagonal.
 
     Each step is one join and one aggregation. It starts from the blend of the last ``memory``
     results that has the least residual (Anderson acceleration; Walker and Ni, 2011), which takes
     tens of steps where plain iteration takes hundreds. Only dot products leave the executors.
+
+    ``links`` are read in every step, so checkpoint them first.
     """
-    links = checkpoint(links)
     vector = Lookup.measure(equations.selectExpr("node", "double(diagonal)", "double(constant)"))
     state = vector.table.selectExpr(
         "*", "constant / diagonal AS value", "array() AS results", "array() AS residuals"
     )
     gram, measures = np.zeros((0, 0)), _dot_products(memory)
     for step in range(1, max_steps + 1):
-        flows = replace(vector, table=state.select("node", "value")).join(links, ["node"], "inner")
-        state, measured = checkpoint_and_measure(_advance(state, flows, memory), **measures)
+        values = replace(vector, table=state.select("node", "value"))
+        inflows = flow(values.join(links, ["node"], "inner"))
+        state, measured = checkpoint_and_measure(_advance(state, inflows, memory), **measures)
         products = measured["residual_products"]
         if not products or products[0] <= tolerance**2 * measured["result_square"]:
             log.info("converged in %d steps", step)
@@ -52,13 +61,12 @@ def solve_linear(
     raise NotConverged(f"no solution within {max_steps} steps")
 
 
-def _advance(state: DataFrame, flows: DataFrame, memory: int) -> DataFrame:
+def _advance(state: DataFrame, inflows: DataFrame, memory: int) -> DataFrame:
     """Put each node's next result, and its distance from ``value``, before the earlier ones.
 
     They are kept in arrays so that every step has the same plan, which Spark compiles only once.
     """
     own = state.selectExpr("node", "struct(diagonal, constant, value, results, residuals) AS own")
-    inflows = flows.selectExpr("target AS node", "weight * value AS inflow")
     result = "(own.constant + zeroifnull(inflow)) / own.diagonal"
     return (
         own.unionByName(inflows, allowMissingColumns=True)

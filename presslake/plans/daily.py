@@ -54,8 +54,8 @@ def refresh(
         return report.rows_read, report.rows_written
 
     def sync() -> tuple[int, int]:
-        copied = sum(sync_tables(site.warehouse, site.replica).values())
-        return copied, copied
+        sizes = sync_tables(site.warehouse, site.replica).collect()
+        return sum(size.source_rows for size in sizes), sum(size.replica_rows for size in sizes)
 
     steps = (
         Step("clean_bronze_to_silver", clean),

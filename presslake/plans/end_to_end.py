@@ -45,7 +45,7 @@ def run_pipeline(
         "bronze": cleaned.rows_read,
         "silver": cleaned.rows_written,
         "gold": enriched.rows_written,
-        **{table.name: rows for table, rows in served.items()},
+        **{size.table_name: size.replica_rows for size in served.collect()},
     }
     log.info("rows per layer: %s", counts)
     return counts

@@ -7,7 +7,6 @@ that to work it must import nothing else from the package.
 import json
 import math
 from collections.abc import Callable, Mapping, Sequence
-from pathlib import Path
 
 import numpy as np
 import regex
@@ -57,25 +56,25 @@ class TermWeightModel:
 class NetworkModel:
     """A pretrained text classifier exported to ONNX, such as a fine-tuned BERT.
 
-    ``folder`` holds the usual files of such an export: ``model.onnx``, ``tokenizer.json``, and
-    ``config.json`` with the label names under ``id2label``.
+    It is built from the contents of the usual ``FILES`` of such an export. The configuration must
+    name the labels under ``id2label``.
     """
 
     FILES = ("model.onnx", "tokenizer.json", "config.json")
+    MAX_TOKENS = 512
 
-    def __init__(self, folder: str, max_tokens: int = 512, threads: int = 1) -> None:
+    def __init__(self, network: bytes, tokenizer: bytes, config: bytes, threads: int = 1) -> None:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        network, tokenizer, config = (Path(folder, name) for name in self.FILES)
-        settings = json.loads(config.read_text(encoding="utf-8"))
+        settings = json.loads(config)
         self._labels = {int(index): name.upper() for index, name in settings["id2label"].items()}
-        self._tokenizer = Tokenizer.from_file(str(tokenizer))
-        self._tokenizer.enable_truncation(max_tokens)
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
+        self._tokenizer.enable_truncation(self.MAX_TOKENS)
         self._tokenizer.enable_padding(pad_id=settings.get("pad_token_id") or 0)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = threads
-        self._session = onnxruntime.InferenceSession(str(network), options)
+        self._session = onnxruntime.InferenceSession(network, options)
 
     def __call__(self, texts: list[str]) -> list[Verdict]:
         encoded = self._tokenizer.encode_batch_fast(texts)

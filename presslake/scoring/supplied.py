@@ -4,17 +4,19 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark import SparkFiles, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.scoring import models
 from presslake.scoring.models import Model, NetworkModel, TermWeightModel, judge_separately
 from presslake.scoring.verdicts import VERDICT
+from presslake.sources import files
 
 cloudpickle.register_pickle_by_value(models)
 
 MAX_MODEL_TERMS = 1_000_000
+MAX_NETWORK_BYTES = 768 * 2**20
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,9 @@ def term_weight_scorer(terms: DataFrame) -> ModelScorer:
 
 
 def network_scorer(spark: SparkSession, folder: str, batch_size: int = 32) -> ModelScorer:
-    """The pretrained ``NetworkModel`` in a folder, which Spark copies to each executor once."""
-    folder = folder.rstrip("/")
-    spark.sparkContext.addFile(folder, recursive=True)
-    name = folder.rpartition("/")[2]
+    """The pretrained ``NetworkModel`` in a folder, which Spark sends to each executor once."""
+    paths = (files.child(folder, name) for name in NetworkModel.FILES)
+    contents = [files.read_bytes(spark, path, MAX_NETWORK_BYTES) for path in paths]
+    export = spark.sparkContext.broadcast(contents)
     threads = int(spark.conf.get("spark.task.cpus", "1"))
-    return ModelScorer(lambda: NetworkModel(SparkFiles.get(name), threads=threads), batch_size)
+    return ModelScorer(lambda: NetworkModel(*export.value, threads=threads), batch_size)

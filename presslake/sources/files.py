@@ -27,11 +27,11 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return inner.startswith(outer)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The name that sorts last in a folder; None if it is empty or missing."""
+    system, pattern = _locate(spark, child(folder, "[^.]*"))
+    in_order = system.globStatus(pattern)
+    return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -46,6 +46,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
+    """The content of a file, which must not be over ``limit`` bytes."""
+    system, location = _locate(spark, path)
+    if system.getFileStatus(location).getLen() > limit:
+        raise ValueError(f"{path} is larger than {limit} bytes")
+    return bytes(spark.read.load(path, "binaryFile").first().content)
+
+
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file under a hidden name first, so that no reader sees half of it."""
     system, location = _locate(spark, path)

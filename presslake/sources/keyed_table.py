@@ -1,14 +1,14 @@
 """Upserts and deletes on plain Parquet, at the cost of the change instead of the table."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslake.functions.rows import same_key
+from presslake.operators.ranking import first_row
 from presslake.schemas import FLAG, LONG, schema_of
 from presslake.sources import files
 
@@ -56,13 +56,25 @@ class KeyedTable:
         """The current rows, with ``just_changed`` true on those that the last commit wrote."""
         number, _ = self._last_commit()
         commits = self._live_commits(number)
-        rows = self._newest(self._load(commits), commits[:-1]).filter(~F.col(REMOVED))
+        rows = self._load(commits).filter(~F.col(REMOVED))
+        if len(commits) > 1:
+            # An anti join on keys lets a reader's filters reach the files; a window would not.
+            later = self._load(commits[:-1]).select(*self.keys, "commit_no")
+            replaced = same_key("row", "new", self.keys) & F.expr("row.commit_no < new.commit_no")
+            rows = rows.alias("row").join(later.alias("new"), replaced, "left_anti")
         return rows.select(*self.schema.names, (F.col("commit_no") == number).alias(JUST_CHANGED))
 
+    def read_within(self, condition: Column) -> DataFrame:
+        """The current rows that meet a condition, at the cost of only the files that hold any.
+
+        No update or delete may make a row stop meeting it, or the older row would show instead.
+        """
+        return self._current(lambda stored: stored.filter(condition))
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose key is in ``wanted``."""
-        condition = same_key("stored", "wanted", self.keys)
-        return self.read().alias("stored").join(wanted.alias("wanted"), condition, "left_semi")
+        wanted, matches = wanted.alias("wanted"), same_key("row", "wanted", self.keys)
+        return self._current(lambda stored: stored.alias("row").join(wanted, matches, "left_semi"))
 
     def commit(self, changes: DataFrame, position: int | None = None) -> None:
         """Upsert ``changes``, one row per key; delete those whose optional ``removed`` is true.
@@ -79,16 +91,13 @@ class KeyedTable:
             F.lit(number).cast("long").alias("commit_no"),
         )
         kept = self._live_commits(number)
-        folded = [commit for commit in self._live_commits(previous) if commit not in kept]
-        if folded:
-            rows = rows.unionByName(self._load(folded))
-            rows = rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "commit_no").alias("row"))
-            rows = rows.select("row.*")
+        if folded := [commit for commit in self._live_commits(previous) if commit not in kept]:
+            rows = self._newest(rows.unionByName(self._load(folded)))
         if kept == [number]:
             rows = rows.filter(~F.col(REMOVED))
         rows.write.parquet(self._folder(number), "overwrite")
-        marker = f"_committed_{(reached or 0) if position is None else position}"
-        files.touch(self.spark, files.child(self._folder(number), marker))
+        marker = f"{number:010d}_{(reached or 0) if position is None else position}"
+        files.touch(self.spark, files.child(self.path, "_commits", marker))
 
     def superseded_folders(self) -> list[str]:
         """Folders that were folded into later ones, which a retention policy may now expire."""
@@ -100,10 +109,10 @@ class KeyedTable:
         return files.child(self.path, f"commit-{number:010d}")
 
     def _last_commit(self) -> tuple[int, int | None]:
-        marker = files.last_match(self.spark, files.child(self.path, "commit-*", "_committed_*"))
+        marker = files.last_name(self.spark, files.child(self.path, "_commits"))
         if marker is None:
             return 0, None
-        number, position = re.search(r"commit-(\d+)/_committed_(-?\d+)$", marker).groups()
+        number, position = marker.split("_")
         return int(number), int(position)
 
     def _live_commits(self, number: int) -> list[int]:
@@ -123,10 +132,11 @@ class KeyedTable:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(stored).parquet(*map(self._folder, commits))
 
-    def _newest(self, rows: DataFrame, later_commits: list[int]) -> DataFrame:
-        # An anti join on keys lets a reader's filters reach the files; a window would block them.
-        if not later_commits:
-            return rows
-        later = self._load(later_commits).select(*self.keys, "commit_no")
-        replaced = same_key("row", "later", self.keys) & F.expr("row.commit_no < later.commit_no")
-        return rows.alias("row").join(later.alias("later"), replaced, "left_anti")
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        commits = self._live_commits(self._last_commit()[0])
+        found = narrow(self._load(commits))
+        newest = self._newest(found) if len(commits) > 1 else found
+        return newest.filter(~F.col(REMOVED)).select(*self.schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_row(rows, self.keys, [F.desc("commit_no")])

@@ -8,9 +8,9 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from presslake.operators.counting import RowCounter
 from presslake.sources.files import child
@@ -53,7 +53,7 @@ class Store(ABC):
 
     def count(self, table: TableName) -> DataFrame:
         """One row with the table's ``row_count``, found without reading its rows."""
-        return self.read(table).agg(F.count("*").alias("row_count"))
+        return self.read(table).agg(_row_count())
 
     def write(self, rows: DataFrame, table: TableName, mode: str = "overwrite") -> int:
         """Write a table, creating its schema if that is missing, and return the rows written."""
@@ -83,6 +83,13 @@ class FolderStore(Store):
             return self.external[table]
         return self.spark.read.parquet(child(self.root, table.schema, table.name))
 
+    def count(self, table: TableName) -> DataFrame:
+        if table in self.external:
+            return super().count(table)
+        # Asking for no columns saves the job that would find out which ones there are.
+        reader = self.spark.read.schema(StructType())
+        return reader.parquet(child(self.root, table.schema, table.name)).agg(_row_count())
+
     def _save(self, rows: DataFrame, table: TableName, mode: str) -> None:
         if table in self.external:
             raise ValueError(f"{table} is an external table")
@@ -204,3 +211,7 @@ def open_store(
     if location.startswith(_CATALOG_PREFIX):
         return CatalogStore(spark, location.removeprefix(_CATALOG_PREFIX))
     return FolderStore(spark, location)
+
+
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")

@@ -34,7 +34,7 @@ class ReprintAlerts:
         self.reach = reach
 
     def start(self, consumer: Consumer) -> StreamingQuery:
-        """Judge each batch together with the stored sightings of its headlines near it in time."""
+        """Judge each batch together with the stored sightings near it in time."""
         return consumer.run(lambda messages: table_writer(messages, self.table, self._merge))
 
     def read(self) -> DataFrame:
@@ -44,12 +44,9 @@ class ReprintAlerts:
     def _merge(self, messages: DataFrame, batch_id: int) -> None:
         with cached(_sightings(messages)) as new:
             earliest, latest = time_range(new, "appended_at", "appended_at", margin=self.reach)
-            nearby = (
-                self.table.read()
-                .filter(F.col("appended_at").between(earliest, latest))
-                .join(new, "headline", "left_semi")
-                .withColumnRenamed("is_reprint", "was_reprint")
-            )
+            # Not narrowed by headline: a join on it would bring a common one into a single task.
+            in_reach = self.table.read_within(F.col("appended_at").between(earliest, latest))
+            nearby = in_reach.withColumnRenamed("is_reprint", "was_reprint")
             flagged = flag_reprints(new.unionByName(nearby, allowMissingColumns=True), self.reach)
             changed = F.isnull("was_reprint") | (F.col("is_reprint") & ~F.col("was_reprint"))
             self.table.commit(flagged.filter(changed), batch_id)

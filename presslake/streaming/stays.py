@@ -43,11 +43,8 @@ class HeadlineStays:
     def _merge(self, messages: DataFrame, batch_id: int) -> None:
         with cached(self._spans(messages)) as spans:
             earliest, latest = time_range(spans, "first_seen", "last_seen", margin=self.gap)
-            nearby = (
-                self.table.read()
-                .filter((F.col("last_seen") >= earliest) & (F.col("first_seen") <= latest))
-                .join(spans, "url", "left_semi")
-            )
+            in_reach = (F.col("last_seen") >= earliest) & (F.col("first_seen") <= latest)
+            nearby = self.table.read_within(in_reach).join(spans, "url", "left_semi")
             merged = self._join_up(spans.unionByName(nearby)).withColumn(REMOVED, F.lit(False))
             # A stored stay goes unless a merged one still begins where it did.
             candidates = merged.unionByName(nearby.withColumn(REMOVED, F.lit(True)))

@@ -13,7 +13,7 @@ from presslake.sources.stores import FolderStore, Store, TableName
 from presslake.sources.tables import read_table
 from presslake.warehouse import build, models, names, quality, tallies
 from presslake.warehouse.loader import load_gold
-from presslake.warehouse.replica import compare_sizes, sync_tables
+from presslake.warehouse.replica import sync_tables
 from presslake.warehouse.running import DailySummary, RunningTrends
 
 # The incremental jobs start from the runs before this day, and then merge the rest.
@@ -76,9 +76,7 @@ def sync_warehouse_to_replica(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a warehouse, copy its served tables to a replica, and count the rows on both sides."""
     warehouse = new_warehouse(read_table(spark, sf_dir, "scored_articles"))
     build.build_models(warehouse)
-    replica = FolderStore(spark, new_folder(spark, "replica"))
-    sync_tables(warehouse, replica)
-    return compare_sizes(warehouse, replica)
+    return sync_tables(warehouse, FolderStore(spark, new_folder(spark, "replica")))
 
 
 def stg_articles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,29 +25,24 @@ class SyncError(RuntimeError):
 
 def sync_tables(
     warehouse: Store, replica: Store, tables: Sequence[TableName] = SERVED_TABLES
-) -> dict[TableName, int]:
-    """Replace each table in the replica, check that every row arrived, and return the counts."""
-    copied = {}
-    for table in tables:
-        copied[table] = replica.write(warehouse.read(table), table)
-        arrived = replica.count(table).first().row_count
-        if arrived != copied[table]:
-            raise SyncError(f"{table}: sent {copied[table]} rows, but the replica has {arrived}")
-        log.info("copied %d rows of %s", arrived, table)
-    return copied
-
-
-def compare_sizes(
-    warehouse: Store, replica: Store, tables: Sequence[TableName] = SERVED_TABLES
 ) -> DataFrame:
-    """Each table's ``source_rows`` in the warehouse beside its ``replica_rows``."""
+    """Replace each table in the replica, and return its ``source_rows`` and ``replica_rows``.
+
+    Both are counted afterwards, and it is an error if they differ.
+    """
+    for table in tables:
+        log.info("copied %d rows of %s", replica.write(warehouse.read(table), table), table)
     sides = {"source_rows": warehouse, "replica_rows": replica}
     counts = [
         labelled(store.count(table), schema_name=table.schema, table_name=table.name, side=side)
         for table in tables
         for side, store in sides.items()
     ]
-    return union_all(counts).groupBy("schema_name", "table_name").pivot("side", list(sides)).sum()
+    per_table = union_all(counts).groupBy("schema_name", "table_name")
+    sizes = checkpoint(per_table.pivot("side", list(sides)).sum())
+    if uneven := sizes.filter("source_rows != replica_rows").first():
+        raise SyncError(f"row counts differ after the sync: {uneven.asDict()}")
+    return sizes
 
 
 def differences(

@@ -13,7 +13,10 @@ from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
 
 # Tests run many short queries, which never repay the JVM's optimising compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
+)
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", f"{QUICK_START_JVM} -Dderby.system.home={home}")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(home / "catalog"))
         .config("spark.sql.session.timeZone", "America/New_York")

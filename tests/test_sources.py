@@ -61,6 +61,9 @@ def test_a_keyed_table_behaves_like_a_dict_through_its_folds(spark, table):
             if removed:
                 del expected[key]
         assert sorted(rows_of(table.read()), key=repr) == sorted(expected.items(), key=repr)
+    assert_same_rows(table.lookup(frame(spark, [(None,), *"abcde"], "key string")), table.read())
+    early = F.col("key") < "d"
+    assert_same_rows(table.read_within(early), table.read().filter(early))
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     superseded = {Path(folder).name for folder in table.superseded_folders()}
     assert (len(in_use), len(superseded), in_use & superseded) == (3, 8, set())
@@ -150,6 +153,14 @@ def test_a_kafka_topic_subscribes_and_renames_the_connectors_columns(spark):
     assert rows_of(messages) == [(2, 7, datetime(2025, 3, 9, 2, 30), b"k", b"v")]
 
 
+def test_a_file_is_read_whole_only_up_to_a_limit(spark, tmp_path):
+    path = str(tmp_path / "file")
+    files.write_new(spark, path, b"four")
+    assert files.read_bytes(spark, path, limit=4) == b"four"
+    with pytest.raises(ValueError, match="larger than 3"):
+        files.read_bytes(spark, path, limit=3)
+
+
 def test_scratch_data_lies_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     assert scratch.new_folder(spark, "trial").startswith(shared)

@@ -101,7 +101,7 @@ def test_marts_are_built_in_one_database_and_synced_to_another(spark, awkward, g
     load_gold(gold, warehouse)
     failed = build.build_and_check(warehouse)
     assert {test.test_name for test in failed} == {"unique", "accepted_values"}
-    assert replica.sync_tables(warehouse, served)[names.RAW_GOLD] == gold.count()
+    assert_matches_sql(replica.sync_tables(warehouse, served), awkward, sql.SYNCED_TABLE_SIZES)
     assert_matches_sql(served.read(names.DIM_SOURCES), awkward, sql.SOURCE_DIMENSION)
     assert_matches_sql(served.read(names.FACT_ARTICLES), awkward, sql.ARTICLE_FACTS)
     assert_matches_sql(served.read(names.DAILY_TRENDS), awkward, sql.DAILY_TRENDS)
@@ -140,11 +140,11 @@ def test_column_tests_work_on_any_model(spark):
 
 def test_a_sync_that_loses_rows_fails(spark, warehouse, tmp_path):
     class LeakyStore(FolderStore):
-        def read(self, table):
-            return super().read(table).limit(1)
+        def write(self, rows, table):
+            return super().write(rows.limit(1), table)
 
     warehouse.write(spark.range(2), names.RAW_GOLD)
-    with pytest.raises(replica.SyncError, match="sent 2 rows"):
+    with pytest.raises(replica.SyncError, match="row counts differ"):
         replica.sync_tables(warehouse, LeakyStore(spark, str(tmp_path / "leaky")), [names.RAW_GOLD])
 
 
