@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from presslake.learning.classifier import TextClassifier
 from presslake.schemas import SENTIMENT_TERM
+from presslake.scoring.reuse import VerdictStore
 from presslake.scoring.supplied import ModelScorer, network_scorer
 from presslake.scoring.verdicts import Scorer
 from presslake.scoring.word_list import WordListScorer
@@ -123,9 +124,15 @@ def _declare_scorer(parser: argparse.ArgumentParser, name: str) -> None:
     choice.add_argument("--network", metavar="FOLDER", help="a pretrained ONNX export")
     choice.add_argument("--trained-model", metavar="FOLDER", help="a model saved by `train`")
     choice.add_argument("--model-factory", metavar="MODULE:NAME", help="your own Python model")
+    parser.add_argument("--reuse", metavar="FOLDER", help="keep verdicts here; score no text twice")
 
 
 def _build_scorer(spark: SparkSession, options: Options, name: str) -> Scorer:
+    model = _chosen_model(spark, options)
+    return VerdictStore(spark, options["reuse"], model) if options["reuse"] else model
+
+
+def _chosen_model(spark: SparkSession, options: Options) -> Scorer:
     if options["word_list"]:
         return WordListScorer(spark.read.schema(SENTIMENT_TERM).parquet(options["word_list"]))
     if options["network"]:

@@ -5,21 +5,22 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from presslake.ingest import producer
+from presslake.ingest.feed import read_responses
 from presslake.learning.sentiment import train_sentiment_model
 from presslake.plans.daily import Site, refresh
 from presslake.plans.end_to_end import run_pipeline
 from presslake.plans.steps import RETRY_DELAY
 from presslake.refine import compaction
 from presslake.refine.archive import UrlArchive
+from presslake.refine.compaction import read_bronze
 from presslake.refine.gold import rescore_category, run_enricher
 from presslake.refine.history import store_revision_history
 from presslake.refine.merged_silver import MergedSilver, read_silver
 from presslake.refine.silver import run_cleaner, utc_today
-from presslake.schemas import FEED_RESPONSE
 from presslake.scoring.reuse import VerdictStore
 from presslake.scoring.verdicts import Scorer
 from presslake.sources.keyed_table import KeyedTable
-from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
+from presslake.sources.layers import GOLD_LAYER
 from presslake.sources.stores import Store, TableName
 from presslake.sources.topics import Topic
 from presslake.warehouse import build as marts
@@ -36,12 +37,12 @@ RAW_GOLD_NAME = str(RAW_GOLD)
 
 def publish(spark: SparkSession, responses: str, topic: Topic) -> None:
     """Turn polled feed responses, stored as Parquet, into messages on the topic."""
-    producer.publish(spark.read.schema(FEED_RESPONSE).parquet(responses), topic)
+    producer.publish(read_responses(spark, responses), topic)
 
 
 def clean(spark: SparkSession, bronze: str, silver: str, run_date: date | None = None) -> None:
     """Rebuild silver from all of bronze."""
-    run_cleaner(BRONZE_LAYER.read(spark, bronze), silver, run_date or utc_today())
+    run_cleaner(read_bronze(spark, bronze), silver, run_date or utc_today())
 
 
 def merge_silver(
@@ -65,8 +66,8 @@ def score_new_texts(
     spark: SparkSession, bronze: str, gold: str, verdicts: str, scorer: Scorer
 ) -> None:
     """Store a verdict for each bronze description, scoring only those that never had one."""
-    articles, archive = BRONZE_LAYER.read(spark, bronze), GOLD_LAYER.read(spark, gold)
-    VerdictStore(spark, verdicts).resolve(articles, archive, scorer)
+    store = VerdictStore(spark, verdicts, scorer, archive=GOLD_LAYER.read(spark, gold))
+    store.resolve(read_bronze(spark, bronze))
 
 
 def update_archive(
@@ -76,13 +77,13 @@ def update_archive(
     by_url = UrlArchive(spark, archive)
     if by_url.table.position() is None:
         by_url.load(GOLD_LAYER.read(spark, gold))
-    by_url.merge(BRONZE_LAYER.read(spark, bronze))
+    by_url.merge(read_bronze(spark, bronze))
     by_url.score_pending(scorer)
 
 
 def revisions(spark: SparkSession, bronze: str, warehouse: Store) -> None:
     """Store every wording of each article with the period in which it was current."""
-    store_revision_history(BRONZE_LAYER.read(spark, bronze), warehouse)
+    store_revision_history(read_bronze(spark, bronze), warehouse)
 
 
 def compact(
@@ -176,9 +177,8 @@ def end_to_end(
     run_date: date | None = None,
 ) -> None:
     """Take polled responses through every job to the replica."""
-    polled = spark.read.schema(FEED_RESPONSE).parquet(responses)
     site = Site.under(lake, warehouse, replica)
-    run_pipeline(polled, topic, site, scorer, run_date or utc_today())
+    run_pipeline(read_responses(spark, responses), topic, site, scorer, run_date or utc_today())
 
 
 COMMANDS = (

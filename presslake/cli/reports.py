@@ -1,60 +1,31 @@
 """Subcommands that answer questions. Results are previewed, or written whole to a new folder."""
 
-import importlib
-import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslake.cli.catalogue import LIVE_TABLES, REPORTS, named_queries
 from presslake.dashboard import explorer
 from presslake.dashboard.serving import dashboard_panels, read_mart
 from presslake.sources.files import child
 from presslake.sources.stores import Store
-from presslake.streaming.counts import IngestRates, LiveTrends, ServedCounts
-from presslake.streaming.reprints import ReprintAlerts
-from presslake.streaming.stays import HeadlineStays
 from presslake.warehouse.names import FACT_ARTICLES
 
 Choice = TypeVar("Choice")
 
-QUERY_PACKAGES = (
-    "ingest",
-    "refine",
-    "scoring",
-    "warehouse",
-    "dashboard",
-    "monitoring",
-    "insights",
-    "learning",
-    "plans",
-    "streaming",
-)
-
-LIVE_TABLES = {
-    "trends": LiveTrends,
-    "rates": IngestRates,
-    "stays": HeadlineStays,
-    "reprints": ReprintAlerts,
-    "counts": ServedCounts,
-}
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function that runs over a folder of input tables, by name."""
-    return {
-        name: function
-        for package in QUERY_PACKAGES
-        for name, function in vars(importlib.import_module(f"presslake.{package}.queries")).items()
-        if inspect.isfunction(function) and "sf_dir" in inspect.signature(function).parameters
-    }
-
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
     """Run a named query over a folder of input tables. An unknown name lists the known ones."""
     _deliver(_chosen(named_queries(), name)(spark, tables), output)
 
 
+def report(spark: SparkSession, name: str, source: str, output: str | None = None) -> None:
+    """Run a report over the responses, topic, bronze or gold of a running site."""
+    read, compute = _chosen(REPORTS, name)
+    _deliver(compute(read(spark, source)), output)
+
+
 def dashboard(spark: SparkSession, replica: Store, output: str | None = None) -> None:
     """Compute every panel of the dashboard from the marts in the replica."""
     for name, panel in dashboard_panels(replica).items():
@@ -93,4 +64,4 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=60)
 
 
-COMMANDS = (query, dashboard, explore, live)
+COMMANDS = (query, report, dashboard, explore, live)

@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from presslake.refine.compaction import read_bronze
 from presslake.refine.merged_silver import MergedSilver
 from presslake.scoring.verdicts import Scorer
-from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
+from presslake.sources.layers import GOLD_LAYER
 from presslake.streaming import landing, refining
 from presslake.streaming.consumer import Consumer
 from presslake.streaming.counts import IngestRates, LiveTrends, ServedCounts
@@ -75,7 +76,7 @@ def stream_reprints(spark: SparkSession, consumer: Consumer, output: str) -> Non
 
 def stream_counts(spark: SparkSession, consumer: Consumer, bronze: str, output: str) -> None:
     """Maintain daily url counts over bronze plus the topic."""
-    ServedCounts(spark, output).start(consumer, BRONZE_LAYER.read(spark, bronze)).awaitTermination()
+    ServedCounts(spark, output).start(consumer, read_bronze(spark, bronze)).awaitTermination()
 
 
 COMMANDS = (

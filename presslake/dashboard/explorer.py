@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslake.operators.joins import join_lookup
 from presslake.operators.ranking import top_rows
 
 PAGE_SIZE = 20
@@ -59,7 +60,7 @@ def match_filters(articles: DataFrame, filters: DataFrame) -> DataFrame:
         wanted = wanted.withColumn(choices, F.explode(F.coalesce(listed, F.array(F.lit(_ANY)))))
         offered = offered.withColumn(choices, F.explode(own))
     found = F.isnull("lower_search") | F.col("lower_title").contains(F.col("lower_search"))
-    matches = offered.join(wanted, list(FACETS.values())).filter(found)
+    matches = join_lookup(offered, wanted, list(FACETS.values()), "inner").filter(found)
     return matches.select("filter_id", *articles.columns)
 
 

@@ -1,13 +1,13 @@
 """Reading the responses of the polled headline feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from presslake.functions.json import json_object
 from presslake.functions.rows import once
 from presslake.functions.text import is_filled
-from presslake.schemas import TEXT, schema_of
+from presslake.schemas import FEED_RESPONSE, TEXT, schema_of
 
 FIRST_ERROR_STATUS = 400
 
@@ -19,6 +19,11 @@ ARTICLE = MapType(TEXT, TEXT)
 ARTICLE_SOURCE = schema_of(name=TEXT)
 
 
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The responses that the pollers stored as Parquet."""
+    return spark.read.schema(FEED_RESPONSE).parquet(path)
+
+
 def parse_responses(responses: DataFrame, article: StructType | MapType = ARTICLE) -> DataFrame:
     """Replace each ``body`` with the array ``articles``, which is null if the poll failed.
 

@@ -73,6 +73,13 @@ def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMPACTED).parquet(path).select(*COMPACTED.names)
 
 
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Bronze at ``path``, whether that is the consumer's layer or a compacted copy of it."""
+    if files.any_match(spark, files.child(path, "category=*", "load_date=*")):
+        return read_compacted(spark, path).drop("load_date")
+    return BRONZE_LAYER.read(spark, path)
+
+
 def folder_contents(compacted: DataFrame) -> DataFrame:
     """What each folder of the copy holds."""
     return compacted.groupBy(*_FOLDER).agg(

@@ -13,11 +13,10 @@ from presslake.sources.tables import read_table
 
 def score_new_descriptions_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict per distinct bronze description, taken from the archive wherever it has one."""
-    return VerdictStore(spark, new_folder(spark, "verdicts")).resolve(
-        read_table(spark, sf_dir, "bronze_articles"),
-        read_table(spark, sf_dir, "scored_articles"),
-        WordListScorer(read_table(spark, sf_dir, "sentiment_terms")),
-    )
+    scorer = WordListScorer(read_table(spark, sf_dir, "sentiment_terms"))
+    archive = read_table(spark, sf_dir, "scored_articles")
+    store = VerdictStore(spark, new_folder(spark, "verdicts"), scorer, archive)
+    return store.resolve(read_table(spark, sf_dir, "bronze_articles"))
 
 
 def score_with_supplied_model(spark: SparkSession, sf_dir: str) -> DataFrame:

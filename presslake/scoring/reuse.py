@@ -4,52 +4,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.sentiment import LABELS, has_valid_score
+from presslake.operators.joins import join_lookup
 from presslake.operators.ranking import first_row
 from presslake.schemas import FLAG, SENTIMENT, TEXT, schema_of
-from presslake.scoring.verdicts import FAILED, Scorer, add_verdicts, is_scorable, model_input
+from presslake.scoring.verdicts import FAILED, Scorer, add_verdicts, scorable_text
 from presslake.sources.keyed_table import JUST_CHANGED, KeyedTable
 
 TEXT_VERDICT = schema_of(schema_of(text_md5=TEXT, reused=FLAG), SENTIMENT)
 
 
 class VerdictStore:
-    """Verdicts by the MD5 of the text that the model read."""
+    """Verdicts by the MD5 of the text that the model read.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The newest sound verdict in the gold rows ``archive`` comes first, then one stored by an earlier
+    run. Only the remaining texts, and those that failed before, reach ``scorer``. The store is
+    itself a scorer, so any batch job can use it in place of the model.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, scorer: Scorer, archive: DataFrame | None = None
+    ) -> None:
         self.table = KeyedTable(spark, path, schema_of(TEXT_VERDICT, failed=FLAG), ["text_md5"])
+        self._scorer = scorer
+        self._archive = archive
 
-    def resolve(self, articles: DataFrame, archive: DataFrame, scorer: Scorer) -> DataFrame:
-        """Find and store a verdict for each distinct description of ``articles``, and return them.
-
-        The newest sound verdict in the gold rows ``archive`` comes first, then one stored by an
-        earlier run. Only the remaining texts, and those that failed before, reach ``scorer``.
-        """
-        text = model_input("description")
-        verdict = F.struct(*SENTIMENT.names)
-        texts = (
-            articles.filter(is_scorable("description"))
-            .groupBy(F.md5(text).alias("text_md5"))
-            .agg(F.any_value(text).alias("text"))
-        )
-        has_verdict = F.col("sentiment_label").isin(*LABELS) & has_valid_score()
-        sound = has_verdict & is_scorable("description")
-        archived = first_row(
-            archive.filter(sound).withColumn("text_md5", F.md5(text)),
-            ["text_md5"],
-            [F.desc("processing_date"), "article_id"],
-        ).select("text_md5", verdict.alias("archived"))
-        stored = self.table.read().filter("NOT failed").select("text_md5", verdict.alias("stored"))
-
-        matched = (
-            texts.join(archived, "text_md5", "left")
-            .join(stored, "text_md5", "left")
-            .withColumn("known", F.coalesce("archived", "stored"))
-        )
-        resolved = add_verdicts(matched, scorer, F.when(F.isnull("known"), F.col("text"))).select(
-            "text_md5",
-            F.isnotnull("known").alias("reused"),
-            *(F.coalesce(F.col("known")[name], name).alias(name) for name in SENTIMENT.names),
-            (F.col("outcome") == FAILED).alias("failed"),
+    def resolve(self, articles: DataFrame) -> DataFrame:
+        """Find and store a verdict for each distinct description, and return them."""
+        texts = articles.select(scorable_text("description").alias("model_text"))
+        return self._resolve(texts).select(*TEXT_VERDICT.names)
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add the ``verdict`` on each ``model_text``."""
+        if rows.isStreaming:
+            raise ValueError("stored verdicts can only score batches; use foreachBatch")
+        verdict = F.expr("struct(sentiment_label AS label, sentiment_score AS score) AS verdict")
+        found = self._resolve(rows).filter("NOT failed").select("text_md5", verdict)
+        keyed = rows.withColumn("text_md5", F.md5("model_text"))
+        return join_lookup(keyed, found, ["text_md5"]).select(*rows.columns, "verdict")
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        texts = rows.selectExpr("md5(model_text) AS text_md5", "model_text AS text")
+        matched = texts.filter(F.isnotnull("text")).dropDuplicates(["text_md5"])
+        sources = {"stored": self.table.read().filter("NOT failed")}
+        if self._archive is not None:
+            sources = {"archived": _archived_verdicts(self._archive), **sources}
+        for name, verdicts in sources.items():
+            known = verdicts.select("text_md5", F.struct(*SENTIMENT.names).alias(name))
+            matched = matched.join(known, "text_md5", "left")
+
+        reused = F.coalesce(*sources)
+        resolved = add_verdicts(matched, self._scorer, F.when(reused.isNull(), F.col("text")))
+        self.table.commit(
+            resolved.select(
+                "text_md5",
+                reused.isNotNull().alias("reused"),
+                *(F.coalesce(reused[name], name).alias(name) for name in SENTIMENT.names),
+                (F.col("outcome") == FAILED).alias("failed"),
+            )
         )
-        self.table.commit(resolved)
-        return self.table.read_marked().filter(JUST_CHANGED).select(*TEXT_VERDICT.names)
+        return self.table.read_marked().filter(JUST_CHANGED)
+
+
+def _archived_verdicts(gold: DataFrame) -> DataFrame:
+    sound = F.col("sentiment_label").isin(*LABELS) & has_valid_score()
+    keyed = gold.filter(sound).withColumn("text_md5", F.md5(scorable_text("description")))
+    return first_row(keyed, ["text_md5"], [F.desc("processing_date"), "article_id"])

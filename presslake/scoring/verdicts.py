@@ -38,6 +38,11 @@ def model_input(description: Column | str) -> Column:
     return F.substring(description, 1, MODEL_INPUT_CHARS)
 
 
+def scorable_text(description: Column | str) -> Column:
+    """``model_input``, or null if the description is not scorable."""
+    return F.when(is_scorable(description), model_input(description))
+
+
 def add_verdicts(rows: DataFrame, scorer: Scorer, text: Column) -> DataFrame:
     """Set ``sentiment_label``, ``sentiment_score`` and ``outcome`` from the verdict on ``text``.
 
@@ -62,5 +67,4 @@ def add_verdicts(rows: DataFrame, scorer: Scorer, text: Column) -> DataFrame:
 
 def add_sentiment(articles: DataFrame, scorer: Scorer) -> DataFrame:
     """``add_verdicts`` for each article's description. Blank ones never reach the model."""
-    text = F.when(is_scorable("description"), model_input("description"))
-    return add_verdicts(articles, scorer, text)
+    return add_verdicts(articles, scorer, scorable_text("description"))

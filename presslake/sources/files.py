@@ -27,6 +27,12 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return inner.startswith(outer)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def last_name(spark: SparkSession, folder: str) -> str | None:
     """The name that sorts last in a folder; None if it is empty or missing."""
     system, pattern = _locate(spark, child(folder, "[^.]*"))

@@ -1,17 +1,26 @@
 """The command line, job by job, as an operator would run it."""
 
+from pathlib import Path
+
 import pytest
 
 from presslake import cli
 from presslake.cli import batch, reports, streams
+from presslake.cli.catalogue import REPORTS, named_queries
+from presslake.insights.sql import REPRINTED_HEADLINES
+from presslake.monitoring.sql import FEED_OUTAGES, OFFSET_GAPS, UNSTABLE_IDS
 from presslake.plans.sql import TRENDS_FROM_FEED
+from presslake.refine.merged_silver import read_silver
+from presslake.refine.sql import GOLD_ARTICLES, SILVER_ARTICLES
 from presslake.schemas import GOLD
 from presslake.scoring.sql import LABEL_DISTRIBUTION
 from presslake.session import RUNTIME_DEFAULTS
+from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
 from presslake.sources.stores import FolderStore
-from presslake.sources.tables import table_path
+from presslake.sources.tables import read_table, table_path
 from presslake.streaming.sql import INGEST_RATES
-from presslake.warehouse.names import DAILY_TRENDS, RAW_GOLD, TEST_FAILURES
+from presslake.warehouse import sql as warehouse_sql
+from presslake.warehouse.names import DAILY_SENTIMENT, DAILY_TRENDS, RAW_GOLD, TEST_FAILURES
 from tests.support import article, assert_matches_sql, frame, settings, values_of
 
 
@@ -26,6 +35,15 @@ def run(spark, awkward, tmp_path):
         yield lambda line: cli.main([expanded(word) for word in line.split()])
 
 
+@pytest.fixture(scope="module")
+def lake(spark, awkward, tmp_path_factory) -> Path:
+    """A folder with the awkward tables as the layers ``bronze`` and ``gold``."""
+    folder = tmp_path_factory.mktemp("lake")
+    BRONZE_LAYER.append(read_table(spark, awkward, "bronze_articles"), f"{folder}/bronze")
+    GOLD_LAYER.append(read_table(spark, awkward, "scored_articles"), f"{folder}/gold")
+    return folder
+
+
 @pytest.mark.parametrize("command", [*batch.COMMANDS, *streams.COMMANDS, *reports.COMMANDS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as ended:
@@ -63,6 +81,37 @@ def test_running_everything_again_gives_the_same_trends(spark, run, awkward, tmp
     assert_matches_sql(trends, awkward, TRENDS_FROM_FEED)
 
 
+def test_a_compacted_copy_can_stand_in_for_bronze(spark, run, awkward, lake, tmp_path):
+    run(f"compact --bronze {lake}/bronze --target ~/compacted")
+    run("clean --bronze ~/compacted --silver ~/silver --run-date 2025-04-03")
+    assert_matches_sql(read_silver(spark, f"{tmp_path}/silver"), awkward, SILVER_ARTICLES)
+
+
+def test_the_incremental_jobs_give_the_rows_of_the_full_ones(spark, run, awkward, lake, tmp_path):
+    run(f"merge-silver --bronze {lake}/bronze --silver ~/silver --run-date 2025-04-03")
+    run("enrich --silver ~/silver --gold ~/gold --word-list @sentiment_terms --reuse ~/verdicts")
+    run("merge-trends --gold ~/gold --sums ~/trend-sums --warehouse ~/warehouse")
+    run("merge-summary --gold ~/gold --sums ~/daily-sums --warehouse ~/warehouse")
+    gold = GOLD_LAYER.read(spark, f"{tmp_path}/gold")
+    warehouse = FolderStore(spark, f"{tmp_path}/warehouse")
+    assert_matches_sql(gold, awkward, GOLD_ARTICLES)
+    assert_matches_sql(warehouse.read(DAILY_TRENDS), awkward, warehouse_sql.trends(GOLD_ARTICLES))
+    assert sum(values_of(warehouse.read(DAILY_SENTIMENT), "article_count")) == gold.count()
+
+
+def test_reports_read_each_kind_of_input_where_it_lies(spark, run, awkward, lake, tmp_path):
+    assert REPORTS.keys() <= named_queries().keys()
+    for name, source, statement in (
+        ("feed_outages", "@feed_responses", FEED_OUTAGES),
+        ("topic_offset_gaps", "@topic_messages", OFFSET_GAPS),
+        ("unstable_article_ids", f"{lake}/bronze", UNSTABLE_IDS),
+        ("gold_label_distribution", f"{lake}/gold", LABEL_DISTRIBUTION),
+        ("reprinted_headlines", f"{lake}/gold", REPRINTED_HEADLINES),
+    ):
+        run(f"report --name {name} --source {source} --output ~/{name}")
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward, statement)
+
+
 def test_validation_fails_and_stores_what_is_wrong(spark, run, tmp_path):
     warehouse = FolderStore(spark, str(tmp_path))
     warehouse.write(frame(spark, [article(sentiment_label="MIXED")], GOLD), RAW_GOLD)

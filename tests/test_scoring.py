@@ -89,10 +89,10 @@ def test_only_new_and_failed_texts_reach_the_model(spark, tmp_path):
         article(description="archived", **older),
         article(description="badly archived", sentiment_score=100.0),
     ]
-    store = VerdictStore(spark, str(tmp_path))
     for is_second_run, model_calls in ((False, 3), (True, 1)):
         seen = spark.sparkContext.accumulator(0)
-        resolved = store.resolve(bronze, frame(spark, archive, GOLD), echo_scorer(seen))
+        store = VerdictStore(spark, str(tmp_path), echo_scorer(seen), frame(spark, archive, GOLD))
+        resolved = store.resolve(bronze)
         assert dict(rows_of(resolved.select("sentiment_label", "reused"))) == {
             "POSITIVE": True,
             "badly archived": is_second_run,
@@ -100,3 +100,12 @@ def test_only_new_and_failed_texts_reach_the_model(spark, tmp_path):
             "NEUTRAL": False,
         }
         assert seen.value == model_calls
+
+
+def test_a_verdict_store_scores_like_its_model_but_asks_it_once(spark, tmp_path):
+    seen, unused = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    store = VerdictStore(spark, str(tmp_path), echo_scorer(seen))
+    for texts in (["first", "first", None, "poison"], ["first", "second"]):
+        expected = verdicts(spark, echo_scorer(unused), texts)
+        assert sorted(verdicts(spark, store, texts)) == sorted(expected)
+    assert seen.value == 3
