@@ -28,6 +28,38 @@ from presslake.streaming.consumer import DEFAULT_INTERVAL, Consumer
 
 Options = dict[str, Any]
 
+# What each plain parameter means, in every command that has it.
+HELP = {
+    "archive": "folder of the archive by url",
+    "bronze": "folder of the bronze layer",
+    "categories": "categories to show; default: all",
+    "category": "the category, as written in gold",
+    "file_bytes": "bytes of text per file, before compression",
+    "gold": "folder of the gold layer",
+    "keys": "the table's key columns, separated by commas",
+    "kind": "which kind of live table it is",
+    "labels": "sentiment labels to show; default: all",
+    "lake": "folder that holds bronze, silver, gold and control",
+    "memory_days": "for how long an id is remembered",
+    "mode": "overwrite, append or error",
+    "model": "new folder for the trained model",
+    "name": "what to run",
+    "output": "folder for the result",
+    "quarantine": "folder for unusable messages; default: none, they go to bronze",
+    "replica": "folder of the replica's table",
+    "responses": "Parquet file or folder of polled responses",
+    "retry_seconds": "wait before a failed step is tried again",
+    "run_date": "YYYY-MM-DD; default: today in UTC",
+    "search": "text that titles must contain, in any case",
+    "silver": "folder of the silver layer",
+    "source": "where the report's input lies",
+    "sums": "this job's own folder for its running sums",
+    "table": "the table to read",
+    "tables": "the tables to read",
+    "target": "folder for the compacted copy, which is replaced",
+    "verdicts": "folder of the stored verdicts",
+}
+
 
 @dataclass(frozen=True)
 class Composite:
@@ -66,12 +98,13 @@ def add_command(subcommands: Any, command: Callable[..., int | None]) -> None:
 def _declare_plain(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
     required = parameter.default is parameter.empty
+    default = "" if required or parameter.default is None else "; default: %(default)s"
     parser.add_argument(
         "--" + parameter.name.replace("_", "-"),
         type=date.fromisoformat if kind is date else kind,
         required=required,
         default=None if required else parameter.default,
-        help=None if required or parameter.default is None else "default: %(default)s",
+        help=HELP[parameter.name] + default,
     )
 
 
@@ -109,7 +142,9 @@ def _declare_consumer(parser: argparse.ArgumentParser, name: str) -> None:
     parser.add_argument(
         "--start", choices=(LATEST, EARLIEST), default=LATEST, help="applies to the first start"
     )
-    parser.add_argument("--interval", default=DEFAULT_INTERVAL, help="default: %(default)s")
+    parser.add_argument(
+        "--interval", default=DEFAULT_INTERVAL, help="time between batches; default: %(default)s"
+    )
     parser.add_argument("--drain", action="store_true", help="stop at the end of the topic")
 
 

@@ -99,7 +99,7 @@ def train(spark: SparkSession, gold: str, model: str) -> int:
 
 
 def load(spark: SparkSession, gold: str, warehouse: Store, mode: str = "overwrite") -> None:
-    """Copy gold and its daily summary into the warehouse. Modes: overwrite, append, error."""
+    """Copy gold and its daily summary into the warehouse."""
     load_gold(GOLD_LAYER.read(spark, gold), warehouse, mode)
 
 
@@ -133,7 +133,7 @@ def validate(spark: SparkSession, warehouse: Store) -> int:
 def sync(
     spark: SparkSession, warehouse: Store, replica: Store, tables: str = SERVED_TABLES
 ) -> None:
-    """Replace tables in the replica with those of the warehouse."""
+    """Replace tables in the replica with the warehouse's. List them as SCHEMA.NAME with commas."""
     chosen = [TableName.parse(name) for name in tables.split(",")]
     replication.sync_tables(warehouse, replica, chosen)
 

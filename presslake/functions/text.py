@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"\p{L}+"
 MIN_TITLE_CHARS = 11
 
@@ -28,9 +27,12 @@ def is_filled(text: Column | str) -> Column:
     return F.isnotnull(text) & (F.octet_length(text) > 0)
 
 
-def strip_white_space(text: Column | str) -> Column:
-    """The text without outer spaces, tabs and line breaks."""
-    return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
+def has_content(text: Column | str, chars: int = 1) -> Column:
+    """Whether ``chars`` characters are left once outer spaces, tabs and line breaks are stripped.
+
+    The pattern stops at the last of those characters, where trimming would go through all the text.
+    """
+    return F.regexp_like(text, F.lit(rf"(?s)\A\s*+.{{{chars - 1}}}\s*+\S"))
 
 
 def is_proper_title(title: Column | str) -> Column:

@@ -36,13 +36,18 @@ def iso_text(time: Column) -> Column:
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds."""
+    return length // timedelta(microseconds=1)
+
+
 def interval(length: timedelta) -> Column:
     """A length of time as a constant that can be added to times."""
-    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+    return F.expr(f"INTERVAL {micros(length)} MICROSECONDS")
 
 
 def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970."""
+    """Microseconds since 1970. Unlike a wall-clock time, they let a filter skip Parquet files."""
     return ((time - _epoch()).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.rows import Preference, fingerprint
-from presslake.functions.text import (
-    is_filled,
-    is_proper_title,
-    strip_white_space,
-    tidy,
-    tidy_category,
-)
+from presslake.functions.text import has_content, is_filled, is_proper_title, tidy, tidy_category
 from presslake.functions.times import (
     epoch_micros,
     has_published_shape,
@@ -49,7 +43,7 @@ def column_profile(bronze: DataFrame) -> DataFrame:
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-            F.sum(F.when(strip_white_space(value) == "", rows).otherwise(0)).alias("blank_count"),
+            F.sum(F.when(~has_content(value), rows).otherwise(0)).alias("blank_count"),
             F.count(value).alias("distinct_count"),
             F.max(F.length(value)).alias("max_chars"),
         )

@@ -1,13 +1,10 @@
 """Looking along ordered groups that are too large for one task."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from presslake.functions.times import epoch_micros, from_epoch_micros, interval
-
 
 def with_nearest(
     rows: DataFrame,
@@ -56,13 +53,3 @@ def calendar_window(by: Sequence[str], day: str, first: int, last: int) -> Windo
     The calendar bounds such a partition, however many records were counted into it.
     """
     return Window.partitionBy(*by).orderBy(F.unix_date(day)).rangeBetween(first, last)
-
-
-def time_range(rows: DataFrame, start: str, end: str, margin: timedelta) -> tuple[Column, Column]:
-    """The least ``start`` and greatest ``end``, widened by ``margin``.
-
-    They come as constants, so that a filter on them skips Parquet row groups.
-    """
-    bounds = rows.agg(epoch_micros(F.min(start)), epoch_micros(F.max(end))).first()
-    earliest, latest = (from_epoch_micros(F.lit(micros).cast("long")) for micros in bounds)
-    return earliest - interval(margin), latest + interval(margin)

@@ -13,7 +13,7 @@ from presslake.refine.archive import UrlArchive
 from presslake.refine.gold import rescore_category, run_enricher
 from presslake.refine.merged_silver import MergedSilver
 from presslake.refine.recovery import recover_published
-from presslake.refine.silver import best_copy_per_url, run_cleaner
+from presslake.refine.silver import best_copy_per_url, clean, run_cleaner
 from presslake.scoring.verdicts import Scorer
 from presslake.scoring.word_list import WordListScorer
 from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER, SILVER_LAYER
@@ -36,7 +36,7 @@ def clean_and_enrich(bronze: DataFrame, scorer: Scorer, run_date: date = RUN_DAT
     """Run the cleaner and then the enricher into new layers, and return gold."""
     spark = bronze.sparkSession
     silver_path, gold_path = new_folder(spark, "silver"), new_folder(spark, "gold")
-    run_cleaner(bronze, silver_path, run_date)
+    SILVER_LAYER.overwrite(clean(bronze, run_date), silver_path)
     run_enricher(SILVER_LAYER.read(spark, silver_path), gold_path, scorer)
     return GOLD_LAYER.read(spark, gold_path)
 

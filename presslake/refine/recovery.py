@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.text import strip_white_space, tidy
+from presslake.functions.text import tidy
 from presslake.functions.times import interval, parse_published
 from presslake.refine.silver import counted_copies, is_valid
 
 # The ISO 8601 forms that outlets send instead. Groups: day, time, and an offset in three parts.
 LENIENT_SHAPE = (
-    r"\A([1-9]\d{3}-\d\d-\d\d)(?:[T ](\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|([+-])([01]\d):([0-5]\d))?)?\z"
+    r"\A\s*([1-9]\d{3}-\d\d-\d\d)"
+    r"(?:[T ](\d\d:\d\d:\d\d)(?:\.\d+)?"
+    r"(?:Z|([+-])([01]\d):([0-5]\d))?)?\s*\z"
 )
 
 
@@ -23,8 +25,7 @@ def recover_published(bronze: DataFrame) -> DataFrame:
     """
 
     def part(group: int) -> Column:
-        text = strip_white_space("published_at")
-        return F.nullif(F.regexp_extract(text, LENIENT_SHAPE, group), F.lit(""))
+        return F.nullif(F.regexp_extract("published_at", LENIENT_SHAPE, group), F.lit(""))
 
     day, time, sign, hours, minutes = map(part, range(1, 6))
     offset = F.concat(sign, hours).cast("int") * 60 + F.concat(sign, minutes).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.sentiment import NEUTRAL
-from presslake.functions.text import strip_white_space
+from presslake.functions.text import has_content
 from presslake.schemas import FLOAT, TEXT, schema_of
 
 # A sentiment verdict is defined on this much of a description, whichever model gives it.
@@ -28,17 +28,19 @@ class Scorer(Protocol):
         """Add a ``verdict`` struct for each ``model_text``; it may be null where there is none."""
 
 
-def is_scorable(description: Column | str) -> Column:
+def is_scorable(description: str) -> Column:
     """Whether a description says enough to be shown to a model."""
-    return F.isnotnull(description) & (F.length(strip_white_space(description)) >= MIN_TEXT_CHARS)
+    return F.isnotnull(description) & has_content(description, MIN_TEXT_CHARS)
 
 
-def model_input(description: Column | str) -> Column:
+def model_input(description: str) -> Column:
     """The part of a description that models read."""
-    return F.substring(description, 1, MODEL_INPUT_CHARS)
+    # Most are short, which the number of bytes shows without counting characters.
+    fits = F.octet_length(description) <= MODEL_INPUT_CHARS
+    return F.when(fits, F.col(description)).otherwise(F.left(description, F.lit(MODEL_INPUT_CHARS)))
 
 
-def scorable_text(description: Column | str) -> Column:
+def scorable_text(description: str) -> Column:
     """``model_input``, or null if the description is not scorable."""
     return F.when(is_scorable(description), model_input(description))
 

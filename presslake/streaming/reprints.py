@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presslake.functions.text import headline, is_filled, tidy
-from presslake.functions.times import epoch_micros, interval, period_number
+from presslake.functions.times import epoch_micros, micros
 from presslake.ingest.messages import decode_messages
 from presslake.operators.joins import join_lookup
 from presslake.operators.ranking import top_rows
-from presslake.operators.sequences import time_range
-from presslake.schemas import FLAG, MESSAGE_POSITION, TEXT, TIME, schema_of
+from presslake.schemas import FLAG, LONG, MESSAGE_POSITION, TEXT, schema_of
 from presslake.sources.keyed_table import KeyedTable
 from presslake.sources.scratch import cached
 from presslake.streaming.consumer import Consumer, table_writer
@@ -20,6 +19,9 @@ from presslake.streaming.consumer import Consumer, table_writer
 ALERT = schema_of(MESSAGE_POSITION, headline=TEXT, source=TEXT, url=TEXT)
 DEFAULT_REACH = timedelta(hours=6)
 
+# The time is stored as ``epoch_micros``, so that a batch can skip the files of other days.
+_SIGHTING = schema_of(ALERT, time=LONG, is_reprint=FLAG)
+
 
 class ReprintAlerts:
     """Every message that repeats a headline which another outlet sent within ``reach`` before it.
@@ -29,12 +31,11 @@ class ReprintAlerts:
     """
 
     def __init__(self, spark: SparkSession, path: str, reach: timedelta = DEFAULT_REACH) -> None:
-        stored = schema_of(ALERT, appended_at=TIME, is_reprint=FLAG)
-        self.table = KeyedTable(spark, path, stored, MESSAGE_POSITION.names)
-        self.reach = reach
+        self.table = KeyedTable(spark, path, _SIGHTING, MESSAGE_POSITION.names)
+        self._reach = micros(reach)
 
     def start(self, consumer: Consumer) -> StreamingQuery:
-        """Judge each batch together with the stored sightings near it in time."""
+        """Judge each batch against the stored sightings near it in time."""
         return consumer.run(lambda messages: table_writer(messages, self.table, self._merge))
 
     def read(self) -> DataFrame:
@@ -42,45 +43,51 @@ class ReprintAlerts:
         return self.table.read().filter("is_reprint").select(*ALERT.names)
 
     def _merge(self, messages: DataFrame, batch_id: int) -> None:
+        time, reach = F.col("time"), self._reach
         with cached(_sightings(messages)) as new:
-            earliest, latest = time_range(new, "appended_at", "appended_at", margin=self.reach)
-            # Not narrowed by headline: a join on it would bring a common one into a single task.
-            in_reach = self.table.read_within(F.col("appended_at").between(earliest, latest))
-            nearby = in_reach.withColumnRenamed("is_reprint", "was_reprint")
-            flagged = flag_reprints(new.unionByName(nearby, allowMissingColumns=True), self.reach)
-            changed = F.isnull("was_reprint") | (F.col("is_reprint") & ~F.col("was_reprint"))
-            self.table.commit(flagged.filter(changed), batch_id)
-
-
-def flag_reprints(sightings: DataFrame, reach: timedelta) -> DataFrame:
-    """Add ``is_reprint`` without pairing up the sightings of a headline.
-
-    Time is cut into periods of ``reach``. If any other outlet precedes a sighting closely enough,
-    then so does one of the first two outlets in its period or the last two in the period before.
-    So each sighting is compared with at most four witnesses, however common its headline is.
-    """
-    timed = sightings.withColumn("period", period_number(F.col("appended_at"), reach))
-    per_outlet = timed.groupBy("headline", "period", "source").agg(
-        F.min("appended_at").alias("first"), F.max("appended_at").alias("last")
-    )
-    roles = F.stack(F.lit(2), F.lit(0), "first", F.lit(1), "last").alias("periods_on", "time")
-    candidates = per_outlet.select("*", roles).withColumn("period", F.expr("period + periods_on"))
-    outermost = epoch_micros(F.col("time")) * F.when(F.col("periods_on") == 0, 1).otherwise(-1)
-    witnesses = (
-        top_rows(candidates, ["headline", "period", "periods_on"], [outermost, "source"], 2)
-        .groupBy("headline", "period")
-        .agg(F.collect_list(F.struct("source", "time")).alias("witnesses"))
-        .filter(F.size(F.array_distinct("witnesses.source")) > 1)
-    )
-
-    def precedes(witness: Column) -> Column:
-        then, now = witness["time"], F.col("appended_at")
-        shortly_before = (then < now) & (now <= then + interval(reach))
-        return shortly_before & (witness["source"] != F.col("source"))
-
-    is_reprint = F.exists("witnesses", precedes).eqNullSafe(True).alias("is_reprint")
-    witnessed = join_lookup(timed, witnesses, ["headline", "period"])
-    return witnessed.select(*sightings.columns, is_reprint)
+            start, end = map(F.lit, new.agg(F.min(time), F.max(time)).first())
+            nearby = self.table.read_within(time.between(start - reach, end + reach))
+            sightings = new.unionByName(nearby, allowMissingColumns=True)
+            # Of the stored sightings, only unflagged ones that follow a new one can change.
+            is_new = F.isnull("is_reprint")
+            undecided = sightings.filter(is_new | (~F.col("is_reprint") & (time > start)))
+            flagged = self._flag(undecided.withColumn("is_new", is_new), self._witnesses(sightings))
+            self.table.commit(flagged.filter("is_new OR is_reprint"), batch_id)
+
+    def _witnesses(self, sightings: DataFrame) -> DataFrame:
+        """Per headline and period of ``reach``: its first two outlets, and the last two before it.
+
+        If any other outlet precedes a sighting closely enough, then so does one of these. Sightings
+        are thus never paired with each other, however common their headline is.
+        """
+        per_outlet = sightings.groupBy("headline", self._period(), "source").agg(
+            F.min("time").alias("first"), F.max("time").alias("last")
+        )
+        period, first, last = F.col("period"), F.col("first"), F.col("last")
+        opens_its_period = F.lit("opens"), period, first, first
+        leads_into_next = F.lit("leads into"), period + self._reach, last, -last
+        roles = F.stack(F.lit(2), *opens_its_period, *leads_into_next)
+        candidates = per_outlet.select(
+            "headline", "source", roles.alias("role", "period", "time", "place")
+        )
+        return (
+            top_rows(candidates, ["headline", "period", "role"], ["place", "source"], 2)
+            .groupBy("headline", "period")
+            .agg(F.collect_list(F.struct("source", "time")).alias("witnesses"))
+            .filter(F.size(F.array_distinct("witnesses.source")) > 1)
+        )
+
+    def _flag(self, sightings: DataFrame, witnesses: DataFrame) -> DataFrame:
+        def precedes(witness: Column) -> Column:
+            lead = F.col("time") - witness["time"]
+            return lead.between(1, self._reach) & (witness["source"] != F.col("source"))
+
+        placed = sightings.select("*", self._period())
+        witnessed = join_lookup(placed, witnesses, ["headline", "period"])
+        return witnessed.withColumn("is_reprint", F.exists("witnesses", precedes).eqNullSafe(True))
+
+    def _period(self) -> Column:
+        return (F.col("time") - F.pmod("time", F.lit(self._reach))).alias("period")
 
 
 def _sightings(messages: DataFrame) -> DataFrame:
@@ -88,5 +95,5 @@ def _sightings(messages: DataFrame) -> DataFrame:
         decode_messages(messages, "title", "source", "url")
         .withColumns({"headline": headline("title"), "source": tidy("source")})
         .filter(F.isnotnull("headline") & is_filled("source") & is_filled("url"))
-        .select(*ALERT.names, "appended_at")
+        .select(*ALERT.names, epoch_micros(F.col("appended_at")).alias("time"))
     )

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presslake.functions.text import is_filled
-from presslake.functions.times import as_instant, interval, period_number
+from presslake.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, micros
 from presslake.ingest.messages import decode_messages
 from presslake.operators.ranking import first_row
-from presslake.operators.sequences import time_range
-from presslake.schemas import LONG, TEXT, TIME, schema_of
+from presslake.schemas import LONG, TEXT, schema_of
 from presslake.sources.keyed_table import REMOVED, KeyedTable
 from presslake.sources.scratch import cached
 from presslake.streaming.consumer import Consumer, table_writer
 
-STAY = schema_of(url=TEXT, first_seen=TIME, last_seen=TIME, message_count=LONG)
 DEFAULT_GAP = timedelta(minutes=30)
 
+# Times are stored as ``epoch_micros``, so that a batch can skip the files of other days.
+_SPAN = schema_of(url=TEXT, first=LONG, last=LONG, message_count=LONG)
+
 
 class HeadlineStays:
     """One row per stay: a url's messages that follow each other by at most ``gap``.
@@ -29,8 +30,8 @@ class HeadlineStays:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = DEFAULT_GAP) -> None:
-        self.table = KeyedTable(spark, path, STAY, ["url", "first_seen"])
-        self.gap = gap
+        self.table = KeyedTable(spark, path, _SPAN, ["url", "first"])
+        self._gap = micros(gap)
 
     def start(self, consumer: Consumer) -> StreamingQuery:
         """Merge each batch into the stays that it touches."""
@@ -38,13 +39,18 @@ class HeadlineStays:
 
     def read(self) -> DataFrame:
         """All stays as of the last batch."""
-        return self.table.read()
+        return self.table.read().select(
+            "url",
+            from_epoch_micros(F.col("first")).alias("first_seen"),
+            from_epoch_micros(F.col("last")).alias("last_seen"),
+            "message_count",
+        )
 
     def _merge(self, messages: DataFrame, batch_id: int) -> None:
         with cached(self._spans(messages)) as spans:
-            earliest, latest = time_range(spans, "first_seen", "last_seen", margin=self.gap)
-            in_reach = (F.col("last_seen") >= earliest) & (F.col("first_seen") <= latest)
-            nearby = self.table.read_within(in_reach).join(spans, "url", "left_semi")
+            start, end = spans.agg(F.min("first") - self._gap, F.max("last") + self._gap).first()
+            in_reach = self.table.read_within((F.col("last") >= start) & (F.col("first") <= end))
+            nearby = in_reach.join(spans, "url", "left_semi")
             merged = self._join_up(spans.unionByName(nearby)).withColumn(REMOVED, F.lit(False))
             # A stored stay goes unless a merged one still begins where it did.
             candidates = merged.unionByName(nearby.withColumn(REMOVED, F.lit(True)))
@@ -52,28 +58,29 @@ class HeadlineStays:
 
     def _spans(self, messages: DataFrame) -> DataFrame:
         """A url's messages within one period of ``gap`` share a stay, so they become one row."""
+        time = F.col("time")
         return (
             decode_messages(messages, "url")
             .filter(is_filled("url"))
-            .groupBy("url", period_number(F.col("appended_at"), self.gap))
+            .select("url", epoch_micros(F.col("appended_at")).alias("time"))
+            .groupBy("url", time - F.pmod(time, F.lit(self._gap)))
             .agg(
-                F.min("appended_at").alias("first_seen"),
-                F.max("appended_at").alias("last_seen"),
+                F.min(time).alias("first"),
+                F.max(time).alias("last"),
                 F.count("*").alias("message_count"),
             )
-            .select(*STAY.names)
+            .select(*_SPAN.names)
         )
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
-        reach = F.col("last_seen") - F.col("first_seen") + interval(self.gap)
-        seconds = reach.cast("decimal(18,6)")
-        session = F.session_window(as_instant(F.col("first_seen")), F.make_interval(secs=seconds))
+        reach = (F.col("last") - F.col("first") + self._gap).cast("decimal(18,0)")
+        length = F.make_interval(secs=reach / MICROS_PER_SECOND)
         return (
-            spans.groupBy("url", session)
+            spans.groupBy("url", F.session_window(F.timestamp_micros("first"), length))
             .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
                 F.sum("message_count").alias("message_count"),
             )
-            .select(*STAY.names)
+            .select(*_SPAN.names)
         )

@@ -10,7 +10,7 @@ from presslake.functions import times
 from presslake.functions.json import json_field_types, json_object, utf8_text
 from presslake.functions.rows import Preference, fingerprint
 from presslake.functions.sentiment import rounded_mean_score
-from presslake.functions.text import headline, words
+from presslake.functions.text import has_content, headline, words
 from presslake.schemas import TEXT, schema_of
 from tests.awkward_tables import BROKEN_JSON
 from tests.support import frame, values_of
@@ -63,6 +63,13 @@ def test_words_are_runs_of_letters_in_any_script(spark):
     assert_maps(spark, words(VALUE), "string", cases)
 
 
+def test_content_is_what_remains_after_stripping_ascii_white_space(spark):
+    texts = ["".join(chars) for n in range(6) for chars in product("🎬 \v\xa0", repeat=n)]
+    for least in (1, 3):
+        cases = {text: len(text.strip(" \v")) >= least for text in texts}
+        assert_maps(spark, has_content(VALUE, least), "string", cases)
+
+
 def test_a_headline_is_measured_after_trimming(spark):
     cases = {" Eleven Char ": "eleven char", "  ten chars!": None, "\tten chars!": "\tten chars!"}
     assert_maps(spark, headline(VALUE), "string", cases)

@@ -211,6 +211,20 @@ def test_a_late_original_turns_an_earlier_arrival_into_a_reprint(spark, consumer
         assert values_of(alerts.read(), "source") == expected
 
 
+@pytest.mark.parametrize("kind", [HeadlineStays, ReprintAlerts])
+def test_a_batch_does_not_read_what_was_stored_days_before(spark, consumer, output, kind):
+    for day in (0, 2):
+        # The stored rows are deliberately destroyed, but not the footers that describe them.
+        for file in Path(output).rglob("*.parquet"):
+            content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+            file.write_bytes(content[-footer:].rjust(len(content), b"\xff"))
+        arrive(consumer, [message(day, timedelta(days=day), source="wire")])
+        kind(spark, output).start(consumer).awaitTermination()
+    assert kind(spark, output).table.position() == 1
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        kind(spark, output).table.read().collect()
+
+
 def test_a_running_consumer_starts_at_the_end_and_later_catches_up(spark, consumer, output):
     running = replace(consumer, start=LATEST, interval="100 milliseconds", drain=False)
     arrive(running, [message(0, article_id="before the first start")])
