@@ -20,8 +20,16 @@ ARTICLE_SOURCE = schema_of(name=TEXT)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """The responses that the pollers stored as Parquet."""
-    return spark.read.schema(FEED_RESPONSE).parquet(path)
+    """The responses that the pollers stored as Parquet.
+
+    Successive polls are nearly equal and compress about thirtyfold. So a file too small for Spark
+    to split can hold a lot of JSON, and is dealt out if it would leave most cores idle.
+    """
+    responses = spark.read.schema(FEED_RESPONSE).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores / 2:
+        return responses.repartition(cores, "response_id")
+    return responses
 
 
 def parse_responses(responses: DataFrame, article: StructType | MapType = ARTICLE) -> DataFrame:

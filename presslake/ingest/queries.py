@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.ingest.feed import read_responses
 from presslake.ingest.messages import decode_messages
 from presslake.ingest.producer import publish
 from presslake.schemas import RECORD
 from presslake.sources.scratch import new_folder
-from presslake.sources.tables import read_table
+from presslake.sources.tables import table_path
 from presslake.sources.topics import FolderTopic
 
 
+def read_polled(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed responses of a folder."""
+    return read_responses(spark, table_path(folder, "feed_responses"))
+
+
 def publish_feed_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the polled responses to a new topic and return its messages, decoded."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    publish(read_table(spark, sf_dir, "feed_responses"), topic)
+    publish(read_polled(spark, sf_dir), topic)
     return decode_messages(topic.read(spark)).select(F.col("msg_key").cast("string"), *RECORD.names)

@@ -105,8 +105,9 @@ def subject_words(articles: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]
     shares = sizes.select(
         "section", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("section_share")
     )
-    occurrences = articles.select(section, F.explode("words").alias("word"))
-    uses = occurrences.groupBy("word", "section").count()
+    # For a plain explode Spark adds a filter on empty lists, which would split each text again.
+    occurrences = articles.select(section, F.explode_outer("words").alias("word"))
+    uses = occurrences.filter(F.isnotnull("word")).groupBy("word", "section").count()
     total = F.sum("count")
     divergence = F.sum(F.expr("count * ln(count / section_share)")) / total - F.log(total)
     telling = (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslake.ingest.queries import read_polled
 from presslake.plans.daily import Site, refresh
 from presslake.plans.end_to_end import run_pipeline
 from presslake.refine.queries import RUN_DATE
@@ -30,7 +31,7 @@ def feed_to_daily_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     site = _new_site(FolderStore(spark, new_folder(spark, "warehouse")))
     topic = FolderTopic(new_folder(spark, "topic"))
     scorer = WordListScorer(read_table(spark, sf_dir, "sentiment_terms"))
-    run_pipeline(read_table(spark, sf_dir, "feed_responses"), topic, site, scorer, RUN_DATE)
+    run_pipeline(read_polled(spark, sf_dir), topic, site, scorer, RUN_DATE)
     return site.replica.read(DAILY_TRENDS)
 
 

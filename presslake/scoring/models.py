@@ -6,6 +6,7 @@ that to work it must import nothing else from the package.
 
 import json
 import math
+import os
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -64,6 +65,8 @@ class NetworkModel:
     MAX_TOKENS = 512
 
     def __init__(self, network: bytes, tokenizer: bytes, config: bytes, threads: int = 1) -> None:
+        # Spark already runs a task on every core, so neither library may claim them all.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -79,12 +82,12 @@ class NetworkModel:
     def __call__(self, texts: list[str]) -> list[Verdict]:
         encoded = self._tokenizer.encode_batch_fast(texts)
         offered = {
-            "input_ids": [text.ids for text in encoded],
-            "attention_mask": [text.attention_mask for text in encoded],
-            "token_type_ids": [text.type_ids for text in encoded],
+            "input_ids": (text.ids for text in encoded),
+            "attention_mask": (text.attention_mask for text in encoded),
+            "token_type_ids": (text.type_ids for text in encoded),
         }
         wanted = (port.name for port in self._session.get_inputs())
-        inputs = {name: np.array(offered[name], np.int64) for name in wanted}
+        inputs = {name: np.array(list(offered[name]), np.int64) for name in wanted}
         logits = self._session.run(None, inputs)[0].astype(np.float64)
         confidence = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
         labels = [self._labels[best] for best in logits.argmax(axis=1)]

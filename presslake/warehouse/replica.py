@@ -81,6 +81,12 @@ def sync_changes(wanted: DataFrame, replica: KeyedTable, show: Sequence[str] = (
         replica.commit(
             upserts.withColumn(REMOVED, F.lit(False)).unionByName(deletes, allowMissingColumns=True)
         )
-    if not differences(wanted, replica.read(), keys).isEmpty():
+    if not _hold_the_same(wanted, replica.read()):
         raise SyncError(f"{replica.path} still differs from its source")
     return found
+
+
+def _hold_the_same(wanted: DataFrame, held: DataFrame) -> bool:
+    """Whether two tables of distinct rows are equal: their fingerprints then cancel out."""
+    prints = wanted.unionByName(held).select(fingerprint(wanted.columns).alias("print"))
+    return not any(prints.agg(F.bit_xor("print.high"), F.bit_xor("print.low")).first())

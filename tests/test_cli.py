@@ -131,3 +131,8 @@ def test_a_query_is_run_by_name(spark, run, awkward, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), awkward, LABEL_DISTRIBUTION)
     with pytest.raises(SystemExit, match="agg_daily_trends"):
         run(f"query --name unknown --tables {awkward}")
+
+
+def test_the_list_of_named_queries_is_complete():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in listed] == []

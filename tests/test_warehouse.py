@@ -158,3 +158,11 @@ def test_only_changed_rows_are_sent_and_then_none(spark, tmp_path):
     assert dict(rows_of(sent)) == {"gone": "delete", "new": "insert", None: "update"}
     assert_same_rows(copy.read(), wanted)
     assert replica.sync_changes(wanted, copy).isEmpty()
+
+
+def test_changes_that_never_arrive_fail_the_sync(spark, tmp_path, monkeypatch):
+    copy = KeyedTable(spark, str(tmp_path), spark.range(2).schema, ["id"])
+    copy.commit(spark.range(2))
+    monkeypatch.setattr(KeyedTable, "commit", lambda *_: None)
+    with pytest.raises(replica.SyncError, match="still differs"):
+        replica.sync_changes(spark.range(1, 3), copy)
