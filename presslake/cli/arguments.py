@@ -5,7 +5,6 @@ of the types in ``COMPOSITES`` becomes the few options from which such an object
 """
 
 import argparse
-import importlib
 import inspect
 import json
 from collections.abc import Callable
@@ -19,7 +18,7 @@ from pyspark.sql import SparkSession
 from presslake.learning.classifier import TextClassifier
 from presslake.schemas import SENTIMENT_TERM
 from presslake.scoring.reuse import VerdictStore
-from presslake.scoring.supplied import ModelScorer, network_scorer
+from presslake.scoring.supplied import factory_scorer, network_scorer
 from presslake.scoring.verdicts import Scorer
 from presslake.scoring.word_list import WordListScorer
 from presslake.sources.stores import Store, open_store
@@ -174,8 +173,7 @@ def _chosen_model(spark: SparkSession, options: Options) -> Scorer:
         return network_scorer(spark, options["network"])
     if options["trained_model"]:
         return TextClassifier.load(options["trained_model"])
-    module, _, factory = options["model_factory"].partition(":")
-    return ModelScorer(getattr(importlib.import_module(module), factory))
+    return factory_scorer(options["model_factory"])
 
 
 COMPOSITES = {

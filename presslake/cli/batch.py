@@ -19,6 +19,7 @@ from presslake.refine.merged_silver import MergedSilver, read_silver
 from presslake.refine.silver import run_cleaner, utc_today
 from presslake.scoring.reuse import VerdictStore
 from presslake.scoring.verdicts import Scorer
+from presslake.sources.files import require_apart
 from presslake.sources.keyed_table import KeyedTable
 from presslake.sources.layers import GOLD_LAYER
 from presslake.sources.stores import Store, TableName
@@ -42,6 +43,7 @@ def publish(spark: SparkSession, responses: str, topic: Topic) -> None:
 
 def clean(spark: SparkSession, bronze: str, silver: str, run_date: date | None = None) -> None:
     """Rebuild silver from all of bronze."""
+    require_apart(spark, bronze, silver)
     run_cleaner(read_bronze(spark, bronze), silver, run_date or utc_today())
 
 
@@ -54,6 +56,7 @@ def merge_silver(
 
 def enrich(spark: SparkSession, silver: str, gold: str, scorer: Scorer) -> None:
     """Rebuild gold by scoring every silver article."""
+    require_apart(spark, silver, gold)
     run_enricher(read_silver(spark, silver), gold, scorer)
 
 

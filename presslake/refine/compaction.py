@@ -43,8 +43,7 @@ def compact(
     """
     if file_bytes <= 0:
         raise ValueError("file_bytes must be positive")
-    if files.overlap(spark, bronze_path, target_path):
-        raise ValueError("the compacted copy must lie apart from bronze")
+    files.require_apart(spark, bronze_path, target_path)
     bronze = BRONZE_LAYER.read(spark, bronze_path)
     bronze = bronze.withColumn("load_date", F.to_date("load_timestamp"))
     row_bytes = F.octet_length(F.concat_ws("", *RECORD.names)) + 8

@@ -1,5 +1,6 @@
 """Scoring with any Python model, in Arrow batches."""
 
+import importlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -50,6 +51,14 @@ class ModelScorer:
         return rows.withColumn("verdict", verdict.asNondeterministic()("model_text"))
 
 
+def factory_scorer(address: str) -> ModelScorer:
+    """The model built by the function ``MODULE:NAME``. That module is sent along with the tasks."""
+    module_name, _, factory = address.partition(":")
+    module = importlib.import_module(module_name)
+    cloudpickle.register_pickle_by_value(module)
+    return ModelScorer(getattr(module, factory))
+
+
 def term_weights(terms: DataFrame) -> dict[str, int]:
     """A word list as the parameters of a model, which like any model has to fit in memory."""
     listed = terms.select("term", "weight").take(MAX_MODEL_TERMS + 1)

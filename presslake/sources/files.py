@@ -19,12 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same folder, or one lies inside the other."""
-    located = (_locate(spark, path) for path in (first, second))
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is, holds or lies in the source. Spark would clear it before reading."""
+    located = (_locate(spark, path) for path in (source, target))
     qualified = (system.makeQualified(path).toString() for system, path in located)
     outer, inner = sorted(child(path, "") for path in qualified)
-    return inner.startswith(outer)
+    if inner.startswith(outer):
+        raise ValueError(f"the output {target} must lie apart from the input {source}")
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:

@@ -1,5 +1,6 @@
 """How a streaming job reads the topic: from where, how often, and with which checkpoint."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -43,16 +44,23 @@ class Consumer:
             files.touch(self.spark, started)
         return self._start(job(self.topic.stream(self.spark, self.start)), self.drain)
 
+    def batch_folder(self, path: str, batch_id: int) -> str:
+        """A batch's own folder in an appended output. A replay of the batch writes it again.
+
+        Batch ids begin at zero for every checkpoint, so the name holds a token kept in this one.
+        """
+        tokens = files.child(self.checkpoint, "_token")
+        token = files.last_name(self.spark, tokens)
+        if token is None:
+            token = uuid.uuid4().hex
+            files.touch(self.spark, files.child(tokens, token))
+        return files.child(path, f"batch={token}-{batch_id}")
+
     def _start(self, writer: DataStreamWriter, drain: bool) -> StreamingQuery:
         trigger = {"availableNow": True} if drain else {"processingTime": self.interval}
         return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    """A batch's own folder in an appended output. A replay of the batch writes it again."""
-    return files.child(path, f"batch_id={batch_id}")
-
-
 def table_writer(
     stream: DataFrame, table: KeyedTable, merge: Callable[[DataFrame, int], None] | None = None
 ) -> DataStreamWriter:

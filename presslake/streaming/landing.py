@@ -14,7 +14,7 @@ from presslake.schemas import MESSAGE, MESSAGE_POSITION, RECORD, TEXT, schema_of
 from presslake.sources import files
 from presslake.sources.layers import BRONZE_LAYER
 from presslake.sources.scratch import cached
-from presslake.streaming.consumer import Consumer, batch_folder
+from presslake.streaming.consumer import Consumer
 
 QUARANTINED = schema_of(MESSAGE, reason=TEXT)
 FIRST_DELIVERY = schema_of(MESSAGE_POSITION, RECORD)
@@ -34,6 +34,9 @@ def land_in_bronze(consumer: Consumer, bronze_path: str) -> StreamingQuery:
     def job(messages: DataFrame) -> DataStreamWriter:
         return BRONZE_LAYER.stream_writer(bronze_rows(messages), bronze_path)
 
+    has_rows = files.any_match(consumer.spark, files.child(bronze_path, "*=*"))
+    if has_rows and not _has_file_log(consumer.spark, bronze_path):
+        raise ValueError(f"{bronze_path} holds rows that this job's file log would hide")
     return consumer.run(job)
 
 
@@ -55,11 +58,11 @@ def land_with_quarantine(
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.withColumn("reason", reason)) as judged:
             accepted = judged.filter(F.isnull("reason"))
-            BRONZE_LAYER.overwrite(accepted, batch_folder(bronze_path, batch_id))
+            BRONZE_LAYER.overwrite(accepted, consumer.batch_folder(bronze_path, batch_id))
             rejected = judged.filter(F.isnotnull("reason")).select(*QUARANTINED.names)
-            rejected.write.parquet(batch_folder(quarantine_path, batch_id), "overwrite")
+            rejected.write.parquet(consumer.batch_folder(quarantine_path, batch_id), "overwrite")
 
-    if files.exists(consumer.spark, files.child(bronze_path, "_spark_metadata")):
+    if _has_file_log(consumer.spark, bronze_path):
         raise ValueError(f"{bronze_path} has a file log, which would hide these batches")
     for path in (bronze_path, quarantine_path):
         files.make_folder(consumer.spark, path)
@@ -93,3 +96,8 @@ def pass_first_deliveries(
         )
 
     return consumer.run(job)
+
+
+def _has_file_log(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file sink writes here. Readers then see only the files that it has logged."""
+    return files.exists(spark, files.child(path, "_spark_metadata"))

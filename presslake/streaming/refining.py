@@ -14,7 +14,7 @@ from presslake.refine.silver import counted_copies, is_valid, utc_today
 from presslake.schemas import FLAG, LONG, MESSAGE_POSITION, RECORD, SENTIMENT, TEXT, schema_of
 from presslake.scoring.verdicts import Scorer, add_sentiment
 from presslake.sources.files import make_folder
-from presslake.streaming.consumer import Consumer, batch_folder, table_writer
+from presslake.streaming.consumer import Consumer, table_writer
 from presslake.warehouse.models import source_totals
 
 SCORED_MESSAGE = schema_of(MESSAGE_POSITION, RECORD, SENTIMENT)
@@ -69,7 +69,7 @@ def tag_with_outlet(consumer: Consumer, path: str, staged: DataFrame) -> Streami
             F.zeroifnull("count").alias("known_articles"),
             (F.isnotnull("source_name") & F.isnull("count")).alias("new_source"),
         )
-        tagged.write.parquet(batch_folder(path, batch_id), "overwrite")
+        tagged.write.parquet(consumer.batch_folder(path, batch_id), "overwrite")
 
     make_folder(consumer.spark, path)
     return consumer.run(lambda messages: messages.writeStream.foreachBatch(tag))

@@ -30,6 +30,8 @@ def sync_tables(
 
     Both are counted afterwards, and it is an error if they differ.
     """
+    if replica == warehouse:
+        raise ValueError("the replica must lie apart from the warehouse")
     for table in tables:
         log.info("copied %d rows of %s", replica.write(warehouse.read(table), table), table)
     sides = {"source_rows": warehouse, "replica_rows": replica}

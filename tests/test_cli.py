@@ -2,11 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from presslake import cli
 from presslake.cli import batch, reports, streams
-from presslake.cli.catalogue import REPORTS, named_queries
+from presslake.cli.catalogue import LIVE_TABLES, REPORTS, named_queries
 from presslake.insights.sql import REPRINTED_HEADLINES
 from presslake.monitoring.sql import FEED_OUTAGES, OFFSET_GAPS, UNSTABLE_IDS
 from presslake.plans.sql import TRENDS_FROM_FEED
@@ -15,13 +16,17 @@ from presslake.refine.sql import GOLD_ARTICLES, SILVER_ARTICLES
 from presslake.schemas import GOLD
 from presslake.scoring.sql import LABEL_DISTRIBUTION
 from presslake.session import RUNTIME_DEFAULTS
+from presslake.sources.keyed_table import KeyedTable
 from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
 from presslake.sources.stores import FolderStore
 from presslake.sources.tables import read_table, table_path
-from presslake.streaming.sql import INGEST_RATES
+from presslake.streaming import sql as streaming_sql
 from presslake.warehouse import sql as warehouse_sql
 from presslake.warehouse.names import DAILY_SENTIMENT, DAILY_TRENDS, RAW_GOLD, TEST_FAILURES
-from tests.support import article, assert_matches_sql, frame, settings, values_of
+from tests.support import article, assert_matches_sql, assert_same_rows, frame, settings, values_of
+
+WHOLE_TOPIC = "--topic @topic_messages --checkpoint ~/offsets --start earliest --drain"
+WORD_LIST = "--word-list @sentiment_terms"
 
 
 @pytest.fixture
@@ -112,6 +117,19 @@ def test_reports_read_each_kind_of_input_where_it_lies(spark, run, awkward, lake
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward, statement)
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "clean --bronze ~/lake/bronze --silver ~/lake",
+        f"enrich --silver ~/layer --gold ~/layer/ {WORD_LIST}",
+        "sync --warehouse ~/store --replica ~/store",
+    ],
+)
+def test_a_job_refuses_to_overwrite_its_own_input(run, line):
+    with pytest.raises(ValueError, match="must lie apart"):
+        run(line)
+
+
 def test_validation_fails_and_stores_what_is_wrong(spark, run, tmp_path):
     warehouse = FolderStore(spark, str(tmp_path))
     warehouse.write(frame(spark, [article(sentiment_label="MIXED")], GOLD), RAW_GOLD)
@@ -119,11 +137,59 @@ def test_validation_fails_and_stores_what_is_wrong(spark, run, tmp_path):
     assert values_of(warehouse.read(TEST_FAILURES), "bad_value") == ["MIXED"]
 
 
-def test_a_live_table_can_be_read_back(spark, run, awkward, tmp_path):
-    topic = "--topic @topic_messages --checkpoint ~/offsets --start earliest --drain"
-    run(f"stream-rates {topic} --output ~/rates")
-    run("live --kind rates --table ~/rates --output ~/result")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), awkward, INGEST_RATES)
+@pytest.mark.parametrize("kind", LIVE_TABLES)
+def test_a_live_table_can_be_read_back(spark, run, awkward, lake, tmp_path, kind):
+    options, statement = {
+        "trends": (WORD_LIST, streaming_sql.LIVE_TRENDS),
+        "rates": ("", streaming_sql.INGEST_RATES),
+        "stays": ("", streaming_sql.HEADLINE_STAYS),
+        "reprints": ("", streaming_sql.REPRINT_ALERTS),
+        "counts": (f"--bronze {lake}/bronze", streaming_sql.SERVED_COUNTS),
+    }[kind]
+    run(f"stream-{kind} {WHOLE_TOPIC} --output ~/table {options}")
+    run(f"live --kind {kind} --table ~/table --output ~/result")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), awkward, statement)
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        f"consume {WHOLE_TOPIC} --bronze ~/bronze --quarantine ~/output",
+        f"stream-dedup {WHOLE_TOPIC} --output ~/output --memory-days 0.5",
+        f"stream-silver {WHOLE_TOPIC} --silver ~/output",
+        f"stream-outlets {WHOLE_TOPIC} --gold LAKE/gold --output ~/output",
+        f"score-new-texts --bronze LAKE/bronze --gold LAKE/gold --verdicts ~/output {WORD_LIST}",
+        f"update-archive --bronze LAKE/bronze --gold LAKE/gold --archive ~/output {WORD_LIST}",
+        "revisions --bronze LAKE/bronze --warehouse ~/output",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_command_writes_where_it_is_told_to(run, lake, tmp_path, line):
+    assert run(line.replace("LAKE", str(lake))) == 0
+    assert any(pq.read_metadata(file).num_rows for file in tmp_path.glob("output/**/*.parquet"))
+
+
+def test_a_trained_model_scores_a_stream(spark, run, lake, tmp_path):
+    assert run(f"train --gold {lake}/gold --model ~/model") == 0
+    run(f"stream-scores {WHOLE_TOPIC} --output ~/scored --trained-model ~/model")
+    labels = values_of(spark.read.parquet(f"{tmp_path}/scored"), "sentiment_label")
+    assert set(labels) == {"POSITIVE", "NEGATIVE", "NEUTRAL"}
+
+
+def test_a_users_model_need_not_be_installed_on_the_executors(spark, run, tmp_path, monkeypatch):
+    source = "def load():\n    return lambda texts: [('NEGATIVE', 1.0)] * len(texts)\n"
+    (tmp_path / "gloomy_model.py").write_text(source)
+    monkeypatch.syspath_prepend(tmp_path)
+    GOLD_LAYER.append(frame(spark, [article()], GOLD), f"{tmp_path}/gold")
+    run("rescore --gold ~/gold --category health --model-factory gloomy_model:load")
+    assert GOLD_LAYER.read(spark, f"{tmp_path}/gold").first().sentiment_label == "NEGATIVE"
+
+
+def test_changes_are_synced_to_a_replica_folder(spark, run, tmp_path):
+    gold = frame(spark, [article()], GOLD)
+    FolderStore(spark, str(tmp_path)).write(gold, RAW_GOLD)
+    run("sync-changes --warehouse ~ --replica ~/replica")
+    assert_same_rows(KeyedTable(spark, f"{tmp_path}/replica", GOLD, ["article_id"]).read(), gold)
 
 
 def test_a_query_is_run_by_name(spark, run, awkward, tmp_path):

@@ -175,5 +175,5 @@ def test_a_copy_that_lost_rows_cannot_be_read(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("target", ["bronze", "bronze/inside", "."])
 def test_compaction_never_overwrites_bronze(spark, tmp_path, target):
-    with pytest.raises(ValueError, match="apart from bronze"):
+    with pytest.raises(ValueError, match="must lie apart"):
         compaction.compact(spark, str(tmp_path / "bronze"), str(tmp_path / target))

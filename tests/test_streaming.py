@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from presslake.ingest.sql import READABLE_MESSAGES
 from presslake.refine.merged_silver import MergedSilver
 from presslake.refine.queries import RUN_DATE
+from presslake.refine.sql import cleaned
 from presslake.schemas import MESSAGE, MESSAGE_POSITION, SENTIMENT
 from presslake.session import RUNTIME_DEFAULTS
 from presslake.sources.layers import BRONZE_LAYER
@@ -122,6 +123,26 @@ def test_each_message_is_accepted_or_quarantined(spark, awkward, run_roughly, ou
     assert BRONZE_LAYER.read(spark, bronze).count() + rejected.count() == messages.count()
 
 
+def test_a_new_checkpoint_does_not_overwrite_earlier_batches(spark, consumer, output, tmp_path):
+    arrive(consumer, [message(0, article_id="1")])
+    for checkpoint in ("first", "second"):
+        fresh = replace(consumer, checkpoint=str(tmp_path / checkpoint))
+        landing.land_with_quarantine(fresh, output, f"{tmp_path}/rejected").awaitTermination()
+    assert BRONZE_LAYER.read(spark, output).count() == 2
+
+
+@pytest.mark.parametrize("quarantine_first", [False, True])
+def test_the_two_ways_of_landing_cannot_share_a_folder(consumer, output, quarantine_first):
+    jobs = [
+        lambda: landing.land_in_bronze(consumer, output),
+        lambda: landing.land_with_quarantine(consumer, output, f"{output}-rejected"),
+    ]
+    arrive(consumer, [message(0, article_id="1")])
+    jobs.pop(quarantine_first)().awaitTermination()
+    with pytest.raises(ValueError, match="hide"):
+        jobs.pop()()
+
+
 def assert_one_message_per_id(passed, folder):
     columns = ["article_id", *MESSAGE_POSITION.names, "title", "url"]
     sent = f"SELECT {', '.join(columns)} FROM ({READABLE_MESSAGES}) WHERE article_id IS NOT NULL"
@@ -155,6 +176,19 @@ def test_streamed_silver_equals_the_cleaners(spark, awkward, run_roughly, output
     assert_matches_sql(silver.read(), awkward, sql.STREAMED_SILVER)
 
 
+def test_merges_keep_up_with_the_consumers_bronze(spark, awkward, run_roughly, output, tmp_path):
+    silver = MergedSilver(spark, str(tmp_path / "silver"))
+
+    def land_and_merge(consumer: Consumer) -> StreamingQuery:
+        query = landing.land_in_bronze(consumer, output)
+        query.awaitTermination()
+        silver.merge_from_layer(output, RUN_DATE)
+        return query
+
+    run_roughly(land_and_merge)
+    assert_matches_sql(silver.read(), awkward, cleaned(sql.LANDED_RECORDS))
+
+
 def test_articles_are_scored_once(spark, awkward, run_roughly, output, word_list):
     run_roughly(lambda consumer: refining.score_on_arrival(consumer, output, word_list))
     columns = [*MESSAGE_POSITION.names, "article_id", *SENTIMENT.names]
