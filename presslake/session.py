@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from presslake.sources.scratch import shared_folder
+
 # These are fixed once Spark has started, so only ``settings`` can change them.
 STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -29,4 +31,6 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
     for key, value in RUNTIME_DEFAULTS.items():
         if key not in chosen and not configured.contains(key):
             spark.conf.set(key, value)
+    # A cluster without a shared folder is refused now, and not hours into a job.
+    shared_folder(spark)
     return spark

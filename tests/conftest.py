@@ -14,7 +14,7 @@ from tests.support import settings, write_tables
 
 # Tests run many short queries, which never repay the JVM's optimising compiler.
 QUICK_START_JVM = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
     "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
 )
 

@@ -167,6 +167,17 @@ def test_scratch_data_lies_in_the_folder_that_the_session_names(spark):
     assert scratch.new_folder(spark, "trial") != scratch.new_folder(spark, "trial")
 
 
+def test_a_checkpoint_outlives_its_input_and_all_that_executors_held(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path), "overwrite")
+    counts = scratch.checkpoint(spark.read.parquet(str(tmp_path)).groupBy(F.col("id") % 2).count())
+    spark.range(0).write.parquet(str(tmp_path), "overwrite")
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for held in spark._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert rows_of(counts) == [(0, 50), (1, 50)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

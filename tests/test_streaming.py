@@ -162,6 +162,14 @@ def test_a_replay_of_the_topic_passes_each_id_once(spark, request, tables):
     assert_one_message_per_id(queries.stream_dedup_articles(spark, folder), folder)
 
 
+def test_the_copies_of_a_hot_id_are_dropped_before_the_shuffle(consumer, output):
+    arrive(consumer, [message(offset, article_id="hot") for offset in range(1_000)])
+    query = landing.pass_first_deliveries(consumer, output)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+
+
 def test_an_id_is_forgotten_after_the_set_time(spark, consumer, output):
     for offset, article_id in enumerate("aba"):
         arrive(consumer, [message(offset, article_id=article_id)])
