@@ -12,7 +12,6 @@ from presslake.sources.keyed_table import JUST_CHANGED, KeyedTable
 from presslake.sources.scratch import cached
 
 _WORDING = schema_of(url=TEXT, merge_action=TEXT, title=TEXT, description=TEXT, needs_scoring=FLAG)
-_VERDICT = SENTIMENT.names
 ARCHIVE = schema_of(_WORDING, SENTIMENT)
 
 
@@ -38,14 +37,14 @@ class UrlArchive:
         known = F.isnotnull("held")
         verdict_holds = known & F.col("description").eqNullSafe(F.col("held.description"))
         unchanged = verdict_holds & F.col("title").eqNullSafe(F.col("held.title"))
-        verdict = [F.when(verdict_holds, F.col("held")[name]).alias(name) for name in _VERDICT]
+        still_valid = F.when(verdict_holds, F.col("held"))
         with cached(delivered) as offered:
             held = self.table.lookup(offered).select("url", F.struct("*").alias("held"))
             merged = offered.join(held, "url", "left").select(
                 *offered.columns,
                 merge_action(known, F.lit(True), unchanged).alias("merge_action"),
                 (~verdict_holds | F.col("held.needs_scoring")).alias("needs_scoring"),
-                *verdict,
+                *(still_valid[name].alias(name) for name in SENTIMENT.names),
             )
             self.table.commit(merged.filter(F.col("merge_action") != KEEP))
 

@@ -16,7 +16,7 @@ from presslake.ingest.sql import READABLE_MESSAGES
 from presslake.refine.merged_silver import MergedSilver
 from presslake.refine.queries import RUN_DATE
 from presslake.refine.sql import cleaned
-from presslake.schemas import MESSAGE, MESSAGE_POSITION, SENTIMENT
+from presslake.schemas import BRONZE, MESSAGE, MESSAGE_POSITION, SENTIMENT
 from presslake.session import RUNTIME_DEFAULTS
 from presslake.sources.layers import BRONZE_LAYER
 from presslake.sources.tables import read_table, table_path
@@ -31,6 +31,8 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    delivery,
+    frame,
     rows_of,
     run_sql,
     settings,
@@ -267,6 +269,15 @@ def test_a_batch_does_not_read_what_was_stored_days_before(spark, consumer, outp
         kind(spark, output).table.read().collect()
 
 
+def test_skipping_the_backlog_does_not_skip_the_history(spark, consumer, output):
+    counts, history = ServedCounts(spark, output), frame(spark, [delivery()], BRONZE)
+    same_day = {name: delivery()[name] for name in ("category", "published_at")}
+    for offset, url in enumerate(["in the backlog", "live"]):
+        arrive(consumer, [message(offset, url=url, **same_day)])
+        counts.start(replace(consumer, start=LATEST), history).awaitTermination()
+    assert rows_of(counts.read().select("batch_urls", "stream_urls")) == [(1, 1)]
+
+
 def test_a_running_consumer_starts_at_the_end_and_later_catches_up(spark, consumer, output):
     running = replace(consumer, start=LATEST, interval="100 milliseconds", drain=False)
     arrive(running, [message(0, article_id="before the first start")])
