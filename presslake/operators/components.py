@@ -10,13 +10,21 @@ from presslake.sources.scratch import scratch_table
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Label each ``node`` that shares a ``group`` with another node with its ``component``.
 
-    A group becomes a star of edges, never a clique. In each pass every node then merges into the
-    first of its neighbours in a hashed order, so the graph shrinks geometrically and even a long
-    chain takes only a logarithmic number of passes. The label is one of the component's nodes.
+    A group becomes a star of links, never a clique. ``memberships`` must be distinct. They are
+    read twice, so checkpoint them if they are costly.
+    """
+    return components_of_links(_stars(memberships))
+
+
+def components_of_links(links: DataFrame) -> DataFrame:
+    """Label both ends of each link from a ``node`` to a ``neighbour`` with their ``component``.
 
-    ``memberships`` must be distinct. They are read twice, so checkpoint them if they are costly.
+    In each pass every node merges into the first of its neighbours in a hashed order, so the graph
+    shrinks geometrically and even a long chain takes only a logarithmic number of passes. The
+    label is one of the component's nodes.
     """
-    edges = _stored_edges(_stars(memberships))
+    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
+    edges = _stored_edges(links.select(both_ways.alias("node", "neighbour")))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         pass_no = len(merges)
@@ -36,15 +44,13 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def _stars(memberships: DataFrame) -> DataFrame:
-    """Edges, in both directions, between each member of a group and its first member."""
+    """A link from each member of a group to its first member."""
     centres = (
         memberships.groupBy("group")
         .agg(F.min(_place("node", 0))["node"].alias("neighbour"), F.count("*").alias("members"))
         .filter(F.col("members") > 1)
     )
-    spokes = join_lookup(memberships, centres, ["group"], "inner", counted_in="members")
-    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
-    return spokes.select(both_ways.alias("node", "neighbour"))
+    return join_lookup(memberships, centres, ["group"], "inner", counted_in="members")
 
 
 def _stored_edges(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from presslake.sources.files import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,10 +53,29 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
 
     A checkpoint inherits the optimizer's guess at its size. In a loop of self-joins those guesses
     multiply until they have millions of digits and planning stalls. A table has its real size.
+
+    Nothing reads the shuffles behind the table again, so Spark is told to release them at once,
+    and not whenever its next garbage collection happens to run.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    with setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 @contextmanager
