@@ -16,15 +16,29 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def small_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold about ``limit`` bytes of a text column."""
+    """Cut batches into runs of whole rows with about ``limit`` bytes or items in a column."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        values = batch[column]
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = measure(values).fill_null(0).to_numpy()
         bins = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
         starts = np.flatnonzero(np.diff(bins, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def tuples_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch."""
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """A batch of the rows, which may be none."""
+    columns = list(zip(*rows)) or [()] * len(schema)
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, schema)]
+    return pa.record_batch(arrays, schema=schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offsets between them. Null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
@@ -56,11 +70,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def eight_bytes_at(data: bytes | np.ndarray) -> np.ndarray:
-    """For each position, the eight bytes from there on as one number; zeros follow the end."""
-    return np.ndarray(len(data), "<u8", bytes(data) + bytes(8), strides=1)
-
-
 def word_hashes(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each run of bytes between separators, and the offsets between texts."""
     data, offsets = text_bytes(texts)
@@ -76,7 +85,7 @@ def word_hashes(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndar
 
 def _hash_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash ranges eight bytes at a time. Most words need no more than the first step."""
-    eights = eight_bytes_at(data)
+    eights = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=1)
     hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
     long = np.flatnonzero(sizes > 8)
     if len(long):

@@ -7,6 +7,8 @@ and any other columns may stand beside them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslake.operators.joins import Lookup
+
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
@@ -42,6 +44,9 @@ def row_key() -> Column:
 def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to a narrow table with at most one row per ``row_key``.
 
-    The findings are hashed partition by partition, so the texts are never sorted or spilled.
+    Findings that are measured to be few are broadcast, and then the texts do not move at all.
+    Otherwise they are hashed partition by partition, so the texts are never sorted or spilled.
     """
-    return rows.select("*", row_key()).join(findings.hint("shuffle_hash"), "row_key", how)
+    measured = Lookup.measure(findings)
+    strategy = "broadcast" if measured.small else "shuffle_hash"
+    return rows.select("*", row_key()).join(measured.table.hint(strategy), "row_key", how)

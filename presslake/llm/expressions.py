@@ -30,6 +30,11 @@ def indexes(items: Column) -> Column:
     return F.slice(F.sequence(F.lit(0), F.size(items)), 1, F.size(items))
 
 
+def total(numbers: Column) -> Column:
+    """The sum of an array of integers."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once.
 

@@ -16,6 +16,7 @@ from presslake.llm.expressions import (
     indexes,
     let,
     or_empty,
+    total,
     with_fields,
     words_of,
 )
@@ -137,7 +138,7 @@ def _repeated_window_starts(words: Column) -> Column:
 
 def _covered_words(starts: Column) -> Column:
     """Each window adds the words that the one before it did not reach."""
-    return _total(
+    return total(
         F.transform(
             starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
         )
@@ -190,7 +191,7 @@ def _cleaning(verdicts: Column) -> Column:
     failed = F.filter(verdicts, lambda verdict: verdict["rule"].isNotNull())["line"]
     return F.struct(
         *(F.size(lines_failing(rule)).cast("long").alias(f"n_{rule}_lines") for rule in LINE_RULES),
-        _total(F.transform(failed, lambda line: F.length(line))).alias("lost_chars"),
+        total(F.transform(failed, lambda line: F.length(line))).alias("lost_chars"),
         F.array_join(lines_failing(None), "\n").alias("clean_text"),
     )
 
@@ -201,7 +202,3 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 
 def _over(part: Column, percent: int, whole: Column) -> Column:
     return part.cast("long") * 100 > whole.cast("long") * percent
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
