@@ -3,10 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.llm.bpe import encode_documents
+from presslake.llm.decontamination import find_contamination
+from presslake.llm.html_extraction import extract_main_text
 from presslake.llm.licenses import scan_licenses
 from presslake.llm.line_dedup import dedup_lines
+from presslake.llm.near_duplicates import Similarity, near_duplicate_groups
 from presslake.llm.quality import judge_quality
-from presslake.llm.tables import read_corpus_table
+from presslake.llm.substring_dedup import dedup_substrings
+from presslake.llm.tables import read_corpus_table, tokenizer_path
+from presslake.llm.token_files import read_token_files, write_token_files
+from presslake.sources.scratch import new_folder
+
+BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 # The licence names whose every place is reported.
 BASE_PHRASES = ("apache license", "cc by", "gnu general public license", "mit license")
@@ -30,6 +40,21 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the group that links of at least 85% similarity put it in."""
+    return near_duplicate_groups(_documents(spark, sf_dir), Similarity(threshold=0.85))
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its place, length and checksum as read back from a new store of token ids."""
+    folder = new_folder(spark, "token-ids")
+    tokenizer = tokenizer_path(BYTE_TOKENIZER)
+    write_token_files(_documents(spark, sf_dir), folder, tokenizer, END_OF_DOCUMENT)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many lines it loses to earlier documents, and a digest of the rest."""
     return dedup_lines(_documents(spark, sf_dir)).select(
@@ -37,6 +62,46 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per web page: its article, without the boilerplate around it."""
+    return extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether it overlaps items of the benchmark, how many, and in how many words."""
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return find_contamination(_documents(spark, sf_dir), benchmark).select(
+        "doc_id", "contaminated", "n_items", "n_matched"
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the bytes that it loses to repeated passages, and a digest of the rest."""
+    return dedup_substrings(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept_bytes").alias("kept_sha256"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of BPE tokens, and digests of the ids and of their decoding."""
+    return encode_with_digests(_documents(spark, sf_dir)).drop("ids")
+
+
+def encode_with_digests(docs: DataFrame) -> DataFrame:
+    """The ``ids`` of each document, with the digests by which a later reader can check them."""
+    return encode_documents(docs, tokenizer_path(WORD_TOKENIZER), decode_again=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: where the commonest licences are named, and the labels of all notices."""
     base = F.filter("matches", lambda match: match["phrase"].isin(*BASE_PHRASES))
