@@ -1,10 +1,12 @@
 """Strict JSON parsing."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import MapType, StructType
 
-from presslake.schemas import FLAG, TEXT, schema_of
+from presslake.schemas import TEXT, schema_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -13,6 +15,9 @@ _STRICT = {
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
+# A key that no text can have, because it is drawn when the job starts.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null if they are not UTF-8."""
@@ -23,20 +28,21 @@ def json_object(text: Column, schema: StructType | MapType) -> Column:
     """Parse text that is exactly one well-formed JSON object fitting ``schema``; else null.
 
     On its own ``from_json`` ignores whatever follows the first value and keeps the fields it met
-    before an error. Parsing the text as the only item of an envelope exposes both cases in the
-    same single pass: the envelope then breaks, holds several items or never closes.
+    before an error. Parsing the text inside an envelope exposes both cases in the same single
+    pass. It is intact only if the seal follows the text's one value directly, and a text that
+    closes the envelope early or opens another cannot forge the seal.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        schema_of(items=ArrayType(schema), closed=FLAG, broken=TEXT),
+        F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}')),
+        schema_of(**{_SEAL: MapType(TEXT, schema)}, broken=TEXT),
         _STRICT,
     )
 
-    def is_intact(parsed: Column) -> Column:
-        return parsed["broken"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
+    def content(parsed: Column) -> Column:
+        is_sealed = F.map_keys(parsed[_SEAL]) == F.lit(["value", _SEAL])
+        return F.when(parsed["broken"].isNull() & is_sealed, parsed[_SEAL]["value"])
 
-    intact = F.filter(F.array(envelope), is_intact)
-    return F.get(F.get(intact, 0)["items"], 0)
+    return F.transform(F.array(envelope), content)[0]
 
 
 def json_field_types(text: Column) -> Column:

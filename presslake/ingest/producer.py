@@ -59,7 +59,7 @@ def publish(
 ) -> PublishReport:
     """Send every sendable article, in one pass without a shuffle. Failed polls are only counted.
 
-    ``categories`` are those that the report breaks the total down by.
+    ``categories`` are those that the report names; messages of any other are counted together.
     """
     polls, messages = RowCounter(), RowCounter()
     parsed = polls.watch(parse_responses(responses), parts={"failed": F.isnull("articles")})
@@ -67,7 +67,7 @@ def publish(
         article_records(parsed), parts={name: F.col("category") == name for name in categories}
     )
     topic.publish(encode_records(records))
-    report = PublishReport(polls.total, polls.parts["failed"], messages.total, messages.parts)
+    report = PublishReport(polls.total, polls.parts["failed"], messages.total, messages.breakdown)
     if report.failed_responses:
         log.warning("%d of %d polls failed", report.failed_responses, report.responses)
     log.info("sent %d messages: %s", report.sent, report.sent_per_category)

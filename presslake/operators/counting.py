@@ -3,8 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# The part of a report that counts the rows which none of its named parts does.
+OTHER = "other"
 
 
 class RowCounter:
@@ -42,6 +46,18 @@ class RowCounter:
         sums = self._observation.get
         return {name: sums[str(index)] or 0 for index, name in enumerate(self._names, start=1)}
 
+    @property
+    def breakdown(self) -> dict[str, int]:
+        """``parts`` that exclude each other, with any remaining rows under ``OTHER``."""
+        remaining = self.total - sum(self.parts.values())
+        return self.parts | ({OTHER: remaining} if remaining else {})
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""

@@ -31,8 +31,8 @@ def run_enricher(silver: DataFrame, gold_path: str, scorer: Scorer) -> EnrichRep
         parts={label: F.col("sentiment_label") == label for label in LABELS},
     )
     written = GOLD_LAYER.overwrite(scored, gold_path)
-    log.info("scored %d articles: %s", labels.total, labels.parts)
-    return EnrichReport(labels.total, written, labels.parts)
+    log.info("scored %d articles: %s", labels.total, labels.breakdown)
+    return EnrichReport(labels.total, written, labels.breakdown)
 
 
 def rescore_category(spark: SparkSession, gold_path: str, category: str, scorer: Scorer) -> int:

@@ -52,6 +52,9 @@ FEED_RESPONSE = schema_of(
 
 MESSAGE_POSITION = schema_of(msg_partition=LONG, msg_offset=LONG)
 MESSAGE = schema_of(MESSAGE_POSITION, appended_at=TIME, msg_key=BYTES, msg_value=BYTES)
+CORRECTION = schema_of(
+    schema_of(correction_id=LONG), MESSAGE_POSITION, submitted_at=TIME, corrected_value=BYTES
+)
 
 _ARTICLE = schema_of(
     article_id=TEXT, title=TEXT, description=TEXT, url=TEXT, source=TEXT, category=TEXT, author=TEXT
@@ -59,6 +62,7 @@ _ARTICLE = schema_of(
 
 RECORD = schema_of(_ARTICLE, published_at=TEXT, ingested_at=TEXT)
 BRONZE = schema_of(RECORD, load_timestamp=TIME)
+TRACED_BRONZE = schema_of(BRONZE, MESSAGE_POSITION, reason=TEXT, correction_id=LONG)
 SILVER = schema_of(_ARTICLE, published_at=TIME, word_count=INT, processing_date=DATE)
 SENTIMENT = schema_of(sentiment_label=TEXT, sentiment_score=FLOAT)
 GOLD = schema_of(SILVER, SENTIMENT)

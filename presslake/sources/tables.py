@@ -8,6 +8,7 @@ from presslake.sources.files import child
 TABLE_SCHEMAS = {
     "feed_responses": schemas.FEED_RESPONSE,
     "topic_messages": schemas.MESSAGE,
+    "message_corrections": schemas.CORRECTION,
     "bronze_articles": schemas.BRONZE,
     "scored_articles": schemas.GOLD,
     "sentiment_terms": schemas.SENTIMENT_TERM,

@@ -90,11 +90,22 @@ BROKEN_JSON = [
     "<html>Gateway trouble</html>",
 ]
 
+# Made up to close, or to open again, an envelope that a parser might put around them.
+BREAKOUTS = [
+    '{"url":"u"}],"x":[',
+    '{"url":"u"}],"closed":true}',
+    '{"url":"u"},"x":null',
+    '{"url":"u"}},"x":{"y":null',
+    '{"url":"u"}}}',
+    '{},"value":{"url":"u"}',
+    '{"url":"u"',
+]
+
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all six input tables."""
+    """The rows of all the input tables."""
     draw = random.Random(seed)
-    return {
+    tables = {
         "feed_responses": _responses(draw),
         "topic_messages": _messages(draw),
         "bronze_articles": _bronze(draw),
@@ -102,6 +113,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "sentiment_terms": _terms(),
         "explorer_filters": _filters(),
     }
+    return tables | {"message_corrections": _corrections(draw, tables["topic_messages"])}
 
 
 def _record(draw: random.Random) -> dict:
@@ -172,6 +184,20 @@ def _messages(draw: random.Random) -> list[dict]:
     return rows
 
 
+def _corrections(draw: random.Random, messages: list[dict]) -> list[dict]:
+    """Values of other messages, good or bad, for some messages and for one that does not exist."""
+    named = [*draw.sample(messages, 150), {"msg_partition": 9, "msg_offset": 9}]
+    return [
+        {
+            **draw.choice(named),
+            "correction_id": 500 - number,
+            "submitted_at": datetime(2025, 4, 1, draw.randrange(3)),
+            "corrected_value": draw.choice(messages)["msg_value"],
+        }
+        for number in range(400)
+    ]
+
+
 def _listed(draw: random.Random) -> object:
     if draw.random() < 0.08:
         return draw.choice([None, None, 42, "text", [], {}])

@@ -12,7 +12,7 @@ from presslake.functions.rows import Preference, fingerprint
 from presslake.functions.sentiment import rounded_mean_score
 from presslake.functions.text import has_content, headline, words
 from presslake.schemas import TEXT, schema_of
-from tests.awkward_tables import BROKEN_JSON
+from tests.awkward_tables import BREAKOUTS, BROKEN_JSON
 from tests.support import frame, values_of
 
 VALUE = "value"
@@ -28,7 +28,7 @@ def assert_maps(spark, expression, kind, cases):
 
 
 def test_only_one_well_formed_object_is_parsed(spark):
-    cases = dict.fromkeys([None, *BROKEN_JSON]) | {
+    cases = dict.fromkeys([None, *BROKEN_JSON, *BREAKOUTS]) | {
         "{}": {"title": None},
         ' {"title": "a", "other": [1]}\n': {"title": "a"},
         '{"Title": "a"}': {"title": None},

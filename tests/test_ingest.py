@@ -7,6 +7,7 @@ from hashlib import md5
 from presslake.ingest.producer import PublishReport, publish
 from presslake.schemas import FEED_RESPONSE
 from presslake.sources.topics import FolderTopic
+from tests.awkward_tables import BREAKOUTS
 from tests.support import frame, rows_of
 
 
@@ -50,3 +51,12 @@ def test_failed_polls_are_reported_and_stop_nothing(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     report = publish(frame(spark, polls, FEED_RESPONSE), topic, ["health", "science", "business"])
     assert report == PublishReport(6, 3, 3, {"health": 2, "science": 1, "business": 0})
+    report = publish(frame(spark, polls, FEED_RESPONSE), topic, ["science"])
+    assert report.sent_per_category == {"science": 1, "other": 2}
+
+
+def test_a_body_that_only_begins_as_an_object_sends_nothing(spark, tmp_path):
+    listing = '"articles":[{"title":"T","url":"u"}]'
+    polls = [response(body=text.replace('"url":"u"', listing)) for text in BREAKOUTS]
+    report = publish(frame(spark, polls, FEED_RESPONSE), FolderTopic(str(tmp_path / "topic")), [])
+    assert report == PublishReport(len(polls), len(polls), 0, {})
