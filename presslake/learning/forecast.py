@@ -8,40 +8,45 @@ from pyspark.sql import functions as F
 from presslake.operators.joins import join_lookup
 from presslake.sources.scratch import checkpoint
 
-HISTORY_DAYS = 42
 HORIZON_DAYS = 14
 
+# Every earlier day informs a forecast, with a weight that halves over this many days of age.
+HALF_LIFE_DAYS = 14.0
+
 # Only this share of the fitted slope is trusted.
 TREND_DAMPING = 0.6
 
-# A day counts for at most this many Poisson deviations from the median, so bursts do not persist.
-CLIP_DEVIATIONS = 2.5
+# A day this many Poisson deviations from the median has half its weight, so bursts do not persist.
+USUAL_DEVIATIONS = 2.5
 
 
 def forecast_volume(
-    gold: DataFrame, first_day: date, horizon: int = HORIZON_DAYS, history: int = HISTORY_DAYS
+    gold: DataFrame, first_day: date, horizon: int = HORIZON_DAYS, half_life: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Forecast ``horizon`` days from ``first_day`` on, beside the counts that really came.
 
-    Only earlier days inform the forecast. The weekday factors are shared by all categories, which
-    steadies them for small ones; level and slope are fitted per category.
+    All earlier days inform the forecast, and no later one. The weekday factors are shared by all
+    categories, which steadies them for small ones; level and slope are fitted per category.
     """
-    calendar = checkpoint(_calendar(gold, first_day, horizon, history))
+    recency = F.when(F.col("day_no") < 0, F.pow(2, F.col("day_no") / half_life))
+    calendar = checkpoint(_calendar(gold, first_day, horizon).withColumn("recency", recency))
     days = join_lookup(calendar, _weekday_factors(calendar), ["weekday"])
 
     category = Window.partitionBy("category")
-    typical = F.median("adjusted").over(category)
-    slack = CLIP_DEVIATIONS * F.sqrt(typical + 1)
-    clipped = F.least(F.greatest("adjusted", typical - slack), typical + slack)
+    typical = _recent_median("adjusted").over(category)
+    surprise = (F.col("adjusted") - typical) / (USUAL_DEVIATIONS * F.sqrt(typical + 1))
     days = days.withColumn("adjusted", F.try_divide("known_count", "factor")).withColumn(
-        "clipped", F.when(F.isnotnull("adjusted"), clipped)
+        "weight", F.col("recency") / (1 + surprise**4)
     )
 
-    def fitted(statistic) -> Column:
-        return F.zeroifnull(statistic("clipped", "day_no").over(category))
+    def mean(value: Column) -> Column:
+        weighted = F.sum(value * F.col("weight")).over(category)
+        return F.zeroifnull(F.try_divide(weighted, F.sum("weight").over(category)))
 
-    drift = TREND_DAMPING * fitted(F.regr_slope) * (F.col("day_no") - fitted(F.regr_avgx))
-    level = F.greatest(fitted(F.regr_avgy) + drift, F.lit(0.0))
+    day, count = F.col("day_no").cast("double"), F.col("adjusted")
+    spread = F.round(mean(day * day) - mean(day) ** 2, 6)
+    slope = F.zeroifnull(F.try_divide(mean(day * count) - mean(day) * mean(count), spread))
+    level = F.greatest(mean(count) + TREND_DAMPING * slope * (day - mean(day)), F.lit(0.0))
     forecast = level * F.coalesce("factor", F.lit(1.0))
     return (
         days.withColumn("forecast_count", forecast)
@@ -55,20 +60,18 @@ def forecast_volume(
     )
 
 
-def _calendar(gold: DataFrame, first_day: date, horizon: int, history: int) -> DataFrame:
-    """The days around ``first_day`` of each category with a past, which is in ``known_count``."""
+def _calendar(gold: DataFrame, first_day: date, horizon: int) -> DataFrame:
+    """Each category's days from its first article on. Those of the past have a ``known_count``."""
     day_no = F.datediff(F.to_date("published_at"), F.lit(first_day)).alias("day_no")
-    counts = gold.dropna(subset=["category", "published_at"]).groupBy("category", day_no).count()
-    in_view = F.when(F.col("day_no").between(-history, horizon - 1), F.struct("day_no", "count"))
-    count = F.zeroifnull(F.try_element_at("counts", "day_no"))
+    dated = gold.dropna(subset=["category", "published_at"])
+    counts = checkpoint(dated.groupBy("category", day_no).count())
+    count = F.zeroifnull("count")
     return (
         counts.groupBy("category")
-        .agg(
-            F.greatest(F.min("day_no"), F.lit(-history)).alias("start"),
-            F.map_from_entries(F.collect_list(in_view)).alias("counts"),
-        )
+        .agg(F.min("day_no").alias("start"))
         .filter(F.col("start") < 0)
         .withColumn("day_no", F.explode(F.sequence("start", F.lit(horizon - 1))))
+        .join(counts, ["category", "day_no"], "left")
         .select(
             "category",
             "day_no",
@@ -83,9 +86,14 @@ def _weekday_factors(calendar: DataFrame) -> DataFrame:
     """Each weekday's typical volume relative to the mean over the week."""
     volumes = (
         calendar.groupBy("category", "weekday")
-        .agg(F.median("known_count").alias("volume"))
+        .agg(_recent_median("known_count").alias("volume"))
         .groupBy("weekday")
         .agg(F.sum("volume").alias("volume"))
     )
     factor = F.try_divide("volume", volumes.agg(F.avg("volume")).scalar())
     return volumes.select("weekday", factor.alias("factor"))
+
+
+def _recent_median(value: str) -> Column:
+    """The median with days weighted by ``recency``, as whole numbers of which none is 0."""
+    return F.percentile(value, 0.5, F.zeroifnull(F.ceil(F.col("recency") * 2**30)))

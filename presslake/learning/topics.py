@@ -1,167 +1,246 @@
-"""Finding topics that are finer than the categories, by spherical k-means over subject words.
+"""Finding topics that are finer than the categories, by spherical k-means over hashed TF-IDF.
 
-All passes over articles run on the cluster. Only the model comes back from it, and the size of
-the vocabulary fixes the size of that.
+Every word of every article takes part. The number of topics is not given: each round seeds new
+clusters from articles that fit badly, and merges those that turn out alike, until no new topic
+appears. Only the centres come back from the cluster, and hashing fixes the size of each.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.functions.sentiment import NEGATIVE, POSITIVE, label_counts, net_sentiment
-from presslake.functions.text import full_text, words
+from presslake.functions.text import WORD_PATTERN, words
+from presslake.operators.counting import sums
 from presslake.operators.joins import join_lookup
-from presslake.sources.scratch import checkpoint
+from presslake.operators.ranking import top_rows
+from presslake.sources.scratch import scratch_table
 
-MAX_TOPICS = 40
-VOCABULARY_SIZE = 1_000
+HASHED_FEATURES = 2**15
 LEADING_WORDS = 8
-REFINEMENTS = 2
 
-# The topic of articles that have no subject word.
+# The topic of articles that have no word.
 NO_TOPIC = 0
 
-# A subject word's spread over the categories differs from that of all articles by this many nats,
-# and by a G statistic that chance rarely reaches.
-MIN_DIVERGENCE = 0.1
-MIN_G_STATISTIC = 15
+SEEDS_PER_ROUND = 64
+MAX_ROUNDS = 16
+# Clusters are one topic if their centres, less what all articles share, have this cosine.
+SAME_TOPIC = 0.15
+# The articles of a smaller cluster go to the nearest other one.
+MIN_TOPIC_ARTICLES = 10
 
-# A further topic is added only while it explains this share of all uses of subject words.
-MIN_TOPIC_GAIN = 0.008
+# The weight of a word that shows no sign of naming a subject, where a clear sign adds 1.
+PLAIN_WEIGHT = 0.05
+# Evidence that chance alone gives a word: nats of divergence, and articles in which it recurs.
+CHANCE_NATS, CHANCE_ECHOES = 7.5, 3
+# A leading word is at least this many times commoner in its topic than in all articles.
+MIN_LIFT = 1.5
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """One unit vector over the ``vocabulary`` per topic. Topics are numbered from 1."""
+    """Per topic, the sum of its articles' ``features``. Topics are numbered from 1."""
 
-    vocabulary: list[str]
-    centres: np.ndarray
+    totals: np.ndarray
 
-    def nearest_topic(self) -> Column:
-        """The topic whose centre is closest to a row's ``features``."""
-        weights = self.centres.T
+    def best_fit(self) -> Column:
+        """The ``topic_no`` that is closest to a row's ``features``, and their ``cosine``."""
+        unit = _unit_rows(self.totals).astype(np.float32)
+        sparse = [(np.flatnonzero(centre).astype(np.int32), centre[centre != 0]) for centre in unit]
 
-        @F.arrow_udf("int")
-        def nearest(word_lists: pa.Array) -> pa.Array:
-            lengths = word_lists.value_lengths().to_numpy()
-            starts = (lengths.cumsum() - lengths)[lengths > 0]
-            scores = np.add.reduceat(weights[word_lists.flatten().to_numpy()], starts)
-            topics = np.full(len(lengths), NO_TOPIC, np.int32)
-            topics[lengths > 0] = scores.argmax(axis=1) + 1
-            return pa.array(topics)
+        @F.arrow_udf("struct<topic_no: int, cosine: float>")
+        def nearest(indices: pa.Array, values: pa.Array) -> pa.Array:
+            owners = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
+            features, weights = indices.flatten().to_numpy(), values.flatten().to_numpy()
+            best = np.full(len(indices), -1, np.float32)
+            topics = np.full(len(indices), NO_TOPIC, np.int32)
+            for topic_no, entries in enumerate(sparse, start=1):
+                centre = np.bincount(*entries, HASHED_FEATURES)
+                cosines = np.bincount(owners, centre[features] * weights, len(indices))
+                closer = cosines > best
+                best[closer], topics[closer] = cosines[closer], topic_no
+            return pa.StructArray.from_arrays([topics, best], ["topic_no", "cosine"])
 
-        return nearest(F.unwrap_udt("features")["indices"])
+        vector = F.unwrap_udt("features")
+        return nearest(vector["indices"], vector["values"])
 
-    def leading_words(self) -> list[str]:
-        """For each topic, its heaviest words as one text."""
-        heaviest = np.argsort(-self.centres.round(9), axis=1, kind="stable")[:, :LEADING_WORDS]
-        return [
-            " ".join(self.vocabulary[word] for word in chosen if centre[word] > 0)
-            for centre, chosen in zip(self.centres, heaviest)
-        ]
 
-
-def daily_topics(gold: DataFrame, max_topics: int = MAX_TOPICS) -> DataFrame:
+def daily_topics(gold: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Give each article one topic, and report every topic's words and its sentiment per day."""
-    articles = gold.withColumns(
-        {"publish_date": F.to_date("published_at"), "words": F.array_distinct(words(full_text()))}
+    articles = scratch_table(_with_words(gold), "words")
+    vectors = scratch_table(_with_features(articles, word_weights(articles)), "features")
+    has_words = F.size("words") > 0
+    model = fit_topics(vectors.filter(has_words), max_rounds)
+    topic_no = F.when(has_words, model.best_fit()["topic_no"]).otherwise(NO_TOPIC)
+    assigned = scratch_table(vectors.withColumn("topic_no", topic_no).drop("features"), "topics")
+    days = assigned.groupBy("topic_no", "publish_date").agg(
+        F.count("*").alias("article_count"), *label_counts(POSITIVE, NEGATIVE)
     )
-    topic, names = F.lit(NO_TOPIC), [""]
-    if vocabulary := subject_words(articles):
-        vectors = _with_features(articles, vocabulary)
-        articles = checkpoint(vectors.select("publish_date", "sentiment_label", "features"))
-        model = fit_topics(articles, vocabulary, max_topics)
-        topic, names = model.nearest_topic(), ["", *model.leading_words()]
-    return (
-        articles.withColumn("topic_no", topic)
-        .groupBy("topic_no", "publish_date")
-        .agg(F.count("*").alias("article_count"), *label_counts(POSITIVE, NEGATIVE))
-        .select(
-            "topic_no",
-            F.lit(names)[F.col("topic_no")].alias("leading_words"),
-            F.sum("article_count").over(Window.partitionBy("topic_no")).alias("topic_articles"),
-            "publish_date",
-            "article_count",
-            "positive_count",
-            "negative_count",
-            net_sentiment().alias("net_sentiment"),
-        )
+    return days.join(leading_words(assigned), "topic_no", "left").select(
+        "topic_no",
+        F.coalesce("leading_words", F.lit("")).alias("leading_words"),
+        F.sum("article_count").over(Window.partitionBy("topic_no")).alias("topic_articles"),
+        "publish_date",
+        "article_count",
+        "positive_count",
+        "negative_count",
+        net_sentiment().alias("net_sentiment"),
     )
 
 
-def subject_words(articles: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The ``words`` that say most about an article's category.
+def word_weights(articles: DataFrame) -> DataFrame:
+    """Every ``word`` with its ``uses`` and a ``weight``: its IDF, raised if it names a subject.
 
-    Function words and words of praise or blame are spread evenly over the categories, so this
-    leaves them out in any language and without a stop list.
+    There are two signs of that, which need no stop list and hold in any language. A subject is
+    spread unevenly over the categories, and a description takes up the subject of its title. The
+    second sign works within a single category too. Rare words are trusted less.
     """
-    section = F.struct("category").alias("section")
-    sizes = articles.groupBy(section).count()
-    shares = sizes.select(
-        "section", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("section_share")
+    n_articles = max(articles.count(), 1)
+    shares = articles.groupBy("section").agg((F.count("*") / n_articles).alias("section_share"))
+    uses = (
+        articles.unpivot("section", ["words", "titled", "described", "echoed"], "part", "list")
+        .select("section", "part", F.explode("list").alias("word"))
+        .groupBy("word", "section")
+        .pivot("part", ["words", "titled", "described", "echoed"])
+        .count()
+        .fillna(0)
+        .withColumnRenamed("words", "uses")
     )
-    # For a plain explode Spark adds a filter on empty lists, which would split each text again.
-    occurrences = articles.select(section, F.explode_outer("words").alias("word"))
-    uses = occurrences.filter(F.isnotnull("word")).groupBy("word", "section").count()
-    total = F.sum("count")
-    divergence = F.sum(F.expr("count * ln(count / section_share)")) / total - F.log(total)
-    telling = (
+    nats = F.sum(F.expr("uses * ln(uses / section_share)")) - F.sum("uses") * F.log(F.sum("uses"))
+    per_word = (
         join_lookup(uses, shares, ["section"])
         .groupBy("word")
-        .agg(divergence.alias("divergence"), total.alias("uses"))
-        .withColumn("g_statistic", F.expr("round(2 * uses * divergence, 6)"))
-        .filter((F.col("divergence") >= MIN_DIVERGENCE) & (F.col("g_statistic") >= MIN_G_STATISTIC))
+        .agg(nats.alias("nats"), *sums("uses", "titled", "described", "echoed"))
     )
-    return [row.word for row in telling.orderBy(F.desc("g_statistic"), "word").take(size)]
-
-
-def fit_topics(articles: DataFrame, vocabulary: list[str], max_topics: int) -> TopicModel:
-    """Seed topics from words that occur together, then move each to the mean of its articles."""
-    correlations = Correlation.corr(articles, "features").first()[0].toArray()
-    usage = articles.agg(Summarizer.sum(F.col("features"))).first()[0].toArray()
-    model = TopicModel(vocabulary, _seed_centres(correlations, usage / usage.sum(), max_topics))
-    for _ in range(REFINEMENTS):
-        totals = (
-            articles.withColumn("topic_no", model.nearest_topic())
-            .groupBy("topic_no")
-            .agg(Summarizer.sum(F.col("features")).alias("total"))
-        )
-        found = sorted(totals.collect())
-        centres = [row.total.toArray() for row in found if row.topic_no != NO_TOPIC]
-        model = TopicModel(vocabulary, _unit_rows(np.array(centres)))
+    uneven = (F.col("nats") - CHANCE_NATS) / F.col("uses")
+    expected_echoes = F.col("titled") / n_articles * F.col("described")
+    echoing = F.log((F.col("echoed") + CHANCE_ECHOES) / (expected_echoes + CHANCE_ECHOES))
+    idf = F.log((n_articles + 1) / F.col("uses"))
+    trust = F.col("uses") / (F.col("uses") + n_articles**0.5)
+    weight = idf * trust * (PLAIN_WEIGHT + _from_0_to_1(uneven) + _from_0_to_1(echoing) ** 2)
+    return per_word.select("word", "uses", weight.alias("weight"))
+
+
+def fit_topics(articles: DataFrame, max_rounds: int = MAX_ROUNDS) -> TopicModel:
+    """Cluster unit ``features`` in rounds, until one adds no topic."""
+    model = TopicModel(np.zeros((0, HASHED_FEATURES)))
+    for round_no in range(max_rounds):
+        known = len(model.totals)
+        model = TopicModel(np.vstack([model.totals, *_seeds(articles, model, round_no)]))
+        model = _recentred(articles, _recentred(articles, model))
+        model = _merged(_recentred(articles, _merged(model), MIN_TOPIC_ARTICLES))
+        if len(model.totals) <= known:
+            break
     return model
 
 
-def _with_features(articles: DataFrame, vocabulary: list[str]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True)
-    scaler = Normalizer(inputCol="counts", outputCol="features")
-    return scaler.transform(counter.transform(articles))
+def leading_words(assigned: DataFrame) -> DataFrame:
+    """Per topic, the words that most set it apart from the other topics, as one text."""
+    sizes = assigned.groupBy("topic_no").agg(F.count("*").alias("articles"))
+    share = F.col("articles") / sizes.agg(F.sum("articles")).scalar()
+    uses = assigned.select("topic_no", F.explode("words").alias("word"))
+    counted = uses.groupBy("topic_no", "word").count()
+    lift = F.col("count") / F.sum("count").over(Window.partitionBy("word")) / F.col("share")
+    telling = (
+        join_lookup(counted, sizes.withColumn("share", share), ["topic_no"])
+        .withColumn("lift", lift)
+        .filter(F.col("lift") >= F.least(F.lit(MIN_LIFT), 1 / F.col("share")))
+    )
+    order = [F.desc(F.round(F.col("count") * F.log("lift"), 6)), F.desc("count"), "word"]
+    ranked = F.sort_array(F.collect_list(F.struct("rank_no", "word")))
+    return (
+        top_rows(telling, ["topic_no"], order, LEADING_WORDS)
+        .groupBy("topic_no")
+        .agg(F.array_join(ranked["word"], " ").alias("leading_words"))
+    )
+
 
+def _with_words(gold: DataFrame) -> DataFrame:
+    """A title's word is ``echoed`` if the description has it in lower case, which names are not."""
+    as_written = F.regexp_extract_all(F.concat_ws("", "description"), F.lit(WORD_PATTERN), 0)
+    return gold.select(
+        F.to_date("published_at").alias("publish_date"),
+        "sentiment_label",
+        F.struct("category").alias("section"),
+        F.array_distinct(words(F.concat_ws("", "title"))).alias("titled"),
+        F.array_distinct(words(F.concat_ws("", "description"))).alias("described"),
+        F.array_intersect("titled", as_written).alias("echoed"),
+        F.array_union("titled", "described").alias("words"),
+    )
 
-def _seed_centres(correlations: np.ndarray, usage: np.ndarray, max_topics: int) -> np.ndarray:
-    """Greedily pick the words whose company resembles that of most words not yet covered.
 
-    Unlike a random start, this gives the same topics on every run and rarely merges or splits one.
-    """
-    company = np.nan_to_num(correlations).clip(min=0)
-    np.fill_diagonal(company, 0)
-    np.fill_diagonal(company, company.max(axis=1) + 1e-9)
-    company = _unit_rows(company)
-    likeness = (company @ company.T) ** 2
-    covered, seeds = np.zeros(len(usage)), []
-    while len(seeds) < max_topics:
-        gains = ((likeness - covered).clip(min=0) @ usage).round(9)
-        if seeds and gains.max() < MIN_TOPIC_GAIN:
+def _with_features(articles: DataFrame, weights: DataFrame) -> DataFrame:
+    """Words that are hashed to one feature share the mean of their weights."""
+    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=HASHED_FEATURES)
+    per_feature = (
+        hashing.transform(weights.withColumn("words", F.array("word")))
+        .groupBy(F.unwrap_udt("hashed")["indices"][0])
+        .agg(F.round(F.sum(F.col("weight") * F.col("uses")) / F.sum("uses"), 12))
+    )
+    scale = np.zeros(HASHED_FEATURES)
+    for feature, weight in per_feature.collect():
+        scale[feature] = weight
+    weighing = ElementwiseProduct(scalingVec=DenseVector(scale), inputCol="hashed", outputCol="raw")
+    weighed = weighing.transform(hashing.transform(articles))
+    vectors = Normalizer(inputCol="raw", outputCol="features").transform(weighed)
+    return vectors.select("publish_date", "sentiment_label", "words", "features")
+
+
+def _seeds(articles: DataFrame, model: TopicModel, round_no: int) -> list[np.ndarray]:
+    """Draw articles by their hash, the likelier the worse they fit. Copies draw the same lot."""
+    lot = F.pmod(F.xxhash64(F.lit(round_no), "words"), F.lit(2**53))
+    misfit = F.pow(1.001 - F.round(model.best_fit()["cosine"], 3), 8)
+    drawn = articles.select((lot / misfit).alias("place"), "features").orderBy("place")
+    return [row.features.toArray() for row in drawn.take(SEEDS_PER_ROUND)]
+
+
+def _recentred(articles: DataFrame, model: TopicModel, min_articles: int = 1) -> TopicModel:
+    """One step of k-means. The largest cluster stays however small it is."""
+    vector = F.unwrap_udt("features")
+    # One more feature, which every article has once, counts the articles.
+    entries = F.arrays_zip(
+        F.array_append(vector["indices"], HASHED_FEATURES).alias("feature"),
+        F.array_append(vector["values"], 1.0).alias("total"),
+    )
+    summed = (
+        articles.select(model.best_fit()["topic_no"].alias("topic_no"), entries.alias("entries"))
+        .select("topic_no", F.inline_outer("entries"))
+        .groupBy("topic_no", "feature")
+        .agg(*sums("total"))
+    )
+    topics, features, values = (column.to_numpy() for column in summed.toArrow().columns)
+    totals = np.zeros((len(model.totals), HASHED_FEATURES + 1))
+    totals[topics - 1, features] = values
+    totals = totals[np.argsort(-totals[:, -1], kind="stable")]
+    sizes = totals[:, -1]
+    return TopicModel(totals[sizes >= min(min_articles, sizes.max(initial=1)), :-1])
+
+
+def _merged(model: TopicModel) -> TopicModel:
+    """Add up the two clusters that are most alike, for as long as any two are one topic."""
+    common = _unit_rows(model.totals.sum(axis=0, keepdims=True))
+    own = model.totals - model.totals @ common.T * common
+    products, members = own @ own.T, np.eye(len(own))
+    while len(members) > 1:
+        merged = members @ products @ members.T
+        norms = np.sqrt(merged.diagonal().clip(min=1e-12))
+        cosines = np.triu(merged / np.outer(norms, norms), 1)
+        if cosines.max() < SAME_TOPIC:
             break
-        seeds.append(gains.argmax())
-        covered = np.maximum(covered, likeness[seeds[-1]])
-    return company[seeds]
+        one, other = np.unravel_index(cosines.argmax(), cosines.shape)
+        members[one] += members[other]
+        members = np.delete(members, other, axis=0)
+    return TopicModel(members @ model.totals)
+
+
+def _from_0_to_1(value: Column) -> Column:
+    return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)

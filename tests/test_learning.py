@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,16 @@ def test_a_forecast_is_sound_and_ignores_what_came_later(spark, awkward):
     assert all(0 <= count < 600 for count in values_of(forecast, "forecast_count"))
 
 
+def test_every_training_day_informs_the_forecast(spark):
+    def forecast(oldest_count):
+        ages = [*range(90), *[90] * oldest_count]
+        days = [datetime(2025, 2, 16) - timedelta(age) for age in ages]
+        gold = frame(spark, [article(published_at=day) for day in days], GOLD)
+        return sum(values_of(forecast_volume(gold, HOLDOUT_START), "forecast_count"))
+
+    assert 1e-6 < abs(forecast(1) - forecast(3)) < 0.1
+
+
 def test_a_weekly_rhythm_is_continued(spark):
     days = [datetime(2025, 1, 6) + timedelta(number) for number in range(56)]
     rows = [article(published_at=day) for day in days for _ in range(day.weekday())]
@@ -150,6 +161,36 @@ def test_planted_topics_are_found_with_their_words_and_sentiment(spark):
     assert found == expected | {"": (1, 1)}
 
 
+def test_thirty_topics_of_sixty_words_are_found_within_one_category(spark):
+    draw, filler = random.Random(6), "the a of new report says today".split()
+    subjects = [["".join(draw.choices(ascii_lowercase, k=9)) for _ in range(60)] for _ in range(30)]
+    rows = [
+        article(
+            title=" ".join(draw.sample(filler, 3) + draw.sample(subject, 3)),
+            description=" ".join(draw.sample(subject, 8)),
+        )
+        for number, subject in enumerate(subjects)
+        for _ in range(40 + 4 * number)
+    ]
+    number_of = {word: number for number, subject in enumerate(subjects) for word in subject}
+    found = sorted(
+        (*{number_of[word] for word in topic.leading_words.split()}, topic.article_count)
+        for topic in daily_topics(frame(spark, rows, GOLD)).collect()
+    )
+    # Two words that are hashed to one feature can draw an article into the wrong topic.
+    assert found == [(number, pytest.approx(40 + 4 * number, rel=0.1)) for number in range(30)]
+
+
+def test_one_category_alone_is_divided_by_subject(spark, large_sample):
+    gold = read_table(spark, large_sample, "scored_articles").filter("category = 'technology'")
+    topics = dict(rows_of(daily_topics(gold).select("leading_words", "topic_articles")))
+    assert topics.get("", 0) < gold.count() / 100
+    subjects = [{"app", "compiler"}, {"circuit", "chip"}, {"laptop", "tablet"}, {"login", "router"}]
+    for subject in subjects:
+        (words,) = (words.split() for words in topics if subject & set(words.split()))
+        assert [other for other in subjects if other & set(words)] == [subject]
+
+
 def test_topics_are_finer_than_categories_and_cover_every_article(spark, sample):
     topics = queries.discover_topics(spark, sample)
     sizes = dict(rows_of(topics.groupBy("topic_no").sum("article_count")))
