@@ -32,6 +32,13 @@ def fingerprint(columns: Sequence[str]) -> Column:
     )
 
 
+def content_sums(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that are equal for two groups only if both hold the same rows, each as often."""
+    halves = (fingerprint(columns)[half].cast("decimal(20,0)") for half in FINGERPRINT.names)
+    totals = (F.sum(half).alias(name) for half, name in zip(halves, FINGERPRINT.names))
+    return [F.count("*").alias("rows"), *totals]
+
+
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """Join condition between two aliased frames in which null is a key like any other."""
     matches = (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys)

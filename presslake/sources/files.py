@@ -1,5 +1,7 @@
 """Small control files on whichever file system holds the data (HDFS, an object store, a disk)."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,68 +10,98 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme and host of its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def path_on_its_system(spark: SparkSession, path: str) -> str:
+    """The absolute path, without the scheme and host of its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source. Spark would clear it before reading."""
-    located = (_locate(spark, path) for path in (source, target))
-    qualified = (system.makeQualified(path).toString() for system, path in located)
-    outer, inner = sorted(child(path, "") for path in qualified)
+    outer, inner = sorted(child(qualified(spark, path), "") for path in (source, target))
     if inner.startswith(outer):
         raise ValueError(f"the output {target} must lie apart from the input {source}")
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The name that sorts last in a folder; None if it is empty or missing."""
-    system, pattern = _locate(spark, child(folder, "[^.]*"))
+    """The visible name that sorts last in a folder; None if it is empty or missing."""
+    system, pattern = locate(spark, child(folder, "[^._]*"))
     in_order = system.globStatus(pattern)
     return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, True).close()
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
     """The content of a file, which must not be over ``limit`` bytes."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.getFileStatus(location).getLen() > limit:
         raise ValueError(f"{path} is larger than {limit} bytes")
     return bytes(spark.read.load(path, "binaryFile").first().content)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a control file that a job wrote."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Write a control file, over any earlier one."""
+    _write(spark, path, content.encode())
+
+
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file under a hidden name first, so that no reader sees half of it."""
-    system, location = _locate(spark, path)
-    folder, name = location.getParent().toString(), location.getName()
-    _, draft = _locate(spark, child(folder, f"_{name}.draft"))
-    stream = system.create(draft, True)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    if not system.rename(draft, location):
+    system, location = locate(spark, path)
+    draft = child(location.getParent().toString(), f"_{location.getName()}.draft")
+    _write(spark, draft, content)
+    if not system.rename(locate(spark, draft)[1], location):
         raise OSError(f"could not create {path}")
+
+
+def _write(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)

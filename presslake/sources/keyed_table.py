@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslake.functions.rows import same_key
+from presslake.operators.counting import no_rows
 from presslake.operators.ranking import first_row
 from presslake.schemas import FLAG, LONG, schema_of
 from presslake.sources import files
@@ -15,6 +16,9 @@ from presslake.sources import files
 REMOVED = "removed"
 JUST_CHANGED = "just_changed"
 
+# Markers lie in folders of this many, so finding the last one does not list them all.
+MARKERS_PER_SHELF = 500
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -71,10 +75,18 @@ class KeyedTable:
         """
         return self._current(lambda stored: stored.filter(condition))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key is in ``wanted``."""
-        wanted, matches = wanted.alias("wanted"), same_key("row", "wanted", self.keys)
-        return self._current(lambda stored: stored.alias("row").join(wanted, matches, "left_semi"))
+    def lookup(
+        self, wanted: DataFrame, on: Sequence[str] | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The current rows whose key is in ``wanted``, or whose unchanging columns ``on`` are.
+
+        ``within`` is a condition that they all meet, as for ``read_within``.
+        """
+        wanted, matches = wanted.alias("wanted"), same_key("row", "wanted", on or self.keys)
+        within = F.lit(True) if within is None else within
+        return self._current(
+            lambda stored: stored.filter(within).alias("row").join(wanted, matches, "left_semi")
+        )
 
     def commit(self, changes: DataFrame, position: int | None = None) -> None:
         """Upsert ``changes``, one row per key; delete those whose optional ``removed`` is true.
@@ -97,7 +109,7 @@ class KeyedTable:
             rows = rows.filter(~F.col(REMOVED))
         rows.write.parquet(self._folder(number), "overwrite")
         marker = f"{number:010d}_{(reached or 0) if position is None else position}"
-        files.touch(self.spark, files.child(self.path, "_commits", marker))
+        files.touch(self.spark, files.child(self._markers(number // MARKERS_PER_SHELF), marker))
 
     def superseded_folders(self) -> list[str]:
         """Folders that were folded into later ones, which a retention policy may now expire."""
@@ -108,12 +120,17 @@ class KeyedTable:
     def _folder(self, number: int) -> str:
         return files.child(self.path, f"commit-{number:010d}")
 
+    def _markers(self, shelf: int) -> str:
+        return files.child(self.path, "_commits", f"{shelf:08d}")
+
     def _last_commit(self) -> tuple[int, int | None]:
-        marker = files.last_name(self.spark, files.child(self.path, "_commits"))
-        if marker is None:
-            return 0, None
-        number, position = marker.split("_")
-        return int(number), int(position)
+        """The last shelf is empty if a writer died after making it."""
+        last_shelf = int(files.last_name(self.spark, files.child(self.path, "_commits")) or -1)
+        for shelf in range(last_shelf, -1, -1):
+            if marker := files.last_name(self.spark, self._markers(shelf)):
+                number, position = marker.split("_")
+                return int(number), int(position)
+        return 0, None
 
     def _live_commits(self, number: int) -> list[int]:
         """The commits that together hold the table as of commit ``number``, newest first."""
@@ -128,8 +145,7 @@ class KeyedTable:
     def _load(self, commits: list[int]) -> DataFrame:
         stored = schema_of(self.schema, removed=FLAG, commit_no=LONG)
         if not commits:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in stored]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, stored)
         return self.spark.read.schema(stored).parquet(*map(self._folder, commits))
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:

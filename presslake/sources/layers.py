@@ -1,13 +1,20 @@
 """The lake's three layers, each stored as one folder per category."""
 
-from dataclasses import dataclass, field
+import re
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from presslake import schemas
-from presslake.operators.counting import RowCounter
+from presslake.operators.counting import RowCounter, no_rows
+from presslake.sources import files
+from presslake.sources.rewrites import Rewrite, require_settled, was_rewritten
 
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -18,31 +25,69 @@ class Layer:
 
     Writers never repartition by category. There are only a few categories, so that would leave
     the whole layer to a few tasks; instead every task writes a file for each category it holds.
+
+    A layer that ``grows`` may have a folder per batch below each category. Writing a batch again
+    replaces it, so several jobs can each add their rows exactly once.
     """
 
     schema: StructType
     file_format: str
     write_options: dict[str, str] = field(default_factory=dict)
+    grows: bool = False
 
-    def read(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
         """All rows of the layer stored at ``path``."""
-        rows = spark.read.load(path, self.file_format, self.schema, **options)
+        require_settled(spark, path)
+        return spark.read.load(path, self.file_format, self.schema).select(*self.schema.names)
+
+    def files(self, spark: SparkSession, path: str) -> list[str]:
+        """The names, below ``path``, of the files that ``read`` would open."""
+        root = files.path_on_its_system(spark, path)
+        located = (unquote(urlsplit(uri).path) for uri in self.read(spark, path).inputFiles())
+        return sorted(name.removeprefix(root).lstrip("/") for name in located)
+
+    def read_files(self, spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+        """The rows in some of the layer's ``files``. No other is listed or opened."""
+        if not names:
+            return no_rows(spark, self.schema)
+        patterns = [files.child(path, re.sub(r"[][{}*?\\]", r"\\\g<0>", name)) for name in names]
+        rows = spark.read.load(patterns, self.file_format, self.schema, basePath=path)
         return rows.select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame, path: str) -> int:
         """Replace the whole layer and return the number of rows written."""
-        return self._write(rows, path, "overwrite", partitionOverwriteMode="static")
+        require_settled(rows.sparkSession, path)
+        return self._write(rows, path, "static")
 
     def overwrite_categories(self, rows: DataFrame, path: str) -> int:
         """Replace the folders of the categories among ``rows`` and touch no others.
 
         The old files stay until the new ones are complete, so ``rows`` may be read from them.
         """
-        return self._write(rows, path, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(rows, path, "dynamic")
 
     def append(self, rows: DataFrame, path: str) -> int:
         """Add rows to the layer and return their number."""
-        return self._write(rows, path, "append")
+        require_settled(rows.sparkSession, path)
+        in_batches = self.is_in_batches(rows.sparkSession, path)
+        return self._write(rows, path, None, uuid.uuid4().hex if in_batches else None)
+
+    def write_batch(self, rows: DataFrame, path: str, batch: str) -> int:
+        """Add rows under a name, in place of those written under it before."""
+        return self._write(rows, path, "dynamic", batch)
+
+    def is_in_batches(self, spark: SparkSession, path: str) -> bool:
+        """Whether new rows must go into a folder of their batch, as the present ones do."""
+        batches = files.child(path, "category=*", "batch=*")
+        return self.grows and (was_rewritten(spark, path) or files.any_match(spark, batches))
+
+    def removal(self, spark: SparkSession, path: str) -> Rewrite:
+        """The way to replace the layer by those of its own rows that are to stay."""
+
+        def write(kept: DataFrame, _: int) -> int:
+            return self._write(kept, path, "static", "kept" if self.grows else None)
+
+        return Rewrite(spark, path, "removal", write)
 
     def stream_writer(self, rows: DataFrame, path: str) -> DataStreamWriter:
         """A sink that appends each row of a stream exactly once."""
@@ -53,20 +98,27 @@ class Layer:
             .options(path=path, maxRecordsPerFile=MAX_ROWS_PER_FILE, **self.write_options)
         )
 
-    def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> int:
+    def _write(
+        self, rows: DataFrame, path: str, overwrite: str | None, batch: str | None = None
+    ) -> int:
+        named = {} if batch is None else {"batch": F.lit(batch)}
         written = RowCounter()
-        written.watch(rows.select(*self.schema.names)).write.save(
+        written.watch(rows.select(*self.schema.names).withColumns(named)).write.save(
             path,
             self.file_format,
-            mode,
-            partitionBy="category",
+            "overwrite" if overwrite else "append",
+            partitionBy=["category", *named],
             maxRecordsPerFile=MAX_ROWS_PER_FILE,
+            partitionOverwriteMode=overwrite or "static",
             **self.write_options,
-            **options,
         )
         return written.total
 
 
-BRONZE_LAYER = Layer(schemas.BRONZE, "json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+BRONZE_LAYER = Layer(
+    schemas.BRONZE, "json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}, grows=True
+)
+# The same files, with what the quarantine's jobs note about each message. JSON omits null fields.
+TRACED_BRONZE_LAYER = replace(BRONZE_LAYER, schema=schemas.TRACED_BRONZE)
 SILVER_LAYER = Layer(schemas.SILVER, "parquet")
 GOLD_LAYER = Layer(schemas.GOLD, "parquet")

@@ -4,15 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from presslake.sources.files import child
+from presslake.sources.files import child, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The scratch tables written so far in the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may leave it unset."""
@@ -33,6 +37,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "presslake", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends well. After an error it stays."""
+    folder = new_folder(spark, purpose)
+    yield folder
+    _remove_own(spark, folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block wrote, once it ends. Checkpoint what is to last."""
+    outer = _temporary.set(written := [])
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in written:
+            _remove_own(spark, folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows into the shared folder and forget how they were made."""
     shared_folder(rows.sparkSession)
@@ -59,6 +83,7 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
+    _temporary.get([]).append(path)
     with setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -90,3 +115,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Only ever given a ``new_folder`` that this module has just made."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)

@@ -1,19 +1,22 @@
 """Stores of named tables, for the warehouse and its replica: folders, Spark's catalog or JDBC."""
 
+import json
 import re
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructType, TimestampNTZType, TimestampType
 
+from presslake.functions.rows import same_key
 from presslake.operators.counting import RowCounter
-from presslake.sources.files import child
+from presslake.sources.files import child, read_text, write_text
 from presslake.sources.scratch import checkpoint
 
 _CATALOG_PREFIX = "catalog:"
@@ -42,6 +45,19 @@ class TableName:
         return f"{self.schema}.{self.name}"
 
 
+@dataclass(frozen=True)
+class View:
+    """Some ``columns`` of the rows of a table that meet a ``condition``, in Spark's SQL."""
+
+    table: TableName
+    columns: Sequence[str]
+    condition: str
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """What the view shows if its table holds ``rows``."""
+        return rows.filter(self.condition).selectExpr(*self.columns)
+
+
 class Store(ABC):
     """A place that holds tables by name."""
 
@@ -63,9 +79,35 @@ class Store(ABC):
         self._save(written.watch(rows), table, mode)
         return written.total
 
+    def replace_keys(self, table: TableName, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all those of the table whose key is a row of ``keys``.
+
+        Parquet files cannot be edited, so the store writes its own other rows again beside them.
+        """
+        matches = same_key("held", "changed", keys.columns)
+        others = self.read(table).alias("held").join(keys.alias("changed"), matches, "left_anti")
+        self._save(checkpoint(others.unionByName(rows)), table, "overwrite")
+
+    def create_view(self, name: TableName, view: View) -> None:
+        """Keep a view for later sessions. It holds no rows, and follows its table's reloads."""
+        self._save_definition(name, json.dumps(asdict(view)))
+
+    def read_view(self, name: TableName) -> DataFrame:
+        """What a view shows now."""
+        definition = json.loads(self._load_definition(name))
+        view = View(**definition | {"table": TableName(**definition["table"])})
+        return view.of(self.read(view.table))
+
     @abstractmethod
     def _save(self, rows: DataFrame, table: TableName, mode: str) -> None: ...
 
+    def _save_definition(self, name: TableName, definition: str) -> None:
+        one_row = self.spark.range(1, numPartitions=1)
+        self._save(one_row.select(F.lit(definition).alias("view_definition")), name, "overwrite")
+
+    def _load_definition(self, name: TableName) -> str:
+        return self.read(name).first().view_definition
+
 
 @dataclass(frozen=True)
 class FolderStore(Store):
@@ -95,22 +137,56 @@ class FolderStore(Store):
             raise ValueError(f"{table} is an external table")
         rows.write.parquet(child(self.root, table.schema, table.name), mode)
 
+    def _save_definition(self, name: TableName, definition: str) -> None:
+        write_text(self.spark, child(self.root, name.schema, f"{name.name}.view"), definition)
+
+    def _load_definition(self, name: TableName) -> str:
+        return read_text(self.spark, child(self.root, name.schema, f"{name.name}.view"))
+
 
 @dataclass(frozen=True)
 class CatalogStore(Store):
-    """Tables in Spark's catalog. ``prefix`` goes before each schema: ``lake.`` or ``replica_``."""
+    """Tables and views in Spark's catalog.
+
+    ``prefix`` goes before each schema: ``lake.`` or ``replica_``. New schemas keep their files
+    below ``root``, or else in Spark's warehouse folder.
+    """
 
     spark: SparkSession
     prefix: str = ""
+    root: str | None = None
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9_.]*", self.prefix):
+            raise ValueError(f"{self.prefix!r} is not the start of a plain identifier")
 
     def read(self, table: TableName) -> DataFrame:
-        return self.spark.table(f"{self.prefix}{table}")
+        name = f"{self.prefix}{table}"
+        # Another session may have replaced the files that this one remembers.
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def create_view(self, name: TableName, view: View) -> None:
+        self._create_schema(name.schema)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.prefix}{name} AS SELECT {', '.join(view.columns)} "
+            f"FROM {self.prefix}{view.table} WHERE {view.condition}"
+        )
+
+    def read_view(self, name: TableName) -> DataFrame:
+        return self.read(name)
 
     def _save(self, rows: DataFrame, table: TableName, mode: str) -> None:
-        schema = f"{self.prefix}{table.schema}"
-        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema})
+        self._create_schema(table.schema)
         rows.write.saveAsTable(f"{self.prefix}{table}", mode=mode)
 
+    def _create_schema(self, schema: str) -> None:
+        statement = f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema}"
+        if self.root:
+            self.spark.sql(f"{statement} LOCATION :folder", {"folder": child(self.root, schema)})
+        else:
+            self.spark.sql(statement)
+
 
 @dataclass(frozen=True)
 class JdbcStore(Store):
@@ -140,6 +216,38 @@ class JdbcStore(Store):
         counted = self._load(query=f"SELECT COUNT(*) AS n FROM {name}")
         return counted.select(F.col("n").cast("long").alias("row_count"))
 
+    def replace_keys(self, table: TableName, keys: DataFrame, rows: DataFrame) -> None:
+        """Send the changes to two side tables, which the database applies in one transaction."""
+        old, new = (TableName(table.schema, f"changes_{uuid.uuid4().hex}") for _ in range(2))
+        self._save(keys, old, "overwrite")
+        self._save(rows, new, "overwrite")
+        held, old, new = (self._quoted(each.schema, each.name) for each in (table, old, new))
+        columns = ", ".join(map(self._quoted, rows.columns))
+        is_old = f"EXISTS (SELECT 1 FROM {old} WHERE {self._same_key(held, old, keys)})"
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as run:
+            connection.setAutoCommit(False)
+            try:
+                run.executeUpdate(f"DELETE FROM {held} WHERE {is_old}")
+                run.executeUpdate(f"INSERT INTO {held} ({columns}) SELECT {columns} FROM {new}")
+                run.executeUpdate(f"DROP TABLE {old}")
+                run.executeUpdate(f"DROP TABLE {new}")
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _same_key(self, left: str, right: str, keys: DataFrame) -> str:
+        """Nulls are compared only where they occur, since that keeps a database from hashing."""
+        has_nulls = keys.agg(*(F.bool_or(F.isnull(name)) for name in keys.columns)).first()
+        conditions = []
+        for column, has_null in zip(keys.schema, has_nulls):
+            one, other = (f"{table}.{self._quoted(column.name)}" for table in (left, right))
+            both_null = f" OR {one} IS NULL AND {other} IS NULL" if has_null else ""
+            if isinstance(column.dataType, StringType) and self.url.startswith("jdbc:derby"):
+                # Spark stores text as CLOBs there, which cannot be compared.
+                one, other = (f"CAST({text} AS VARCHAR(32672))" for text in (one, other))
+            conditions.append(f"({one} = {other}{both_null})")
+        return " AND ".join(conditions)
+
     def _save(self, rows: DataFrame, table: TableName, mode: str) -> None:
         # Finished first, so that the whole cluster computes the rows and not just the few tasks
         # with a connection, and so that the old table is not dropped before they are ready.
@@ -187,13 +295,16 @@ class JdbcStore(Store):
     def _quoted(self, *names: str) -> str:
         return ".".join(map(self._dialect().quoteIdentifier, names))
 
-    def _create_schema(self, schema: str) -> None:
+    def _connect(self):
         # Spark's own connection factory finds the database's classes also if --jars added them.
         jvm = self.spark._jvm
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
-            jvm.PythonUtils.toScalaMap(self._options(dbtable=schema))
+            jvm.PythonUtils.toScalaMap(self._options(dbtable="unused"))
         )
-        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+        return self._dialect().createConnectionFactory(options).apply(-1)
+
+    def _create_schema(self, schema: str) -> None:
+        with closing(self._connect()) as connection:
             with closing(connection.getMetaData().getSchemas()) as known:
                 while known.next():
                     if known.getString(1) == schema:

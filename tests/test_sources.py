@@ -3,13 +3,13 @@
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, call
 
 import pytest
 from pyspark.sql import functions as F
 
 from presslake.schemas import BRONZE, GOLD, INT, MESSAGE, TEXT, schema_of
-from presslake.sources import files, scratch
+from presslake.sources import files, keyed_table, scratch, topics
 from presslake.sources.keyed_table import KeyedTable
 from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
 from presslake.sources.stores import JdbcStore, TableName, open_store
@@ -69,6 +69,14 @@ def test_a_keyed_table_behaves_like_a_dict_through_its_folds(spark, table):
     assert (len(in_use), len(superseded), in_use & superseded) == (3, 8, set())
 
 
+def test_the_last_commit_is_found_across_shelves_of_markers(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MARKERS_PER_SHELF", 2)
+    for position in range(3):
+        table.commit(frame(spark, [("a", position)], COUNTER), position)
+    Path(table.path, "_commits", "00000002").mkdir()
+    assert (rows_of(table.read()), table.position()) == ([("a", 2)], 2)
+
+
 def test_a_position_is_applied_once_and_never_goes_back(spark, table):
     table.commit(frame(spark, [("a", 1)], COUNTER), position=5)
     table.commit(frame(spark, [("a", 2)], COUNTER), position=5)
@@ -153,6 +161,16 @@ def test_a_kafka_topic_subscribes_and_renames_the_connectors_columns(spark):
     assert rows_of(messages) == [(2, 7, datetime(2025, 3, 9, 2, 30), b"k", b"v")]
 
 
+def test_a_kafka_topic_is_sent_finished_keys_and_values(spark, monkeypatch):
+    monkeypatch.setattr(topics, "checkpoint", finish := MagicMock())
+    messages = frame(spark, [(b"v", b"k", 1)], "msg_value binary, msg_key binary, other int")
+    open_topic("kafka://a:1/news", {"kafka.acks": "all"}).publish(messages)
+    assert finish.call_args.args[0].toArrow().to_pylist() == [{"key": b"k", "value": b"v"}]
+    options = {"kafka.bootstrap.servers": "a:1", "topic": "news", "kafka.acks": "all"}
+    sending = call.format("kafka").options(**options).mode("append").save()
+    assert finish.return_value.write.mock_calls == sending.call_list()
+
+
 def test_a_file_is_read_whole_only_up_to_a_limit(spark, tmp_path):
     path = str(tmp_path / "file")
     files.write_new(spark, path, b"four")
@@ -167,6 +185,15 @@ def test_scratch_data_lies_in_the_folder_that_the_session_names(spark):
     assert scratch.new_folder(spark, "trial") != scratch.new_folder(spark, "trial")
 
 
+def test_only_the_scratch_tables_of_a_block_are_removed_after_it(spark):
+    lasting = scratch.scratch_table(spark.range(2), "lasting")
+    with scratch.temporary_tables(spark):
+        passing = scratch.scratch_table(lasting, "passing")
+        result = scratch.checkpoint(passing)
+    assert not any(files.exists(spark, file) for file in passing.inputFiles())
+    assert rows_of(result) == rows_of(lasting) == [(0,), (1,)]
+
+
 def test_a_checkpoint_outlives_its_input_and_all_that_executors_held(spark, tmp_path):
     spark.range(100).write.parquet(str(tmp_path), "overwrite")
     counts = scratch.checkpoint(spark.read.parquet(str(tmp_path)).groupBy(F.col("id") % 2).count())
