@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.text import words
+from presslake.scoring.verdicts import identity_of
 
 HASHED_FEATURES = 2**17
 
@@ -48,6 +49,11 @@ class TextClassifier:
         """The classifier that ``save`` left at ``path``."""
         return cls(PipelineModel.load(path))
 
+    @property
+    def identity(self) -> str:
+        """Every training draws new ids for the stages, and saving keeps them."""
+        return identity_of("trained", *(stage.uid for stage in self.pipeline.stages))
+
     def save(self, path: str) -> None:
         """Store the classifier in a new folder; an existing model is never replaced."""
         self.pipeline.save(path)

@@ -19,6 +19,8 @@ TONES = [NEGATIVE, POSITIVE]
 class UntrainedScorer:
     """Stands in while there is nothing to learn from. It gives no verdicts, so all is NEUTRAL."""
 
+    identity = "untrained"
+
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add an empty ``verdict``."""
         return rows.withColumn("verdict", F.lit(None).cast(VERDICT))

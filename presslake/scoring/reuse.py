@@ -1,4 +1,4 @@
-"""Saving model time: each distinct text is scored once, and never again in a later run."""
+"""Saving model time: each distinct text is scored once, and never again by the same model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,46 +6,49 @@ from pyspark.sql import functions as F
 from presslake.functions.sentiment import LABELS, has_valid_score
 from presslake.operators.joins import join_lookup
 from presslake.operators.ranking import first_row
-from presslake.schemas import FLAG, SENTIMENT, TEXT, schema_of
-from presslake.scoring.verdicts import FAILED, Scorer, add_verdicts, scorable_text
-from presslake.sources.keyed_table import JUST_CHANGED, KeyedTable
+from presslake.schemas import SENTIMENT, TEXT, schema_of
+from presslake.scoring.verdicts import FAILED, SCORED, Scorer, add_verdicts, scorable_text
+from presslake.sources.files import child
+from presslake.sources.keyed_table import KeyedTable
+from presslake.sources.scratch import checkpoint_and_measure
 
-TEXT_VERDICT = schema_of(schema_of(text_md5=TEXT, reused=FLAG), SENTIMENT)
+STORED_VERDICT = schema_of(schema_of(text_md5=TEXT), SENTIMENT)
 
 
 class VerdictStore:
-    """Verdicts by the MD5 of the text that the model read.
+    """Verdicts by the identity of their scorer and the MD5 of the text that it read.
 
-    The newest sound verdict in the gold rows ``archive`` comes first, then one stored by an earlier
-    run. Only the remaining texts, and those that failed before, reach ``scorer``. The store is
-    itself a scorer, so any batch job can use it in place of the model.
+    The newest sound verdict in the gold rows ``archive`` comes first, then one that the same scorer
+    gave in an earlier run. Only the remaining texts reach ``scorer``, and only its new verdicts are
+    written. The store is itself a scorer, so any job can use it in place of the model.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, scorer: Scorer, archive: DataFrame | None = None
     ) -> None:
-        self.table = KeyedTable(spark, path, schema_of(TEXT_VERDICT, failed=FLAG), ["text_md5"])
+        self.identity = scorer.identity
+        if self.identity is None:
+            raise ValueError("verdicts can only be stored for a scorer that has an identity")
+        self.table = KeyedTable(spark, child(path, self.identity), STORED_VERDICT, ["text_md5"])
         self._scorer = scorer
         self._archive = archive
 
     def resolve(self, articles: DataFrame) -> DataFrame:
-        """Find and store a verdict for each distinct description, and return them."""
+        """The verdict on each distinct description, and whether it was ``reused``."""
         texts = articles.select(scorable_text("description").alias("model_text"))
-        return self._resolve(texts).select(*TEXT_VERDICT.names)
+        return self._resolve(texts).drop("outcome")
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add the ``verdict`` on each ``model_text``."""
-        if rows.isStreaming:
-            raise ValueError("stored verdicts can only score batches; use foreachBatch")
         verdict = F.expr("struct(sentiment_label AS label, sentiment_score AS score) AS verdict")
-        found = self._resolve(rows).filter("NOT failed").select("text_md5", verdict)
+        found = self._resolve(rows).filter(F.col("outcome") != FAILED).select("text_md5", verdict)
         keyed = rows.withColumn("text_md5", F.md5("model_text"))
         return join_lookup(keyed, found, ["text_md5"]).select(*rows.columns, "verdict")
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         texts = rows.selectExpr("md5(model_text) AS text_md5", "model_text AS text")
         matched = texts.filter(F.isnotnull("text")).dropDuplicates(["text_md5"])
-        sources = {"stored": self.table.read().filter("NOT failed")}
+        sources = {"stored": self.table.read()}
         if self._archive is not None:
             sources = {"archived": _archived_verdicts(self._archive), **sources}
         for name, verdicts in sources.items():
@@ -53,16 +56,20 @@ class VerdictStore:
             matched = matched.join(known, "text_md5", "left")
 
         reused = F.coalesce(*sources)
-        resolved = add_verdicts(matched, self._scorer, F.when(reused.isNull(), F.col("text")))
-        self.table.commit(
-            resolved.select(
+        judged = add_verdicts(matched, self._scorer, F.when(reused.isNull(), F.col("text")))
+        is_new = F.col("outcome") == SCORED
+        resolved, measured = checkpoint_and_measure(
+            judged.select(
                 "text_md5",
                 reused.isNotNull().alias("reused"),
                 *(F.coalesce(reused[name], name).alias(name) for name in SENTIMENT.names),
-                (F.col("outcome") == FAILED).alias("failed"),
-            )
+                "outcome",
+            ),
+            new=F.count_if(is_new),
         )
-        return self.table.read_marked().filter(JUST_CHANGED)
+        if measured["new"]:
+            self.table.commit(resolved.filter(is_new))
+        return resolved
 
 
 def _archived_verdicts(gold: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scoring with any Python model, in Arrow batches."""
 
 import importlib
+import inspect
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from presslake.scoring import models
 from presslake.scoring.models import Model, NetworkModel, TermWeightModel, judge_separately
-from presslake.scoring.verdicts import VERDICT
+from presslake.scoring.verdicts import VERDICT, identity_of
 from presslake.sources import files
 
 cloudpickle.register_pickle_by_value(models)
@@ -27,10 +28,13 @@ class ModelScorer:
     The model sees each distinct text of an Arrow batch once, ``batch_size`` texts of similar
     length at a time, which keeps padding short. A text on which it fails gets no verdict and
     affects no other text. A model that cannot be loaded at all does fail the job.
+
+    Give it an ``identity`` if its verdicts are to be stored.
     """
 
     load_model: Callable[[], Model]
     batch_size: int = 32
+    identity: str | None = None
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add the ``verdict`` on each ``model_text``."""
@@ -52,11 +56,15 @@ class ModelScorer:
 
 
 def factory_scorer(address: str) -> ModelScorer:
-    """The model built by the function ``MODULE:NAME``. That module is sent along with the tasks."""
+    """The model built by the function ``MODULE:NAME``. That module is sent along with the tasks.
+
+    The module's source is the model's identity, so let it name the version of any weights it loads.
+    """
     module_name, _, factory = address.partition(":")
     module = importlib.import_module(module_name)
     cloudpickle.register_pickle_by_value(module)
-    return ModelScorer(getattr(module, factory))
+    identity = identity_of("factory", address, inspect.getsource(module))
+    return ModelScorer(getattr(module, factory), identity=identity)
 
 
 def term_weights(terms: DataFrame) -> dict[str, int]:
@@ -70,8 +78,9 @@ def term_weights(terms: DataFrame) -> dict[str, int]:
 def term_weight_scorer(terms: DataFrame) -> ModelScorer:
     """A ``TermWeightModel`` over a word list."""
     weights = term_weights(terms)
+    identity = identity_of("term-weights", repr(sorted(weights.items())))
     # This model gains nothing from batches, and single texts waste no work when one fails.
-    return ModelScorer(lambda: TermWeightModel(weights), batch_size=1)
+    return ModelScorer(lambda: TermWeightModel(weights), batch_size=1, identity=identity)
 
 
 def network_scorer(spark: SparkSession, folder: str, batch_size: int = 32) -> ModelScorer:
@@ -80,4 +89,5 @@ def network_scorer(spark: SparkSession, folder: str, batch_size: int = 32) -> Mo
     contents = [files.read_bytes(spark, path, MAX_NETWORK_BYTES) for path in paths]
     export = spark.sparkContext.broadcast(contents)
     threads = int(spark.conf.get("spark.task.cpus", "1"))
-    return ModelScorer(lambda: NetworkModel(*export.value, threads=threads), batch_size)
+    identity = identity_of("network", *contents)
+    return ModelScorer(lambda: NetworkModel(*export.value, threads=threads), batch_size, identity)

@@ -1,5 +1,6 @@
 """What every scorer is given, and what happens to texts that get no verdict."""
 
+import hashlib
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,23 @@ SCORED = "scored"
 
 
 class Scorer(Protocol):
-    """A way to judge texts."""
+    """A way to judge the texts of a batch."""
+
+    @property
+    def identity(self) -> str | None:
+        """A name, fit for a folder, that changes whenever the verdicts may; None if unknown."""
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add a ``verdict`` struct for each ``model_text``; it may be null where there is none."""
 
 
+def identity_of(kind: str, *contents: str | bytes) -> str:
+    """A scorer's identity, from everything that decides its verdicts."""
+    encoded = (part.encode() if isinstance(part, str) else part for part in contents)
+    digests = b"".join(hashlib.sha256(part).digest() for part in encoded)
+    return f"{kind}-{hashlib.sha256(digests).hexdigest()[:32]}"
+
+
 def is_scorable(description: str) -> Column:
     """Whether a description says enough to be shown to a model."""
     return F.isnotnull(description) & has_content(description, MIN_TEXT_CHARS)

@@ -1,13 +1,15 @@
 """A scorer that counts good and bad words. It needs no model and never leaves the JVM."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.rows import once
+from presslake.functions.rows import content_sums, once
 from presslake.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
 from presslake.functions.text import words
 from presslake.operators.joins import join_lookup
-from presslake.scoring.verdicts import NEUTRAL_SCORE
+from presslake.scoring.verdicts import NEUTRAL_SCORE, identity_of
 
 MAX_INLINE_TERMS = 20_000
 
@@ -19,8 +21,8 @@ class WordListScorer:
     """The majority of a text's listed words sets its label, and their margin the confidence.
 
     ``terms`` has a ``term`` and a ``weight``, of which only the sign is used. A list of up to
-    ``max_inline_terms`` becomes a set inside the plan, so scoring needs no shuffle and works on
-    streams. A longer one is joined instead, which takes a batch.
+    ``max_inline_terms`` becomes a set inside the plan, so scoring needs no shuffle. A longer one
+    is joined instead, with the same verdicts.
     """
 
     def __init__(self, terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> None:
@@ -29,6 +31,12 @@ class WordListScorer:
         listed = self._terms.take(max_inline_terms + 1)
         self._inline = listed if len(listed) <= max_inline_terms else None
 
+    @cached_property
+    def identity(self) -> str:
+        """Follows from the toned terms and their signs, in whatever order they are listed."""
+        sums = self._terms.agg(*content_sums(self._terms.columns)).first()
+        return identity_of("word-list", *map(str, sums))
+
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add the ``verdict`` on each ``model_text``."""
         counted = self._count_by_join(rows) if self._inline is None else self._count_inline(rows)
@@ -48,8 +56,6 @@ class WordListScorer:
         return rows.withColumn("model_words", words("model_text")).withColumn("hits", once(hits))
 
     def _count_by_join(self, rows: DataFrame) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("a word list this long can only score batches; use foreachBatch")
         text_id = F.md5("model_text").alias("text_id")
         texts = rows.select("model_text").distinct()
         occurrences = texts.select(text_id, F.explode(words("model_text")).alias("term"))

@@ -1,18 +1,20 @@
 """Scorers: what reaches a model, what a failure costs, and what is never scored twice."""
 
+import math
 from datetime import date
 
 import pytest
 from pyspark.errors import PythonException
 
-from presslake.schemas import BRONZE, GOLD
-from presslake.scoring.models import judge_separately
+from presslake.schemas import BRONZE, GOLD, SENTIMENT_TERM
+from presslake.scoring.models import NetworkModel, judge_separately
 from presslake.scoring.reuse import VerdictStore
-from presslake.scoring.supplied import ModelScorer
+from presslake.scoring.supplied import ModelScorer, network_scorer
 from presslake.scoring.verdicts import add_sentiment
 from presslake.scoring.word_list import WordListScorer
 from presslake.sources.tables import read_table
 from tests.support import article, assert_same_rows, delivery, frame, rows_of
+from tests.tiny_network import export_network
 
 
 def verdicts(spark, scorer, descriptions):
@@ -31,7 +33,7 @@ def echo_scorer(texts_seen):
             raise RuntimeError("cannot read this")
         return [(text, 1.0) for text in texts]
 
-    return ModelScorer(lambda: echo, batch_size=1)
+    return ModelScorer(lambda: echo, batch_size=1, identity="echo")
 
 
 def test_the_word_list_gives_a_confidence_and_not_a_sign(spark, word_list):
@@ -109,3 +111,35 @@ def test_a_verdict_store_scores_like_its_model_but_asks_it_once(spark, tmp_path)
         expected = verdicts(spark, echo_scorer(unused), texts)
         assert sorted(verdicts(spark, store, texts)) == sorted(expected)
     assert seen.value == 3
+
+
+def test_a_changed_scorer_changes_the_labels_and_an_unchanged_one_writes_nothing(spark, tmp_path):
+    def label_and_files(weight):
+        scorer = WordListScorer(frame(spark, [("growth", weight)], SENTIMENT_TERM))
+        ((_, label, _),) = verdicts(spark, VerdictStore(spark, str(tmp_path), scorer), ["growth"])
+        return label, set(tmp_path.rglob("*"))
+
+    first = label_and_files(1)
+    assert first[0] == "POSITIVE" and label_and_files(1) == first
+    assert label_and_files(-1)[0] == "NEGATIVE"
+    with pytest.raises(ValueError, match="identity"):
+        VerdictStore(spark, str(tmp_path), ModelScorer(list))
+
+
+def test_a_network_masks_its_padding_and_falls_back_on_a_failing_text(spark, tmp_path):
+    scorer = network_scorer(spark, export_network({"good": 1, "bad": -2}, tmp_path))
+    texts = ["Bad news", "good, and good again, for a much longer time", "poison pill", "bad"]
+    sure = pytest.approx(1 / (1 + math.exp(-2)))
+    assert verdicts(spark, scorer, texts) == [
+        ("scored", "NEGATIVE", sure),
+        ("scored", "POSITIVE", sure),
+        ("failed", "NEUTRAL", 0.5),
+        ("guarded", "NEUTRAL", 0.5),
+    ]
+
+
+def test_a_network_reads_512_tokens_of_a_text_and_pads_the_others(tmp_path):
+    export_network({"good": 1, "bad": -2}, tmp_path)
+    model = NetworkModel(*((tmp_path / name).read_bytes() for name in NetworkModel.FILES))
+    texts = [f"good {'x ' * filler}bad" for filler in (0, 509, 510)]
+    assert [label for label, _ in model(texts)] == ["NEGATIVE", "NEGATIVE", "POSITIVE"]

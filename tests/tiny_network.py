@@ -1,56 +1,33 @@
-"""Exports a small ONNX network, because no pretrained weights are available on this machine.
-
-The network sums one weight per token, taken from ``sentiment_terms``, into two
-logits. Its verdicts are those of a word list, NOT of a pretrained model. What it shows is that
-the library's real inference path works: shipping the export, tokenising, padding, batching,
-softmax and the fallbacks. Set ``spark.presslake.sentimentNetwork`` to use a real export instead.
-"""
+"""A tiny ONNX text classifier, made up for the tests of the adapter that runs real ones."""
 
 import json
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-
-from presslake.refine.queries import clean_and_enrich
-from presslake.scoring.supplied import network_scorer, term_weights
-from presslake.sources import files
-from presslake.sources.scratch import new_folder
-from presslake.sources.tables import read_table
-
-NETWORK_SETTING = "spark.presslake.sentimentNetwork"
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
 # Element types and versions from the ONNX specification.
 _FLOAT, _INT64 = 1, 7
 _IR_VERSION, _OPSET = 8, 13
 
 
-def enrich_with_pretrained_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build gold with an ONNX sentiment network and return it."""
-    folder = spark.conf.get(NETWORK_SETTING, None)
-    if folder is None:
-        folder = new_folder(spark, "network")
-        export_network(spark, term_weights(read_table(spark, sf_dir, "sentiment_terms")), folder)
-    bronze = read_table(spark, sf_dir, "bronze_articles")
-    return clean_and_enrich(bronze, network_scorer(spark, folder))
-
-
-def export_network(spark: SparkSession, weights: dict[str, int], folder: str) -> None:
+def export_network(weights: dict[str, float], folder: Path) -> str:
     """Write the three files of a text classifier whose log-odds are the sum of ``weights``."""
     tokens = ["[PAD]", "[UNK]", *sorted(weights)]
     # Padding gets a large weight, so that a missing attention mask would show in the verdicts.
     log_odds = [100, 0, *(weights[token] for token in tokens[2:])]
     contents = {
         "model.onnx": _network(np.array([[odds, 0] for odds in log_odds], np.float32)),
-        "tokenizer.json": _tokenizer(tokens).encode(),
-        "config.json": json.dumps({"id2label": {"0": "POSITIVE", "1": "NEGATIVE"}}).encode(),
+        # The network has no weight for this last token, and fails on it.
+        "tokenizer.json": _tokenizer([*tokens, "poison"]).encode(),
+        "config.json": json.dumps({"id2label": {"0": "positive", "1": "negative"}}).encode(),
     }
     for name, content in contents.items():
-        files.write_new(spark, files.child(folder, name), content)
+        (folder / name).write_bytes(content)
+    return str(folder)
 
 
 def _tokenizer(tokens: list[str]) -> str:
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
-
     tokenizer = Tokenizer(models.WordLevel({token: n for n, token in enumerate(tokens)}, "[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()
     tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"\P{L}+"), "removed")
