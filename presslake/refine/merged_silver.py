@@ -1,15 +1,15 @@
 """Silver kept current by merging new deliveries, with the same rows as a full rebuild."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.rows import same_key
-from presslake.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from presslake.operators.merging import DELETE, KEEP, merge_action
 from presslake.refine.silver import LATEST_COPY, is_valid, latest_copies, normalise
 from presslake.schemas import FLAG, SILVER, TEXT, schema_of
+from presslake.sources.intake import Intake
 from presslake.sources.keyed_table import JUST_CHANGED, KeyedTable
 from presslake.sources.layers import BRONZE_LAYER, SILVER_LAYER
 from presslake.sources.scratch import cached
@@ -18,9 +18,6 @@ from presslake.sources.scratch import cached
 _RAW = schema_of(ingested_at=TEXT, title=TEXT, source=TEXT, category=TEXT, published_at=TEXT)
 _STORED = schema_of(SILVER, raw=_RAW, live=FLAG, merge_action=TEXT)
 
-# How far the clock of the file store may run behind that of the consumer.
-CLOCK_SLACK = timedelta(hours=1)
-
 
 class MergedSilver:
     """A silver table that takes inserts, updates and deletes.
@@ -46,38 +43,25 @@ class MergedSilver:
             .select(action.alias("merge_action"), "article_id", *values)
         )
 
-    def merge(self, bronze: DataFrame, run_date: date) -> None:
-        """Merge the bronze rows loaded since the last merge.
-
-        The changes and the load time reached are one commit, so a run may stop anywhere and
-        simply be repeated. Rows that share a load time must become visible together, as the
-        consumer's batches do.
-        """
-        loaded = F.col("load_timestamp")
-        reached = self.table.position()
-        if reached is not None:
-            bronze = bronze.filter(loaded > from_epoch_micros(F.lit(reached)))
-        newest = bronze.agg(epoch_micros(F.max(loaded))).first()[0]
-        if newest is None:
-            if reached is not None:
-                self.table.commit(self.table.read().limit(0))
-            return
-        copies = latest_copies(bronze.filter(loaded <= from_epoch_micros(F.lit(newest))))
-        if reached is None:
-            self.store_winners(copies, run_date, newest)
+    def merge(self, bronze: DataFrame, run_date: date, position: int | None = None) -> None:
+        """Merge any bronze rows. Their order does not matter, nor does merging some again."""
+        copies = latest_copies(bronze)
+        if self.table.position() is None:
+            self.store_winners(copies, run_date, position)
             return
         with cached(_as_stored(copies, run_date)) as offered:
-            self.table.commit(_improvements(offered, self.table.lookup(offered)), newest)
+            self.table.commit(_improvements(offered, self.table.lookup(offered)), position)
 
     def merge_from_layer(self, bronze_path: str, run_date: date) -> None:
-        """``merge`` from the bronze layer, opening only files recent enough to hold new rows."""
-        reached, options = self.table.position(), {}
-        if reached is not None:
-            since = datetime.fromtimestamp(reached // MICROS_PER_SECOND, UTC) - CLOCK_SLACK
-            options = {"modifiedAfter": f"{since:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
-        self.merge(BRONZE_LAYER.read(self.table.spark, bronze_path, **options), run_date)
-
-    def store_winners(self, copies: DataFrame, run_date: date, position: int) -> None:
+        """``merge`` the files of the bronze layer that no earlier run has read, and open no other.
+
+        The changes and the list of files read are one commit, so a run may stop anywhere and
+        simply be repeated.
+        """
+        intake = Intake.begin(self.table, BRONZE_LAYER, bronze_path)
+        self.merge(intake.rows, run_date, intake.position)
+
+    def store_winners(self, copies: DataFrame, run_date: date, position: int | None) -> None:
         """Store raw copies that are known to beat all earlier ones, without reading the table."""
         self.table.commit(_as_stored(copies, run_date), position)
 

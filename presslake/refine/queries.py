@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.refine import compaction, history
+from presslake.refine import compaction, history, retention
 from presslake.refine.archive import UrlArchive
 from presslake.refine.gold import rescore_category, run_enricher
 from presslake.refine.merged_silver import MergedSilver
@@ -60,10 +60,12 @@ def merge_new_bronze_into_silver(
 ) -> DataFrame:
     """Build silver as of ``first_run_at``, merge what was loaded later, and show the effect."""
     bronze = read_table(spark, sf_dir, "bronze_articles")
-    cut = F.lit(first_run_at.isoformat()).cast("timestamp_ntz")
+    is_old = F.col("load_timestamp") < F.lit(first_run_at.isoformat()).cast("timestamp_ntz")
+    bronze_path = new_folder(spark, "bronze")
     silver = MergedSilver(spark, new_folder(spark, "silver"))
-    silver.merge(bronze.filter(F.col("load_timestamp") < cut), RUN_DATE)
-    silver.merge(bronze, RUN_DATE)
+    for loaded in (is_old, ~is_old):
+        BRONZE_LAYER.append(bronze.filter(loaded), bronze_path)
+        silver.merge_from_layer(bronze_path, RUN_DATE)
     return silver.last_merge()
 
 
@@ -125,6 +127,15 @@ def compact_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compaction.folder_contents(compaction.read_compacted(spark, target_path))
 
 
+def expire_bronze(
+    spark: SparkSession, sf_dir: str, *, cut_off: datetime = datetime(2025, 3, 17)
+) -> DataFrame:
+    """Delete the superseded deliveries that were loaded before ``cut_off``; return what stays."""
+    bronze_path = land_bronze(read_table(spark, sf_dir, "bronze_articles"))
+    retention.expire(spark, bronze_path, cut_off)
+    return BRONZE_LAYER.read(spark, bronze_path)
+
+
 def _merged_archive(spark: SparkSession, folder: str) -> UrlArchive:
     archive = UrlArchive(spark, new_folder(spark, "archive"))
     archive.load(read_table(spark, folder, "scored_articles"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from presslake.functions.rows import Preference
 from presslake.functions.text import empty_to_null, is_filled, is_proper_title, tidy, tidy_category
 from presslake.functions.times import parse_published
-from presslake.operators.counting import RowCounter
 from presslake.operators.ranking import first_row
 from presslake.schemas import SILVER
 from presslake.sources.layers import SILVER_LAYER
@@ -79,16 +78,14 @@ def normalise(records: DataFrame, run_date: date) -> DataFrame:
 
 def clean(bronze: DataFrame, run_date: date) -> DataFrame:
     """Silver rows. Deduplication comes first, so an invalid last copy withdraws its article."""
-    return _to_silver(latest_copies(bronze), run_date)
+    return normalise(latest_copies(bronze).filter(is_valid()), run_date).select(*SILVER.names)
 
 
 def run_cleaner(bronze: DataFrame, silver_path: str, run_date: date) -> CleanReport:
-    """Rebuild the silver layer in one scan of bronze and one shuffle."""
-    deliveries = RowCounter()
-    copies = deliveries.watch(counted_copies(bronze), weight=F.col("deliveries"))
-    written = SILVER_LAYER.overwrite(_to_silver(copies, run_date), silver_path)
-    log.info("cleaned %d bronze rows into %d silver rows", deliveries.total, written)
-    return CleanReport(deliveries.total, written)
+    """Rebuild the silver layer in one shuffle. Bronze is counted apart, which decodes no field."""
+    read, written = bronze.count(), SILVER_LAYER.overwrite(clean(bronze, run_date), silver_path)
+    log.info("cleaned %d bronze rows into %d silver rows", read, written)
+    return CleanReport(read, written)
 
 
 def addressable(bronze: DataFrame) -> DataFrame:
@@ -124,7 +121,3 @@ def best_copy_per_url(bronze: DataFrame) -> DataFrame:
 def _comparable(records: DataFrame) -> DataFrame:
     # A record ranks the same on the topic as in bronze, where an empty category reads as null.
     return records.withColumn("category", empty_to_null("category"))
-
-
-def _to_silver(copies: DataFrame, run_date: date) -> DataFrame:
-    return normalise(copies.filter(is_valid()), run_date).select(*SILVER.names)

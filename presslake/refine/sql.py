@@ -133,3 +133,10 @@ COMPACTED_FOLDERS = """
            coalesce(sum(length(description)), 0)::BIGINT AS description_chars,
            max(load_timestamp) AS last_loaded
     FROM bronze_articles GROUP BY ALL"""
+
+RETAINED_BRONZE = """
+    SELECT * REPLACE (nullif(category, '') AS category) FROM bronze_articles
+    QUALIFY load_timestamp >= TIMESTAMP '2025-03-17' OR row_number() OVER (
+        PARTITION BY article_id
+        ORDER BY ingested_at DESC, title, description, url, source, nullif(category, ''), author,
+                 published_at, load_timestamp DESC) = 1"""

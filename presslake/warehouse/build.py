@@ -8,27 +8,24 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from presslake.operators.counting import labelled, union_all
-from presslake.sources.stores import Store, TableName
+from presslake.sources.stores import Store, TableName, View
 from presslake.warehouse import models, names
 from presslake.warehouse.quality import STAGING_TESTS, run_tests
 
 log = logging.getLogger(__name__)
 
-Relation = TableName | str
-"""A table of the warehouse, or by its bare name a view of the Spark session."""
-
 
 @dataclass(frozen=True)
 class Model:
-    """A relation that ``build`` makes from the relations named in ``inputs``."""
+    """A view, or a table that the function ``build`` makes from the relations in ``inputs``."""
 
-    relation: Relation
-    inputs: tuple[Relation, ...]
-    build: Callable[..., DataFrame]
+    relation: TableName
+    inputs: tuple[TableName, ...]
+    build: View | Callable[..., DataFrame]
 
 
 MODELS = (
-    Model(names.STAGING_VIEW, (names.RAW_GOLD,), models.stg_articles),
+    Model(names.STAGING_VIEW, (names.RAW_GOLD,), models.STAGING),
     Model(names.DIM_SOURCES, (names.STAGING_VIEW,), models.dim_sources),
     Model(names.FACT_ARTICLES, (names.STAGING_VIEW, names.DIM_SOURCES), models.fact_articles),
     Model(names.DAILY_TRENDS, (names.FACT_ARTICLES,), models.agg_daily_trends),
@@ -38,29 +35,23 @@ MODELS = (
 class BuildError(RuntimeError):
     """Some models ``failed``, and those that depend on them were ``skipped``."""
 
-    def __init__(self, failed: dict[Relation, Exception], skipped: list[Relation]) -> None:
+    def __init__(self, failed: dict[TableName, Exception], skipped: list[TableName]) -> None:
         super().__init__(f"failed: {list(map(str, failed))}; skipped: {list(map(str, skipped))}")
         self.failed = failed
         self.skipped = skipped
 
 
-def read_relation(warehouse: Store, relation: Relation) -> DataFrame:
-    """A table or view by name."""
-    if isinstance(relation, TableName):
-        return warehouse.read(relation)
-    return warehouse.spark.table(relation)
-
-
 def build_models(warehouse: Store, to_build: Sequence[Model] = MODELS) -> None:
     """Build models in the given order. A failure stops only its dependants, and is raised last."""
-    failed: dict[Relation, Exception] = {}
-    skipped: list[Relation] = []
+    failed: dict[TableName, Exception] = {}
+    skipped: list[TableName] = []
+    views = {model.relation for model in to_build if isinstance(model.build, View)}
     for model in to_build:
         if any(needed in failed or needed in skipped for needed in model.inputs):
             skipped.append(model.relation)
             continue
         try:
-            _materialise(warehouse, model)
+            _materialise(warehouse, model, views)
         except Exception as error:
             log.exception("model %s failed", model.relation)
             failed[model.relation] = error
@@ -80,26 +71,49 @@ def check_staging(staged: DataFrame) -> list[Row]:
 def build_and_check(warehouse: Store) -> list[Row]:
     """Build all models and return the staging tests that failed."""
     build_models(warehouse)
-    return check_staging(read_relation(warehouse, names.STAGING_VIEW))
+    return check_staging(warehouse.read_view(names.STAGING_VIEW))
 
 
 def model_sizes(warehouse: Store) -> DataFrame:
     """Each model's name, kind and row count, as read back."""
 
-    def size(relation: Relation) -> DataFrame:
-        if isinstance(relation, TableName):
-            return labelled(warehouse.count(relation), model=relation.name, materialised="table")
-        counted = warehouse.spark.table(relation).agg(F.count("*").alias("row_count"))
-        return labelled(counted, model=relation, materialised="view")
-
-    return union_all([size(model.relation) for model in MODELS])
-
-
-def _materialise(warehouse: Store, model: Model) -> None:
-    rows = model.build(*(read_relation(warehouse, needed) for needed in model.inputs))
-    if isinstance(model.relation, TableName):
-        written = warehouse.write(rows, model.relation)
-        log.info("built table %s with %d rows", model.relation, written)
-    else:
-        rows.createOrReplaceTempView(model.relation)
+    def size(model: Model) -> DataFrame:
+        name = model.relation
+        if isinstance(model.build, View):
+            counted = warehouse.read_view(name).agg(F.count("*").alias("row_count"))
+            return labelled(counted, model=name.name, materialised="view")
+        return labelled(warehouse.count(name), model=name.name, materialised="table")
+
+    return union_all([size(model) for model in MODELS])
+
+
+def backlog(warehouse: Store) -> DataFrame:
+    """Per day and category: the rows in the staging view, and those that no fact has yet."""
+    per_article = (
+        warehouse.read_view(names.STAGING_VIEW)
+        .groupBy("article_id", "publish_date", "category")
+        .agg(F.count("*").alias("rows"), F.max("processing_date").alias("last_run"))
+    )
+    built = warehouse.read(names.FACT_ARTICLES).select("article_id", F.lit(True).alias("built"))
+    return (
+        per_article.join(built.distinct(), "article_id", "left")
+        .groupBy("publish_date", "category")
+        .agg(
+            F.sum("rows").alias("staged_rows"),
+            F.sum(F.when(F.col("built"), 0).otherwise(F.col("rows"))).alias("pending_rows"),
+            F.max("last_run").alias("last_run"),
+        )
+    )
+
+
+def _materialise(warehouse: Store, model: Model, views: set[TableName]) -> None:
+    if isinstance(model.build, View):
+        warehouse.create_view(model.relation, model.build)
         log.info("built view %s", model.relation)
+        return
+    inputs = [
+        warehouse.read_view(needed) if needed in views else warehouse.read(needed)
+        for needed in model.inputs
+    ]
+    written = warehouse.write(model.build(*inputs), model.relation)
+    log.info("built table %s with %d rows", model.relation, written)

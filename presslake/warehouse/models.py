@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from presslake.functions.sentiment import SCORE_TYPE
 from presslake.operators.joins import join_lookup
+from presslake.sources.stores import View
+from presslake.warehouse.names import RAW_GOLD
 from presslake.warehouse.tallies import daily_trends, tally
 
 FACT_COLUMNS = (
@@ -29,18 +31,10 @@ FACT_COLUMNS = (
     "source_name",
 )
 
-
-def usable_articles(gold: DataFrame) -> DataFrame:
-    """The gold rows that have a title and a publication time, with their ``publish_date``."""
-    usable = gold.filter(F.isnotnull("title") & F.isnotnull("published_at"))
-    return usable.withColumn("publish_date", F.to_date("published_at"))
-
-
-def stg_articles(gold: DataFrame) -> DataFrame:
-    """Usable articles under a key that outlasts producer restarts, with a fixed-point score."""
-    identity = F.coalesce("url", F.concat("title", F.col("published_at").cast("string")))
-    return usable_articles(gold).select(
-        F.md5(identity).alias("article_id"),
+STAGING = View(
+    RAW_GOLD,
+    (
+        "md5(coalesce(url, concat(title, CAST(published_at AS STRING)))) AS article_id",
         "title",
         "description",
         "url",
@@ -49,11 +43,23 @@ def stg_articles(gold: DataFrame) -> DataFrame:
         "category",
         "word_count",
         "published_at",
-        "publish_date",
+        "to_date(published_at) AS publish_date",
         "processing_date",
         "sentiment_label",
-        F.col("sentiment_score").cast("double").try_cast(SCORE_TYPE).alias("sentiment_score"),
-    )
+        f"try_cast(CAST(sentiment_score AS DOUBLE) AS {SCORE_TYPE}) AS sentiment_score",
+    ),
+    "title IS NOT NULL AND published_at IS NOT NULL",
+)
+
+
+def usable_articles(gold: DataFrame) -> DataFrame:
+    """The gold rows that have a title and a publication time, with their ``publish_date``."""
+    return gold.filter(STAGING.condition).withColumn("publish_date", F.to_date("published_at"))
+
+
+def stg_articles(gold: DataFrame) -> DataFrame:
+    """Usable articles under a key that outlasts producer restarts, with a fixed-point score."""
+    return STAGING.of(gold)
 
 
 def dim_sources(staged: DataFrame) -> DataFrame:
@@ -73,9 +79,21 @@ def source_totals(staged: DataFrame) -> DataFrame:
 
 
 def fact_articles(staged: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each staged article once per dimension row of its source, or once if it has no source."""
-    keys = sources.withColumn("source", F.col("source_name")).drop("category")
-    return join_lookup(staged, keys, ["source"], counted_in="total_articles").select(*FACT_COLUMNS)
+    """Each staged article once per dimension row of its source, or once if it has no source.
+
+    Those rows differ only in a category that the facts do not take. So the lookup has one narrow
+    row per source, which can be broadcast far longer, and the copies are made after the join.
+    """
+    per_source = sources.groupBy(F.col("source_name").alias("source")).agg(
+        F.count("*").cast("int").alias("copies"), F.max("total_articles").alias("total_articles")
+    )
+    source_name = F.when(F.isnotnull("copies"), F.col("source"))
+    return (
+        join_lookup(staged, per_source, ["source"], counted_in="total_articles")
+        .withColumns({"source_name": source_name, "source_key": F.md5(source_name)})
+        .withColumn("copy", F.explode_outer(F.array_repeat(F.lit(True), F.col("copies"))))
+        .select(*FACT_COLUMNS)
+    )
 
 
 def with_fact_copies(staged: DataFrame) -> DataFrame:

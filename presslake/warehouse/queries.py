@@ -3,13 +3,15 @@
 The scored articles serve as gold. Tables go to a new folder in the session's shared folder.
 """
 
+import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.sources.scratch import new_folder
-from presslake.sources.stores import FolderStore, Store, TableName
+from presslake.sources.stores import CatalogStore, FolderStore, Store, TableName
 from presslake.sources.tables import read_table
 from presslake.warehouse import build, models, names, quality, tallies
 from presslake.warehouse.loader import load_gold
@@ -47,10 +49,8 @@ def merge_late_daily_sentiment(
     spark: SparkSession, sf_dir: str, *, first_new_run: date = FIRST_NEW_RUN
 ) -> DataFrame:
     """Summarise the runs before ``first_new_run``, merge the later ones, and show the effect."""
-    gold = read_table(spark, sf_dir, "scored_articles")
     summary = DailySummary(spark, new_folder(spark, "daily-summary"))
-    summary.merge(gold.filter(F.col("processing_date") < first_new_run))
-    summary.merge(gold)
+    _merge_in_two_deliveries(read_table(spark, sf_dir, "scored_articles"), first_new_run, summary)
     return summary.read()
 
 
@@ -58,10 +58,8 @@ def merge_daily_trends(
     spark: SparkSession, sf_dir: str, *, first_new_run: date = FIRST_NEW_RUN
 ) -> DataFrame:
     """The daily trends, built up to ``first_new_run`` and then brought up to date by a merge."""
-    gold = read_table(spark, sf_dir, "scored_articles")
     trends = RunningTrends(spark, new_folder(spark, "running-trends"))
-    trends.merge(gold.filter(F.col("processing_date") < first_new_run))
-    trends.merge(gold)
+    _merge_in_two_deliveries(read_table(spark, sf_dir, "scored_articles"), first_new_run, trends)
     return trends.read()
 
 
@@ -72,6 +70,18 @@ def build_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build.model_sizes(warehouse)
 
 
+def staging_view_backlog(
+    spark: SparkSession, sf_dir: str, *, first_new_run: date = FIRST_NEW_RUN
+) -> DataFrame:
+    """Build the marts, load newer gold, and see from a new session what they still lack."""
+    gold = read_table(spark, sf_dir, "scored_articles")
+    warehouse = CatalogStore(spark, f"site_{uuid.uuid4().hex}_", new_folder(spark, "warehouse"))
+    warehouse.write(gold.filter(F.col("processing_date") < first_new_run), names.RAW_GOLD)
+    build.build_models(warehouse)
+    warehouse.write(gold, names.RAW_GOLD)
+    return build.backlog(replace(warehouse, spark=spark.newSession()))
+
+
 def sync_warehouse_to_replica(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a warehouse, copy its served tables to a replica, and count the rows on both sides."""
     warehouse = new_warehouse(read_table(spark, sf_dir, "scored_articles"))
@@ -81,8 +91,8 @@ def sync_warehouse_to_replica(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stg_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staging model, which stays in the session as the view ``stg_articles``."""
-    read_staged(spark, sf_dir).createOrReplaceTempView(names.STAGING_VIEW)
-    return spark.table(names.STAGING_VIEW)
+    read_staged(spark, sf_dir).createOrReplaceTempView(names.STAGING_VIEW.name)
+    return spark.table(names.STAGING_VIEW.name)
 
 
 def dim_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,6 +133,16 @@ def staging_test_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored(quality.staging_failures(read_staged(spark, sf_dir)), names.TEST_FAILURES)
 
 
+def _merge_in_two_deliveries(
+    gold: DataFrame, first_new_run: date, sums: DailySummary | RunningTrends
+) -> None:
+    """Plain files keep a category as it is written, where a folder's name cannot be empty."""
+    path, is_old = new_folder(gold.sparkSession, "gold"), F.col("processing_date") < first_new_run
+    for delivered in (is_old, ~is_old):
+        gold.filter(delivered).write.parquet(path, "append")
+        sums.merge(path)
+
+
 def _stored(rows: DataFrame, table: TableName) -> DataFrame:
     warehouse = FolderStore(rows.sparkSession, new_folder(rows.sparkSession, "warehouse"))
     warehouse.write(rows, table)

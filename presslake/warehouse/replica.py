@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.rows import fingerprint, same_key
+from presslake.functions.rows import content_sums, same_key
 from presslake.operators.counting import labelled, union_all
-from presslake.operators.merging import DELETE, KEEP, merge_action
-from presslake.sources.keyed_table import REMOVED, KeyedTable
-from presslake.sources.scratch import cached, checkpoint
+from presslake.operators.merging import KEEP, merge_action
+from presslake.sources.scratch import checkpoint, scratch_table
 from presslake.sources.stores import Store, TableName
 from presslake.warehouse import names
 
@@ -28,22 +27,20 @@ def sync_tables(
 ) -> DataFrame:
     """Replace each table in the replica, and return its ``source_rows`` and ``replica_rows``.
 
-    Both are counted afterwards, and it is an error if they differ.
+    The rows sent are counted on their way and the replica's afterwards. They must not differ.
     """
-    if replica == warehouse:
-        raise ValueError("the replica must lie apart from the warehouse")
+    _require_apart(warehouse, replica)
+    counts = []
     for table in tables:
-        log.info("copied %d rows of %s", replica.write(warehouse.read(table), table), table)
-    sides = {"source_rows": warehouse, "replica_rows": replica}
-    counts = [
-        labelled(store.count(table), schema_name=table.schema, table_name=table.name, side=side)
-        for table in tables
-        for side, store in sides.items()
-    ]
-    per_table = union_all(counts).groupBy("schema_name", "table_name")
-    sizes = checkpoint(per_table.pivot("side", list(sides)).sum())
-    if uneven := sizes.filter("source_rows != replica_rows").first():
-        raise SyncError(f"row counts differ after the sync: {uneven.asDict()}")
+        sent = replica.write(warehouse.read(table), table)
+        log.info("copied %d rows of %s", sent, table)
+        both = replica.count(table).select(
+            F.lit(sent).cast("long").alias("source_rows"), F.col("row_count").alias("replica_rows")
+        )
+        counts.append(labelled(both, schema_name=table.schema, table_name=table.name))
+    sizes = checkpoint(union_all(counts))
+    if uneven := sizes.filter("source_rows != replica_rows").collect():
+        raise SyncError(f"row counts differ after the sync: {uneven}")
     return sizes
 
 
@@ -52,16 +49,18 @@ def differences(
 ) -> DataFrame:
     """The keys at which ``held`` differs from ``wanted``, with the ``sync_action`` that mends it.
 
-    Only keys and fingerprints are shuffled. The structs ``wanted`` and ``held`` carry each side's
-    ``show`` columns and are null where that side lacks the row.
+    A key may have many rows, even equal ones. Only keys and sums of fingerprints are shuffled. The
+    structs ``wanted`` and ``held`` carry the least value of each side's ``show`` columns, and are
+    null where that side lacks the key.
     """
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
-        content = fingerprint(wanted.columns).alias("fingerprint")
-        return rows.select(F.struct(*keys).alias("key"), F.struct(content, *show).alias(side))
+        content = F.struct(*content_sums(wanted.columns)).alias("content")
+        shown = (F.min(name).alias(name) for name in show)
+        return rows.groupBy(F.struct(*keys).alias("key")).agg(F.struct(content, *shown).alias(side))
 
     action = merge_action(
-        F.isnotnull("held"), F.isnotnull("wanted"), F.expr("held.fingerprint = wanted.fingerprint")
+        F.isnotnull("held"), F.isnotnull("wanted"), F.expr("held.content = wanted.content")
     )
     return (
         summary(wanted, "wanted")
@@ -71,24 +70,31 @@ def differences(
     )
 
 
-def sync_changes(wanted: DataFrame, replica: KeyedTable, show: Sequence[str] = ()) -> DataFrame:
-    """Send the replica only the rows that differ, verify it, and return the ``differences``."""
-    keys = replica.keys
-    found = checkpoint(differences(wanted, replica.read(), keys, show))
-    with cached(found.select(*keys, "sync_action")) as changed:
-        upserts = wanted.alias("row").join(
-            changed.alias("change"), same_key("row", "change", keys), "left_semi"
-        )
-        deletes = changed.filter(F.col("sync_action") == DELETE).withColumn(REMOVED, F.lit(True))
-        replica.commit(
-            upserts.withColumn(REMOVED, F.lit(False)).unionByName(deletes, allowMissingColumns=True)
-        )
-    if not _hold_the_same(wanted, replica.read()):
-        raise SyncError(f"{replica.path} still differs from its source")
+def sync_changes(
+    warehouse: Store,
+    replica: Store,
+    table: TableName,
+    keys: Sequence[str],
+    show: Sequence[str] = (),
+) -> DataFrame:
+    """Send the replica only the rows of the keys that differ, and return the ``differences``.
+
+    The replica must have the table already. Afterwards it is checked to equal the warehouse's.
+    """
+    _require_apart(warehouse, replica)
+    wanted = warehouse.read(table)
+    found = scratch_table(differences(wanted, replica.read(table), keys, show), "differences")
+    if not found.isEmpty():
+        changed = found.select(*keys)
+        matches = same_key("row", "change", keys)
+        rows = wanted.alias("row").join(changed.alias("change"), matches, "left_semi")
+        replica.replace_keys(table, changed, rows)
+        content = content_sums(wanted.columns)
+        if wanted.agg(*content).first() != replica.read(table).agg(*content).first():
+            raise SyncError(f"{table} still differs from the warehouse's")
     return found
 
 
-def _hold_the_same(wanted: DataFrame, held: DataFrame) -> bool:
-    """Whether two tables of distinct rows are equal: their fingerprints then cancel out."""
-    prints = wanted.unionByName(held).select(fingerprint(wanted.columns).alias("print"))
-    return not any(prints.agg(F.bit_xor("print.high"), F.bit_xor("print.low")).first())
+def _require_apart(warehouse: Store, replica: Store) -> None:
+    if replica == warehouse:
+        raise ValueError("the replica must lie apart from the warehouse")

@@ -1,7 +1,7 @@
-"""Summaries of gold that take in each daily run once and never read the earlier runs again.
+"""Summaries of a gold layer that take in each of its files once and never read it again.
 
-They need a gold table to which each run only adds its rows, under its own ``processing_date``. A
-gold layer that is rebuilt in full stamps every article anew, so it would be counted again.
+It does not matter in which order runs are added, or in how many deliveries. If gold was rebuilt or
+rewritten since the last merge, the summary is made anew. So it always equals a full build.
 """
 
 from collections.abc import Callable
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from presslake.operators.counting import sums
 from presslake.operators.merging import merge_action
 from presslake.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
-from presslake.sources.keyed_table import JUST_CHANGED, KeyedTable
-from presslake.sources.scratch import checkpoint_and_measure
+from presslake.sources.intake import Intake
+from presslake.sources.keyed_table import JUST_CHANGED, REMOVED, KeyedTable
+from presslake.sources.layers import GOLD_LAYER
+from presslake.sources.scratch import checkpoint
 from presslake.warehouse.models import stg_articles
 from presslake.warehouse.tallies import daily_trends, in_facts, tally
 
@@ -27,18 +29,17 @@ class DailySummary:
         measures = dict(added_count=LONG, article_count=LONG, score_count=LONG, score_sum=DOUBLE)
         self.table = KeyedTable(spark, path, schema_of(_DAY, **measures), _DAY.names)
 
-    def merge(self, gold: DataFrame) -> None:
-        """Add the new daily runs in ``gold``, whatever dates their articles were published on."""
+    def merge(self, gold_path: str) -> None:
+        """Add what is new in the gold layer, whatever dates its articles were published on."""
 
-        def summarise(runs: DataFrame) -> DataFrame:
-            day = F.to_date("published_at").alias("publish_date")
-            return runs.groupBy(day, "category", "processing_date").agg(
+        def summarise(gold: DataFrame) -> DataFrame:
+            return gold.groupBy(F.to_date("published_at").alias("publish_date"), "category").agg(
                 F.count("*").alias("article_count"),
                 F.count("sentiment_score").alias("score_count"),
                 F.sum("sentiment_score").alias("score_sum"),
             )
 
-        _add_new_runs(self.table, gold, summarise)
+        _add_new_files(self.table, gold_path, summarise)
 
     def read(self) -> DataFrame:
         """The summary, with what the last merge did to each row."""
@@ -65,38 +66,31 @@ class RunningTrends:
         measures = dict(added_count=LONG, article_count=LONG, score_count=LONG, score_units=LONG)
         self.table = KeyedTable(spark, path, schema_of(keys, **measures), keys.names)
 
-    def merge(self, gold: DataFrame) -> None:
-        """Add the new daily runs in ``gold``."""
+    def merge(self, gold_path: str) -> None:
+        """Add what is new in the gold layer."""
 
-        def summarise(runs: DataFrame) -> DataFrame:
-            staged = stg_articles(runs).withColumnRenamed("source", "source_name")
-            return tally(staged, *self.table.keys, "processing_date")
+        def summarise(gold: DataFrame) -> DataFrame:
+            staged = stg_articles(gold).withColumnRenamed("source", "source_name")
+            return tally(staged, *self.table.keys)
 
-        _add_new_runs(self.table, gold, summarise)
+        _add_new_files(self.table, gold_path, summarise)
 
     def read(self) -> DataFrame:
         """The rows that a full build would give ``agg_daily_trends``."""
         return daily_trends(in_facts(self.table.read()))
 
 
-def _add_new_runs(
-    table: KeyedTable, gold: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+def _add_new_files(
+    table: KeyedTable, gold_path: str, summarise: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Add the sums of the runs after the last one merged. A run offered again is ignored.
-
-    ``summarise`` gives the table's measures per key and ``processing_date``. The rows that change
-    record in ``added_count`` how many articles this merge brought them.
-    """
-    reached = table.position()
-    if reached is not None:
-        gold = gold.filter(F.col("processing_date") > F.date_from_unix_date(F.lit(reached)))
-    added, measured = checkpoint_and_measure(
-        summarise(gold), last_run=F.unix_date(F.max("processing_date"))
-    )
-    if reached is None and measured["last_run"] is None:
-        return
-    held = table.lookup(added).withColumn("added_count", F.lit(0))
-    new = added.withColumn("added_count", F.col("article_count")).drop("processing_date")
+    """``summarise`` gives the table's measures per key. ``added_count`` is this merge's share."""
+    intake = Intake.begin(table, GOLD_LAYER, gold_path)
+    added = checkpoint(summarise(intake.rows).withColumn("added_count", F.col("article_count")))
+    held = table.read().select(*table.keys) if intake.rebuilt else table.lookup(added)
     measures = [name for name in table.schema.names if name not in table.keys]
-    totals = new.unionByName(held).groupBy(*table.keys).agg(*sums(*measures))
-    table.commit(totals, measured["last_run"])
+    totals = (
+        added.unionByName(held.drop("added_count"), allowMissingColumns=True)
+        .groupBy(*table.keys)
+        .agg(*sums(*measures))
+    )
+    table.commit(totals.withColumn(REMOVED, F.isnull("article_count")), intake.position)

@@ -123,3 +123,12 @@ STAGING_TEST_RESULTS = f"""
         UNION ALL SELECT 'accepted_values', 'sentiment_label', count(*) FROM bad
                   WHERE test_name = 'accepted_values'
     ) AS results (test_name, column_name, failures)"""
+
+_FIRST_LOAD = f"{_GOLD} WHERE processing_date < DATE '2025-02-17'"
+
+STAGING_BACKLOG = f"""
+    SELECT publish_date, category, count(*) AS staged_rows,
+           count(*) FILTER (article_id NOT IN (SELECT article_id FROM ({facts(_FIRST_LOAD)})))
+               AS pending_rows,
+           max(processing_date) AS last_run
+    FROM ({STAGED_ARTICLES}) GROUP BY publish_date, category"""

@@ -1,8 +1,10 @@
 """The lake's batch jobs: their rules, their reports, and what a second run does."""
 
+import json
 import os
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +13,12 @@ from presslake.functions.text import empty_to_null
 from presslake.refine import compaction
 from presslake.refine.archive import UrlArchive
 from presslake.refine.gold import EnrichReport, rescore_category, run_enricher
+from presslake.refine.history import revision_history, tone_changes
 from presslake.refine.merged_silver import MergedSilver, read_silver
 from presslake.refine.recovery import recover_published
 from presslake.refine.silver import CleanReport, clean, run_cleaner
 from presslake.schemas import BRONZE, GOLD, SILVER
+from presslake.sources import files
 from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
 from presslake.sources.tables import read_table
 from tests.support import article, assert_same_rows, delivery, frame, rows_of, values_of
@@ -74,21 +78,46 @@ def test_a_late_older_copy_does_not_bring_back_a_withdrawn_article(spark, tmp_pa
     assert actions == [["insert"], ["delete"], []]
 
 
-def test_a_merge_from_the_layer_does_not_open_old_files(spark, tmp_path):
-    layer, silver = tmp_path / "bronze", MergedSilver(spark, str(tmp_path / "silver"))
-
-    def land(article_id: str, day: int) -> None:
-        row = delivery(article_id=article_id, load_timestamp=datetime(2020, 3, day))
+def test_a_merge_reads_every_new_file_whatever_its_times_and_opens_no_old_one(spark, tmp_path):
+    layer, silver = tmp_path / "bronze lake", MergedSilver(spark, str(tmp_path / "silver"))
+    deliveries = [
+        delivery(article_id="first"),
+        delivery(article_id="of the same load time", category="a b%{c}*é"),
+        delivery(article_id="loaded long ago", load_timestamp=datetime(2020, 3, 1), category=None),
+    ]
+    for row in deliveries:
         BRONZE_LAYER.append(frame(spark, [row], BRONZE), str(layer))
-
-    land("first", 1)
-    silver.merge_from_layer(str(layer), TODAY)
-    land("in a file dated long ago", 2)
-    for file in layer.rglob("*.json"):
-        os.utime(file, (1, 1))
-    land("second", 3)
+        for file in layer.rglob("*.json"):
+            os.utime(file, (1, 1))
+        silver.merge_from_layer(str(layer), TODAY)
+        # What has been read is deliberately replaced by an article that must never show.
+        for file in layer.rglob("*.json"):
+            file.write_text(json.dumps(delivery(article_id="read again", load_timestamp=None)))
     silver.merge_from_layer(str(layer), TODAY)
-    assert sorted(values_of(silver.read(), "article_id")) == ["first", "second"]
+    assert_same_rows(silver.read(), clean(frame(spark, deliveries, BRONZE), TODAY))
+
+
+def test_a_merge_that_dies_before_its_commit_reads_its_files_again(spark, tmp_path, monkeypatch):
+    layer, silver = str(tmp_path / "bronze"), MergedSilver(spark, str(tmp_path / "silver"))
+    BRONZE_LAYER.append(frame(spark, [delivery()], BRONZE), layer)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "touch", MagicMock(side_effect=OSError))
+        silver.merge_from_layer(layer, TODAY)
+    silver.merge_from_layer(layer, TODAY)
+    assert values_of(silver.last_merge(), "merge_action") == ["insert"]
+
+
+def test_only_rewrites_that_turn_the_label_are_tone_changes(spark, word_list):
+    wordings = ["good news", "good growth", "bad losses", "bad losses", "good news"]
+    rows = [
+        delivery(description=text, load_timestamp=datetime(2025, 3, day))
+        for day, text in enumerate(wordings, start=1)
+    ]
+    revisions = revision_history(frame(spark, [*rows, delivery(url="never rewritten")], BRONZE))
+    assert rows_of(tone_changes(revisions, word_list).drop("url")) == [
+        (3, datetime(2025, 3, 3), "POSITIVE", "NEGATIVE"),
+        (4, datetime(2025, 3, 5), "NEGATIVE", "POSITIVE"),
+    ]
 
 
 def test_times_in_other_formats_are_recovered_in_utc(spark):

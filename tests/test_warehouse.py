@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from presslake.schemas import GOLD
-from presslake.sources.keyed_table import KeyedTable
-from presslake.sources.stores import FolderStore, JdbcStore, TableName
+from presslake.sources.layers import GOLD_LAYER
+from presslake.sources.stores import FolderStore, JdbcStore, TableName, open_store
 from presslake.sources.tables import read_table
 from presslake.warehouse import build, models, names, quality, queries, replica, sql
 from presslake.warehouse.loader import daily_sentiment, load_gold
@@ -74,22 +74,46 @@ def test_loading_replaces_by_default_and_can_append(spark, warehouse):
         assert values_of(warehouse.read(names.DAILY_SENTIMENT), "article_count") == [rows]
 
 
-def test_a_daily_run_offered_twice_counts_once(spark, gold, tmp_path):
-    summary = DailySummary(spark, str(tmp_path))
-    is_early = F.col("processing_date") < date(2025, 2, 10)
-    for runs in (gold.filter(is_early), gold.filter(~is_early), gold.filter(~is_early)):
-        summary.merge(runs)
-    assert_same_rows(summary.read().drop("merge_action", "added_count"), daily_sentiment(gold))
+def test_backfills_second_deliveries_and_replays_equal_a_rebuild(spark, tmp_path):
+    layer, summary = str(tmp_path / "gold"), DailySummary(spark, str(tmp_path / "sums"))
+    for count, day in enumerate((11, 13, 12, 13), start=1):
+        GOLD_LAYER.append(frame(spark, [article(processing_date=date(2025, 3, day))], GOLD), layer)
+        summary.merge(layer)
+        assert rows_of(summary.read().select("added_count", "article_count")) == [(1, count)]
+    summary.merge(layer)
+    assert rows_of(summary.read().select("merge_action", "article_count")) == [("keep", 4)]
+
+
+def test_sums_start_anew_when_gold_was_rebuilt(spark, gold, tmp_path):
+    layer, summary = str(tmp_path / "gold"), DailySummary(spark, str(tmp_path / "sums"))
+    for rows in (gold, gold.filter(F.col("processing_date") < date(2025, 2, 1))):
+        GOLD_LAYER.overwrite(rows, layer)
+        summary.merge(layer)
+    rebuilt = daily_sentiment(GOLD_LAYER.read(spark, layer))
+    assert_same_rows(summary.read().drop("merge_action", "added_count"), rebuilt)
 
 
 def test_a_new_category_of_a_source_multiplies_its_old_days_too(spark, tmp_path):
-    trends = RunningTrends(spark, str(tmp_path))
+    layer, trends = str(tmp_path / "gold"), RunningTrends(spark, str(tmp_path / "sums"))
     later = article(category="science", processing_date=date(2025, 3, 12))
     for row, expected in ((article(), {"health": 1}), (later, {"health": 2, "science": 2})):
-        trends.merge(frame(spark, [row], GOLD))
+        GOLD_LAYER.append(frame(spark, [row], GOLD), layer)
+        trends.merge(layer)
         assert dict(rows_of(trends.read().select("category", "article_count"))) == expected
 
 
+@pytest.mark.parametrize("kind", ["folder", "catalog", "jdbc"])
+def test_the_staging_view_outlives_its_session_and_follows_a_reload(spark, tmp_path, kind):
+    places = {"folder": str(tmp_path), "catalog": "catalog:view_", "jdbc": embedded_database()}
+    warehouse, later = open_store(spark, places[kind]), open_store(spark.newSession(), places[kind])
+    warehouse.write(frame(spark, [article()], GOLD), names.RAW_GOLD)
+    build.build_models(warehouse, build.MODELS[:1])
+    assert later.read_view(names.STAGING_VIEW).count() == 1
+    reloaded = frame(spark, [article(url="a"), article(url=None), article(title=None)], GOLD)
+    warehouse.write(reloaded, names.RAW_GOLD)
+    assert_same_rows(later.read_view(names.STAGING_VIEW), models.stg_articles(reloaded))
+
+
 def test_an_external_table_is_never_written(gold):
     with pytest.raises(ValueError, match="external"):
         load_gold(gold, queries.new_warehouse(gold))
@@ -148,21 +172,26 @@ def test_a_sync_that_loses_rows_fails(spark, warehouse, tmp_path):
         replica.sync_tables(warehouse, LeakyStore(spark, str(tmp_path / "leaky")), [names.RAW_GOLD])
 
 
-def test_only_changed_rows_are_sent_and_then_none(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["folder", "catalog", "jdbc"])
+def test_only_changed_keys_are_sent_to_the_served_table_and_then_none(spark, warehouse, kind):
+    locations = {"folder": f"{warehouse.root}-copy", "catalog": "catalog:served_"}
+    served = open_store(spark, locations.get(kind) or embedded_database())
     columns = "key string, left string, right string"
-    held = frame(spark, [("same", None, "x"), ("gone", "x", "x"), (None, "x", None)], columns)
-    wanted = frame(spark, [("same", None, "x"), ("new", None, None), (None, None, "x")], columns)
-    copy = KeyedTable(spark, str(tmp_path), held.schema, ["key"])
-    copy.commit(held)
-    sent = replica.sync_changes(wanted, copy).select("key", "sync_action")
-    assert dict(rows_of(sent)) == {"gone": "delete", "new": "insert", None: "update"}
-    assert_same_rows(copy.read(), wanted)
-    assert replica.sync_changes(wanted, copy).isEmpty()
-
-
-def test_changes_that_never_arrive_fail_the_sync(spark, tmp_path, monkeypatch):
-    copy = KeyedTable(spark, str(tmp_path), spark.range(2).schema, ["id"])
-    copy.commit(spark.range(2))
-    monkeypatch.setattr(KeyedTable, "commit", lambda *_: None)
+    same, twin = ("same", None, "x"), ("twin", "x", "x")
+    held = frame(spark, [same, twin, twin, ("gone", "x", "x"), (None, "x", None)], columns)
+    wanted = frame(spark, [same, *[twin] * 4, ("new", None, None), (None, None, "x")], columns)
+    served.write(held, names.RAW_GOLD)
+    warehouse.write(wanted, names.RAW_GOLD)
+    for changes in ({"gone": "delete", "new": "insert", None: "update", "twin": "update"}, {}):
+        sent = replica.sync_changes(warehouse, served, names.RAW_GOLD, ["key"])
+        assert dict(rows_of(sent.select("key", "sync_action"))) == changes
+        assert_same_rows(served.read(names.RAW_GOLD), wanted)
+
+
+def test_changes_that_never_arrive_fail_the_sync(spark, warehouse, tmp_path, monkeypatch):
+    served = FolderStore(spark, str(tmp_path / "served"))
+    served.write(spark.range(2), names.RAW_GOLD)
+    warehouse.write(spark.range(1, 3), names.RAW_GOLD)
+    monkeypatch.setattr(FolderStore, "replace_keys", lambda *_: None)
     with pytest.raises(replica.SyncError, match="still differs"):
-        replica.sync_changes(spark.range(1, 3), copy)
+        replica.sync_changes(warehouse, served, names.RAW_GOLD, ["id"])
