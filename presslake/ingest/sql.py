@@ -28,11 +28,15 @@ PUBLISHED_MESSAGES = f"""
 
 _FIELDS = ", ".join(f"doc ->> '{name}' AS {name}" for name in RECORD.names)
 
-# Every message with its nine fields, and its JSON object in ``doc`` if it is readable.
-DECODED_MESSAGES = f"""
+
+def decoded(messages: str) -> str:
+    """Every message with its nine fields, and its JSON object in ``doc`` if it is readable."""
+    return f"""
     SELECT *, {_FIELDS}
     FROM (SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS doc
-          FROM (SELECT *, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS parsed
-                FROM topic_messages))"""
+          FROM (SELECT *, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS parsed FROM {messages}))"""
+
+
+DECODED_MESSAGES = decoded("topic_messages")
 
 READABLE_MESSAGES = f"SELECT * FROM ({DECODED_MESSAGES}) WHERE doc IS NOT NULL"

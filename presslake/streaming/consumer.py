@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from presslake.sources import files
 from presslake.sources.keyed_table import KeyedTable
+from presslake.sources.scratch import setting
 from presslake.sources.topics import EARLIEST, LATEST, Topic
 
 DEFAULT_INTERVAL = "2 minutes"
 
+# Streams remember every article they have seen, which belongs on disk and not on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -44,8 +54,8 @@ class Consumer:
             files.touch(self.spark, started)
         return self._start(job(self.topic.stream(self.spark, self.start)), self.drain)
 
-    def batch_folder(self, path: str, batch_id: int) -> str:
-        """A batch's own folder in an appended output. A replay of the batch writes it again.
+    def batch_name(self, batch_id: int) -> str:
+        """A batch's name in an appended output. A replay of the batch has the same.
 
         Batch ids begin at zero for every checkpoint, so the name holds a token kept in this one.
         """
@@ -54,11 +64,20 @@ class Consumer:
         if token is None:
             token = uuid.uuid4().hex
             files.touch(self.spark, files.child(tokens, token))
-        return files.child(path, f"batch={token}-{batch_id}")
+        return f"{token}-{batch_id}"
+
+    def batch_folder(self, path: str, batch_id: int) -> str:
+        """A batch's own folder below ``path``."""
+        return files.child(path, f"batch={self.batch_name(batch_id)}")
 
     def _start(self, writer: DataStreamWriter, drain: bool) -> StreamingQuery:
+        """A query copies the session's settings when it starts, so they need not stay changed."""
         trigger = {"availableNow": True} if drain else {"processingTime": self.interval}
-        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
+        with ExitStack() as defaults:
+            for key, value in STATE_DEFAULTS.items():
+                if self.spark.conf.get(key, None) is None:
+                    defaults.enter_context(setting(self.spark, key, value))
+            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 
 def table_writer(

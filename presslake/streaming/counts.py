@@ -13,20 +13,22 @@ from presslake.functions.sentiment import LABELS, label_counts
 from presslake.functions.text import is_filled, tidy_category
 from presslake.functions.times import as_instant, as_wall_clock, parse_published
 from presslake.ingest.messages import decode_messages
+from presslake.operators.counting import sums
 from presslake.operators.repeats import drop_nearby_repeats
 from presslake.refine.silver import is_valid
 from presslake.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from presslake.scoring.verdicts import Scorer, add_sentiment
 from presslake.sources import files
 from presslake.sources.keyed_table import KeyedTable
+from presslake.sources.scratch import cached, checkpoint
 from presslake.streaming.consumer import Consumer, table_writer
 
 _DAY = schema_of(publish_date=DATE, category=TEXT)
 
-TREND = schema_of(
+_TREND_SUMS = schema_of(
     _DAY,
     article_count=LONG,
-    avg_sentiment_score=DOUBLE,
+    score_sum=DOUBLE,
     positive_count=LONG,
     negative_count=LONG,
     neutral_count=LONG,
@@ -34,43 +36,41 @@ TREND = schema_of(
 RATE = schema_of(
     window_start=TIME, window_end=TIME, message_count=LONG, unreadable_count=LONG, total_bytes=LONG
 )
-URL_COUNT = schema_of(_DAY, batch_urls=LONG, stream_urls=LONG, total_urls=LONG)
 
 
 class LiveTrends:
     """Article and label counts per publication day and category."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, TREND, _DAY.names)
+        self.table = KeyedTable(spark, path, _TREND_SUMS, _DAY.names)
 
     def start(self, consumer: Consumer, scorer: Scorer) -> StreamingQuery:
-        """Score and count each article once. The state store keeps a fingerprint of each."""
+        """Score and count each article once. The state store keeps a fingerprint of each.
 
-        def job(messages: DataFrame) -> DataStreamWriter:
-            deliveries = _fingerprinted(
-                decode_messages(messages).filter(is_valid()), "url", "description"
-            )
-            articles = (
-                drop_nearby_repeats(deliveries, *FINGERPRINT.names)
-                .drop("url")
-                .dropDuplicates(FINGERPRINT.names)
-            )
-            trends = (
-                add_sentiment(articles, scorer)
-                .groupBy(*_DAY.names)
-                .agg(
+        Each batch is scored as a table, so every scorer works here that works in the enricher.
+        """
+
+        def count(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) as articles:
+                days = add_sentiment(articles, scorer).groupBy(*_DAY.names)
+                added = days.agg(
                     F.count("*").alias("article_count"),
-                    F.avg("sentiment_score").alias("avg_sentiment_score"),
+                    F.sum("sentiment_score").alias("score_sum"),
                     *label_counts(*LABELS),
                 )
-            )
-            return table_writer(trends, self.table)
+                _add_sums(self.table, added, batch_id)
+
+        def job(messages: DataFrame) -> DataStreamWriter:
+            valid = decode_messages(messages).filter(is_valid())
+            deliveries = _fingerprinted(valid, "url", "description").drop("url")
+            return table_writer(_never_seen(deliveries), self.table, count)
 
         return consumer.run(job)
 
     def read(self) -> DataFrame:
         """The trends as of the last batch."""
-        return self.table.read()
+        means = self.table.read().withColumn("score_sum", F.expr("score_sum / article_count"))
+        return means.withColumnRenamed("score_sum", "avg_sentiment_score")
 
 
 class IngestRates:
@@ -114,46 +114,68 @@ class ServedCounts:
     """Distinct urls per publication day and category, from stored history plus the live stream."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, files.child(path, "counts"), URL_COUNT, _DAY.names)
+        self.table = _counts_table(spark, path, "stream_urls")
+        self._history_counts = _counts_table(spark, path, "batch_urls")
         self._history_path = files.child(path, "history")
 
     def start(self, consumer: Consumer, history: DataFrame) -> StreamingQuery:
         """Count the bronze rows ``history`` on the first start, then add only what is new.
 
-        The history's urls join the stream in its first batch. That puts them into the state store,
-        so no later batch has to read the history again.
+        The history's urls stay in a table that is sorted by day, and never enter the state store.
+        A batch looks up only the urls that the stream has not had yet, and only in their days.
         """
-        stored = self._history_stream(history)
+        stored = self._stored_history(history)
+
+        def count(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) as urls:
+                days = urls.agg(F.collect_set("publish_date")).first()[0]
+                in_those_days = stored.filter(F.col("publish_date").isin(days))
+                known = in_those_days.join(urls, FINGERPRINT.names, "left_semi")
+                new = urls.join(known, FINGERPRINT.names, "left_anti")
+                _add_sums(self.table, _per_day(new, "stream_urls"), batch_id)
 
         def job(messages: DataFrame) -> DataStreamWriter:
             live = _daily_urls(decode_messages(messages, "url", "category", "published_at"))
-            either = stored.unionByName(drop_nearby_repeats(live, *FINGERPRINT.names))
-            counts = (
-                either.dropDuplicates(FINGERPRINT.names)
-                .withColumn("is_total", F.lit(True))
-                .unionByName(stored.withColumn("is_total", F.lit(False)))
-                .groupBy(*_DAY.names)
-                .agg(
-                    F.count_if(~F.col("is_total")).alias("batch_urls"),
-                    F.count_if("is_total").alias("total_urls"),
-                )
-                .withColumn("stream_urls", F.col("total_urls") - F.col("batch_urls"))
-            )
-            return table_writer(counts, self.table)
+            return table_writer(_never_seen(live), self.table, count)
 
         return consumer.run(job)
 
     def read(self) -> DataFrame:
         """The counts as of the last batch."""
-        return self.table.read()
+        both = self._history_counts.read().unionByName(self.table.read(), allowMissingColumns=True)
+        counts = both.fillna(0).groupBy(*_DAY.names).agg(*sums("batch_urls", "stream_urls"))
+        return counts.withColumn("total_urls", F.col("batch_urls") + F.col("stream_urls"))
 
-    def _history_stream(self, history: DataFrame) -> DataFrame:
+    def _stored_history(self, history: DataFrame) -> DataFrame:
         """The history's distinct daily urls as they were at the first start."""
-        spark, complete = self.table.spark, files.child(self._history_path, "_complete")
-        if not files.exists(spark, complete):
-            _daily_urls(history).distinct().write.parquet(self._history_path, "overwrite")
-            files.touch(spark, complete)
-        return spark.readStream.schema(schema_of(_DAY, FINGERPRINT)).parquet(self._history_path)
+        spark, is_first_start = self.table.spark, self._history_counts.position() is None
+        if is_first_start:
+            urls = _daily_urls(history).distinct().repartitionByRange("publish_date", "high")
+            urls.sortWithinPartitions("publish_date").write.parquet(self._history_path, "overwrite")
+        stored = spark.read.schema(schema_of(_DAY, FINGERPRINT)).parquet(self._history_path)
+        if is_first_start:
+            self._history_counts.commit(_per_day(stored, "batch_urls"))
+        return stored
+
+
+def _counts_table(spark: SparkSession, path: str, name: str) -> KeyedTable:
+    return KeyedTable(spark, files.child(path, name), schema_of(_DAY, **{name: LONG}), _DAY.names)
+
+
+def _per_day(urls: DataFrame, name: str) -> DataFrame:
+    return urls.groupBy(*_DAY.names).agg(F.count("*").alias(name))
+
+
+def _add_sums(table: KeyedTable, added: DataFrame, batch_id: int) -> None:
+    """Add a batch's sums per day and category to those in the table."""
+    added = checkpoint(added)
+    measures = [name for name in table.schema.names if name not in table.keys]
+    totals = added.unionByName(table.lookup(added)).groupBy(*table.keys).agg(*sums(*measures))
+    table.commit(totals, batch_id)
+
+
+def _never_seen(fingerprinted: DataFrame) -> DataFrame:
+    return drop_nearby_repeats(fingerprinted, *FINGERPRINT.names).dropDuplicates(FINGERPRINT.names)
 
 
 def _fingerprinted(records: DataFrame, *fields: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs that append messages to folders: all of them, the usable ones, or the new ones."""
+"""Streaming jobs that append messages to folders: all of them, or the new ones."""
 
 from datetime import timedelta
 
@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from presslake.functions.text import is_filled, is_proper_title
 from presslake.functions.times import as_wall_clock
 from presslake.ingest.messages import decode_messages
 from presslake.operators.repeats import drop_nearby_repeats
-from presslake.schemas import MESSAGE, MESSAGE_POSITION, RECORD, TEXT, schema_of
+from presslake.schemas import MESSAGE_POSITION, RECORD, schema_of
 from presslake.sources import files
 from presslake.sources.layers import BRONZE_LAYER
-from presslake.sources.scratch import cached
+from presslake.sources.rewrites import require_settled
 from presslake.streaming.consumer import Consumer
 
-QUARANTINED = schema_of(MESSAGE, reason=TEXT)
 FIRST_DELIVERY = schema_of(MESSAGE_POSITION, RECORD)
 
 DEFAULT_MEMORY = timedelta(days=30)
@@ -29,49 +27,38 @@ def bronze_rows(messages: DataFrame) -> DataFrame:
 
 
 def land_in_bronze(consumer: Consumer, bronze_path: str) -> StreamingQuery:
-    """Append exactly one bronze row per message. An unreadable message gives a row of nulls."""
+    """Append exactly one bronze row per message. An unreadable message gives a row of nulls.
+
+    Spark's file sink does this while the consumer is the layer's only writer. Its log of files
+    does not survive a rewrite, so from then on each batch goes into folders of its own.
+    """
+    spark = consumer.spark
+    require_settled(spark, bronze_path)
+    has_log = _has_file_log(spark, bronze_path)
+    in_batches = not has_log and BRONZE_LAYER.is_in_batches(spark, bronze_path)
+    if not has_log and not in_batches and _has_rows(spark, bronze_path):
+        raise ValueError(f"{bronze_path} holds rows that this job's file log would hide")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        require_settled(spark, bronze_path)
+        BRONZE_LAYER.write_batch(batch, bronze_path, consumer.batch_name(batch_id))
 
     def job(messages: DataFrame) -> DataStreamWriter:
+        if in_batches:
+            return bronze_rows(messages).writeStream.foreachBatch(write_batch)
         return BRONZE_LAYER.stream_writer(bronze_rows(messages), bronze_path)
 
-    has_rows = files.any_match(consumer.spark, files.child(bronze_path, "*=*"))
-    if has_rows and not _has_file_log(consumer.spark, bronze_path):
-        raise ValueError(f"{bronze_path} holds rows that this job's file log would hide")
     return consumer.run(job)
 
 
-def land_with_quarantine(
-    consumer: Consumer, bronze_path: str, quarantine_path: str
-) -> StreamingQuery:
-    """Append usable articles to bronze, and all other messages, with their bytes, to a quarantine.
-
-    One query feeds both outputs, so no message can reach both or neither.
-    """
-    reason = (
-        F.when(~is_filled("msg_value"), "empty")
-        .when(~F.col("readable"), "malformed")
-        .when(F.isnull("url"), "no_url")
-        .when(F.isnull("article_id"), "no_id")
-        .when(~is_proper_title("title"), "bad_title")
-    )
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("reason", reason)) as judged:
-            accepted = judged.filter(F.isnull("reason"))
-            BRONZE_LAYER.overwrite(accepted, consumer.batch_folder(bronze_path, batch_id))
-            rejected = judged.filter(F.isnotnull("reason")).select(*QUARANTINED.names)
-            rejected.write.parquet(consumer.batch_folder(quarantine_path, batch_id), "overwrite")
-
-    if _has_file_log(consumer.spark, bronze_path):
+def require_batch_layout(spark: SparkSession, bronze_path: str) -> None:
+    """Make sure that there is a bronze layer whose readers will see named batches."""
+    require_settled(spark, bronze_path)
+    if _has_file_log(spark, bronze_path):
         raise ValueError(f"{bronze_path} has a file log, which would hide these batches")
-    for path in (bronze_path, quarantine_path):
-        files.make_folder(consumer.spark, path)
-    return consumer.run(lambda messages: bronze_rows(messages).writeStream.foreachBatch(split))
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined messages as they were on the topic, each with its ``reason``."""
-    return spark.read.schema(QUARANTINED).parquet(path).select(*QUARANTINED.names)
+    if _has_rows(spark, bronze_path) and not BRONZE_LAYER.is_in_batches(spark, bronze_path):
+        raise ValueError(f"{bronze_path} holds rows that folders of batches would hide")
+    files.make_folder(spark, bronze_path)
 
 
 def pass_first_deliveries(
@@ -98,6 +85,10 @@ def pass_first_deliveries(
     return consumer.run(job)
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    return files.any_match(spark, files.child(path, "*=*"))
+
+
 def _has_file_log(spark: SparkSession, path: str) -> bool:
     """Whether Spark's file sink writes here. Readers then see only the files that it has logged."""
     return files.exists(spark, files.child(path, "_spark_metadata"))

@@ -16,7 +16,7 @@ from presslake.sources.layers import BRONZE_LAYER
 from presslake.sources.scratch import new_folder
 from presslake.sources.tables import read_table, table_path
 from presslake.sources.topics import EARLIEST, FolderTopic
-from presslake.streaming import landing, refining
+from presslake.streaming import landing, quarantine, refining
 from presslake.streaming.consumer import Consumer
 from presslake.streaming.counts import IngestRates, LiveTrends, ServedCounts
 from presslake.streaming.receipts import consumed_offsets, record_receipts
@@ -55,13 +55,19 @@ def stream_from_latest_offsets(
 
 def stream_quarantine_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the topic into bronze and a quarantine, and list the quarantined messages."""
-    bronze, quarantine = new_folder(spark, "bronze"), new_folder(spark, "quarantine")
-    landing.land_with_quarantine(_replay(spark, sf_dir), bronze, quarantine).awaitTermination()
+    _, waiting = _split_topic(spark, sf_dir)
     size = F.octet_length("msg_value").alias("value_bytes")
-    rejected = landing.read_quarantine(spark, quarantine)
+    rejected = quarantine.read_quarantine(spark, waiting)
     return rejected.select(*MESSAGE_POSITION.names, "reason", size)
 
 
+def replay_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Split the topic, move the corrected messages to bronze, and show where each message is."""
+    bronze, waiting = _split_topic(spark, sf_dir)
+    quarantine.replay(read_table(spark, sf_dir, "message_corrections"), bronze, waiting)
+    return quarantine.message_outcomes(spark, bronze, waiting)
+
+
 def stream_dedup_articles(
     spark: SparkSession, sf_dir: str, *, memory: timedelta = landing.DEFAULT_MEMORY
 ) -> DataFrame:
@@ -132,6 +138,12 @@ def batch_plus_stream_daily_counts(spark: SparkSession, sf_dir: str) -> DataFram
     return counts.read()
 
 
+def _split_topic(spark: SparkSession, folder: str) -> tuple[str, str]:
+    bronze, waiting = new_folder(spark, "bronze"), new_folder(spark, "quarantine")
+    quarantine.land_with_quarantine(_replay(spark, folder), bronze, waiting).awaitTermination()
+    return bronze, waiting
+
+
 def _replay(spark: SparkSession, folder: str) -> Consumer:
     topic = FolderTopic(table_path(folder, "topic_messages"))
     return Consumer(spark, topic, new_folder(spark, "checkpoint"), start=EARLIEST, drain=True)

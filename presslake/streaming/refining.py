@@ -43,13 +43,18 @@ def upsert_silver(
 
 
 def score_on_arrival(consumer: Consumer, path: str, scorer: Scorer) -> StreamingQuery:
-    """Append every valid article, repeats included, with its sentiment."""
+    """Append every valid article, repeats included, with its sentiment.
 
-    def job(messages: DataFrame) -> DataStreamWriter:
+    Each batch is scored as a table, so every scorer works here that works in the enricher.
+    """
+
+    def score(messages: DataFrame, batch_id: int) -> None:
         scored = add_sentiment(decode_messages(messages).filter(is_valid()), scorer)
-        return scored.select(*SCORED_MESSAGE.names).writeStream.format("parquet").options(path=path)
+        folder = consumer.batch_folder(path, batch_id)
+        scored.select(*SCORED_MESSAGE.names).write.parquet(folder, "overwrite")
 
-    return consumer.run(job)
+    make_folder(consumer.spark, path)
+    return consumer.run(lambda messages: messages.writeStream.foreachBatch(score))
 
 
 def tag_with_outlet(consumer: Consumer, path: str, staged: DataFrame) -> StreamingQuery:

@@ -19,8 +19,8 @@ from presslake.streaming.consumer import Consumer, table_writer
 ALERT = schema_of(MESSAGE_POSITION, headline=TEXT, source=TEXT, url=TEXT)
 DEFAULT_REACH = timedelta(hours=6)
 
-# The time is stored as ``epoch_micros``, so that a batch can skip the files of other days.
-_SIGHTING = schema_of(ALERT, time=LONG, is_reprint=FLAG)
+# Times are stored as ``epoch_micros``, so that a batch can skip the files of other periods.
+_SIGHTING = schema_of(ALERT, time=LONG, period=LONG, is_reprint=FLAG)
 
 
 class ReprintAlerts:
@@ -35,7 +35,7 @@ class ReprintAlerts:
         self._reach = micros(reach)
 
     def start(self, consumer: Consumer) -> StreamingQuery:
-        """Judge each batch against the stored sightings near it in time."""
+        """Judge each batch against the stored sightings of its headlines near it in time."""
         return consumer.run(lambda messages: table_writer(messages, self.table, self._merge))
 
     def read(self) -> DataFrame:
@@ -43,24 +43,29 @@ class ReprintAlerts:
         return self.table.read().filter("is_reprint").select(*ALERT.names)
 
     def _merge(self, messages: DataFrame, batch_id: int) -> None:
-        time, reach = F.col("time"), self._reach
-        with cached(_sightings(messages)) as new:
-            start, end = map(F.lit, new.agg(F.min(time), F.max(time)).first())
-            nearby = self.table.read_within(time.between(start - reach, end + reach))
-            sightings = new.unionByName(nearby, allowMissingColumns=True)
-            # Of the stored sightings, only unflagged ones that follow a new one can change.
+        with cached(_sightings(messages).select("*", self._period())) as new:
+            sightings = new.unionByName(self._stored_near(new), allowMissingColumns=True)
+            # Of the stored sightings, only unflagged ones can change.
             is_new = F.isnull("is_reprint")
-            undecided = sightings.filter(is_new | (~F.col("is_reprint") & (time > start)))
+            undecided = sightings.filter(is_new | ~F.col("is_reprint"))
             flagged = self._flag(undecided.withColumn("is_new", is_new), self._witnesses(sightings))
             self.table.commit(flagged.filter("is_new OR is_reprint"), batch_id)
 
+    def _stored_near(self, new: DataFrame) -> DataFrame:
+        """The stored sightings of the new ones' own headlines, in and next to their periods."""
+        steps = (-self._reach, 0, self._reach)
+        around = F.explode(F.array(*(F.col("period") + step for step in steps)))
+        wanted = new.select("headline", around.alias("period"))
+        periods = wanted.agg(F.collect_set("period")).first()[0]
+        return self.table.lookup(wanted, wanted.columns, F.col("period").isin(periods))
+
     def _witnesses(self, sightings: DataFrame) -> DataFrame:
         """Per headline and period of ``reach``: its first two outlets, and the last two before it.
 
         If any other outlet precedes a sighting closely enough, then so does one of these. Sightings
         are thus never paired with each other, however common their headline is.
         """
-        per_outlet = sightings.groupBy("headline", self._period(), "source").agg(
+        per_outlet = sightings.groupBy("headline", "period", "source").agg(
             F.min("time").alias("first"), F.max("time").alias("last")
         )
         period, first, last = F.col("period"), F.col("first"), F.col("last")
@@ -82,8 +87,7 @@ class ReprintAlerts:
             lead = F.col("time") - witness["time"]
             return lead.between(1, self._reach) & (witness["source"] != F.col("source"))
 
-        placed = sightings.select("*", self._period())
-        witnessed = join_lookup(placed, witnesses, ["headline", "period"])
+        witnessed = join_lookup(sightings, witnesses, ["headline", "period"])
         return witnessed.withColumn("is_reprint", F.exists("witnesses", precedes).eqNullSafe(True))
 
     def _period(self) -> Column:

@@ -1,7 +1,7 @@
 """What the streaming jobs have stored once the topic is drained, as DuckDB SQL."""
 
 from presslake.functions.sql import LABEL_COUNTS, PUBLISHED_TIME, tidy
-from presslake.ingest.sql import DECODED_MESSAGES, READABLE_MESSAGES
+from presslake.ingest.sql import DECODED_MESSAGES, READABLE_MESSAGES, decoded
 from presslake.refine.sql import cleaned
 from presslake.scoring.sql import word_list_scored
 from presslake.warehouse.sql import USABLE_ARTICLES
@@ -22,15 +22,34 @@ CONSUMED_OFFSETS = """
            max(msg_offset) AS last_offset
     FROM topic_messages WHERE appended_at >= DATE '2025-03-26' GROUP BY ALL"""
 
+_REASON = """
+    CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
+         WHEN doc IS NULL THEN 'malformed' WHEN url IS NULL THEN 'no_url'
+         WHEN article_id IS NULL THEN 'no_id'
+         WHEN coalesce(length(title), 0) <= 10 THEN 'bad_title' END"""
+
 QUARANTINED_MESSAGES = f"""
-    SELECT msg_partition, msg_offset,
-           CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
-                WHEN doc IS NULL THEN 'malformed' WHEN url IS NULL THEN 'no_url'
-                WHEN article_id IS NULL THEN 'no_id'
-                WHEN coalesce(length(title), 0) <= 10 THEN 'bad_title' END AS reason,
+    SELECT msg_partition, msg_offset, {_REASON} AS reason,
            octet_length(msg_value)::INTEGER AS value_bytes
     FROM ({DECODED_MESSAGES}) WHERE reason IS NOT NULL"""
 
+_CORRECTIONS = decoded("(SELECT *, corrected_value AS msg_value FROM message_corrections)")
+_RECORD = """article_id, title, description, url, source, nullif(category, '') AS category, author,
+             published_at, ingested_at"""
+
+MESSAGE_OUTCOMES = f"""
+    WITH mended AS (
+        SELECT * FROM ({_CORRECTIONS}) WHERE ({_REASON}) IS NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY msg_partition, msg_offset ORDER BY submitted_at, correction_id) = 1)
+    SELECT msg_partition, msg_offset,
+           if(correction_id IS NULL, 'quarantined', 'replayed') AS outcome, reason, correction_id,
+           {_RECORD}
+    FROM ({QUARANTINED_MESSAGES}) LEFT JOIN mended USING (msg_partition, msg_offset)
+    UNION ALL
+    SELECT msg_partition, msg_offset, 'accepted', NULL, NULL, {_RECORD}
+    FROM ({DECODED_MESSAGES}) WHERE ({_REASON}) IS NULL"""
+
 STREAMED_SILVER = cleaned(READABLE_MESSAGES)
 
 SCORED_MESSAGES = f"""

@@ -16,17 +16,19 @@ from presslake.ingest.sql import READABLE_MESSAGES
 from presslake.refine.merged_silver import MergedSilver
 from presslake.refine.queries import RUN_DATE
 from presslake.refine.sql import cleaned
-from presslake.schemas import BRONZE, MESSAGE, MESSAGE_POSITION, SENTIMENT
-from presslake.session import RUNTIME_DEFAULTS
+from presslake.schemas import BRONZE, MESSAGE, MESSAGE_POSITION, RECORD, SENTIMENT
+from presslake.scoring.word_list import MAX_INLINE_TERMS, WordListScorer
 from presslake.sources.layers import BRONZE_LAYER
 from presslake.sources.tables import read_table, table_path
 from presslake.sources.topics import EARLIEST, LATEST, FolderTopic
 from presslake.streaming import landing, queries, refining, sql
 from presslake.streaming.consumer import Consumer
 from presslake.streaming.counts import IngestRates, LiveTrends, ServedCounts
+from presslake.streaming.quarantine import land_with_quarantine, read_quarantine
 from presslake.streaming.reprints import ReprintAlerts
 from presslake.streaming.stays import HeadlineStays
 from presslake.warehouse.queries import read_usable
+from tests.awkward_tables import BREAKOUTS
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -45,8 +47,8 @@ NOON = datetime(2025, 3, 25, 12)
 
 
 @pytest.fixture(autouse=True)
-def production_state_store(spark):
-    with settings(spark, RUNTIME_DEFAULTS | {"spark.sql.shuffle.partitions": 2}):
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
 
@@ -116,8 +118,8 @@ def test_a_replay_of_the_topic_lands_in_bronze(spark, request, tables):
 
 def test_each_message_is_accepted_or_quarantined(spark, awkward, run_roughly, output, tmp_path):
     bronze = str(tmp_path / "bronze")
-    run_roughly(lambda consumer: landing.land_with_quarantine(consumer, bronze, output))
-    rejected = landing.read_quarantine(spark, output)
+    run_roughly(lambda consumer: land_with_quarantine(consumer, bronze, output))
+    rejected = read_quarantine(spark, output)
     listed = rejected.select(*MESSAGE_POSITION.names, "reason", F.octet_length("msg_value"))
     assert_same_rows(listed, run_sql(awkward, sql.QUARANTINED_MESSAGES))
     messages = read_table(spark, awkward, "topic_messages")
@@ -125,11 +127,30 @@ def test_each_message_is_accepted_or_quarantined(spark, awkward, run_roughly, ou
     assert BRONZE_LAYER.read(spark, bronze).count() + rejected.count() == messages.count()
 
 
+def test_a_value_that_only_begins_as_an_object_is_malformed(spark, consumer, output, tmp_path):
+    values = [text.encode() for text in BREAKOUTS]
+    arrive(consumer, [message(n) | {"msg_value": value} for n, value in enumerate(values)])
+    landing.land_in_bronze(consumer, output).awaitTermination()
+    landed = BRONZE_LAYER.read(spark, output).select(*RECORD.names)
+    assert rows_of(landed) == [(None,) * 9] * len(BREAKOUTS)
+    another = replace(consumer, checkpoint=f"{tmp_path}/another")
+    land_with_quarantine(another, f"{tmp_path}/bronze", f"{tmp_path}/rejected").awaitTermination()
+    reasons = values_of(read_quarantine(spark, f"{tmp_path}/rejected"), "reason")
+    assert reasons == ["malformed"] * len(BREAKOUTS)
+
+
+def test_state_lies_in_rocksdb_although_the_session_never_asked(spark, consumer, output):
+    arrive(consumer, [message(0, article_id="1")])
+    refining.upsert_silver(consumer, MergedSilver(spark, output)).awaitTermination()
+    assert "RocksDBStateStoreProvider" in Path(consumer.checkpoint, "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_new_checkpoint_does_not_overwrite_earlier_batches(spark, consumer, output, tmp_path):
     arrive(consumer, [message(0, article_id="1")])
     for checkpoint in ("first", "second"):
         fresh = replace(consumer, checkpoint=str(tmp_path / checkpoint))
-        landing.land_with_quarantine(fresh, output, f"{tmp_path}/rejected").awaitTermination()
+        land_with_quarantine(fresh, output, f"{tmp_path}/rejected").awaitTermination()
     assert BRONZE_LAYER.read(spark, output).count() == 2
 
 
@@ -137,7 +158,7 @@ def test_a_new_checkpoint_does_not_overwrite_earlier_batches(spark, consumer, ou
 def test_the_two_ways_of_landing_cannot_share_a_folder(consumer, output, quarantine_first):
     jobs = [
         lambda: landing.land_in_bronze(consumer, output),
-        lambda: landing.land_with_quarantine(consumer, output, f"{output}-rejected"),
+        lambda: land_with_quarantine(consumer, output, f"{output}-rejected"),
     ]
     arrive(consumer, [message(0, article_id="1")])
     jobs.pop(quarantine_first)().awaitTermination()
@@ -217,6 +238,30 @@ def test_live_trends_count_each_article_once(spark, awkward, run_roughly, output
     assert_matches_sql(trends.read(), awkward, sql.LIVE_TRENDS)
 
 
+def test_both_scoring_streams_take_a_word_list_too_long_to_inline(spark, awkward, consumer, output):
+    unused = F.translate(F.concat(F.lit("zz"), "id"), "0123456789", "abcdefghij")
+    padding = spark.range(MAX_INLINE_TERMS).select(unused.alias("term"), F.lit(1).alias("weight"))
+    scorer = WordListScorer(read_table(spark, awkward, "sentiment_terms").unionByName(padding))
+    arrive(consumer, pq.read_table(table_path(awkward, "topic_messages")))
+    refining.score_on_arrival(consumer, output, scorer).awaitTermination()
+    columns = [*MESSAGE_POSITION.names, "article_id", *SENTIMENT.names]
+    assert_matches_sql(spark.read.parquet(output).select(columns), awkward, sql.SCORED_MESSAGES)
+    trends = LiveTrends(spark, f"{output}-trends")
+    trends.start(replace(consumer, checkpoint=f"{output}-offsets"), scorer).awaitTermination()
+    assert_matches_sql(trends.read(), awkward, sql.LIVE_TRENDS)
+
+
+def test_history_never_enters_the_state_store(spark, consumer, output):
+    history = frame(spark, [delivery(url=str(number)) for number in range(100)], BRONZE)
+    same_day = {name: delivery()[name] for name in ("category", "published_at")}
+    arrive(consumer, [message(0, url="7", **same_day), message(1, url="new", **same_day)])
+    counts = ServedCounts(spark, output)
+    query = counts.start(consumer, history)
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2]
+    assert rows_of(counts.read().select("batch_urls", "stream_urls")) == [(100, 1)]
+
+
 def test_history_is_counted_once_and_as_at_the_first_start(spark, awkward, run_roughly, output):
     counts, history = ServedCounts(spark, output), read_table(spark, awkward, "bronze_articles")
     offered = iter([history, history, history.limit(0)])
@@ -255,6 +300,22 @@ def test_a_late_original_turns_an_earlier_arrival_into_a_reprint(spark, consumer
         assert values_of(alerts.read(), "source") == expected
 
 
+def test_a_batch_regroups_only_its_own_headlines_and_periods(spark, consumer, output, monkeypatch):
+    alerts, regrouped, witnesses = ReprintAlerts(spark, output), [], ReprintAlerts._witnesses
+
+    def watched(self, sightings):
+        regrouped.append(sorted(values_of(sightings, "msg_offset")))
+        return witnesses(self, sightings)
+
+    monkeypatch.setattr(ReprintAlerts, "_witnesses", watched)
+    stored = [message(day, timedelta(day), source="wire") for day in range(3)]
+    stored.append(message(3, title="Another headline", source="wire"))
+    for batch in (stored, [message(10 + day, timedelta(day), source="copier") for day in (0, 2)]):
+        arrive(consumer, batch)
+        alerts.start(consumer).awaitTermination()
+    assert regrouped[1] == [0, 2, 10, 12]
+
+
 @pytest.mark.parametrize("kind", [HeadlineStays, ReprintAlerts])
 def test_a_batch_does_not_read_what_was_stored_days_before(spark, consumer, output, kind):
     for day in (0, 2):
