@@ -27,14 +27,26 @@ def options(articles: DataFrame) -> DataFrame:
     return articles.unpivot([], list(FACETS), "filter_name", "option_value").distinct()
 
 
+def is_chosen(categories: Choices, labels: Choices, search: str | None = None) -> Column:
+    """Whether an article passes one reader's choices."""
+    chosen = _among("category", categories) & _among("sentiment_label", labels)
+    return chosen if search is None else chosen & F.lower("title").contains(F.lower(F.lit(search)))
+
+
+def showing(facts: DataFrame, chosen: Column, weight: Column | None = None) -> DataFrame:
+    """One row for "showing n of m": the facts ``shown`` and their ``total``, in a single pass."""
+    weight = F.lit(1) if weight is None else weight
+    return facts.agg(
+        F.zeroifnull(F.sum(F.when(chosen, weight))).alias("shown"),
+        F.zeroifnull(F.sum(weight)).alias("total"),
+    )
+
+
 def explore(
     facts: DataFrame, categories: Choices = None, labels: Choices = None, search: str | None = None
 ) -> DataFrame:
     """The explorer's table for one reader's choices, newest day first."""
-    chosen = _among("category", categories) & _among("sentiment_label", labels)
-    if search is not None:
-        chosen &= F.lower("title").contains(F.lower(F.lit(search)))
-    table = facts.filter(chosen).select(
+    table = facts.filter(is_chosen(categories, labels, search)).select(
         "title",
         "category",
         "sentiment_label",

@@ -6,13 +6,14 @@ Counts are counts of facts: an article counts once for each category that its so
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.dashboard import explorer, panels
+from presslake.dashboard import explorer, panels, serving
 from presslake.dashboard.explorer import Choices
 from presslake.dashboard.search import ranked_search
-from presslake.functions.sentiment import NEUTRAL, POSITIVE
+from presslake.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
 from presslake.sources.tables import read_table
 from presslake.warehouse import models
-from presslake.warehouse.queries import read_staged, read_usable
+from presslake.warehouse.build import build_models
+from presslake.warehouse.queries import new_warehouse, read_staged, read_usable
 from presslake.warehouse.tallies import daily_trends, fact_tallies
 
 
@@ -57,8 +58,22 @@ def article_explorer(
 ) -> DataFrame:
     """The facts in the chosen categories and labels, newest first."""
     staged = read_staged(spark, sf_dir)
-    facts = models.fact_articles(staged, models.dim_sources(staged))
-    return explorer.explore(facts, categories, labels)
+    # Spark moves no filter below a salted join, so the articles are chosen before it.
+    chosen = staged.filter(explorer.is_chosen(categories, labels))
+    return explorer.explore(models.fact_articles(chosen, models.dim_sources(staged)))
+
+
+def dashboard_visit(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    categories: Choices = ("business", "science", None),
+    labels: Choices = (NEGATIVE, NEUTRAL),
+) -> DataFrame:
+    """Build the marts, and answer one reader's visit from them alone: every number on the page."""
+    store = new_warehouse(read_table(spark, sf_dir, "scored_articles"))
+    build_models(store)
+    return serving.page_figures(serving.dashboard_panels(store, categories, labels))
 
 
 def explorer_shown_of_total(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Reading the marts from the store that serves the dashboard."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from presslake.dashboard import explorer, panels
+from presslake.dashboard.explorer import Choices
 from presslake.operators.counting import union_all
 from presslake.sources.scratch import checkpoint
 from presslake.sources.stores import Store, TableName
@@ -18,6 +21,8 @@ MEASURES = {
     DIM_SOURCES: "total_articles",
 }
 
+_FIGURE_TYPES = {"item": "string", "category": "string", "publish_date": "date", "figure": "double"}
+
 # A cast alone would also take "NaN", "1d" and "0x1p3".
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
@@ -46,8 +51,13 @@ def conversion_report(store: Store) -> DataFrame:
     )
 
 
-def dashboard_panels(store: Store) -> dict[str, DataFrame]:
-    """Every fixed panel of the dashboard by name, from a single scan of the fact table."""
+def dashboard_panels(
+    store: Store, categories: Choices = None, labels: Choices = None
+) -> dict[str, DataFrame]:
+    """Every panel of one reader's visit by name. The choices affect only the explorer.
+
+    All figures come from a single scan of the fact table, and the explorer's table from another.
+    """
     facts = read_mart(store, FACT_ARTICLES)
     tallies = checkpoint(tally(facts, "source_name", "category", "sentiment_label"))
     return {
@@ -57,4 +67,36 @@ def dashboard_panels(store: Store) -> dict[str, DataFrame]:
         "trend_series": panels.trend_series(read_mart(store, DAILY_TRENDS)),
         "top_sources": panels.top_sources(read_mart(store, DIM_SOURCES)),
         "explorer_options": explorer.options(tallies),
+        "explorer_showing": explorer.showing(
+            tallies, explorer.is_chosen(categories, labels), F.col("article_count")
+        ),
+        "explorer_table": explorer.explore(facts, categories, labels),
     }
+
+
+def page_figures(page: Mapping[str, DataFrame]) -> DataFrame:
+    """Every number on a page of ``dashboard_panels``, one per row."""
+
+    def figures(panel: str, rows: DataFrame, **columns: str) -> DataFrame:
+        typed = (
+            (F.col(columns[name]) if name in columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in _FIGURE_TYPES.items()
+        )
+        return rows.select(F.lit(panel).alias("panel"), *typed)
+
+    def one_per_column(panel: str, row: DataFrame) -> DataFrame:
+        return figures(panel, row.unpivot([], None, "name", "value"), item="name", figure="value")
+
+    sentiments, categories = page["sentiment_distribution"], page["category_distribution"]
+    day = dict(category="category", publish_date="publish_date")
+    entry = dict(category="category", item="source_name")
+    return union_all(
+        [
+            one_per_column("kpi", page["kpis"]),
+            figures("sentiment", sentiments, item="sentiment", figure="article_count"),
+            figures("category", categories, category="category", figure="article_count"),
+            figures("trend", page["trend_series"], **day, figure="avg_sentiment_score"),
+            figures("source", page["top_sources"], **entry, figure="total_articles"),
+            one_per_column("explorer", page["explorer_showing"]),
+        ]
+    )

@@ -89,3 +89,26 @@ MOST_RELEVANT_ARTICLES = f"""
     FROM matches
     WINDOW best AS (PARTITION BY filter_id ORDER BY round(relevance, 6) DESC, article_id)
     QUALIFY rank_no <= 10"""
+
+_VISITORS_CHOICE = """
+    (category IN ('business', 'science') OR category IS NULL)
+    AND sentiment_label IN ('NEGATIVE', 'NEUTRAL')"""
+
+PAGE_FIGURES = f"""
+    WITH kpis AS ({HEADLINE_FIGURES}), facts AS ({ARTICLE_FACTS})
+    SELECT panel, item, category, publish_date, figure::DOUBLE AS figure FROM (
+        SELECT 'trend', NULL::VARCHAR, category, publish_date, avg_sentiment_score
+        FROM ({DAILY_TRENDS})
+        UNION ALL SELECT 'kpi', 'total_articles', NULL, NULL, total_articles FROM kpis
+        UNION ALL SELECT 'kpi', 'category_count', NULL, NULL, category_count FROM kpis
+        UNION ALL SELECT 'kpi', 'source_count', NULL, NULL, source_count FROM kpis
+        UNION ALL SELECT 'kpi', 'avg_sentiment', NULL, NULL, avg_sentiment FROM kpis
+        UNION ALL SELECT 'sentiment', sentiment, NULL, NULL, article_count
+                  FROM ({SENTIMENT_DISTRIBUTION})
+        UNION ALL SELECT 'category', NULL, category, NULL, article_count
+                  FROM ({CATEGORY_DISTRIBUTION})
+        UNION ALL SELECT 'source', source_name, category, NULL, total_articles FROM ({TOP_SOURCES})
+        UNION ALL SELECT 'explorer', 'total', NULL, NULL, count(*) FROM facts
+        UNION ALL SELECT 'explorer', 'shown', NULL, NULL, count(*) FROM facts
+                  WHERE {_VISITORS_CHOICE}
+    ) AS page (panel, item, category, publish_date, figure)"""

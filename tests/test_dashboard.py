@@ -6,9 +6,9 @@ from presslake.dashboard import explorer, serving, sql
 from presslake.sources.stores import FolderStore
 from presslake.sources.tables import read_table
 from presslake.warehouse.build import build_models
-from presslake.warehouse.names import DIM_SOURCES, FACT_ARTICLES
+from presslake.warehouse.names import DAILY_TRENDS, DIM_SOURCES, FACT_ARTICLES
 from presslake.warehouse.queries import new_warehouse
-from tests.support import assert_same_rows, frame, run_sql, values_of
+from tests.support import assert_same_rows, frame, rows_of, run_sql, values_of
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +26,12 @@ def test_panels_from_stored_marts_match_their_sql(awkward, marts):
         "trend_series": sql.TREND_SERIES,
         "top_sources": sql.TOP_SOURCES,
         "explorer_options": sql.EXPLORER_OPTIONS,
+        "explorer_showing": f"""
+            SELECT count(*), (SELECT total_articles FROM ({sql.HEADLINE_FIGURES}))
+            FROM ({sql.EXPLORER_TABLE})""",
+        "explorer_table": sql.EXPLORER_TABLE,
     }
-    panels = serving.dashboard_panels(marts)
+    panels = serving.dashboard_panels(marts, ["technology", "health"], ["POSITIVE", "NEUTRAL"])
     assert panels.keys() == statements.keys()
     for name, statement in statements.items():
         assert_same_rows(panels[name], run_sql(awkward, statement))
@@ -55,3 +59,16 @@ def test_text_that_is_no_number_becomes_null_and_its_row_stays(spark, tmp_path):
     rows = frame(spark, [(text, text) for text in cases], "text string, total_articles string")
     store.write(rows, DIM_SOURCES)
     assert dict(serving.read_mart(store, DIM_SOURCES).collect()) == cases
+
+
+def test_the_conversion_report_counts_what_was_no_number(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    texts = {FACT_ARTICLES: ["0.5", "0.25", "n/a"], DAILY_TRENDS: [None, ""], DIM_SOURCES: []}
+    for table, values in texts.items():
+        column = f"{serving.MEASURES[table]} string"
+        store.write(frame(spark, [(value,) for value in values], column), table)
+    assert rows_of(serving.conversion_report(store)) == [
+        ("agg_daily_trends", 2, 2, None),
+        ("dim_sources", 0, 0, None),
+        ("fact_articles", 3, 1, 0.75),
+    ]

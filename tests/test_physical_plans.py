@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 from presslake.dashboard import queries as dashboard
 from presslake.ingest.messages import decode_messages
 from presslake.refine.history import revision_history
-from presslake.refine.silver import clean, counted_copies, is_valid
+from presslake.refine.silver import clean, counted_copies, is_valid, run_cleaner
 from presslake.scoring.supplied import term_weight_scorer
 from presslake.scoring.verdicts import add_sentiment
-from presslake.sources.layers import GOLD_LAYER
+from presslake.sources.layers import GOLD_LAYER, Layer
 from presslake.sources.tables import read_table
 from presslake.warehouse import models
 from presslake.warehouse.queries import read_staged
-from tests.support import final_plan
+from tests.support import final_plan, settings
 
 SHUFFLE = "Exchange hashpartitioning"
 
@@ -38,6 +39,12 @@ def test_copies_are_reduced_before_their_only_shuffle(bronze):
     assert "partial_min" in before_shuffle
 
 
+def test_the_cleaner_sorts_no_aggregate(bronze, monkeypatch):
+    monkeypatch.setattr(Layer, "overwrite", write := MagicMock(return_value=0))
+    run_cleaner(bronze, "unused", date(2025, 4, 3))
+    assert "SortAggregate" not in final_plan(write.call_args.args[0])
+
+
 def test_both_sides_of_the_history_join_share_one_scan(bronze):
     assert final_plan(revision_history(bronze)).count("FileScan") == 1
 
@@ -82,6 +89,20 @@ def test_facts_are_salted_once_the_dimension_is_not_small(spark, awkward):
     assert re.search(r"SortMergeJoin \[source#\d+, _lane", plan)
 
 
+def test_the_lookup_of_the_facts_has_one_row_per_source(spark, awkward, monkeypatch):
+    staged, join = read_staged(spark, awkward), MagicMock(wraps=models.join_lookup)
+    monkeypatch.setattr(models, "join_lookup", join)
+    models.fact_articles(staged, models.dim_sources(staged))
+    assert join.call_args.args[1].count() == staged.select("source").distinct().count()
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_explorers_choices_reach_the_scan_below_a_salted_join(spark, awkward):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(dashboard.article_explorer(spark, awkward))
+    assert re.search(r"PushedFilters: .*In\(category.*In\(sentiment_label", plan)
+
+
 @pytest.mark.parametrize("query", [dashboard.explorer_search, dashboard.explorer_shown_of_total])
 def test_saved_filters_meet_articles_in_an_equi_join(spark, awkward, query):
     assert not re.search("NestedLoop|Cartesian", final_plan(query(spark, awkward)))
