@@ -9,7 +9,7 @@ import inspect
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from typing import Any, get_args
 
@@ -31,21 +31,23 @@ Options = dict[str, Any]
 HELP = {
     "archive": "folder of the archive by url",
     "bronze": "folder of the bronze layer",
-    "categories": "categories to show; default: all",
+    "categories": "categories to show, with commas; (none) stands for null; default: all",
     "category": "the category, as written in gold",
+    "corrections": "Parquet file or folder of corrected message values",
+    "cut_off": "UTC time, such as 2025-03-17T00:00; what was loaded since then stays",
     "file_bytes": "bytes of text per file, before compression",
     "gold": "folder of the gold layer",
     "keys": "the table's key columns, separated by commas",
     "kind": "which kind of live table it is",
-    "labels": "sentiment labels to show; default: all",
+    "labels": "sentiment labels to show, with commas; (none) stands for null; default: all",
     "lake": "folder that holds bronze, silver, gold and control",
     "memory_days": "for how long an id is remembered",
     "mode": "overwrite, append or error",
     "model": "new folder for the trained model",
     "name": "what to run",
+    "outlet": "the source to erase, in any case",
     "output": "folder for the result",
-    "quarantine": "folder for unusable messages; default: none, they go to bronze",
-    "replica": "folder of the replica's table",
+    "quarantine": "folder of the unusable messages",
     "responses": "Parquet file or folder of polled responses",
     "retry_seconds": "wait before a failed step is tried again",
     "run_date": "YYYY-MM-DD; default: today in UTC",
@@ -100,7 +102,7 @@ def _declare_plain(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     default = "" if required or parameter.default is None else "; default: %(default)s"
     parser.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        type=date.fromisoformat if kind is date else kind,
+        type=kind.fromisoformat if kind in (date, datetime) else kind,
         required=required,
         default=None if required else parameter.default,
         help=HELP[parameter.name] + default,

@@ -1,6 +1,6 @@
 """Subcommands for the batch jobs. A run date that is left out is today's date in UTC."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -9,21 +9,23 @@ from presslake.ingest.feed import read_responses
 from presslake.learning.sentiment import train_sentiment_model
 from presslake.plans.daily import Site, refresh
 from presslake.plans.end_to_end import run_pipeline
+from presslake.plans.erasure import erase_outlet
 from presslake.plans.steps import RETRY_DELAY
-from presslake.refine import compaction
+from presslake.refine import compaction, retention
 from presslake.refine.archive import UrlArchive
 from presslake.refine.compaction import read_bronze
 from presslake.refine.gold import rescore_category, run_enricher
 from presslake.refine.history import store_revision_history
 from presslake.refine.merged_silver import MergedSilver, read_silver
 from presslake.refine.silver import run_cleaner, utc_today
+from presslake.schemas import CORRECTION
 from presslake.scoring.reuse import VerdictStore
 from presslake.scoring.verdicts import Scorer
 from presslake.sources.files import require_apart
-from presslake.sources.keyed_table import KeyedTable
 from presslake.sources.layers import GOLD_LAYER
 from presslake.sources.stores import Store, TableName
 from presslake.sources.topics import Topic
+from presslake.streaming import quarantine as quarantined
 from presslake.warehouse import build as marts
 from presslake.warehouse import replica as replication
 from presslake.warehouse.loader import load_gold
@@ -107,16 +109,16 @@ def load(spark: SparkSession, gold: str, warehouse: Store, mode: str = "overwrit
 
 
 def merge_summary(spark: SparkSession, gold: str, sums: str, warehouse: Store) -> None:
-    """Refresh the daily summary from the new runs of a gold layer that only ever grows."""
+    """Refresh the daily summary from the new files of gold, or from all if it was rebuilt."""
     summary = DailySummary(spark, sums)
-    summary.merge(GOLD_LAYER.read(spark, gold))
+    summary.merge(gold)
     warehouse.write(summary.read().drop("merge_action", "added_count"), DAILY_SENTIMENT)
 
 
 def merge_trends(spark: SparkSession, gold: str, sums: str, warehouse: Store) -> None:
-    """Refresh the daily trends from the new runs of a gold layer that only ever grows."""
+    """Refresh the daily trends from the new files of gold, or from all if it was rebuilt."""
     trends = RunningTrends(spark, sums)
-    trends.merge(GOLD_LAYER.read(spark, gold))
+    trends.merge(gold)
     warehouse.write(trends.read(), DAILY_TRENDS)
 
 
@@ -144,13 +146,29 @@ def sync(
 def sync_changes(
     spark: SparkSession,
     warehouse: Store,
-    replica: str,
+    replica: Store,
     table: str = RAW_GOLD_NAME,
     keys: str = "article_id",
 ) -> None:
-    """Send only the changed rows of one warehouse table to a replica folder."""
-    wanted = warehouse.read(TableName.parse(table))
-    replication.sync_changes(wanted, KeyedTable(spark, replica, wanted.schema, keys.split(",")))
+    """Send only the changed rows of one warehouse table to a replica that `sync` has filled."""
+    replication.sync_changes(warehouse, replica, TableName.parse(table), keys.split(","))
+
+
+def replay(spark: SparkSession, corrections: str, bronze: str, quarantine: str) -> None:
+    """Move corrected messages from the quarantine to bronze. Stop the consumer first."""
+    quarantined.replay(spark.read.schema(CORRECTION).parquet(corrections), bronze, quarantine)
+
+
+def expire(spark: SparkSession, bronze: str, cut_off: datetime) -> None:
+    """Delete old deliveries that a later copy supersedes. Stop the consumer first."""
+    retention.expire(spark, bronze, cut_off)
+
+
+def erase(spark: SparkSession, lake: str, warehouse: Store, replica: Store, outlet: str) -> None:
+    """Erase an outlet from every layer, the warehouse and the replica. Stop the consumer first."""
+    report = erase_outlet(spark, Site.under(lake, warehouse, replica), outlet)
+    replication.sync_tables(warehouse, replica)
+    report.groupBy("layer").sum().toDF(*report.drop("category").columns).show()
 
 
 def daily(
@@ -201,6 +219,9 @@ COMMANDS = (
     score_new_texts,
     update_archive,
     sync_changes,
+    replay,
+    expire,
+    erase,
     revisions,
     compact,
     train,

@@ -10,10 +10,13 @@ from presslake.dashboard import explorer
 from presslake.dashboard.serving import dashboard_panels, read_mart
 from presslake.sources.files import child
 from presslake.sources.stores import Store
+from presslake.warehouse import build as marts
 from presslake.warehouse.names import FACT_ARTICLES
 
 Choice = TypeVar("Choice")
 
+NULL_CHOICE = "(none)"
+
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
     """Run a named query over a folder of input tables. An unknown name lists the known ones."""
@@ -26,9 +29,15 @@ def report(spark: SparkSession, name: str, source: str, output: str | None = Non
     _deliver(compute(read(spark, source)), output)
 
 
-def dashboard(spark: SparkSession, replica: Store, output: str | None = None) -> None:
-    """Compute every panel of the dashboard from the marts in the replica."""
-    for name, panel in dashboard_panels(replica).items():
+def dashboard(
+    spark: SparkSession,
+    replica: Store,
+    categories: str | None = None,
+    labels: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Compute every panel of one visit to the dashboard from the marts in the replica."""
+    for name, panel in dashboard_panels(replica, _choices(categories), _choices(labels)).items():
         print(name)
         _deliver(panel, output and child(output, name))
 
@@ -41,9 +50,16 @@ def explore(
     search: str | None = None,
     output: str | None = None,
 ) -> None:
-    """List the replica's articles in some categories and labels, each separated by commas."""
-    choices = (None if listed is None else listed.split(",") for listed in (categories, labels))
-    _deliver(explorer.explore(read_mart(replica, FACT_ARTICLES), *choices, search), output)
+    """List the replica's articles in some categories and labels, and count them."""
+    facts, choices = read_mart(replica, FACT_ARTICLES), (_choices(categories), _choices(labels))
+    _deliver(explorer.explore(facts, *choices, search), output)
+    shown, total = explorer.showing(facts, explorer.is_chosen(*choices, search)).first()
+    print(f"Showing {shown} of {total} articles")
+
+
+def backlog(spark: SparkSession, warehouse: Store, output: str | None = None) -> None:
+    """Count the rows that the staging view shows and the marts still lack."""
+    _deliver(marts.backlog(warehouse), output)
 
 
 def live(spark: SparkSession, kind: str, table: str, output: str | None = None) -> None:
@@ -51,6 +67,12 @@ def live(spark: SparkSession, kind: str, table: str, output: str | None = None)
     _deliver(_chosen(LIVE_TABLES, kind)(spark, table).read(), output)
 
 
+def _choices(listed: str | None) -> explorer.Choices:
+    if listed is None:
+        return None
+    return [None if choice == NULL_CHOICE else choice for choice in listed.split(",") if listed]
+
+
 def _chosen(choices: Mapping[str, Choice], name: str) -> Choice:
     if name not in choices:
         raise SystemExit(f"{name!r} is not one of: {', '.join(sorted(choices))}")
@@ -64,4 +86,4 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=60)
 
 
-COMMANDS = (query, report, dashboard, explore, live)
+COMMANDS = (query, report, dashboard, explore, backlog, live)

@@ -11,6 +11,7 @@ from presslake.sources.layers import GOLD_LAYER
 from presslake.streaming import landing, refining
 from presslake.streaming.consumer import Consumer
 from presslake.streaming.counts import IngestRates, LiveTrends, ServedCounts
+from presslake.streaming.quarantine import land_with_quarantine
 from presslake.streaming.reprints import ReprintAlerts
 from presslake.streaming.stays import HeadlineStays
 from presslake.warehouse.models import usable_articles
@@ -21,7 +22,7 @@ def consume(
 ) -> None:
     """Append the topic's messages to bronze; with a quarantine, only the usable ones."""
     if quarantine:
-        landing.land_with_quarantine(consumer, bronze, quarantine).awaitTermination()
+        land_with_quarantine(consumer, bronze, quarantine).awaitTermination()
     else:
         landing.land_in_bronze(consumer, bronze).awaitTermination()
 

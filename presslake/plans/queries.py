@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslake.functions.text import empty_to_null
 from presslake.ingest.queries import read_polled
 from presslake.plans.daily import Site, refresh
 from presslake.plans.end_to_end import run_pipeline
+from presslake.plans.erasure import busiest_outlet, erase_outlet
 from presslake.refine.queries import RUN_DATE
+from presslake.refine.silver import clean
 from presslake.scoring.word_list import WordListScorer
-from presslake.sources.layers import BRONZE_LAYER
+from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER, SILVER_LAYER
 from presslake.sources.scratch import new_folder
 from presslake.sources.stores import FolderStore, Store
 from presslake.sources.tables import read_table
 from presslake.sources.topics import FolderTopic
 from presslake.warehouse.build import build_models
-from presslake.warehouse.names import DAILY_TRENDS
+from presslake.warehouse.names import DAILY_TRENDS, RAW_GOLD
 from presslake.warehouse.queries import new_warehouse
 
 
@@ -35,6 +38,19 @@ def feed_to_daily_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     return site.replica.read(DAILY_TRENDS)
 
 
+def erase_source(spark: SparkSession, sf_dir: str, *, outlet: str | None = None) -> DataFrame:
+    """Fill every layer and mart, erase an outlet, by default the busiest, and report what went."""
+    site = _new_site(FolderStore(spark, new_folder(spark, "warehouse")))
+    bronze = read_table(spark, sf_dir, "bronze_articles")
+    gold = read_table(spark, sf_dir, "scored_articles")
+    BRONZE_LAYER.append(bronze, site.bronze)
+    SILVER_LAYER.overwrite(clean(bronze, RUN_DATE), site.silver)
+    GOLD_LAYER.overwrite(gold, site.gold)
+    site.warehouse.write(gold.withColumn("category", empty_to_null("category")), RAW_GOLD)
+    build_models(site.warehouse)
+    return erase_outlet(spark, site, outlet or busiest_outlet(bronze) or "")
+
+
 def _new_site(warehouse: Store) -> Site:
     spark = warehouse.spark
     replica = FolderStore(spark, new_folder(spark, "replica"))

@@ -1,9 +1,10 @@
 """What the chained runs return, as DuckDB SQL."""
 
+from presslake.functions.sql import tidy
 from presslake.ingest.sql import PUBLISHED_MESSAGES
 from presslake.refine.sql import SILVER_ARTICLES, cleaned
 from presslake.scoring.sql import word_list_scored
-from presslake.warehouse.sql import SYNCED_TABLE_SIZES, trends
+from presslake.warehouse.sql import SYNCED_TABLE_SIZES, facts, sources, trends
 
 DAILY_JOURNAL = f"""
     SELECT 1 AS step_no, 'clean_bronze_to_silver' AS step,
@@ -16,3 +17,39 @@ DAILY_JOURNAL = f"""
     FROM ({SYNCED_TABLE_SIZES})"""
 
 TRENDS_FROM_FEED = trends(word_list_scored(cleaned(PUBLISHED_MESSAGES)))
+
+
+def _remaining(layer: str) -> str:
+    return f"""
+    SELECT * FROM {layer} WHERE NOT coalesce(
+        if({tidy("source")} <> '', {tidy("source")} IN (FROM outlet), url IN (FROM urls)), false)"""
+
+
+def _erased(layer: str, before: str, after: str, changed: str = "false") -> str:
+    return f"""
+    SELECT '{layer}' AS layer, category, count(*) FILTER (side = 'before') AS rows_before,
+           rows_before - count(*) FILTER (side = 'after') AS rows_removed,
+           count(*) FILTER (side = 'changed') AS rows_changed,
+           count(*) FILTER (side = 'after') AS rows_after
+    FROM (SELECT category, 'before' AS side FROM ({before})
+          UNION ALL SELECT category, 'after' FROM ({after})
+          UNION ALL SELECT category, 'changed' FROM (({after}) EXCEPT ({before})) WHERE {changed})
+    GROUP BY category"""
+
+
+ERASED_ROWS = f"""
+    WITH bronze AS (SELECT * REPLACE (nullif(category, '') AS category) FROM bronze_articles),
+    silver AS ({SILVER_ARTICLES}),
+    gold AS (SELECT * REPLACE (nullif(category, '') AS category) FROM scored_articles),
+    outlet AS (SELECT {tidy("source")} AS name FROM bronze WHERE name <> ''
+               GROUP BY name ORDER BY count(*) DESC, name LIMIT 1),
+    urls AS (SELECT url FROM (SELECT source, url FROM bronze UNION SELECT source, url FROM gold)
+             WHERE url <> '' AND {tidy("source")} IN (FROM outlet)),
+    kept AS ({_remaining("gold")})
+    {_erased("bronze", "FROM bronze", _remaining("bronze"))}
+    UNION ALL {_erased("silver", "FROM silver", _remaining("silver"))}
+    UNION ALL {_erased("gold", "FROM gold", "FROM kept")}
+    UNION ALL {_erased("raw_gold_articles", "FROM gold", "FROM kept")}
+    UNION ALL {_erased("fact_articles", facts("FROM gold"), facts("FROM kept"))}
+    UNION ALL {_erased("dim_sources", sources("FROM gold"), sources("FROM kept"), "true")}
+    UNION ALL {_erased("agg_daily_trends", trends("FROM gold"), trends("FROM kept"), "true")}"""

@@ -1,9 +1,11 @@
 """The command line, job by job, as an operator would run it."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from presslake import cli
 from presslake.cli import batch, reports, streams
@@ -13,17 +15,24 @@ from presslake.monitoring.sql import FEED_OUTAGES, OFFSET_GAPS, UNSTABLE_IDS
 from presslake.plans.sql import TRENDS_FROM_FEED
 from presslake.refine.merged_silver import read_silver
 from presslake.refine.sql import GOLD_ARTICLES, SILVER_ARTICLES
-from presslake.schemas import GOLD
+from presslake.schemas import BRONZE, GOLD
 from presslake.scoring.sql import LABEL_DISTRIBUTION
 from presslake.session import RUNTIME_DEFAULTS
-from presslake.sources.keyed_table import KeyedTable
 from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
 from presslake.sources.stores import FolderStore
 from presslake.sources.tables import read_table, table_path
 from presslake.streaming import sql as streaming_sql
 from presslake.warehouse import sql as warehouse_sql
 from presslake.warehouse.names import DAILY_SENTIMENT, DAILY_TRENDS, RAW_GOLD, TEST_FAILURES
-from tests.support import article, assert_matches_sql, assert_same_rows, frame, settings, values_of
+from tests.support import (
+    article,
+    assert_matches_sql,
+    assert_same_rows,
+    delivery,
+    frame,
+    settings,
+    values_of,
+)
 
 WHOLE_TOPIC = "--topic @topic_messages --checkpoint ~/offsets --start earliest --drain"
 WORD_LIST = "--word-list @sentiment_terms"
@@ -185,11 +194,41 @@ def test_a_users_model_need_not_be_installed_on_the_executors(spark, run, tmp_pa
     assert GOLD_LAYER.read(spark, f"{tmp_path}/gold").first().sentiment_label == "NEGATIVE"
 
 
-def test_changes_are_synced_to_a_replica_folder(spark, run, tmp_path):
-    gold = frame(spark, [article()], GOLD)
-    FolderStore(spark, str(tmp_path)).write(gold, RAW_GOLD)
-    run("sync-changes --warehouse ~ --replica ~/replica")
-    assert_same_rows(KeyedTable(spark, f"{tmp_path}/replica", GOLD, ["article_id"]).read(), gold)
+def test_changes_are_synced_to_the_replica_that_the_dashboard_reads(spark, run, tmp_path):
+    warehouse, gold = FolderStore(spark, f"{tmp_path}/warehouse"), frame(spark, [article()], GOLD)
+    for command in (f"sync --tables {RAW_GOLD}", "sync-changes"):
+        warehouse.write(gold.withColumn("article_id", F.lit(command)), RAW_GOLD, "append")
+        run(f"{command} --warehouse ~/warehouse --replica ~/replica")
+    served = FolderStore(spark, f"{tmp_path}/replica").read(RAW_GOLD)
+    assert_same_rows(served, warehouse.read(RAW_GOLD))
+
+
+def test_an_article_that_is_cleaned_on_two_days_is_summed_once(spark, run, tmp_path):
+    BRONZE_LAYER.append(frame(spark, [delivery()], BRONZE), f"{tmp_path}/bronze")
+    for day in ("2025-04-03", "2025-04-04"):
+        run(f"clean --bronze ~/bronze --silver ~/silver --run-date {day}")
+        run(f"enrich --silver ~/silver --gold ~/gold {WORD_LIST}")
+        run("merge-summary --gold ~/gold --sums ~/sums --warehouse ~/warehouse")
+    summary = FolderStore(spark, f"{tmp_path}/warehouse").read(DAILY_SENTIMENT)
+    assert values_of(summary, "article_count") == [1]
+
+
+def test_a_site_is_mended_expired_and_rid_of_an_outlet(spark, run, tmp_path, capsys):
+    for line in (
+        f"consume {WHOLE_TOPIC} --bronze ~/bronze --quarantine ~/waiting",
+        "replay --corrections @message_corrections --bronze ~/bronze --quarantine ~/waiting",
+        "expire --bronze ~/bronze --cut-off 2100-01-01",
+        "clean --bronze ~/bronze --silver ~/silver",
+    ):
+        assert run(line) == 0, line
+    rows = [article(), article(source="other"), article(source="third", category=None)]
+    GOLD_LAYER.append(frame(spark, rows, GOLD), f"{tmp_path}/gold")
+    run("load --gold ~/gold --warehouse ~/warehouse")
+    run("erase --lake ~ --warehouse ~/warehouse --replica ~/replica --outlet WIRE")
+    run("backlog --warehouse ~/warehouse")
+    run("explore --replica ~/replica --categories science,(none)")
+    run("explore --replica ~/replica --labels=")
+    assert re.findall(r"Showing (\d+ of \d+)", capsys.readouterr().out) == ["1 of 2", "0 of 2"]
 
 
 def test_a_query_is_run_by_name(spark, run, awkward, tmp_path):

@@ -35,6 +35,7 @@ STATEMENTS = {
     refine.revision_tone_changes: refine_sql.TONE_CHANGES,
     refine.recover_published_times: refine_sql.RECOVERED_TIMES,
     refine.compact_bronze: refine_sql.COMPACTED_FOLDERS,
+    refine.expire_bronze: refine_sql.RETAINED_BRONZE,
     scoring.score_new_descriptions_only: scoring_sql.VERDICTS_PER_TEXT,
     scoring.score_with_supplied_model: scoring_sql.TERM_WEIGHT_VERDICTS,
     scoring.gold_label_distribution: scoring_sql.LABEL_DISTRIBUTION,
@@ -44,6 +45,7 @@ STATEMENTS = {
     warehouse.merge_late_daily_sentiment: warehouse_sql.MERGED_DAILY_SENTIMENT,
     warehouse.merge_daily_trends: warehouse_sql.DAILY_TRENDS,
     warehouse.build_marts: warehouse_sql.MODEL_SIZES,
+    warehouse.staging_view_backlog: warehouse_sql.STAGING_BACKLOG,
     warehouse.sync_warehouse_to_replica: warehouse_sql.SYNCED_TABLE_SIZES,
     warehouse.stg_articles: warehouse_sql.STAGED_ARTICLES,
     warehouse.dim_sources: warehouse_sql.SOURCE_DIMENSION,
@@ -53,6 +55,7 @@ STATEMENTS = {
     warehouse.trend_fanout_audit: warehouse_sql.FANOUT_AUDIT,
     warehouse.validate_staging_articles: warehouse_sql.STAGING_TEST_RESULTS,
     warehouse.staging_test_failures: warehouse_sql.STAGING_FAILURES,
+    dashboard.dashboard_visit: dashboard_sql.PAGE_FIGURES,
     dashboard.dashboard_kpis: dashboard_sql.HEADLINE_FIGURES,
     dashboard.sentiment_distribution: dashboard_sql.SENTIMENT_DISTRIBUTION,
     dashboard.category_distribution: dashboard_sql.CATEGORY_DISTRIBUTION,
@@ -90,8 +93,10 @@ STATEMENTS = {
     insights.story_groups: insights_sql.STORY_GROUPS,
     plans.daily_refresh: plans_sql.DAILY_JOURNAL,
     plans.feed_to_daily_trends: plans_sql.TRENDS_FROM_FEED,
+    plans.erase_source: plans_sql.ERASED_ROWS,
     streaming.stream_from_latest_offsets: streaming_sql.CONSUMED_OFFSETS,
     streaming.stream_quarantine_messages: streaming_sql.QUARANTINED_MESSAGES,
+    streaming.replay_quarantine: streaming_sql.MESSAGE_OUTCOMES,
     streaming.stream_upsert_silver: streaming_sql.STREAMED_SILVER,
     streaming.stream_score_articles: streaming_sql.SCORED_MESSAGES,
     streaming.stream_source_lookup: streaming_sql.TAGGED_MESSAGES,
@@ -106,6 +111,7 @@ WITH_LOOKUPS = [
     refine.compact_bronze,
     warehouse.fact_articles,
     warehouse.fact_articles_by_source,
+    dashboard.article_explorer,
     dashboard.explorer_shown_of_total,
     dashboard.explorer_search,
     dashboard.ranked_article_search,
