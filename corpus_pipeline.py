@@ -1,8 +1,8 @@
 """From raw documents to token ids: clean, deduplicate, decontaminate and encode.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns that they were given. How a stage treats nulls, ties and repeated rows is stated
-by the operator that it calls.
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
+last return the columns that they were given. How a stage treats nulls, ties and repeated rows is
+stated by the operator that it calls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from presslake.sources.scratch import scratch_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that fail a rule, and the documents that are rejected, such as null texts."""
+    """Remove the lines that fail a rule, and the rejected documents, such as null texts."""
     return _recounted(keep_quality(docs))
 
 

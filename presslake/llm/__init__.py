@@ -1 +1 @@
-"""Operators that turn raw documents, web pages and conversations into language-model training data."""
+"""Turning raw documents, web pages and conversations into training data for language models."""

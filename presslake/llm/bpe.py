@@ -16,6 +16,7 @@ from presslake.llm.batches import small_slices
 from presslake.llm.bpe_codec import BpeCodec
 from presslake.llm.documents import Documents
 from presslake.llm.pieces import TOKENIZER_SLICE_BYTES, PieceCache, share_tokenizer
+from presslake.llm.workers import map_batches
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, decode_again: bool = False) -> DataFrame:
@@ -34,7 +35,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode_again: bool = False
             yield pa.record_batch(columns)
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode_again else "")
-    return Documents(docs).rows.select("doc_id", "text").mapInArrow(encode, schema)
+    return map_batches(Documents(docs).rows.select("doc_id", "text"), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -47,7 +48,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])})
 
     typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return typed.mapInArrow(decode, "doc_id long, text string")
+    return map_batches(typed, decode, "doc_id long, text string")
 
 
 @lru_cache(maxsize=1)

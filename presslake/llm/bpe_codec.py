@@ -153,8 +153,8 @@ def _require_supported(config: dict) -> None:
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(config["pre_tokenizer"]):
         raise ValueError("the tokenizer is not a byte-level BPE model")
     suffix = model.get("end_of_word_suffix") or ""
-    unsupported = {
-        **{key: model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")},
+    options = "dropout", "continuing_subword_prefix", "ignore_merges"
+    unsupported = {option: model.get(option) for option in options} | {
         "missing bytes": any(
             letter + end not in model["vocab"] for letter in _BYTE_OF for end in ("", suffix)
         ),

@@ -195,7 +195,8 @@ def canonical_turns_of_json(records: DataFrame, layouts: Sequence[Layout] = LAYO
 
 def _turn(role: Column, text: Column, number: Column | None = None) -> Column:
     number = F.lit(None).cast("long") if number is None else number
-    return F.struct(number.alias("turn"), or_empty(role).alias("role"), or_empty(text).alias("text"))
+    role, text = or_empty(role), or_empty(text)
+    return F.struct(number.alias("turn"), role.alias("role"), text.alias("text"))
 
 
 def _one_row_per_turn(conversations: DataFrame) -> DataFrame:

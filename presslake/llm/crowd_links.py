@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.llm.shingles import linked_roots
+from presslake.llm.workers import ship_package
 from presslake.operators.joins import join_lookup
 from presslake.sources.scratch import scratch_table
 
@@ -125,6 +126,7 @@ def _link(members: DataFrame, keys: list[str], threshold: Fraction) -> DataFrame
         roots = linked_roots(pc.list_flatten(block["shingles"]).to_numpy(), sizes, threshold)
         return block.select(["hub", "node"]).append_column("neighbour", block["node"].take(roots))
 
+    ship_package(members.sparkSession)
     return (
         members.select("hub", *keys, "node", "shingles")
         .groupBy("hub", *keys)

@@ -15,7 +15,7 @@ from presslake.llm.documents import Documents, join_findings
 from presslake.llm.expressions import indexes, let
 from presslake.llm.spaced_seeds import OverlapRule, SeedFilter, seeded_excerpts
 from presslake.operators.joins import join_lookup
-from presslake.sources.scratch import scratch_table
+from presslake.sources.scratch import checkpoint, scratch_table, temporary_tables
 
 
 def find_contamination(
@@ -74,6 +74,11 @@ def benchmark_overlaps(
 
 
 def _overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    with temporary_tables(rows.sparkSession):
+        return checkpoint(_find_overlaps(rows, benchmark, rule))
+
+
+def _find_overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     item_rows = Documents(benchmark.select(F.col("item_id").alias("doc_id"), "text")).rows
     items = scratch_table(seeded_excerpts(item_rows, rule), "item-excerpts")
     item_seeds = _seeds(items).toDF("item_excerpt", "seed", "item_place")
@@ -89,7 +94,8 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         F.col("start").alias("item_start"),
         F.col("words").alias("item_hashes"),
     )
-    aligned = join_lookup(alignments.join(excerpts, "excerpt"), item_sides, ["item_excerpt"], "inner")
+    own_sides = alignments.join(excerpts, "excerpt")
+    aligned = join_lookup(own_sides, item_sides, ["item_excerpt"], "inner")
 
     word = F.col("start") + F.col("shift") + F.col("matched")
     return (

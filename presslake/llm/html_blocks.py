@@ -34,8 +34,9 @@ ENDED_BY = {
 BESIDE_NAMES = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising aside breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies dialog disqus footer menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
+    "widget".split()
 )
 FRAME_NAMES = frozenset("banner form header masthead toolbar topbar".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
@@ -106,7 +107,8 @@ class _BlockReader(HTMLParser):
         elif tag in BLOCK_TAGS:
             self.end_block()
             self._close("p")
-            while (innermost := self._open[self._open[-1].block_depth].tag) in ENDED_BY.get(tag, ()):
+            ended = ENDED_BY.get(tag, ())
+            while (innermost := self._open[self._open[-1].block_depth].tag) in ended:
                 self._close(innermost)
         elif tag == "a":
             self.handle_endtag("a")

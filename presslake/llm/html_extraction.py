@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from presslake.llm.batches import small_slices
 from presslake.llm.html_blocks import HEADING_TAGS, Block, Zone, page_blocks
 from presslake.llm.min_cut import source_side
+from presslake.llm.workers import map_batches
 
 # Where training starts: the weights of a constant, the logarithm of a block's length, its share of
 # link text, ending as a sentence, being a heading, being a paragraph, and its parent's share of the
@@ -68,7 +69,7 @@ def train_block_classifier(
         pages.select(F.col("html").cast("string"))
         .filter(chosen)
         .distinct()
-        .mapInArrow(label, "example array<double>")
+        .transform(map_batches, label, "example array<double>")
         .orderBy(F.xxhash64("example"))
         .limit(max_blocks)
         .collect()
@@ -95,7 +96,7 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier | None = Non
     typed = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
     )
-    extracted = typed.mapInArrow(extract, "page_id long, url string, text string")
+    extracted = map_batches(typed, extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -10,7 +10,7 @@ LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class LicenseTemplate:
-    """The usual wording of a notice. Key phrases stand in braces, and a match must have them all."""
+    """The usual wording of a notice. Key phrases stand in braces, and a match needs them all."""
 
     label: str
     notice: str

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from presslake.llm.documents import Documents, join_findings, row_key
 from presslake.llm.expressions import WHITE_SPACE, ascii_lower, indexes, let, or_empty, with_fields
 from presslake.operators.joins import join_lookup
-from presslake.sources.scratch import scratch_table
+from presslake.sources.scratch import scratch_table, temporary_tables
 
 
 def dedup_lines(docs: DataFrame, min_documents: int = 2, min_chars: int = 10) -> DataFrame:
@@ -36,8 +36,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
 
 
 def _dedup(rows: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
-    lines = scratch_table(_hashed_lines(rows, min_chars), "lines")
-    marked = join_findings(rows, _dropped_positions(lines, min_documents))
+    with temporary_tables(rows.sparkSession):
+        lines = scratch_table(_hashed_lines(rows, min_chars), "lines")
+        marked = join_findings(rows, _dropped_positions(lines, min_documents))
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     return with_fields(marked, let(_lines(), lambda split: _reassemble(split, dropped)))
 

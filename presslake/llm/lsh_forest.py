@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.llm.batches import list_array, scramble
+from presslake.llm.workers import map_batches
 from presslake.operators.joins import join_lookup
 from presslake.sources.scratch import scratch_table
 
@@ -76,12 +77,13 @@ class LshForest:
 
     def _regions(self, nodes: DataFrame) -> DataFrame:
         """Ranges of (label, node) go to the tasks, so even one huge leaf is spread over many."""
-        return (
+        in_order = (
             nodes.select(F.explode("labels").alias("label"), "node", "n_shingles")
             .repartitionByRange("label", "node")
             .sortWithinPartitions("label", "node")
-            .mapInArrow(self._meetings, "region binary, depth int, node binary, n_shingles long")
         )
+        meeting = "region binary, depth int, node binary, n_shingles long"
+        return map_batches(in_order, self._meetings, meeting)
 
     def _meetings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Enter each node in the regions where it meets the label before it and the one after."""

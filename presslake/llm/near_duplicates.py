@@ -22,9 +22,10 @@ from presslake.llm.crowd_links import confirmed_links
 from presslake.llm.documents import ROW_KEY_TYPE, Documents, join_findings, row_key
 from presslake.llm.lsh_forest import LshForest
 from presslake.llm.shingles import shingle_sets
+from presslake.llm.workers import map_batches
 from presslake.operators.components import components_of_links
 from presslake.operators.joins import join_lookup
-from presslake.sources.scratch import scratch_table
+from presslake.sources.scratch import checkpoint, scratch_table, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _grouped(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """``row_key``, ``n_shingles`` and the ``keeper``, which is the first row key of the group."""
+    with temporary_tables(rows.sparkSession):
+        return checkpoint(_find_groups(rows, similarity))
+
+
+def _find_groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
     forest = LshForest(similarity.threshold)
     signed = scratch_table(_signatures(rows, forest, similarity.shingle_words), "signatures")
     worded = signed.filter(F.col("n_shingles") > 0)
     rank = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
-    nodes = scratch_table(
-        worded.groupBy("node").agg(F.min(rank).alias("first"), F.count("*").alias("copies")), "nodes"
-    )
+    per_set = worded.groupBy("node").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
+    nodes = scratch_table(per_set, "nodes")
     distinct = worded.select("node", "n_shingles", "labels").distinct()
     crowds = scratch_table(forest.crowds(distinct), "crowds")
 
@@ -133,9 +138,8 @@ def _signatures(rows: DataFrame, forest: LshForest, shingle_words: int) -> DataF
                 }
             )
 
-    return rows.select(row_key(), "text").mapInArrow(
-        sign, f"row_key {ROW_KEY_TYPE}, node binary, n_shingles long, labels array<binary>"
-    )
+    signature = f"row_key {ROW_KEY_TYPE}, node binary, n_shingles long, labels array<binary>"
+    return map_batches(rows.select(row_key(), "text"), sign, signature)
 
 
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -145,5 +149,5 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             sets = list_array(offsets, shingles.view(np.int64))
             yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
-    sets = texts.select("node", "text").mapInArrow(shingle, "node binary, shingles array<long>")
+    sets = map_batches(texts.select("node", "text"), shingle, "node binary, shingles array<long>")
     return sets.dropDuplicates(["node"])

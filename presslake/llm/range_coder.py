@@ -31,6 +31,7 @@ _WEIGHT_BITS, _FREQUENCY_BITS, _PAIR_BITS = 8, 20, 17
 _SCALE_BITS = np.uint64(_WEIGHT_BITS + _FREQUENCY_BITS)
 _WORD_BITS, _WORD = np.uint64(32), np.uint64(1 << 32)
 _FULL_RANGE = np.iinfo(np.uint64).max
+_HASH_FACTORS = np.uint32(0x85EBCA6B), np.uint32(0x9E3779B1)
 _REFRESH_STEPS = 128
 # How many times likelier an id becomes by having been seen once.
 _SIGHTING = 64
@@ -151,7 +152,7 @@ class _Mixer:
             self._count()
             self._rescale()
 
-        pairs = (self._last_ids * np.uint32(0x85EBCA6B) + ids.view(np.uint32)) * np.uint32(0x9E3779B1)
+        pairs = (self._last_ids * _HASH_FACTORS[0] + ids.view(np.uint32)) * _HASH_FACTORS[1]
         self._last_ids = ids.view(np.uint32)
         self._first.look_up(places)
         self._second.look_up((pairs >> np.uint32(32 - _PAIR_BITS)).astype(np.intp))

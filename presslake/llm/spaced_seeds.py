@@ -19,6 +19,7 @@ from presslake.llm.batches import (
     word_hashes,
 )
 from presslake.llm.documents import ROW_KEY_TYPE, row_key
+from presslake.llm.workers import map_batches
 
 # An excerpt holds the seeds that start in one tile of a text, so its size is bounded.
 TILE_WORDS = 64
@@ -83,7 +84,9 @@ class SeedFilter:
         return places
 
 
-def seeded_excerpts(rows: DataFrame, rule: OverlapRule, only: SeedFilter | None = None) -> DataFrame:
+def seeded_excerpts(
+    rows: DataFrame, rule: OverlapRule, only: SeedFilter | None = None
+) -> DataFrame:
     """The stretches of each text that have a seed, with hashed words enough to verify it.
 
     ``excerpt`` identifies a stretch, ``start`` is its first word's position in a text of
@@ -95,7 +98,7 @@ def seeded_excerpts(rows: DataFrame, rule: OverlapRule, only: SeedFilter | None
         for batch in small_slices(batches):
             yield _excerpts(batch, rule, shared_filter.value)
 
-    excerpts = rows.select(row_key(), "text").mapInArrow(cut, _EXCERPT).distinct()
+    excerpts = map_batches(rows.select(row_key(), "text"), cut, _EXCERPT).distinct()
     return excerpts.withColumn("excerpt", F.xxhash64("row_key", "start"))
 
 

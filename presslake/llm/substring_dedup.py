@@ -18,14 +18,14 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from presslake.llm.anchored_suffixes import Context, Windows
 from presslake.llm.batches import batch_of, small_slices, tuples_of
 from presslake.llm.documents import Documents, join_findings, row_key
 from presslake.llm.expressions import let, or_empty, total, with_fields
+from presslake.llm.workers import map_batches
 from presslake.operators.joins import join_lookup
-from presslake.sources.scratch import scratch_table
+from presslake.sources.scratch import scratch_table, temporary_tables
 
 # Whole lanes are gathered until there are this many suffixes to sort together.
 SUFFIXES_PER_SORT = 512
@@ -64,14 +64,16 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, lane_size: int = 102
     matter. A null text is empty. Results replace columns of their name.
     """
     documents = Documents(docs)
-    spans = _repeated_spans(documents.rows, Windows.of_text(min_bytes), lane_size)
-    merged = (
-        spans.groupBy(_owner())
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .withColumn("spans", _merged(F.col("spans")))
-    )
+    with temporary_tables(docs.sparkSession):
+        merged = (
+            _repeated_spans(documents.rows, Windows.of_text(min_bytes), lane_size)
+            .groupBy(_owner())
+            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+            .withColumn("spans", _merged(F.col("spans")))
+        )
+        marked = join_findings(documents.rows, merged)
     no_spans = F.array().cast(merged.schema["spans"].dataType)
-    marked = join_findings(documents.rows, merged).withColumn("spans", F.coalesce("spans", no_spans))
+    marked = marked.withColumn("spans", F.coalesce("spans", no_spans))
     cut = with_fields(marked, let(_text_bytes(), lambda text: _cut(text, F.col("spans"))))
     return documents.restore(cut, "n_bytes", "n_removed", "spans", "kept_bytes")
 
@@ -134,7 +136,7 @@ def _bucket_counts(rows: DataFrame, windows: Windows) -> DataFrame:
         return (batch_of(counted(batch), _COUNTS) for batch in small_slices(batches))
 
     texts = rows.select(row_key(), _text_bytes().alias("text")).select("row_key.*", "text")
-    return texts.mapInArrow(count, from_arrow_schema(_COUNTS))
+    return map_batches(texts, count, _COUNTS)
 
 
 def _cut_suffixes(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -151,12 +153,13 @@ def _cut_suffixes(rows: DataFrame, windows: Windows) -> DataFrame:
         return (batch_of(wanted(batch), _SUFFIXES) for batch in small_slices(batches))
 
     texts = rows.select("row_key.*", _text_bytes().alias("text"), "lanes")
-    return texts.mapInArrow(cut, from_arrow_schema(_SUFFIXES))
+    return map_batches(texts, cut, _SUFFIXES)
 
 
 def _sort_lanes(suffixes: DataFrame, windows: Windows, finer: Windows, min_bytes: int) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _whole_lanes(map(_Suffix._make, chain.from_iterable(map(tuples_of, batches)))):
+        in_order = (_Suffix(*row) for batch in batches for row in tuples_of(batch))
+        for members in _whole_lanes(in_order):
             found = chain(_spans(members, windows, min_bytes), _finer(members, windows, finer))
             yield batch_of(found, _FINDINGS)
 
@@ -165,7 +168,7 @@ def _sort_lanes(suffixes: DataFrame, windows: Windows, finer: Windows, min_bytes
         suffixes.select(*_SUFFIXES.names, lane.alias("lane"))
         .repartition("bucket", "lane")
         .sortWithinPartitions("bucket", "lane")
-        .mapInArrow(sort, from_arrow_schema(_FINDINGS))
+        .transform(map_batches, sort, _FINDINGS)
     )
 
 

@@ -4,13 +4,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslake.sources.files import child
+from presslake.sources.files import child, size_of
 from presslake.sources.tables import table_path
 
+# The usual size of a Parquet row group, which only one task can read.
+UNSPLIT_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages``, ``conversations`` or ``benchmark`` with all its columns."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read ``documents``, ``pages``, ``conversations`` or ``benchmark`` with all its columns.
+
+    Text costs far more to process than to read. So a table that is too small for Spark to split is
+    dealt out, if it would leave most cores idle. A larger one is never shuffled for this.
+    """
+    path, cores = table_path(folder, name), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < cores / 2 and size_of(spark, path) <= UNSPLIT_BYTES:
+        return table.repartition(cores)
+    return table
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -28,6 +28,7 @@ from presslake.llm.documents import Documents
 from presslake.llm.expressions import total
 from presslake.llm.pieces import TOKENIZER_SLICE_BYTES, PieceCache, share_tokenizer
 from presslake.llm.range_coder import CorruptBlockError, decode_block, encode_block
+from presslake.llm.workers import map_batches
 from presslake.sources.files import child
 
 # The library holds much memory per text while it encodes a list of them.
@@ -88,8 +89,10 @@ def write_token_files(
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .select("doc_id", "text")
-        .mapInArrow(pack, from_arrow_schema(_BLOCKS))
-        .write.parquet(child(folder, "blocks"), compression="none")
+        .transform(map_batches, pack, _BLOCKS)
+        # Parquet would otherwise buffer a hundred blocks before it first looks at their size.
+        .write.option("parquet.page.size.row.check.min", 1)
+        .parquet(child(folder, "blocks"), compression="none")
     )
     _shard_starts(_blocks(spark, folder)).write.parquet(child(folder, "shards"))
 
@@ -104,9 +107,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # There is one row per task that wrote, whatever the size of the corpus.
     placed = _blocks(spark, folder).join(F.broadcast(shards), "shard")
     start = (F.col("start") + F.col("offset")).alias("start")
-    return placed.select(start, "doc_ids", "lengths", "block").mapInArrow(
-        _unpack, "doc_id long, start long, n_tokens long, ids binary"
-    )
+    blocks = placed.select(start, "doc_ids", "lengths", "block")
+    return map_batches(blocks, _unpack, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_a_new_layout_is_only_declared_and_an_unknown_one_is_refused(spark):
     with pytest.raises(ValueError, match=r"chat.log\[\].who.kind"):
         canonical_turns(table)
     nested = Layout("nested", (Messages("chat.log", "who.kind", "says"),))
-    assert rows_of(canonical_turns(table, [nested])) == [(1, 0, "user", "Q"), (1, 1, "assistant", "A")]
+    assert rows_of(canonical_turns(table, [nested])) == [(1, 0, *EXCHANGE[0]), (1, 1, *EXCHANGE[1])]
 
 
 def test_the_template_marks_turns_and_masks_the_assistant(spark):
@@ -88,7 +88,8 @@ def test_the_template_marks_turns_and_masks_the_assistant(spark):
 
 def test_no_text_can_forge_a_turn_and_every_text_is_read_back(spark):
     chance, template = random.Random(3), ChatTemplate()
-    bits = [*RESERVED_STRINGS, "<|start|>", "<|message|>", "<", "[", "\\", "/s>", "INST]", "\n", "$1"]
+    controls = [*RESERVED_STRINGS, "<|start|>", "<|message|>"]
+    bits = [*controls, "<", "[", "\\", "/s>", "INST]", "\n", "$1"]
 
     def hostile():
         return "".join(chance.choices(bits, k=chance.randrange(7)))

@@ -67,7 +67,8 @@ def test_overlaps_with_substitutions_match_every_alignment(spark, nothing_is_sma
         item, rate = chance.choice(items), chance.choice([0, 0.1, 0.25, 0.4])
         leak = [f"other{n}" if chance.random() < rate else word for word in item]
         around = words(100 + n, 150)
-        texts.append(around[: chance.randrange(150)] + leak[chance.choice([0, 0, 3]) :] + around[:n])
+        before = around[: chance.randrange(150)]
+        texts.append(before + leak[chance.choice([0, 0, 3]) :] + around[:n])
     items.append(["la"] * 20)
     texts.append(["la"] * 500)
     docs, items = ([(n, " ".join(text)) for n, text in enumerate(side)] for side in (texts, items))
@@ -91,7 +92,8 @@ def test_odd_rows_on_both_sides_have_defined_results(spark):
     disguised = "“" + item.replace(" ", "” —\n").replace("a", "A").replace("é", "É")
     clean = list(enumerate([*ODD_TEXTS, *(" ".join(words(1, 20)[at : at + 10]) for at in (0, 10))]))
     leaks = [(None, item), (1, disguised), (1, disguised), (50, f"{prose(2, 100_000)} {item}")]
-    benchmark = frame(spark, [(7, item), (7, item), (None, item), (8, None), (9, "")], BENCHMARK_ITEM)
+    items = [(7, item), (7, item), (None, item), (8, None), (9, "")]
+    benchmark = frame(spark, items, BENCHMARK_ITEM)
     docs = with_clashing_columns(documents(spark, clean + leaks))
 
     judged = find_contamination(docs, with_clashing_columns(benchmark))

@@ -45,7 +45,8 @@ def test_the_cut_is_the_cheapest_of_all_labellings(seed):
 
     def cost(sides):
         wrong = sum(abs(odds) for odds, side in zip(terminals, sides) if side != (odds > 0))
-        return wrong + sum(tie for one, other, tie in edges if sides[one] != sides[other]), sum(sides)
+        cut = sum(tie for one, other, tie in edges if sides[one] != sides[other])
+        return wrong + cut, sum(sides)
 
     assert cost(source_side(terminals, edges)) == min(map(cost, product([False, True], repeat=9)))
 
@@ -58,7 +59,8 @@ def test_the_cut_is_the_cheapest_of_all_labellings(seed):
         ("one<br>line<br> <br/>two", ["one line", "two"]),
         ('<script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y', ["y"]),
         ("<p hidden>x<p style='display: none'>y<p>z<button>Go</button>", ["z"]),
-        ("</div></b>1 < 2 <![if x]><table><tr><td>a<td>b<tr><td>c</table>", ["1 < 2", "a", "b", "c"]),
+        ("</div></b>1 < 2 <![if x]>", ["1 < 2"]),
+        ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
     ],
 )
 def test_markup_is_cut_into_blocks(markup, texts):
@@ -120,7 +122,7 @@ def test_odd_pages_have_defined_results(spark):
         (None, "u", "<article><p>" + "<div class=ad>x</div><p>".join(long), "\n".join(long)),
     ]
     extracted = extract_main_text(with_clashing_columns(frame(spark, [p[:3] for p in pages], PAGE)))
-    assert rows_of(extracted) == [(page_id, url, text, len(text)) for page_id, url, _, text in pages]
+    assert rows_of(extracted) == [(*given, text, len(text)) for *given, _, text in pages]
 
 
 def test_an_empty_table_trains_nothing_and_gives_no_rows(spark):

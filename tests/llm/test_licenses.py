@@ -129,6 +129,6 @@ def test_empty_tables_and_clashing_columns(spark):
 
 
 def test_the_scan_runs_in_the_jvm_without_shuffling_documents(spark, sample):
-    findings = queries.license_findings(spark, sample)
+    findings = scan_licenses(spark.read.parquet(f"{sample}/documents.parquet"))
     assert_stays_in_the_jvm(findings)
     assert "Exchange" not in physical_plan(findings)

@@ -48,7 +48,7 @@ def odd_corpus(spark, tmp_path_factory):
     hot = "a line that a third of all documents have"
     rows = [
         *enumerate(ODD_TEXTS * 2),
-        *((100 + n, f"{prose(n, 5)}\n{hot if n % 3 == 0 else prose(n // 2, 5)}") for n in range(600)),
+        *((100 + n, f"{prose(n, 5)}\n{prose(n // 2, 5) if n % 3 else hot}") for n in range(600)),
         (None, f"{hot}\nonly in rows without an id"),
         (None, "only in rows without an id"),
         (50, f"{hot}\nin both versions of fifty"),

@@ -44,7 +44,7 @@ def all_pairs_groups(rows, percent):
             holders[shingle].append(number)
 
     def first_id(group):
-        return min((rows[member][0] for member in group if rows[member][0] is not None), default=None)
+        return min({rows[member][0] for member in group} - {None}, default=None)
 
     return Counter(
         (doc_id, len(shingles), first_id(group), doc_id == first_id(group))
@@ -66,8 +66,8 @@ def hard_corpus():
     variants += [edited(variant, 1, chance) for variant in variants[:60]]
     chain = [words(3, 400)[at : at + 150] for at in range(0, 240, 8)]
     sharing = [passage + words(1000 + n, chance.randint(5, 25)) for n in range(80)]
-    long = words(4, 40_000)
-    texts = [" ".join(text) for text in (*variants, *chain, *sharing, long, edited(long, 50, chance))]
+    long = [edited(words(4, 40_000), edits, chance) for edits in (0, 50)]
+    texts = [" ".join(text) for text in (*variants, *chain, *sharing, *long)]
     texts += [prose(5, 30)] * 100 + [prose(5, 30).replace("a", "A").replace(" ", " \n")]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "a b", "A  B", "a b c", "a " * 5, "a " * 500]
     chance.shuffle(texts)

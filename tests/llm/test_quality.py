@@ -110,6 +110,6 @@ def test_other_columns_pass_through_whatever_their_names(spark):
 
 
 def test_the_rules_run_in_the_jvm_without_a_shuffle(spark, sample):
-    verdicts = queries.quality_verdicts(spark, sample)
+    verdicts = judge_quality(spark.read.parquet(f"{sample}/documents.parquet"))
     assert_stays_in_the_jvm(verdicts)
     assert "Exchange" not in physical_plan(verdicts)

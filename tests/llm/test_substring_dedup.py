@@ -18,7 +18,9 @@ from tests.support import rows_of
 def every_window(rows, length):
     """(doc_id, n_bytes, n_removed, spans, kept_bytes) for each row."""
     texts = [(text or "").encode() for _, text in rows]
-    hashed = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    hashed = [
+        [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts
+    ]
     counts = Counter(window for windows in hashed for window in windows)
     results = []
     for (doc_id, _), text, windows in zip(rows, texts, hashed):
@@ -34,7 +36,7 @@ def every_window(rows, length):
 
 def deduplicated(docs, **options):
     return Counter(
-        (row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.spans)), bytes(row.kept_bytes))
+        (row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.spans)), row.kept_bytes)
         for row in dedup_substrings(docs, **options).collect()
     )
 

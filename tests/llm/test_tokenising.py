@@ -99,7 +99,8 @@ def test_byte_level_ids_decode_to_the_very_texts(spark):
     assert Counter(decoded) == Counter((doc_id, text or "") for doc_id, text in rows)
     assert rows_of(encode_documents(documents(spark, []), path)) == []
 
-    strange = frame(spark, [(1, None), (2, [-1, 64, None, 10**6, 65])], "doc_id long, ids array<int>")
+    unknown_ids = [(1, None), (2, [-1, 64, None, 10**6, 65])]
+    strange = frame(spark, unknown_ids, "doc_id long, ids array<int>")
     assert rows_of(decode_documents(strange, path)) == [(1, ""), (2, "ab")]
 
 
@@ -143,7 +144,8 @@ def test_a_damaged_block_is_refused():
 
 def test_the_stored_sample_matches_the_library(spark, sample):
     doc_ids, texts = zip(*sorted(read_rows(sample, "documents", "doc_id", "text")))
-    encoded = [[*ids, 2] for ids in library_ids(Tokenizer.from_str(definition(BYTE_TOKENIZER)), texts)]
+    tokenizer = Tokenizer.from_str(definition(BYTE_TOKENIZER))
+    encoded = [[*ids, 2] for ids in library_ids(tokenizer, texts)]
     assert sorted(rows_of(queries.stored_token_ids(spark, sample))) == [
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         for doc_id, start, ids in zip(doc_ids, accumulate(map(len, encoded), initial=0), encoded)
@@ -162,7 +164,7 @@ def test_odd_rows_are_stored_in_order_across_blocks_and_shards(spark, tmp_path,
     assert [row.doc_id for row in stored] == sorted(
         (doc_id for doc_id, _ in rows), key=lambda doc_id: (doc_id is None, doc_id)
     )
-    assert [row.start for row in stored[1:]] == list(accumulate(row.n_tokens for row in stored[:-1]))
+    assert [row.start for row in stored[1:]] == [*accumulate(row.n_tokens for row in stored[:-1])]
     assert Counter(
         (row.doc_id, tokenizer.decode(np.frombuffer(row.ids, "<u4").tolist(), False))
         for row in stored
