@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.rows import content_sums, same_key
-from presslake.operators.counting import labelled, union_all
+from presslake.operators.counting import RowCounter, labelled, union_all
 from presslake.operators.merging import KEEP, merge_action
 from presslake.sources.scratch import checkpoint, scratch_table
 from presslake.sources.stores import Store, TableName
@@ -32,11 +32,11 @@ def sync_tables(
     _require_apart(warehouse, replica)
     counts = []
     for table in tables:
-        sent = replica.write(warehouse.read(table), table)
-        log.info("copied %d rows of %s", sent, table)
-        both = replica.count(table).select(
-            F.lit(sent).cast("long").alias("source_rows"), F.col("row_count").alias("replica_rows")
-        )
+        sent = RowCounter()
+        replica.write(sent.watch(warehouse.read(table)), table)
+        log.info("copied %d rows of %s", sent.total, table)
+        source_rows = F.lit(sent.total).cast("long").alias("source_rows")
+        both = replica.count(table).select(source_rows, F.col("row_count").alias("replica_rows"))
         counts.append(labelled(both, schema_name=table.schema, table_name=table.name))
     sizes = checkpoint(union_all(counts))
     if uneven := sizes.filter("source_rows != replica_rows").collect():
