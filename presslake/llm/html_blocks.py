@@ -13,6 +13,7 @@ UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+PAGE_TAGS = frozenset(["", "body", "html"])
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADING_TAGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -30,7 +31,7 @@ ENDED_BY = {
 }
 
 # Tags, and words in classes, ids and roles. What stands beside the content may hold articles that
-# are not the content. What frames it is sometimes wrapped around the real article.
+# are not the content. What frames it is sometimes wrapped around the real article, as is a form.
 BESIDE_NAMES = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising aside breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies dialog disqus footer menu "
@@ -38,31 +39,37 @@ BESIDE_NAMES = frozenset(
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "widget".split()
 )
-FRAME_NAMES = frozenset("banner form header masthead toolbar topbar".split())
+FRAME_NAMES = frozenset("banner header masthead toolbar topbar".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
+_LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+|(?<!\S)\S+-(?:open|closed)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Zone(IntEnum):
     """What the elements around a block say it is, from surely not content to surely content."""
 
-    BESIDE = -2
-    FRAME = -1
+    BESIDE = -3
+    FRAME = -2
+    FORM = -1
     UNMARKED = 0
     MAIN = 1
     ARTICLE = 2
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags. ``parent`` numbers the element around its own."""
+    """A run of text between block-level tags.
+
+    ``parent`` numbers the element around the block's own. A block is ``headlined`` if it follows
+    an ``h1`` and within that one's parent.
+    """
 
     text: str
     tag: str
     parent: int
     zone: Zone
+    headlined: bool
     link_share: float
 
 
@@ -72,10 +79,11 @@ class _Element(NamedTuple):
     tag: str
     number: int
     block_depth: int
-    zone: Zone
-    in_content: bool
-    unseen: bool
-    linked: bool
+    zone: Zone = Zone.UNMARKED
+    in_content: bool = False
+    headlined: bool = False
+    unseen: bool = False
+    linked: bool = False
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -95,7 +103,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, 0, Zone.UNMARKED, False, False, False)]
+        self._open = [_Element("", 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Element]] = []
         self._n_elements = 0
@@ -112,13 +120,15 @@ class _BlockReader(HTMLParser):
                 self._close(innermost)
         elif tag == "a":
             self.handle_endtag("a")
+        if tag == "h1" and self._open[-1].tag not in PAGE_TAGS:
+            self._open[-1] = self._open[-1]._replace(headlined=True)
         if tag not in VOID_TAGS:
             self._depths[tag].append(len(self._open))
             self._open.append(self._element(tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         depths = self._depths[tag]
-        if not depths or tag in ("body", "html"):
+        if not depths or tag in PAGE_TAGS:
             return
         if depths[-1] > self._open[-1].block_depth:
             self._close(tag)
@@ -151,7 +161,8 @@ class _BlockReader(HTMLParser):
         depth = self._open[-1].block_depth
         parent = self._open[self._open[max(depth - 1, 0)].block_depth].number
         link_share = linked / sum(size for size, _ in sized)
-        self.blocks.append(Block(text, self._open[depth].tag, parent, chief.zone, link_share))
+        tag = self._open[depth].tag
+        self.blocks.append(Block(text, tag, parent, chief.zone, chief.headlined, link_share))
 
     def _line_break(self) -> None:
         if self._after_break:
@@ -178,7 +189,8 @@ class _BlockReader(HTMLParser):
             len(self._open) if tag in BLOCK_TAGS else outer.block_depth,
             zone,
             outer.in_content or zone > Zone.UNMARKED,
-            outer.unseen or tag in UNSEEN_TAGS or bool(hidden and tag not in ("body", "html")),
+            outer.headlined,
+            outer.unseen or tag in UNSEEN_TAGS or bool(hidden and tag not in PAGE_TAGS),
             outer.linked or (tag == "a" and "href" in attributes),
         )
 
@@ -186,24 +198,31 @@ class _BlockReader(HTMLParser):
 @lru_cache(maxsize=4096)
 def _named_zone(tag: str, names: str) -> Zone:
     """What an element says of itself. The classes of the whole page say nothing."""
-    if tag in ("body", "html"):
+    if tag in PAGE_TAGS:
         return Zone.UNMARKED
+    if tag == "main":
+        return Zone.MAIN
     words = {tag, *map(str.lower, _NAME_WORD.findall(_LAYOUT_MODIFIER.sub("", names)))}
-    if words & BESIDE_NAMES and tag != "main":
+    if words & BESIDE_NAMES:
         return Zone.BESIDE
     if tag == "article":
         return Zone.ARTICLE
-    if words & FRAME_NAMES and tag != "main":
+    if words & FRAME_NAMES:
         return Zone.FRAME
+    if "form" in words:
+        return Zone.FORM
     return Zone.MAIN if words & CONTENT_NAMES else Zone.UNMARKED
 
 
 def _zone(tag: str, named: Zone, outer: _Element) -> Zone:
-    if tag == "main":
-        return max(outer.zone, named)
-    if Zone.BESIDE in (outer.zone, named):
-        return Zone.BESIDE
-    if Zone.FRAME not in (outer.zone, named):
-        return max(outer.zone, named)
-    is_headline = tag in HEADING_TAGS and outer.in_content and outer.tag != "form"
-    return Zone.ARTICLE if named == Zone.ARTICLE or is_headline else Zone.FRAME
+    """An element's zone, from what it says of itself and where it lies."""
+    if named < Zone.UNMARKED:
+        return min(named, outer.zone)
+    if tag == "main" or outer.zone >= Zone.UNMARKED:
+        return max(named, outer.zone)
+    if outer.zone == Zone.FORM and named > Zone.UNMARKED and not outer.in_content:
+        return named
+    is_headline = tag in HEADING_TAGS and outer.in_content
+    if outer.zone == Zone.FRAME and (named == Zone.ARTICLE or is_headline):
+        return Zone.ARTICLE
+    return outer.zone

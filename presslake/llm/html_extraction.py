@@ -8,7 +8,7 @@ the whole page: a short line stays with the article around it, and a lone senten
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +31,12 @@ NEWTON_STEPS = 12
 # All in log-odds. The shape of a block cannot outvote clear markup.
 MAX_SHAPE_ODDS = 3.0
 BOILERPLATE_ODDS, OUTSIDE_ODDS, INSIDE_ODDS, LINK_ODDS = -12.0, -4.0, 5.0, -4.0
+HEADLINE_ODDS = 2.5
 ADJACENT_TIE, SIBLING_TIE = 0.5, 1.0
 CAPACITY_UNITS = 100
 
 # A marked zone is taken for the content only if it has this share of the text that may be content.
-MIN_ZONE_SHARE = 0.2
+MIN_ZONE_SHARE, MIN_HEADLINED_SHARE = 0.2, 0.4
 
 
 @dataclass(frozen=True)
@@ -146,37 +147,44 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
 
 
 def _markup_odds(blocks: Sequence[Block]) -> list[float]:
-    content = _content_zone(blocks)
+    """The content is the narrowest marked zone with enough text, or lies around the headline."""
+    candidates = [block for block in blocks if block.zone >= Zone.UNMARKED]
+    all_chars = sum(map(_plain_chars, candidates))
+
+    def holds(share: float, chosen: Iterable[Block]) -> bool:
+        return sum(map(_plain_chars, chosen)) > share * all_chars
+
+    content = Zone.UNMARKED
+    for zone in (Zone.MAIN, Zone.ARTICLE):
+        if holds(MIN_ZONE_SHARE, (block for block in candidates if block.zone >= zone)):
+            content = zone
+    headline_tells = content != Zone.ARTICLE and holds(
+        MIN_HEADLINED_SHARE, (block for block in candidates if block.headlined)
+    )
 
     def odds(block: Block) -> float:
         if block.zone < Zone.UNMARKED:
             return BOILERPLATE_ODDS
-        if content == Zone.UNMARKED:
-            return 0.0
-        return INSIDE_ODDS + LINK_ODDS * block.link_share if block.zone >= content else OUTSIDE_ODDS
+        if headline_tells and not block.headlined:
+            return -HEADLINE_ODDS
+        if block.zone >= content > Zone.UNMARKED:
+            return INSIDE_ODDS + LINK_ODDS * block.link_share
+        if headline_tells:
+            return HEADLINE_ODDS
+        return 0.0 if content == Zone.UNMARKED else OUTSIDE_ODDS
 
     return [odds(block) for block in blocks]
 
 
-def _content_zone(blocks: Sequence[Block]) -> Zone:
-    """The narrowest marked zone that holds enough text to be the content."""
-    chars = Counter()
-    for block in blocks:
-        if block.zone >= Zone.UNMARKED:
-            chars[block.zone] += _plain_chars(block)
-    held = 0.0
-    for zone in (Zone.ARTICLE, Zone.MAIN):
-        held += chars[zone]
-        if held > MIN_ZONE_SHARE * chars.total():
-            return zone
-    return Zone.UNMARKED
-
-
 def _examples(html: str | None) -> list[list[float]]:
-    """The features of each block on which the markup is clear, and 1 for content or else 0."""
+    """The features of each block on which the markup is clear, and 1 for content or else 0.
+
+    A page that marks only its boilerplate gives none: it would teach that everything is.
+    """
     blocks = page_blocks(html)
     odds = np.array(_markup_odds(blocks))
-    return np.column_stack([_features(blocks), odds > 0])[abs(odds) > MAX_SHAPE_ODDS].tolist()
+    is_clear = (abs(odds) > MAX_SHAPE_ODDS) & (odds > MAX_SHAPE_ODDS).any()
+    return np.column_stack([_features(blocks), odds > 0])[is_clear].tolist()
 
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

@@ -91,6 +91,15 @@ def test_smoothing_keeps_a_line_that_the_classifier_alone_would_drop(classifier)
     assert main_text(page, classifier).split("\n") == [ONE, "x", TWO, THREE]
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<main>", '<form><div id="content">'])
+def test_without_telling_names_the_article_is_what_surrounds_the_headline(classifier, wrapper):
+    replies = "".join(f"<div><b>Reader</b><p>{prose(seed, 15)}</p></div>" for seed in (7, 8))
+    page = f"""{wrapper}<div class="a1"><ul>{MENU}</ul></div><div class="a2">{prose(6, 15)}</div>
+        <div class="a3"><h1>Headline</h1><p>{ONE}</p><h2>More</h2><p>{TWO}</p></div>
+        <div class="a4">{replies}</div>"""
+    assert main_text(page, classifier).split("\n") == ["Headline", ONE, "More", TWO]
+
+
 def article_of(page):
     inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
     blocks = (re.sub("<[^>]*>", "", part) for part in re.split("</?(?:p|h1)>", inside))
@@ -129,3 +138,8 @@ def test_an_empty_table_trains_nothing_and_gives_no_rows(spark):
     nothing = frame(spark, [], PAGE)
     assert train_block_classifier(nothing).weights == PRIOR_WEIGHTS
     assert rows_of(extract_main_text(nothing)) == []
+
+
+def test_pages_that_mark_only_their_boilerplate_train_nothing(spark):
+    pages = frame(spark, [(1, "u", f"<p>{ONE}</p><footer><p>{TWO}</p></footer>")], PAGE)
+    assert train_block_classifier(pages).weights == PRIOR_WEIGHTS
