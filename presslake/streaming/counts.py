@@ -20,7 +20,7 @@ from presslake.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from presslake.scoring.verdicts import Scorer, add_sentiment
 from presslake.sources import files
 from presslake.sources.keyed_table import KeyedTable
-from presslake.sources.scratch import cached, checkpoint
+from presslake.sources.scratch import cached, checkpoint, scratch_table, temporary_tables
 from presslake.streaming.consumer import Consumer, table_writer
 
 _DAY = schema_of(publish_date=DATE, category=TEXT)
@@ -127,7 +127,8 @@ class ServedCounts:
         stored = self._stored_history(history)
 
         def count(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as urls:
+            with temporary_tables(consumer.spark):
+                urls = scratch_table(batch, "urls")
                 days = urls.agg(F.collect_set("publish_date")).first()[0]
                 in_those_days = stored.filter(F.col("publish_date").isin(days))
                 known = in_those_days.join(urls, FINGERPRINT.names, "left_semi")

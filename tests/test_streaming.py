@@ -154,16 +154,22 @@ def test_a_new_checkpoint_does_not_overwrite_earlier_batches(spark, consumer, ou
     assert BRONZE_LAYER.read(spark, output).count() == 2
 
 
-@pytest.mark.parametrize("quarantine_first", [False, True])
-def test_the_two_ways_of_landing_cannot_share_a_folder(consumer, output, quarantine_first):
-    jobs = [
-        lambda: landing.land_in_bronze(consumer, output),
-        lambda: land_with_quarantine(consumer, output, f"{output}-rejected"),
-    ]
+def test_batches_cannot_be_added_where_a_file_log_would_hide_them(consumer, output):
     arrive(consumer, [message(0, article_id="1")])
-    jobs.pop(quarantine_first)().awaitTermination()
+    landing.land_in_bronze(consumer, output).awaitTermination()
+    with pytest.raises(ValueError, match="hide"):
+        land_with_quarantine(consumer, output, f"{output}-rejected")
+
+
+def test_a_file_log_is_never_started_over_rows_that_it_would_hide(spark, consumer, output):
+    arrive(consumer, [message(0, article_id="1")])
+    land_with_quarantine(consumer, output, f"{output}-rejected").awaitTermination()
+    arrive(consumer, [message(1, article_id="2")])
+    landing.land_in_bronze(consumer, output).awaitTermination()
+    assert sorted(values_of(BRONZE_LAYER.read(spark, output), "article_id")) == ["1", "2"]
+    BRONZE_LAYER.append(frame(spark, [delivery()], BRONZE), f"{output}-plain")
     with pytest.raises(ValueError, match="hide"):
-        jobs.pop()()
+        landing.land_in_bronze(consumer, f"{output}-plain")
 
 
 def assert_one_message_per_id(passed, folder):
