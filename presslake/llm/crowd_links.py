@@ -1,6 +1,6 @@
 """Confirm links within crowds of candidates, on full shingle sets and in blocks of bounded size.
 
-No task sees more than two blocks, and none emits more than one link per member.
+A task holds one block at a time, and emits one link per member and not one per pair.
 """
 
 from fractions import Fraction
@@ -8,12 +8,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.llm.shingles import linked_roots
+from presslake.llm.stray_links import stray_links
 from presslake.llm.workers import ship_package
 from presslake.operators.joins import join_lookup
+from presslake.schemas import BYTES, schema_of
 from presslake.sources.scratch import scratch_table
 
 # A member weighs this much more than its shingles, which bounds the members of a block too.
@@ -28,108 +30,39 @@ def confirmed_links(
     ``crowds`` has ``hub``, ``node`` and ``n_shingles``; ``sets`` has each node's ``shingles``.
     Most crowds fit one block. A larger one is dealt into several, each with the hub, and members
     that reach the hub need no comparison with each other. Only the *strays*, which do not, are
-    then held against the other blocks.
+    then joined with the rest, by ``stray_links``. So only the sets of large crowds are stored.
     """
-    dealt = scratch_table(_deal(crowds, block_weight), "blocks")
+    weight, members = F.sum(F.col("n_shingles") + MEMBER_WEIGHT), F.count("*")
+    n_blocks = F.least(F.ceil(weight / block_weight), members - 1)
+    sizes = crowds.groupBy("hub").agg(n_blocks.alias("n_blocks"), members.alias("members"))
     is_hub = F.col("node") == F.col("hub")
-    own_blocks = F.when(is_hub, _below("n_blocks")).otherwise(F.array("block"))
-    blocks = dealt.join(sets, "node").withColumn("block", F.explode(own_blocks))
-    links = scratch_table(_link(blocks, ["block"], threshold), "links")
-
-    spread = dealt.filter((F.col("n_blocks") > 1) & ~is_hub).select(crowds.columns)
-    with_hub = links.filter(F.col("neighbour") == F.col("hub"))
-    if not _strays(spread, with_hub).isEmpty():
-        hopeful = scratch_table(_able_to_link(spread, sets, threshold), "hopeful")
-        tiles = _tiles(_strays(hopeful, with_hub), hopeful, sets, block_weight)
-        links = links.unionByName(_link(tiles, ["stray_block", "block"], threshold))
-    return links.select("node", "neighbour")
-
-
-def _strays(members: DataFrame, with_hub: DataFrame) -> DataFrame:
-    return members.join(with_hub, ["hub", "node"], "left_anti")
-
-
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-
-def _block_counts(members: DataFrame, block_weight: int) -> DataFrame:
-    weight = F.sum(F.col("n_shingles") + MEMBER_WEIGHT)
-    n_blocks = F.least(F.ceil(weight / block_weight), F.greatest(F.count("*") - 1, F.lit(1)))
-    return members.groupBy("hub").agg(n_blocks.alias("n_blocks"), F.count("*").alias("members"))
-
-
-def _deal(members: DataFrame, block_weight: int) -> DataFrame:
-    counts = _block_counts(members, block_weight)
-    counted = join_lookup(members, counts, ["hub"], "inner", counted_in="members")
-    return counted.withColumn("block", _block_of("n_blocks")).drop("members")
-
-
-def _block_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(count))
-
-
-def _able_to_link(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that are not ruled out by their shingles which no other member has.
-
-    Those lie in the union of any pair but never in its intersection. This empties a crowd that
-    merely shares a passage, in time linear in its size.
-    """
-    private = (
-        members.join(sets, "node")
-        .select("hub", "node", F.explode("shingles").alias("shingle"))
-        .groupBy("hub", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .filter(F.col("holders") == 1)
-        .groupBy("hub", "node")
-        .agg(F.count("*").alias("private"))
-    )
-    counted = scratch_table(members.join(private, ["hub", "node"], "left").fillna(0), "private")
-    fewest = counted.groupBy("hub").agg(F.min("private").alias("fewest"), F.count("*").alias("n"))
-    most_common = F.col("n_shingles") - F.col("private")
-    least_union = F.col("n_shingles") + F.col("fewest")
-    return (
-        join_lookup(counted, fewest, ["hub"], "inner", counted_in="n")
-        .filter(most_common * threshold.denominator >= least_union * threshold.numerator)
-        .select(members.columns)
-    )
-
-
-def _tiles(strays: DataFrame, members: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
-    """Every block of a crowd's strays beside every block of its members."""
-    n_stray_blocks = F.col("n_blocks").alias("n_stray_blocks")
-    counts = _block_counts(members, block_weight).join(
-        _block_counts(strays, block_weight).select("hub", n_stray_blocks), "hub"
-    )
-    sides = strays.withColumn("stray", F.lit(True)).unionByName(
-        members.withColumn("stray", F.lit(False))
+    own_blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("node"), F.col("n_blocks")))
     )
-
-    def blocks(count: str, stays_in_one: Column) -> Column:
-        return F.explode(F.when(stays_in_one, F.array(_block_of(count))).otherwise(_below(count)))
-
-    return (
-        join_lookup(sides, counts, ["hub"], "inner", counted_in="members")
+    blocks = (
+        join_lookup(crowds, sizes, ["hub"], "inner", counted_in="members")
         .join(sets, "node")
-        .withColumn("stray_block", blocks("n_stray_blocks", F.col("stray")))
-        .withColumn("block", blocks("n_blocks", ~F.col("stray")))
+        .withColumn("block", F.explode(own_blocks))
     )
+    needed_again = F.when((F.col("n_blocks") > 1) & ~is_hub, F.col("shingles"))
+    linked = scratch_table(_link(blocks, threshold).withColumn("shingles", needed_again), "links")
+
+    links, spread = linked.select("node", "neighbour"), linked.filter(F.isnotnull("shingles"))
+    if not spread.filter(F.col("neighbour") != F.col("hub")).isEmpty():
+        links = links.unionByName(stray_links(spread, threshold))
+    return links.filter(F.col("node") != F.col("neighbour"))
 
 
-def _link(members: DataFrame, keys: list[str], threshold: Fraction) -> DataFrame:
-    """Link each member to the first of its component in its block, which is the hub if possible."""
+def _link(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add the ``neighbour``: the first of a member's component in its block, where hubs lead."""
 
     def link_block(block: pa.Table) -> pa.Table:
-        block = block.append_column("guest", pc.not_equal(block["node"], block["hub"]))
-        block = block.sort_by([("guest", "ascending"), ("node", "ascending")])
+        block = block.sort_by("node")
+        block = block.take(pc.sort_indices(pc.not_equal(block["node"], block["hub"])))
         sizes = pc.list_value_length(block["shingles"]).to_numpy().astype(np.int64)
         roots = linked_roots(pc.list_flatten(block["shingles"]).to_numpy(), sizes, threshold)
-        return block.select(["hub", "node"]).append_column("neighbour", block["node"].take(roots))
+        return block.append_column("neighbour", block["node"].take(roots))
 
     ship_package(members.sparkSession)
-    return (
-        members.select("hub", *keys, "node", "shingles")
-        .groupBy("hub", *keys)
-        .applyInArrow(link_block, "hub binary, node binary, neighbour binary")
-        .filter(F.col("node") != F.col("neighbour"))
-    )
+    linked = schema_of(members.schema, neighbour=BYTES)
+    return members.groupBy("hub", "block").applyInArrow(link_block, linked)

@@ -94,12 +94,8 @@ def _find_groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     candidates = nodes.join(crowds, "node", "left_semi").select("first.row_key", "node")
     sets = _full_sets(join_findings(rows, candidates, "inner"), similarity.shingle_words)
-    links = confirmed_links(
-        crowds,
-        scratch_table(sets, "shingle-sets"),
-        Fraction(similarity.threshold).limit_denominator(),
-        similarity.block_weight,
-    )
+    threshold = Fraction(similarity.threshold).limit_denominator()
+    links = confirmed_links(crowds, sets, threshold, similarity.block_weight)
 
     keepers = _keepers(nodes, components_of_links(links))
     wordless = signed.filter(F.col("n_shingles") == 0).withColumn("keeper", F.col("row_key"))

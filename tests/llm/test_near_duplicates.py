@@ -3,6 +3,8 @@
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from presslake.llm import queries
 from presslake.llm.lsh_forest import DIGIT, LshForest
 from presslake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from presslake.llm.shingles import shingle_sets
+from presslake.llm.stray_links import stray_links
 from tests.llm.support import (
     ODD_TEXTS,
     assert_keeps_columns,
@@ -21,7 +24,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def shingles_of(text):
@@ -81,6 +84,33 @@ def test_crowds_that_span_many_blocks_lose_no_link(spark):
     assert Counter(rows_of(groups)) == all_pairs_groups(rows, 85)
 
 
+@pytest.mark.parametrize("percent", [70, 85])
+def test_the_join_of_strays_finds_exactly_the_similar_pairs(spark, percent):
+    chance = random.Random(percent)
+    sets = [
+        {*chance.sample(range(40), chance.randint(28, 39)), *chance.sample(range(40, 60), n % 6)}
+        for n in range(120)
+    ]
+    sets += [set(chance.sample(range(100, 112), chance.randint(6, 10))) for _ in range(40)]
+    hubs = [b"alike"] * 130 + [b"apart"] * 30
+    members = frame(
+        spark,
+        [(hub, *[bytes([n])] * 2, hubs.count(hub), [*sets[n]]) for n, hub in enumerate(hubs)],
+        "hub binary, node binary, neighbour binary, members long, shingles array<long>",
+    )
+    found = rows_of(stray_links(members, Fraction(percent, 100)))
+    links = {(one[0], other[0]) for one, other in found}
+    similar = {
+        (one, other)
+        for one, other in product(range(len(sets)), repeat=2)
+        if hubs[one] == hubs[other]
+        and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
+    }
+    assert links <= similar
+    for one, other in similar - links:
+        assert one == other or any({(one, via), (other, via)} <= links for via in range(len(sets)))
+
+
 def test_the_sample_matches_a_comparison_of_all_pairs(spark, sample, nothing_is_small):
     wanted = all_pairs_groups(read_rows(sample, "documents", "doc_id", "text"), 85)
     assert Counter(rows_of(queries.near_duplicates(spark, sample))) == wanted
