@@ -4,25 +4,18 @@ Everything is computed within a row by built-in functions, so nothing is shuffle
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.llm.documents import Documents
-from presslake.llm.expressions import (
-    WHITE_SPACE,
-    WORD,
-    indexes,
-    let,
-    or_empty,
-    total,
-    with_fields,
-    words_of,
-)
+from presslake.llm.expressions import WHITE_SPACE, WORD, let, or_empty, total, with_fields, words_of
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 REPEAT_WINDOW = 3
+_START_BITS = 31
 
 SYMBOL = r"[#*$%&|<>]"
 NOISY_MARK = r"[#*$%&|<>!?^~={}]"
@@ -118,22 +111,38 @@ def _measures(text: Column, words: Column) -> Column:
 
 
 def _repeated_window_starts(words: Column) -> Column:
-    """Where the windows that occur twice start, in order. Sorting brings equal ones together."""
-    starts = F.slice(indexes(words), 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    """Where the windows that occur twice start, in order.
+
+    Numbers sort much faster than texts. So each window is first a hash with its start in the low
+    bits, and only those whose hash repeats are compared as text.
+    """
 
-    def window(start: Column) -> Column:
+    def tagged(_: Column, start: Column) -> Column:
+        window = (F.get(words, start + step) for step in range(REPEAT_WINDOW))
+        return F.shiftleft(F.xxhash64(*window), _START_BITS) + start
+
+    def spelled_out(start: Column) -> Column:
         text = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
         return F.struct(text.alias("text"), start.alias("start"))
 
-    def with_equal_neighbour(windows: Column) -> Column:
+    tags = F.transform(words, tagged)
+    suspects = _sharing_a_key(tags, lambda tag: F.shiftright(tag, _START_BITS))
+    starts = F.transform(suspects, lambda tag: F.pmod(tag, F.lit(2**_START_BITS)).cast("int"))
+    repeated = _sharing_a_key(F.transform(starts, spelled_out), lambda window: window["text"])
+    return F.sort_array(repeated["start"])
+
+
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that have the key of another. They must sort by their keys."""
+
+    def beside_an_equal(ordered: Column) -> Column:
         return F.filter(
-            windows,
-            lambda this, at: (this["text"] == F.get(windows, at - 1)["text"])
-            | (this["text"] == F.get(windows, at + 1)["text"]),
+            ordered,
+            lambda item, at: (key(item) == key(F.get(ordered, at - 1)))
+            | (key(item) == key(F.get(ordered, at + 1))),
         )
 
-    repeated = let(F.sort_array(F.transform(starts, window)), with_equal_neighbour)
-    return F.sort_array(repeated["start"])
+    return let(F.sort_array(items), beside_an_equal)
 
 
 def _covered_words(starts: Column) -> Column:
