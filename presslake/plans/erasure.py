@@ -13,10 +13,10 @@ from presslake.operators.counting import labelled, sums, union_all
 from presslake.operators.joins import Lookup
 from presslake.plans.daily import Site
 from presslake.refine.merged_silver import MergedSilver
-from presslake.sources.files import child
+from presslake.sources.files import child, exists, touch
 from presslake.sources.layers import GOLD_LAYER, SILVER_LAYER, TRACED_BRONZE_LAYER
 from presslake.sources.rewrites import Rewrite
-from presslake.sources.scratch import scratch_table
+from presslake.sources.scratch import checkpoint
 from presslake.warehouse.build import build_models
 from presslake.warehouse.loader import load_gold
 from presslake.warehouse.names import DAILY_TRENDS, DIM_SOURCES, FACT_ARTICLES, RAW_GOLD
@@ -38,35 +38,40 @@ def erase_outlet(spark: SparkSession, site: Site, outlet: str) -> DataFrame:
     """Remove an outlet's rows, rebuild the marts, and report per layer and category what went.
 
     Sources are matched in lower case and without outer spaces. A row without a source goes too if
-    it shares its url with one of the outlet's rows anywhere. The hashes of those urls are kept in
-    ``site.control`` until the job ends, so a run that stops can be repeated and erases the same
-    rows. Let the consumer drain and stop first, and sync the replica afterwards.
+    it shares its url with one of the outlet's rows anywhere. The hashes of those urls, and the
+    first counts, are kept in ``site.control`` until the job ends. So a run that stops can be
+    repeated, and erases and reports the same rows. Stop the consumer first, and sync the replica
+    afterwards.
     """
     if MergedSilver(spark, site.silver).table.position() is not None:
         raise ValueError("merged silver keeps earlier versions; rebuild it with the cleaner first")
     holders = _holders(spark, site)
     for holder in holders:
         holder.removal.finish()
-    before = scratch_table(_census(site, holders), "census")
 
     is_named = is_filled(tidy("source"))
     is_theirs = is_named & (tidy("source") == tidy(F.lit(outlet)))
+    sources = union_all([holder.read().select("source", "url") for holder in holders])
+    their_urls = sources.filter(is_theirs & is_filled("url")).select(_url_hash()).distinct()
     request = hashlib.md5(outlet.strip(" ").lower().encode()).hexdigest()
     notes = child(site.control, "erasure", request)
-    their_rows = union_all([holder.read().select("source", "url") for holder in holders])
-    their_urls = their_rows.filter(is_theirs & is_filled("url")).select(_url_hash()).distinct()
-    their_urls.write.parquet(notes, "append")
-    noted = spark.read.schema(their_urls.schema).parquet(notes).distinct()
-    erased_urls = Lookup.measure(noted.withColumn("is_erased", F.lit(True)))
+    if not exists(spark, child(notes, "_counted")):
+        _census(site, holders).write.parquet(child(notes, "before"), "overwrite")
+        touch(spark, child(notes, "_counted"))
+    their_urls.write.parquet(child(notes, "urls"), "append")
 
+    noted = spark.read.parquet(child(notes, "urls")).distinct()
+    erased_urls = Lookup.measure(noted.withColumn("is_erased", F.lit(True)))
     for holder in holders:
         rows = holder.read()
         unnamed = erased_urls.join(rows.filter(~is_named).select("*", _url_hash()), ["url_md5"])
         others = unnamed.filter(F.isnull("is_erased")).select(*rows.columns)
         holder.removal.run(rows.filter(is_named & ~is_theirs).unionByName(others))
     build_models(site.warehouse)
+
+    report = checkpoint(_report(spark.read.parquet(child(notes, "before")), _census(site, holders)))
     their_urls.limit(0).write.parquet(notes, "overwrite")
-    return _report(before, scratch_table(_census(site, holders), "census"))
+    return report
 
 
 def busiest_outlet(bronze: DataFrame) -> str | None:

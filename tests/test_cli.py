@@ -51,10 +51,11 @@ def run(spark, awkward, tmp_path):
 
 @pytest.fixture(scope="module")
 def lake(spark, awkward, tmp_path_factory) -> Path:
-    """A folder with the awkward tables as the layers ``bronze`` and ``gold``."""
+    """The awkward tables as ``bronze`` and ``gold``, and an ``old`` gold of one row."""
     folder = tmp_path_factory.mktemp("lake")
     BRONZE_LAYER.append(read_table(spark, awkward, "bronze_articles"), f"{folder}/bronze")
     GOLD_LAYER.append(read_table(spark, awkward, "scored_articles"), f"{folder}/gold")
+    GOLD_LAYER.append(frame(spark, [article()], GOLD), f"{folder}/old")
     return folder
 
 
@@ -167,7 +168,7 @@ def test_a_live_table_can_be_read_back(spark, run, awkward, lake, tmp_path, kind
         f"stream-dedup {WHOLE_TOPIC} --output ~/output --memory-days 0.5",
         f"stream-silver {WHOLE_TOPIC} --silver ~/output",
         f"stream-outlets {WHOLE_TOPIC} --gold LAKE/gold --output ~/output",
-        f"score-new-texts --bronze LAKE/bronze --gold LAKE/gold --verdicts ~/output {WORD_LIST}",
+        f"score-new-texts --bronze LAKE/bronze --gold LAKE/old --verdicts ~/output {WORD_LIST}",
         f"update-archive --bronze LAKE/bronze --gold LAKE/gold --archive ~/output {WORD_LIST}",
         "revisions --bronze LAKE/bronze --warehouse ~/output",
     ],
@@ -224,6 +225,7 @@ def test_a_site_is_mended_expired_and_rid_of_an_outlet(spark, run, tmp_path, cap
     rows = [article(), article(source="other"), article(source="third", category=None)]
     GOLD_LAYER.append(frame(spark, rows, GOLD), f"{tmp_path}/gold")
     run("load --gold ~/gold --warehouse ~/warehouse")
+    run("build --warehouse ~/warehouse")
     run("erase --lake ~ --warehouse ~/warehouse --replica ~/replica --outlet WIRE")
     run("backlog --warehouse ~/warehouse")
     run("explore --replica ~/replica --categories science,(none)")

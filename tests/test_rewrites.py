@@ -120,7 +120,8 @@ def test_an_erasure_that_dies_still_knows_the_urls_that_only_bronze_had(spark, s
 
     with dying_halfway_through_a_write():
         erase_outlet(spark, site, "the wire")
-    erase_outlet(spark, site, "The Wire")
+    report = erase_outlet(spark, site, "The Wire")
+    assert set(values_of(report.filter("layer != 'agg_daily_trends'"), "rows_removed")) == {1}
     assert set(values_of(BRONZE_LAYER.read(spark, site.bronze), "source")) == {"other", None}
     assert not any(b"WIRE" in file.read_bytes() for file in Path(site.bronze).rglob("*.json"))
     assert list(Path(site.silver).rglob("*.parquet")) == []
