@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from presslake.llm.batches import small_slices
 from presslake.llm.bpe_codec import BpeCodec
 from presslake.llm.documents import Documents
-from presslake.llm.pieces import TOKENIZER_SLICE_BYTES, PieceCache, share_tokenizer
+from presslake.llm.pieces import PieceCache, share_tokenizer
 from presslake.llm.workers import map_batches
 
+# Every slice is looked up in the whole cache of pieces, so it is larger than for other steps.
+SLICE_BYTES = 2 << 20
+
 
 def encode_documents(docs: DataFrame, tokenizer: str, decode_again: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of each text, by the ``tokenizer.json`` at a path.
@@ -28,11 +31,12 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode_again: bool = False
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, cache = _load(definition.value)
-        for batch in small_slices(batches, limit=TOKENIZER_SLICE_BYTES):
+        for batch in small_slices(batches, limit=SLICE_BYTES):
             columns = {"doc_id": batch["doc_id"], "ids": cache.encode(batch["text"])}
             if decode_again:
                 columns["decoded"] = codec.decode(columns["ids"])
             yield pa.record_batch(columns)
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode_again else "")
     return map_batches(Documents(docs).rows.select("doc_id", "text"), encode, schema)

@@ -18,8 +18,6 @@ from presslake.llm.batches import list_array, text_bytes
 from presslake.sources.files import read_bytes
 
 MAX_TOKENIZER_BYTES = 64 << 20
-# Every slice is looked up in the whole cache, so slices are larger here than elsewhere.
-TOKENIZER_SLICE_BYTES = 4 << 20
 CACHE_BYTES = 32 << 20
 
 _OTHER, _SPACE, _MARK, _WIDE_START, _ALPHANUMERIC = range(5)

@@ -26,11 +26,12 @@ from tokenizers import Tokenizer
 from presslake.llm.batches import batch_of, offsets_of, small_slices
 from presslake.llm.documents import Documents
 from presslake.llm.expressions import total
-from presslake.llm.pieces import TOKENIZER_SLICE_BYTES, PieceCache, share_tokenizer
+from presslake.llm.pieces import PieceCache, share_tokenizer
 from presslake.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from presslake.llm.workers import map_batches
 from presslake.sources.files import child
 
+BLOCK_TEXT_BYTES = 4 << 20
 # The library holds much memory per text while it encodes a list of them.
 PIECES_PER_CALL = 512
 
@@ -50,7 +51,7 @@ def write_token_files(
     folder: str,
     tokenizer: str,
     end_id: int,
-    block_text_bytes: int = TOKENIZER_SLICE_BYTES,
+    block_text_bytes: int = BLOCK_TEXT_BYTES,
 ) -> None:
     """Encode every text by the ``tokenizer.json`` at a path and write a store to a new folder.
 
