@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from presslake.llm.shingles import linked_roots
 from presslake.llm.stray_links import stray_links
 from presslake.llm.workers import ship_package
+from presslake.operators.components import components_of_links
 from presslake.operators.joins import join_lookup
 from presslake.schemas import BYTES, schema_of
 from presslake.sources.scratch import scratch_table
@@ -22,16 +23,46 @@ from presslake.sources.scratch import scratch_table
 MEMBER_WEIGHT = 256
 
 
-def confirmed_links(
+def linked_components(
     crowds: DataFrame, sets: DataFrame, threshold: Fraction, block_weight: int
 ) -> DataFrame:
-    """Links (node, neighbour) that connect whatever the similar pairs within a crowd connect.
+    """The ``component`` of each ``node`` that is similar to another in one of its crowds.
 
     ``crowds`` has ``hub``, ``node`` and ``n_shingles``; ``sets`` has each node's ``shingles``.
     Most crowds fit one block. A larger one is dealt into several, each with the hub, and members
-    that reach the hub need no comparison with each other. Only the *strays*, which do not, are
-    then joined with the rest, by ``stray_links``. So only the sets of large crowds are stored.
+    that are then connected need no comparison with each other. Only the *strays*, which lie outside
+    their crowd's main component, are joined with the rest by ``stray_links``.
     """
+    linked = scratch_table(_link_blocks(crowds, sets, threshold, block_weight), "links")
+    components = scratch_table(components_of_links(linked), "components")
+    spread = linked.filter(F.isnotnull("shingles"))
+    if spread.filter(F.col("neighbour") != F.col("hub")).isEmpty():
+        return components
+
+    labelled = spread.join(components, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    divided = (
+        labelled.groupBy("hub", "component")
+        .count()
+        .groupBy("hub")
+        .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("count"))
+        .filter(F.col("main.count") < F.col("count"))
+    )
+    members = join_lookup(labelled, divided, ["hub"], "inner", counted_in="count")
+    members = members.withColumn("is_stray", F.col("component") != F.col("main.component"))
+    members = scratch_table(members.drop("main", "count"), "divided-crowds")
+    if members.isEmpty():
+        return components
+
+    merged = components_of_links(stray_links(members, threshold))
+    renamed = join_lookup(components, merged.toDF("component", "merged"), ["component"])
+    return merged.union(renamed.select("node", F.coalesce("merged", "component"))).distinct()
+
+
+def _link_blocks(
+    crowds: DataFrame, sets: DataFrame, threshold: Fraction, block_weight: int
+) -> DataFrame:
+    """Each member with its ``neighbour``. Only those of large crowds keep their ``shingles``."""
     weight, members = F.sum(F.col("n_shingles") + MEMBER_WEIGHT), F.count("*")
     n_blocks = F.least(F.ceil(weight / block_weight), members - 1)
     sizes = crowds.groupBy("hub").agg(n_blocks.alias("n_blocks"), members.alias("members"))
@@ -45,12 +76,7 @@ def confirmed_links(
         .withColumn("block", F.explode(own_blocks))
     )
     needed_again = F.when((F.col("n_blocks") > 1) & ~is_hub, F.col("shingles"))
-    linked = scratch_table(_link(blocks, threshold).withColumn("shingles", needed_again), "links")
-
-    links, spread = linked.select("node", "neighbour"), linked.filter(F.isnotnull("shingles"))
-    if not spread.filter(F.col("neighbour") != F.col("hub")).isEmpty():
-        links = links.unionByName(stray_links(spread, threshold))
-    return links.filter(F.col("node") != F.col("neighbour"))
+    return _link(blocks, threshold).withColumn("shingles", needed_again)
 
 
 def _link(members: DataFrame, threshold: Fraction) -> DataFrame:

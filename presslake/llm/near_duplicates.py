@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.llm.batches import list_array, small_slices
-from presslake.llm.crowd_links import confirmed_links
+from presslake.llm.crowd_links import linked_components
 from presslake.llm.documents import ROW_KEY_TYPE, Documents, join_findings, row_key
 from presslake.llm.lsh_forest import LshForest
 from presslake.llm.shingles import shingle_sets
 from presslake.llm.workers import map_batches
-from presslake.operators.components import components_of_links
 from presslake.operators.joins import join_lookup
 from presslake.sources.scratch import checkpoint, scratch_table, temporary_tables
 
@@ -95,9 +94,9 @@ def _find_groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = nodes.join(crowds, "node", "left_semi").select("first.row_key", "node")
     sets = _full_sets(join_findings(rows, candidates, "inner"), similarity.shingle_words)
     threshold = Fraction(similarity.threshold).limit_denominator()
-    links = confirmed_links(crowds, sets, threshold, similarity.block_weight)
+    components = linked_components(crowds, sets, threshold, similarity.block_weight)
 
-    keepers = _keepers(nodes, components_of_links(links))
+    keepers = _keepers(nodes, components)
     wordless = signed.filter(F.col("n_shingles") == 0).withColumn("keeper", F.col("row_key"))
     columns = ["row_key", "n_shingles", "keeper"]
     grouped = join_lookup(worded, keepers, ["node"], counted_in="copies")
@@ -107,7 +106,7 @@ def _find_groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The ``keeper`` of each node that has links or several rows."""
-    linked = scratch_table(nodes.join(components, "node"), "components")
+    linked = scratch_table(nodes.join(components, "node"), "linked-nodes")
     firsts = linked.groupBy("component").agg(
         F.min("first")["row_key"].alias("keeper"), F.count("*").alias("nodes")
     )

@@ -19,22 +19,22 @@ from presslake.sources.scratch import scratch_table
 
 
 def stray_links(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links (node, neighbour) that connect each stray with all members that it is similar to.
+    """Links (node, neighbour) between the components that similar members connect.
 
-    ``members`` has ``hub``, ``node``, ``shingles``, the crowd's number of ``members``, and the
-    ``neighbour`` to which the node is known to be connected. For a stray that is not the hub.
+    ``members`` has ``hub``, ``node``, ``shingles``, the crowd's number of ``members``, the node's
+    ``component`` so far, and ``is_stray``, which is true for all components of a crowd but one.
     """
     worth = 2 * (threshold.numerator + threshold.denominator)
     departed = scratch_table(_departures(members, threshold), "departures")
     cheapest = departed.groupBy("hub").agg(
-        F.min(F.struct("cost", "node")).alias("cheapest"), F.count("*").alias("members")
+        F.min(F.struct("cost", "component")).alias("cheapest"), F.count("*").alias("members")
     )
     priced = join_lookup(departed, cheapest, ["hub"], "inner", counted_in="members")
     # Two members whose costs need no paying are both similar to the cheapest as well.
-    free = priced.filter("cost + cheapest.cost <= 0").select("node", "cheapest.node")
+    free = priced.filter("cost + cheapest.cost <= 0").select("component", "cheapest.component")
 
-    sides = departed.select("hub", "node", "cost", "departures")
-    strays = sides.toDF("hub", "stray", "stray_cost", "stray_departures")
+    sides = departed.select("hub", "node", "component", "cost", "departures")
+    strays = sides.toDF("hub", "stray", "stray_component", "stray_cost", "stray_departures")
     paid = F.size(F.array_intersect("departures", "stray_departures")).cast("long") * worth
     confirmed = (
         _candidates(scratch_table(_prefixes(priced, worth), "prefixes"))
@@ -42,7 +42,7 @@ def stray_links(members: DataFrame, threshold: Fraction) -> DataFrame:
         .join(sides, ["hub", "node"])
         .filter(paid >= F.col("cost") + F.col("stray_cost"))
     )
-    return confirmed.select("stray", "node").union(free).toDF("node", "neighbour")
+    return confirmed.select("stray_component", "component").union(free).toDF("node", "neighbour")
 
 
 def _departures(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -66,7 +66,7 @@ def _departures(members: DataFrame, threshold: Fraction) -> DataFrame:
         join_lookup(members, usual, ["hub"])
         .withColumn("usual", F.coalesce("usual", F.array()))
         .withColumns({"cost": cost, "departures": F.concat(lacking, added)})
-        .select("hub", "node", "neighbour", "cost", "departures")
+        .select("hub", "node", "component", "is_stray", "cost", "departures")
     )
 
 
@@ -83,21 +83,25 @@ def _prefixes(priced: DataFrame, worth: int) -> DataFrame:
         join_lookup(listed, shared, ["hub", "shingle"], "inner", counted_in="count")
         .withColumn("room", payable - F.col("cost"))
         .filter(F.col("room") >= F.col("cheapest.cost"))
-        .select("hub", "shingle", "node", "neighbour", "cost", "room")
+        .select("hub", "shingle", "node", "component", "is_stray", "cost", "room")
     )
 
 
 def _candidates(prefixes: DataFrame) -> DataFrame:
-    """Strays first meet the few distinct costs and rooms, so no hopeless pair is formed."""
-    strays = prefixes.filter(F.col("neighbour") != F.col("hub")).toDF(
-        "hub", "shingle", "stray", "stray_neighbour", "stray_cost", "stray_room"
-    )
-    kinds = prefixes.select("hub", "shingle", "cost", "room").distinct()
+    """Strays meet the distinct costs and rooms, then the components, and only then the members.
+
+    So no pair is ever formed that is hopeless, or that is connected already.
+    """
+    strays = prefixes.filter("is_stray").drop("is_stray")
+    strays = strays.toDF("hub", "shingle", "stray", "stray_component", "stray_cost", "stray_room")
+    components = prefixes.select("hub", "shingle", "cost", "room", "component").distinct()
+    kinds = components.drop("component").distinct()
     return (
         strays.join(kinds, ["hub", "shingle"])
         .filter((F.col("room") >= F.col("stray_cost")) & (F.col("stray_room") >= F.col("cost")))
-        .join(prefixes, kinds.columns)
-        .filter(F.col("neighbour") != F.col("stray_neighbour"))
+        .join(components, kinds.columns)
+        .filter(F.col("component") != F.col("stray_component"))
+        .join(prefixes, components.columns)
         .select("hub", "stray", "node")
         .distinct()
     )

@@ -9,6 +9,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from presslake.llm import queries
 from presslake.llm.lsh_forest import DIGIT, LshForest
@@ -67,6 +68,7 @@ def hard_corpus():
     chance, template, passage = random.Random(5), words(1, 130), words(2, 100)
     variants = [edited(template, chance.randint(1, 4), chance) for _ in range(150)]
     variants += [edited(variant, 1, chance) for variant in variants[:60]]
+    variants += [edited(template[:112] + words(8, 18), 1, chance) for _ in range(60)]
     chain = [words(3, 400)[at : at + 150] for at in range(0, 240, 8)]
     sharing = [passage + words(1000 + n, chance.randint(5, 25)) for n in range(80)]
     long = [edited(words(4, 40_000), edits, chance) for edits in (0, 50)]
@@ -96,8 +98,8 @@ def test_the_join_of_strays_finds_exactly_the_similar_pairs(spark, percent):
     members = frame(
         spark,
         [(hub, *[bytes([n])] * 2, hubs.count(hub), [*sets[n]]) for n, hub in enumerate(hubs)],
-        "hub binary, node binary, neighbour binary, members long, shingles array<long>",
-    )
+        "hub binary, node binary, component binary, members long, shingles array<long>",
+    ).withColumn("is_stray", F.lit(True))
     found = rows_of(stray_links(members, Fraction(percent, 100)))
     links = {(one[0], other[0]) for one, other in found}
     similar = {
