@@ -38,8 +38,18 @@ def linked_components(
     spread = linked.filter(F.isnotnull("shingles"))
     if spread.filter(F.col("neighbour") != F.col("hub")).isEmpty():
         return components
+    members = scratch_table(_divided_crowds(spread, components), "divided-crowds")
+    if members.isEmpty():
+        return components
+
+    merged = components_of_links(stray_links(members, threshold))
+    renamed = join_lookup(components, merged.toDF("component", "merged"), ["component"])
+    return merged.union(renamed.select("node", F.coalesce("merged", "component"))).distinct()
+
 
-    labelled = spread.join(components, "node", "left")
+def _divided_crowds(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The crowds that have strays. Those around one main component become one, with it as hub."""
+    labelled = members.join(components, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     divided = (
         labelled.groupBy("hub", "component")
@@ -48,15 +58,11 @@ def linked_components(
         .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("count"))
         .filter(F.col("main.count") < F.col("count"))
     )
-    members = join_lookup(labelled, divided, ["hub"], "inner", counted_in="count")
-    members = members.withColumn("is_stray", F.col("component") != F.col("main.component"))
-    members = scratch_table(members.drop("main", "count"), "divided-crowds")
-    if members.isEmpty():
-        return components
-
-    merged = components_of_links(stray_links(members, threshold))
-    renamed = join_lookup(components, merged.toDF("component", "merged"), ["component"])
-    return merged.union(renamed.select("node", F.coalesce("merged", "component"))).distinct()
+    return (
+        join_lookup(labelled, divided, ["hub"], "inner", counted_in="count")
+        .select(F.col("main.component").alias("hub"), "node", "component", "shingles")
+        .dropDuplicates(["hub", "node"])
+    )
 
 
 def _link_blocks(

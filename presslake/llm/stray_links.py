@@ -21,8 +21,8 @@ from presslake.sources.scratch import scratch_table
 def stray_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Links (node, neighbour) between the components that similar members connect.
 
-    ``members`` has ``hub``, ``node``, ``shingles``, the crowd's number of ``members``, the node's
-    ``component`` so far, and ``is_stray``, which is true for all components of a crowd but one.
+    ``members`` has ``hub``, ``node``, ``shingles`` and the node's ``component`` so far. The hub
+    is the crowd's main component, and the members of all others are strays.
     """
     worth = 2 * (threshold.numerator + threshold.denominator)
     departed = scratch_table(_departures(members, threshold), "departures")
@@ -51,22 +51,23 @@ def _departures(members: DataFrame, threshold: Fraction) -> DataFrame:
     For a threshold t, a cost is 2 * (lacking + t * added) - (1 - t) * usual, and a shared departure
     is worth 2 * (1 + t). All are multiplied by the denominator of t.
     """
+    sizes = members.groupBy("hub").agg(F.count("*").alias("members"))
+    held = members.select("hub", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("hub", "shingle").count().filter(F.col("count") > 1)
     usual = (
-        members.select("hub", "members", F.explode("shingles").alias("shingle"))
-        .groupBy("hub", "members", "shingle")
-        .count()
+        join_lookup(shared, sizes, ["hub"], "inner", counted_in="members")
         .filter(2 * F.col("count") > F.col("members"))
-        .groupBy("hub")
+        .groupBy("hub", "members")
         .agg(F.collect_list("shingle").alias("usual"))
     )
     lacking, added = F.array_except("usual", "shingles"), F.array_except("shingles", "usual")
     part, whole = F.lit(threshold.numerator).cast("long"), F.lit(threshold.denominator).cast("long")
     cost = 2 * (whole * F.size(lacking) + part * F.size(added)) - (whole - part) * F.size("usual")
     return (
-        join_lookup(members, usual, ["hub"])
+        join_lookup(members, usual, ["hub"], counted_in="members")
         .withColumn("usual", F.coalesce("usual", F.array()))
         .withColumns({"cost": cost, "departures": F.concat(lacking, added)})
-        .select("hub", "node", "component", "is_stray", "cost", "departures")
+        .select("hub", "node", "component", "cost", "departures")
     )
 
 
@@ -83,7 +84,7 @@ def _prefixes(priced: DataFrame, worth: int) -> DataFrame:
         join_lookup(listed, shared, ["hub", "shingle"], "inner", counted_in="count")
         .withColumn("room", payable - F.col("cost"))
         .filter(F.col("room") >= F.col("cheapest.cost"))
-        .select("hub", "shingle", "node", "component", "is_stray", "cost", "room")
+        .select("hub", "shingle", "node", "component", "cost", "room")
     )
 
 
@@ -92,7 +93,7 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
 
     So no pair is ever formed that is hopeless, or that is connected already.
     """
-    strays = prefixes.filter("is_stray").drop("is_stray")
+    strays = prefixes.filter(F.col("component") != F.col("hub"))
     strays = strays.toDF("hub", "shingle", "stray", "stray_component", "stray_cost", "stray_room")
     components = prefixes.select("hub", "shingle", "cost", "room", "component").distinct()
     kinds = components.drop("component").distinct()

@@ -9,7 +9,6 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from presslake.llm import queries
 from presslake.llm.lsh_forest import DIGIT, LshForest
@@ -97,9 +96,9 @@ def test_the_join_of_strays_finds_exactly_the_similar_pairs(spark, percent):
     hubs = [b"alike"] * 130 + [b"apart"] * 30
     members = frame(
         spark,
-        [(hub, *[bytes([n])] * 2, hubs.count(hub), [*sets[n]]) for n, hub in enumerate(hubs)],
-        "hub binary, node binary, component binary, members long, shingles array<long>",
-    ).withColumn("is_stray", F.lit(True))
+        [(hub, *[bytes([n])] * 2, [*sets[n]]) for n, hub in enumerate(hubs)],
+        "hub binary, node binary, component binary, shingles array<long>",
+    )
     found = rows_of(stray_links(members, Fraction(percent, 100)))
     links = {(one[0], other[0]) for one, other in found}
     similar = {
