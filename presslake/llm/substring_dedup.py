@@ -51,7 +51,7 @@ class _Suffix(NamedTuple):
     lane: int
 
 
-def dedup_substrings(docs: DataFrame, min_bytes: int = 400, lane_size: int = 1024) -> DataFrame:
+def dedup_substrings(docs: DataFrame, min_bytes: int = 400, lane_size: int = 256) -> DataFrame:
     """The documents with ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept_bytes``.
 
     Texts are UTF-8 bytes. A byte goes if it lies in a string of ``min_bytes`` that also starts
