@@ -91,24 +91,37 @@ def page_blocks(html: str | None) -> list[Block]:
 
     Any text is read without an error: open elements end as they do in a browser, and stray end
     tags are ignored. One line break is a space, and two in a row end the block.
+
+    A class such as ``sidebar-right`` may describe the layout and not its own element. So where no
+    content is left, the names around the first article with a headline are disregarded.
     """
     reader = _BlockReader()
-    reader.feed(html or "")
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    blocks = reader.read(html or "")
+    if reader.around_headline and all(block.zone <= Zone.UNMARKED for block in blocks):
+        return _BlockReader(nameless=reader.around_headline).read(html)
+    return blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    """Reads one page. ``nameless`` and ``around_headline`` hold the numbers of elements."""
+
+    def __init__(self, nameless: frozenset[int] = frozenset()) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self.around_headline: frozenset[int] = frozenset()
+        self._nameless = nameless
+        self._blocks: list[Block] = []
         self._open = [_Element("", 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Element]] = []
         self._n_elements = 0
         self._after_break = False
 
+    def read(self, html: str) -> list[Block]:
+        self.feed(html)
+        self.close()
+        self.end_block()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._line_break()
@@ -122,6 +135,8 @@ class _BlockReader(HTMLParser):
             self.handle_endtag("a")
         if tag == "h1" and self._open[-1].tag not in PAGE_TAGS:
             self._open[-1] = self._open[-1]._replace(headlined=True)
+            if self._depths["article"] and not self.around_headline:
+                self.around_headline = frozenset(element.number for element in self._open)
         if tag not in VOID_TAGS:
             self._depths[tag].append(len(self._open))
             self._open.append(self._element(tag, dict(attrs)))
@@ -162,7 +177,7 @@ class _BlockReader(HTMLParser):
         parent = self._open[self._open[max(depth - 1, 0)].block_depth].number
         link_share = linked / sum(size for size, _ in sized)
         tag = self._open[depth].tag
-        self.blocks.append(Block(text, tag, parent, chief.zone, chief.headlined, link_share))
+        self._blocks.append(Block(text, tag, parent, chief.zone, chief.headlined, link_share))
 
     def _line_break(self) -> None:
         if self._after_break:
@@ -181,6 +196,8 @@ class _BlockReader(HTMLParser):
         outer = self._open[-1]
         self._n_elements += 1
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+        if self._n_elements in self._nameless:
+            names = ""
         zone = _zone(tag, _named_zone(tag, names), outer)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         return _Element(

@@ -100,6 +100,23 @@ def test_without_telling_names_the_article_is_what_surrounds_the_headline(classi
     assert main_text(page, classifier).split("\n") == ["Headline", ONE, "More", TWO]
 
 
+@pytest.mark.parametrize(
+    "opening",
+    ['<div class="layout sidebar-right"><article>', '<div><article class="post share-enabled">'],
+)
+def test_a_class_that_describes_the_layout_does_not_hide_the_article(classifier, opening):
+    page = f"""<nav>{MENU}</nav>{opening}<h1>Headline</h1><p>{ONE}</p>
+        <div class="ad">{TWO}</div></article><div class="sidebar"><p>{THREE}</p></div></div>"""
+    assert main_text(page, classifier).split("\n") == ["Headline", ONE]
+
+
+def test_a_teaser_with_a_headline_is_not_taken_for_the_article(classifier):
+    teaser = f"<article><h1>Teaser</h1><p>{TWO}</p></article>"
+    page = f'<div class="related">{teaser}</div><article><h2>Headline</h2><p>{ONE}</p></article>'
+    assert main_text(page, classifier).split("\n") == ["Headline", ONE]
+    assert main_text(f"<aside>{teaser}</aside>", classifier) == ""
+
+
 def article_of(page):
     inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
     blocks = (re.sub("<[^>]*>", "", part) for part in re.split("</?(?:p|h1)>", inside))
