@@ -38,8 +38,8 @@ def stray_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     paid = F.size(F.array_intersect("departures", "stray_departures")).cast("long") * worth
     confirmed = (
         _candidates(scratch_table(_prefixes(priced, worth), "prefixes"))
-        .join(strays, ["hub", "stray"])
-        .join(sides, ["hub", "node"])
+        .join(_shuffled(strays), ["hub", "stray"])
+        .join(_shuffled(sides), ["hub", "node"])
         .filter(paid >= F.col("cost") + F.col("stray_cost"))
     )
     return confirmed.select("stray_component", "component").union(free).toDF("node", "neighbour")
@@ -98,11 +98,16 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
     components = prefixes.select("hub", "shingle", "cost", "room", "component").distinct()
     kinds = components.drop("component").distinct()
     return (
-        strays.join(kinds, ["hub", "shingle"])
+        strays.join(_shuffled(kinds), ["hub", "shingle"])
         .filter((F.col("room") >= F.col("stray_cost")) & (F.col("stray_room") >= F.col("cost")))
-        .join(components, kinds.columns)
+        .join(_shuffled(components), kinds.columns)
         .filter(F.col("component") != F.col("stray_component"))
-        .join(prefixes, components.columns)
+        .join(_shuffled(prefixes), components.columns)
         .select("hub", "stray", "node")
         .distinct()
     )
+
+
+def _shuffled(side: DataFrame) -> DataFrame:
+    """Forbid a broadcast. These tables are so repetitive that their files hide their real size."""
+    return side.hint("merge")

@@ -19,6 +19,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     assert_keeps_columns,
     documents,
+    physical_plan,
     prose,
     read_rows,
     with_clashing_columns,
@@ -99,8 +100,10 @@ def test_the_join_of_strays_finds_exactly_the_similar_pairs(spark, percent):
         [(hub, *[bytes([n])] * 2, [*sets[n]]) for n, hub in enumerate(hubs)],
         "hub binary, node binary, component binary, shingles array<long>",
     )
-    found = rows_of(stray_links(members, Fraction(percent, 100)))
-    links = {(one[0], other[0]) for one, other in found}
+    found = stray_links(members, Fraction(percent, 100))
+    # Only the cheapest member of each crowd, a table that was measured, may be broadcast.
+    assert physical_plan(found).count("BroadcastExchange") == 1
+    links = {(one[0], other[0]) for one, other in rows_of(found)}
     similar = {
         (one, other)
         for one, other in product(range(len(sets)), repeat=2)
