@@ -37,8 +37,11 @@ class Documents:
 
 
 def row_key() -> Column:
-    """Tells rows apart even if their ids are null or equal, and is the same in a retried task."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+    """Tells rows apart even if their ids are null or equal, and is the same in a retried task.
+
+    It has the type of a stored key, so a join adds no cast that would hide its partitioning.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -46,7 +49,9 @@ def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> Da
 
     Findings that are measured to be few are broadcast, and then the texts do not move at all.
     Otherwise they are hashed partition by partition, so the texts are never sorted or spilled.
+    Rows that have their ``row_key`` and are partitioned by it are not shuffled again.
     """
     measured = Lookup.measure(findings)
     strategy = "broadcast" if measured.small else "shuffle_hash"
-    return rows.select("*", row_key()).join(measured.table.hint(strategy), "row_key", how)
+    keyed = rows if "row_key" in rows.columns else rows.select("*", row_key())
+    return keyed.join(measured.table.hint(strategy), "row_key", how)

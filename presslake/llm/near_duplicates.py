@@ -14,16 +14,18 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.llm.batches import list_array, small_slices
 from presslake.llm.crowd_links import linked_components
 from presslake.llm.documents import ROW_KEY_TYPE, Documents, join_findings, row_key
+from presslake.llm.expressions import WORD, or_empty
 from presslake.llm.lsh_forest import LshForest
 from presslake.llm.shingles import shingle_sets
 from presslake.llm.workers import map_batches
 from presslake.operators.joins import join_lookup
+from presslake.operators.ranking import first_row
 from presslake.sources.scratch import checkpoint, scratch_table, temporary_tables
 
 
@@ -62,17 +64,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group, with its other columns, and every row without words."""
+    """Exactly one row of each group, with its other columns, and every row without words.
+
+    The row of the smallest id stays. Among rows of one id and text, a hash of the other columns
+    decides, so their order does not matter. Such rows are reduced to one in each task before they
+    meet their verdicts, and rows without words are not shuffled at all.
+    """
     documents = Documents(docs)
-    grouped = _grouped(documents.rows, similarity)
-    keepers = grouped.filter(F.col("row_key") == F.col("keeper")).drop("keeper").distinct()
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("doc_id"))
-    kept = (
-        join_findings(documents.rows, keepers, "inner")
-        .withColumn("copy", copy)
-        .filter((F.col("copy") == 1) | (F.col("n_shingles") == 0))
-    )
-    return documents.restore(kept)
+    rows = documents.rows
+    is_keeper = (F.col("row_key") == F.col("keeper")) & (F.col("n_shingles") > 0)
+    keepers = _grouped(rows, similarity).filter(is_keeper).select("row_key").distinct()
+    has_words = or_empty("text").rlike(WORD)
+    other_columns = F.xxhash64(F.to_json(F.struct(*rows.drop("text").columns)))
+    unique = first_row(rows.filter(has_words).select("*", row_key()), ["row_key"], [other_columns])
+    kept = join_findings(unique, keepers, "inner").drop("row_key")
+    return documents.restore(kept.unionByName(rows.filter(~has_words)))
 
 
 def _grouped(rows: DataFrame, similarity: Similarity) -> DataFrame:

@@ -130,6 +130,19 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     assert_keeps_columns(kept)
 
 
+def test_a_much_repeated_row_is_reduced_before_the_shuffle_whatever_the_order(
+    spark, nothing_is_small
+):
+    schema = "doc_id long, text string, source string"
+    rows = [(1, prose(1, 30), f"site {n}") for n in range(300)] + [(None, None, "blank")] * 300
+    kept = drop_near_duplicates(frame(spark, rows, schema))
+    plan = physical_plan(kept)
+    assert re.search(r"Exchange hashpartitioning\(row_key.*\n.*WindowGroupLimit.*Partial", plan)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 300}
+    assert rows_of(kept) == rows_of(drop_near_duplicates(frame(spark, rows[::-1], schema)))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 
