@@ -11,9 +11,10 @@ space and punctuation, in lower case.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.llm.documents import Documents, join_findings
+from presslake.llm.bloom_filter import BloomFilter, anti_join
+from presslake.llm.documents import Documents, join_findings, row_key
 from presslake.llm.expressions import indexes, let
-from presslake.llm.spaced_seeds import OverlapRule, SeedFilter, seeded_excerpts
+from presslake.llm.spaced_seeds import OverlapRule, seeded_excerpts
 from presslake.operators.joins import join_lookup
 from presslake.sources.scratch import checkpoint, scratch_table, temporary_tables
 
@@ -49,10 +50,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows that overlap no item, with their other columns."""
+    """The rows that ``find_contamination`` finds clean, with their other columns."""
     documents = Documents(docs)
-    contaminated = _overlaps(documents.rows, benchmark, rule).select("row_key").distinct()
-    return documents.restore(join_findings(documents.rows, contaminated, "left_anti"))
+    overlaps = _overlaps(documents.rows, benchmark, rule)
+    return documents.restore(anti_join(documents.rows.select("*", row_key()), overlaps, "row_key"))
 
 
 def benchmark_overlaps(
@@ -82,7 +83,8 @@ def _find_overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     item_rows = Documents(benchmark.select(F.col("item_id").alias("doc_id"), "text")).rows
     items = scratch_table(seeded_excerpts(item_rows, rule), "item-excerpts")
     item_seeds = _seeds(items).toDF("item_excerpt", "seed", "item_place")
-    excerpts = scratch_table(seeded_excerpts(rows, rule, SeedFilter.of(item_seeds)), "excerpts")
+    in_an_item = BloomFilter.of(item_seeds, "seed")
+    excerpts = scratch_table(seeded_excerpts(rows, rule, in_an_item), "excerpts")
 
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     hits = join_lookup(_seeds(excerpts), item_seeds, ["seed"], "inner")

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from presslake.llm.batches import (
     small_slices,
     word_hashes,
 )
+from presslake.llm.bloom_filter import BloomFilter
 from presslake.llm.documents import ROW_KEY_TYPE, row_key
 from presslake.llm.workers import map_batches
 
@@ -48,44 +48,8 @@ class OverlapRule:
     masks: tuple[str, ...] = ("1111011", "1100010111", "11010001101", "1100001000111")
 
 
-@dataclass(frozen=True)
-class SeedFilter:
-    """A Bloom filter of at most 32 MiB. It passes all seeds put in, and others only by chance."""
-
-    bits: np.ndarray
-
-    BITS_PER_SEED = 128
-    MAX_BITS = 1 << 28
-    PROBE_SHIFTS = (36, 24, 12, 0)
-
-    @classmethod
-    def of(cls, seeds: DataFrame) -> Self:
-        """Set the bits on the executors; only the filter itself is collected."""
-        size = min(1 << (cls.BITS_PER_SEED * max(seeds.count(), 1)).bit_length(), cls.MAX_BITS)
-        probes = (F.shiftrightunsigned("seed", by).bitwiseAND(size - 1) for by in cls.PROBE_SHIFTS)
-        flag = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
-        filled = (
-            seeds.select(F.explode(F.array(*probes)).alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("cell"))
-            .agg(F.bit_or(flag).alias("flags"))
-            .toArrow()
-        )
-        cells = np.zeros(size // 64, "<i8")
-        cells[filled["cell"].to_numpy()] = filled["flags"].to_numpy()
-        return cls(cells.view(np.uint8))
-
-    def passing(self, seeds: np.ndarray) -> np.ndarray:
-        """The positions of the seeds that may have been put in."""
-        places = np.arange(len(seeds))
-        for by in self.PROBE_SHIFTS:
-            bit = (seeds >> by) & (8 * len(self.bits) - 1)
-            found = np.flatnonzero((self.bits.take(bit >> 3) >> (bit.astype(np.uint8) & 7)) & 1)
-            places, seeds = places[found], seeds[found]
-        return places
-
-
 def seeded_excerpts(
-    rows: DataFrame, rule: OverlapRule, only: SeedFilter | None = None
+    rows: DataFrame, rule: OverlapRule, only: BloomFilter | None = None
 ) -> DataFrame:
     """The stretches of each text that have a seed, with hashed words enough to verify it.
 
@@ -102,7 +66,7 @@ def seeded_excerpts(
     return excerpts.withColumn("excerpt", F.xxhash64("row_key", "start"))
 
 
-def _excerpts(batch: pa.RecordBatch, rule: OverlapRule, only: SeedFilter | None) -> pa.RecordBatch:
+def _excerpts(batch: pa.RecordBatch, rule: OverlapRule, only: BloomFilter | None) -> pa.RecordBatch:
     plain = pc.replace_substring_regex(pc.utf8_lower(batch["text"]), _OTHER_SEPARATORS, " ")
     words, offsets = word_hashes(plain, _ASCII_SEPARATORS)
     found = [_seeds(words, offsets, mask, only) for mask in rule.masks]
@@ -131,7 +95,7 @@ def _excerpts(batch: pa.RecordBatch, rule: OverlapRule, only: SeedFilter | None)
 
 
 def _seeds(
-    words: np.ndarray, offsets: np.ndarray, mask: str, only: SeedFilter | None
+    words: np.ndarray, offsets: np.ndarray, mask: str, only: BloomFilter | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places where the mask fits inside a text and passes the filter, and its hashes there."""
     seeds = np.full(max(len(words) - len(mask) + 1, 0), int(mask, 2), np.uint64)

@@ -105,6 +105,16 @@ def test_odd_rows_on_both_sides_have_defined_results(spark):
     assert_keeps_columns(kept)
 
 
+def test_leaks_too_many_to_broadcast_go_and_all_other_rows_stay(spark, nothing_is_small):
+    item = prose(1, 20)
+    clean = [*enumerate(ODD_TEXTS), *[(n, prose(n, 30)) for n in (*range(10, 60), 10)]]
+    leaks = [(n, f"{prose(2, 30)} {item}") for n in (None, 10, 10, *range(100, 130))]
+    docs = with_clashing_columns(documents(spark, clean + leaks))
+    kept = drop_contaminated(docs, frame(spark, [(1, item)], BENCHMARK_ITEM))
+    assert sorted(row[:2] for row in kept.collect()) == sorted(clean)
+    assert_keeps_columns(kept)
+
+
 def test_empty_tables(spark):
     some, none = [(1, prose(1, 20))], []
     for docs, items in ((some, none), (none, some)):
