@@ -42,6 +42,8 @@ def erase_outlet(spark: SparkSession, site: Site, outlet: str) -> DataFrame:
     first counts, are kept in ``site.control`` until the job ends. So a run that stops can be
     repeated, and erases and reports the same rows. Stop the consumer first, and sync the replica
     afterwards.
+
+    What remains of bronze is written as gzipped JSON. Plain, it would outweigh all other writes.
     """
     if MergedSilver(spark, site.silver).table.position() is not None:
         raise ValueError("merged silver keeps earlier versions; rebuild it with the cleaner first")
@@ -83,7 +85,7 @@ def busiest_outlet(bronze: DataFrame) -> str | None:
 
 def _holders(spark: SparkSession, site: Site) -> list[_Holder]:
     layers = (
-        ("bronze", TRACED_BRONZE_LAYER, site.bronze),
+        ("bronze", TRACED_BRONZE_LAYER.gzipped(), site.bronze),
         ("silver", SILVER_LAYER, site.silver),
         ("gold", GOLD_LAYER, site.gold),
     )

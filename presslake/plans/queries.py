@@ -43,7 +43,7 @@ def erase_source(spark: SparkSession, sf_dir: str, *, outlet: str | None = None)
     site = _new_site(FolderStore(spark, new_folder(spark, "warehouse")))
     bronze = read_table(spark, sf_dir, "bronze_articles")
     gold = read_table(spark, sf_dir, "scored_articles")
-    BRONZE_LAYER.append(bronze, site.bronze)
+    BRONZE_LAYER.gzipped().append(bronze, site.bronze)
     SILVER_LAYER.overwrite(clean(bronze, RUN_DATE), site.silver)
     GOLD_LAYER.overwrite(gold, site.gold)
     site.warehouse.write(gold.withColumn("category", empty_to_null("category")), RAW_GOLD)

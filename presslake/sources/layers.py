@@ -3,7 +3,9 @@
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field, replace
+from typing import Self
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,14 @@ from presslake import schemas
 from presslake.operators.counting import RowCounter, no_rows
 from presslake.sources import files
 from presslake.sources.rewrites import Rewrite, require_settled, was_rewritten
+from presslake.sources.scratch import setting
+
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 MAX_ROWS_PER_FILE = 2_000_000
+# A gzip file cannot be split among its readers, so it is kept to about one task's share.
+MAX_ROWS_PER_GZIP_FILE = 250_000
+MAX_OPEN_JSON_FILES = 64
 
 
 @dataclass(frozen=True)
@@ -34,6 +42,12 @@ class Layer:
     file_format: str
     write_options: dict[str, str] = field(default_factory=dict)
     grows: bool = False
+    rows_per_file: int = MAX_ROWS_PER_FILE
+
+    def gzipped(self) -> Self:
+        """The same layer, written compressed. Readers take plain and gzip files side by side."""
+        options = self.write_options | {"compression": "gzip"}
+        return replace(self, write_options=options, rows_per_file=MAX_ROWS_PER_GZIP_FILE)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """All rows of the layer stored at ``path``."""
@@ -95,7 +109,7 @@ class Layer:
             rows.select(*self.schema.names)
             .writeStream.format(self.file_format)
             .partitionBy("category")
-            .options(path=path, maxRecordsPerFile=MAX_ROWS_PER_FILE, **self.write_options)
+            .options(path=path, maxRecordsPerFile=self.rows_per_file, **self.write_options)
         )
 
     def _write(
@@ -103,17 +117,27 @@ class Layer:
     ) -> int:
         named = {} if batch is None else {"batch": F.lit(batch)}
         written = RowCounter()
-        written.watch(rows.select(*self.schema.names).withColumns(named)).write.save(
-            path,
-            self.file_format,
-            "overwrite" if overwrite else "append",
-            partitionBy=["category", *named],
-            maxRecordsPerFile=MAX_ROWS_PER_FILE,
-            partitionOverwriteMode=overwrite or "static",
-            **self.write_options,
-        )
+        with self._without_sorting(rows.sparkSession):
+            written.watch(rows.select(*self.schema.names).withColumns(named)).write.save(
+                path,
+                self.file_format,
+                "overwrite" if overwrite else "append",
+                partitionBy=["category", *named],
+                maxRecordsPerFile=self.rows_per_file,
+                partitionOverwriteMode=overwrite or "static",
+                **self.write_options,
+            )
         return written.total
 
+    def _without_sorting(self, spark: SparkSession) -> AbstractContextManager:
+        """Let a task keep a JSON file open per category, and not sort and spill its rows first.
+
+        An open Parquet file buffers a whole row group, so there the sort is the safer way.
+        """
+        if self.file_format != "json":
+            return nullcontext()
+        return setting(spark, OPEN_FILES_SETTING, str(MAX_OPEN_JSON_FILES))
+
 
 BRONZE_LAYER = Layer(
     schemas.BRONZE, "json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}, grows=True

@@ -44,7 +44,7 @@ class Rewrite:
         last = files.last_name(self.spark, _journal(self.path)) or "0"
         number = int(last.removesuffix(_DONE)) + 1
         with temporary_folder(self.spark, "staged") as staged:
-            rows.write.parquet(staged)
+            rows.write.parquet(staged, compression="zstd")
             entry = json.dumps({"job": self.job, "number": number, "staged": staged})
             files.write_new(self.spark, _entry_path(self.path, number), entry.encode())
             self._apply(self.spark.read.schema(rows.schema).parquet(staged), number)

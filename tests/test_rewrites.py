@@ -1,10 +1,12 @@
 """Expiry, replay and erasure change stored layers in place, and may be stopped at any point."""
 
+import gzip
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from presslake.plans.daily import Site
@@ -45,6 +47,11 @@ def dying_halfway_through_a_write():
         yield
 
 
+def unzipped(layer):
+    """The content of a layer's gzip files."""
+    return b"".join(gzip.decompress(file.read_bytes()) for file in Path(layer).rglob("*.json.gz"))
+
+
 def test_an_expiry_that_dies_loses_nothing_and_is_finished_by_the_next(spark, awkward, tmp_path):
     layer = str(tmp_path / "bronze")
     BRONZE_LAYER.append(read_table(spark, awkward, "bronze_articles"), layer)
@@ -59,6 +66,22 @@ def test_an_expiry_that_dies_loses_nothing_and_is_finished_by_the_next(spark, aw
     assert stored_lines == BRONZE_LAYER.read(spark, layer).count()
 
 
+def test_bronze_is_written_and_rewritten_without_a_sort(spark, tmp_path, monkeypatch):
+    layer, save, open_files = str(tmp_path / "bronze"), DataFrameWriter.save, []
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def watched(writer, *arguments, **options):
+        open_files.append(int(spark.conf.get(limit)))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    rows = frame(spark, [delivery(category=f"list {n % 70}") for n in range(140)], BRONZE)
+    BRONZE_LAYER.append(rows.coalesce(1), layer)
+    BRONZE_LAYER.removal(spark, layer).run(BRONZE_LAYER.read(spark, layer))
+    assert open_files == [64, 64] and spark.conf.get(limit) == "0"
+    assert_same_rows(BRONZE_LAYER.read(spark, layer), rows)
+
+
 def test_silver_is_the_same_with_and_without_expiry_even_after_late_rows(spark, awkward):
     bronze = read_table(spark, awkward, "bronze_articles").replace("", None, "category")
     is_late = F.hash("title", "description") % 3 == 0
@@ -124,11 +147,39 @@ def test_an_erasure_that_dies_still_knows_the_urls_that_only_bronze_had(spark, s
     assert set(values_of(report.filter("layer != 'agg_daily_trends'"), "rows_removed")) == {1}
     assert set(values_of(BRONZE_LAYER.read(spark, site.bronze), "source")) == {"other", None}
     assert not any(b"WIRE" in file.read_bytes() for file in Path(site.bronze).rglob("*.json"))
+    assert b"other" in unzipped(site.bronze) and b"WIRE" not in unzipped(site.bronze)
     assert list(Path(site.silver).rglob("*.parquet")) == []
     for rows in (GOLD_LAYER.read(spark, site.gold), site.warehouse.read(FACT_ARTICLES)):
         assert values_of(rows, "url") == ["unrelated"]
 
 
+def test_an_erasure_writes_bronze_small_and_the_consumer_and_cleaner_go_on(spark, site, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    consumer = Consumer(spark, topic, f"{tmp_path}/offsets", start=EARLIEST, drain=True)
+
+    def land(sources):
+        value = '{"article_id": "%d", "title": "A made-up headline", "url": "u", "source": "%s"}'
+        messages = [(None, (value % fields).encode()) for fields in sources.items()]
+        topic.publish(frame(spark, messages, "msg_key binary, msg_value binary"))
+        land_in_bronze(consumer, site.bronze).awaitTermination()
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(site.bronze).rglob("part-*"))
+
+    land({n: "wire" if n < 100 else "other" for n in range(1000)})
+    SILVER_LAYER.overwrite(clean(BRONZE_LAYER.read(spark, site.bronze), TODAY), site.silver)
+    GOLD_LAYER.overwrite(frame(spark, [article()], GOLD), site.gold)
+    load_gold(frame(spark, [article()], GOLD), site.warehouse)
+    build_models(site.warehouse)
+
+    landed_bytes = stored_bytes()
+    erase_outlet(spark, site, "wire")
+    assert stored_bytes() < landed_bytes / 4
+    land({1000: "other"})
+    silver = clean(BRONZE_LAYER.read(spark, site.bronze), TODAY)
+    assert sorted(map(int, values_of(silver, "article_id"))) == list(range(100, 1001))
+
+
 def test_an_erasure_refuses_a_silver_that_keeps_earlier_versions(spark, site):
     MergedSilver(spark, site.silver).merge(frame(spark, [delivery()], BRONZE), TODAY)
     with pytest.raises(ValueError, match="earlier versions"):
