@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslake.operators.joins import join_lookup
@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 COMPACTED = schema_of(BRONZE, load_date=DATE)
 DEFAULT_FILE_BYTES = 512 * 2**20
+# Small files share a task until they add up to this much text.
+TASK_BYTES = 32 * 2**20
 
 _FOLDER = ("category", "load_date")
 _VERIFIED = "_VERIFIED"
@@ -38,8 +40,9 @@ def compact(
 ) -> CompactionReport:
     """Copy bronze into folders by category and load date. Bronze itself is left as it is.
 
-    A folder gets one file for every ``file_bytes`` of text before compression, and those files are
-    spread over the tasks. The copy becomes readable only once every folder's row count agrees.
+    A folder gets one file for every ``file_bytes`` of text before compression. However large bronze
+    is, a task holds one file and at most ``TASK_BYTES`` of others. The copy becomes readable only
+    once every folder's row count agrees.
     """
     if file_bytes <= 0:
         raise ValueError("file_bytes must be positive")
@@ -48,15 +51,13 @@ def compact(
     bronze = bronze.withColumn("load_date", F.to_date("load_timestamp"))
     row_bytes = F.octet_length(F.concat_ws("", *RECORD.names)) + 8
     folders, totals = checkpoint_and_measure(
-        bronze.groupBy(*_FOLDER).agg(
-            F.count("*").alias("count"), (F.sum(row_bytes) / file_bytes).alias("files")
-        ),
+        bronze.groupBy(*_FOLDER).agg(F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")),
         rows=F.zeroifnull(F.sum("count")),
         folders=F.count("*"),
-        full_files=F.zeroifnull(F.ceil(F.sum("files"))),
+        bytes=F.zeroifnull(F.sum("bytes")),
     )
-    tasks = max(totals["full_files"], spark.sparkContext.defaultParallelism)
-    writer = _deal_into_files(bronze, folders, tasks).write.partitionBy(*_FOLDER)
+    dealt = _deal_into_files(bronze, folders, totals["bytes"], file_bytes)
+    writer = dealt.write.partitionBy(*_FOLDER)
     writer.option("partitionOverwriteMode", "static").parquet(target_path, "overwrite")
 
     _verify(folders, spark.read.schema(COMPACTED).parquet(target_path))
@@ -89,16 +90,31 @@ def folder_contents(compacted: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_files(bronze: DataFrame, folders: DataFrame, tasks: int) -> DataFrame:
+def _deal_into_files(
+    bronze: DataFrame, folders: DataFrame, total_bytes: int, file_bytes: int
+) -> DataFrame:
+    """Lay the files end to end, and give each task those that begin in its stretch of bytes.
+
+    A task sorts all that it writes, and a hash would give some tasks several large files.
+    """
+    cores = bronze.sparkSession.sparkContext.defaultParallelism
+    stretch = min(TASK_BYTES, file_bytes, total_bytes // cores + 1)
     # A struct is a join key that matches on a null category too.
     folder = F.struct(*_FOLDER).alias("folder")
-    folders = folders.select(folder, "count", F.ceil("files").alias("files"))
+    folders = folders.select(
+        folder,
+        "count",
+        "bytes",
+        F.ceil(F.col("bytes") / file_bytes).alias("files"),
+        (F.sum("bytes").over(Window.orderBy(*_FOLDER)) - F.col("bytes")).alias("bytes_before"),
+    )
     sized = join_lookup(bronze.select("*", folder), folders, ["folder"], counted_in="count")
     file_no = F.pmod(F.xxhash64("article_id", "load_timestamp", F.spark_partition_id()), "files")
+    start = F.col("bytes_before") + file_no * (F.col("bytes") / F.col("files"))
     return (
-        sized.select(*COMPACTED.names, file_no.alias("file_no"))
-        .repartition(tasks, *_FOLDER, "file_no")
-        .drop("file_no")
+        sized.select(*COMPACTED.names, (start / stretch).cast("int").alias("task_no"))
+        .repartitionById(total_bytes // stretch + 1, "task_no")
+        .drop("task_no")
     )
 
 

@@ -192,6 +192,21 @@ def test_compaction_keeps_every_row_and_follows_the_file_size(spark, bronze, tmp
     assert files_per_folder[0] > files_per_folder[1] == 1
 
 
+@pytest.mark.parametrize("file_bytes, n_files", [(2**30, 20), (30_000, 40)])
+def test_no_task_compacts_two_large_files(spark, tmp_path, monkeypatch, file_bytes, n_files):
+    source, target = str(tmp_path / "bronze"), tmp_path / "compacted"
+    rows = [
+        delivery(article_id=str(n), description="x" * 1000, load_timestamp=datetime(2025, 3, day))
+        for day in range(1, 21)
+        for n in range(40)
+    ]
+    BRONZE_LAYER.append(frame(spark, rows, BRONZE), source)
+    monkeypatch.setattr(compaction, "TASK_BYTES", 20_000, raising=False)
+    assert compaction.compact(spark, source, str(target), file_bytes).rows == len(rows)
+    writers = [file.name.split("-")[1] for file in target.rglob("*.parquet")]
+    assert len(set(writers)) == len(writers) == n_files
+
+
 def test_a_copy_that_lost_rows_cannot_be_read(spark, tmp_path, monkeypatch):
     source, target = str(tmp_path / "bronze"), str(tmp_path / "compacted")
     BRONZE_LAYER.append(frame(spark, [delivery()] * 2, BRONZE), source)
