@@ -23,6 +23,7 @@ from presslake.llm.suffix_sort import common_prefix, sort_suffixes
 WINDOWS_PER_CHUNK = 1 << 16
 DIGEST_BYTES = 16
 RANKED_BYTES = 8
+WORD_HASH_BYTES = 8
 
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -131,3 +132,20 @@ class Windows:
             anchors = (lowest[lasts] & _POSITION_BITS).tolist()
             for anchor, previous, last in zip(anchors, [-1, *lasts], lasts):
                 yield anchor, offset + previous + 1, offset + last
+
+
+class WordWindows(Windows):
+    """Windows of a number of words, whatever their lengths and the ASCII white space between them.
+
+    A text is read as the 64-bit hashes of its words, and positions count the bytes of those.
+    """
+
+    @classmethod
+    def of_words(cls, count: int) -> Self:
+        if count < 2:
+            raise ValueError("repeats must have at least 2 words")
+        return cls.of_text(count * WORD_HASH_BYTES)
+
+    def contexts(self, text: bytes) -> dict[Context, list[int]]:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), "<u8")
+        return super().contexts(hashes.tobytes())

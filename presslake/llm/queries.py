@@ -18,6 +18,9 @@ from presslake.sources.scratch import new_folder
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# A repeat of this many words is reported, even if it has too few bytes to be removed.
+PASSAGE_WORDS = 50
+
 # The licence names whose every place is reported.
 BASE_PHRASES = ("apache license", "cc by", "gnu general public license", "mit license")
 
@@ -76,13 +79,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: the bytes that it loses to repeated passages, and a digest of the rest."""
-    return dedup_substrings(_documents(spark, sf_dir)).select(
+    """Per document: the bytes that it loses, a digest of the rest, and whether it has repeats."""
+    return dedup_substrings(_documents(spark, sf_dir), min_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         _sha256("kept_bytes").alias("kept_sha256"),
+        "has_repeats",
     )
 
 

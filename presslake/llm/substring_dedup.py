@@ -7,6 +7,9 @@
 3. A crowded bucket is dealt into lanes. Its distinct contexts are then split into finer buckets and
    sorted again, so repeats across lanes are found too and no task ever holds a whole crowd.
 4. The spans are gathered per document, merged and cut out.
+
+A passage of many short words can stay below the limit in bytes. To report those too, steps 1 to 3
+can be taken again over words, for the buckets in which some document has lost nothing.
 """
 
 from collections import Counter
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.llm.anchored_suffixes import Context, Windows
+from presslake.llm.anchored_suffixes import Context, Windows, WordWindows
 from presslake.llm.batches import batch_of, small_slices, tuples_of
 from presslake.llm.documents import Documents, join_findings, row_key
 from presslake.llm.expressions import let, or_empty, total, with_fields
@@ -51,7 +54,9 @@ class _Suffix(NamedTuple):
     lane: int
 
 
-def dedup_substrings(docs: DataFrame, min_bytes: int = 400, lane_size: int = 256) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, min_bytes: int = 400, lane_size: int = 256, min_words: int | None = None
+) -> DataFrame:
     """The documents with ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept_bytes``.
 
     Texts are UTF-8 bytes. A byte goes if it lies in a string of ``min_bytes`` that also starts
@@ -60,10 +65,14 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, lane_size: int = 256
     fall inside a character, which is why bytes are returned. ``lane_size`` is about the most
     suffixes of one bucket that a task sorts together, and does not change the result.
 
+    With ``min_words``, ``has_repeats`` follows: whether the document loses bytes, or holds a run
+    of that many words that also starts anywhere else. Such a run removes nothing by itself.
+
     Every row is a document of its own, so a repeated row is a copy, and null or equal ids do not
     matter. A null text is empty. Results replace columns of their name.
     """
     documents = Documents(docs)
+    words = None if min_words is None else WordWindows.of_words(min_words)
     with temporary_tables(docs.sparkSession):
         merged = (
             _repeated_spans(documents.rows, Windows.of_text(min_bytes), lane_size)
@@ -71,20 +80,42 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, lane_size: int = 256
             .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
             .withColumn("spans", _merged(F.col("spans")))
         )
+        if words:
+            merged = _with_word_repeats(documents.rows, merged, words, lane_size)
         marked = join_findings(documents.rows, merged)
+    results = ["n_bytes", "n_removed", "spans", "kept_bytes"]
+    if words:
+        marked = marked.withColumn("has_repeats", F.coalesce("has_repeats", F.lit(False)))
+        results.append("has_repeats")
     no_spans = F.array().cast(merged.schema["spans"].dataType)
     marked = marked.withColumn("spans", F.coalesce("spans", no_spans))
     cut = with_fields(marked, let(_text_bytes(), lambda text: _cut(text, F.col("spans"))))
-    return documents.restore(cut, "n_bytes", "n_removed", "spans", "kept_bytes")
+    return documents.restore(cut, *results)
+
+
+def _with_word_repeats(
+    rows: DataFrame, removed: DataFrame, words: WordWindows, lane_size: int
+) -> DataFrame:
+    """The rows of ``removed`` and of all documents that repeat words, marked ``has_repeats``."""
+    removed = scratch_table(removed, "spans")
+    found = _repeated_spans(rows, words, lane_size, settled=removed.select("row_key"))
+    either = removed.join(found.select(_owner()).distinct(), "row_key", "full")
+    return either.withColumn("has_repeats", F.lit(True))
+
 
+def _repeated_spans(
+    rows: DataFrame, windows: Windows, lane_size: int, settled: DataFrame | None = None
+) -> DataFrame:
+    """Spans that may overlap, and that together cover exactly the repeated windows.
 
-def _repeated_spans(rows: DataFrame, windows: Windows, lane_size: int) -> DataFrame:
-    """Spans that may overlap, and that together cover exactly the repeated windows."""
+    Windows that stand only in rows whose ``row_key`` is in ``settled`` may be left out.
+    """
     counts = scratch_table(_bucket_counts(rows, windows), "buckets")
-    wanted = (
-        _in_shared_buckets(counts, lane_size)
-        .groupBy(_owner())
-        .agg(F.map_from_entries(F.collect_set(F.struct("bucket", "n_lanes"))).alias("lanes"))
+    members = _in_shared_buckets(counts, lane_size)
+    if settled is not None:
+        members = _in_unsettled_buckets(scratch_table(members, "members"), settled)
+    wanted = members.groupBy(_owner()).agg(
+        F.map_from_entries(F.collect_set(F.struct("bucket", "n_lanes"))).alias("lanes")
     )
     suffixes = _cut_suffixes(join_findings(rows, wanted, "inner"), windows)
 
@@ -122,6 +153,15 @@ def _in_shared_buckets(members: DataFrame, lane_size: int) -> DataFrame:
     return joined.withColumn("n_lanes", F.ceil(F.col("suffixes") / lane_size))
 
 
+def _in_unsettled_buckets(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """All members of the buckets that hold a row which is not ``settled``."""
+    unsettled = join_findings(members.select(_owner(), "bucket", "suffixes"), settled, "left_anti")
+    buckets = unsettled.select("bucket", "suffixes").distinct()
+    return join_lookup(
+        members.drop("suffixes"), buckets, ["bucket"], "inner", counted_in="suffixes"
+    )
+
+
 def _bucket_counts(rows: DataFrame, windows: Windows) -> DataFrame:
     """How many suffixes each row puts in each bucket. A context counts twice at most."""
 

@@ -11,7 +11,14 @@ import pytest
 from presslake.llm import queries
 from presslake.llm.substring_dedup import dedup_substrings
 from presslake.llm.suffix_sort import sort_suffixes
-from tests.llm.support import ODD_TEXTS, documents, prose, read_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    write_table,
+)
 from tests.support import rows_of
 
 
@@ -34,6 +41,26 @@ def every_window(rows, length):
     return Counter(results)
 
 
+def with_verdicts(rows, length, n_words):
+    """``every_window`` for rows with distinct ids, each followed by has_repeats."""
+    repeating = dict(repeats_words(rows, n_words))
+    return [(*row, row[2] > 0 or repeating[row[0]]) for row in every_window(rows, length)]
+
+
+def repeats_words(rows, length):
+    """(doc_id, whether one of its windows of words also starts elsewhere) for each row."""
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for _, text in rows]
+    hashed = [
+        [hash(tuple(text[at : at + length])) for at in range(len(text) - length + 1)]
+        for text in texts
+    ]
+    counts = Counter(window for windows in hashed for window in windows)
+    return [
+        (doc_id, any(counts[window] > 1 for window in windows))
+        for (doc_id, _), windows in zip(rows, hashed)
+    ]
+
+
 def deduplicated(docs, **options):
     return Counter(
         (row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.spans)), row.kept_bytes)
@@ -85,11 +112,61 @@ def test_odd_rows_and_a_hot_passage_match_every_window(spark, nothing_is_small):
 
 
 def test_the_sample_matches_every_window(spark, sample):
-    wanted = every_window(read_rows(sample, "documents", "doc_id", "text"), 400)
+    wanted = with_verdicts(read_rows(sample, "documents", "doc_id", "text"), 400, 50)
     assert Counter(rows_of(queries.deduplicated_substrings(spark, sample))) == Counter(
-        (*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in wanted
+        (*counts, len(spans), hashlib.sha256(kept).hexdigest(), has_repeats)
+        for *counts, spans, kept, has_repeats in wanted
     )
 
 
+def test_a_repeat_of_fifty_short_words_is_reported_but_not_removed(spark, tmp_path):
+    fifty, fewer = [f"a{n}" for n in range(50)], [f"b{n}" for n in range(49)]
+    texts = [
+        " ".join(["one", *fifty, "two"]),
+        "\t\n".join(["three", *fifty]),
+        " ".join(["four", *fewer, "five"]),
+        " ".join(["six", *fewer, "seven"]),
+        "\u00a0".join(fifty),
+        "y" * 401,
+        None,
+    ]
+    folder = write_table(tmp_path, "documents", list(enumerate(texts)))
+    got = sorted(queries.deduplicated_substrings(spark, folder).collect())
+    assert [row.n_removed for row in got] == [0, 0, 0, 0, 0, 401, 0]
+    assert [row.has_repeats for row in got] == [True, True, False, False, False, True, False]
+
+
+def test_repeated_words_match_every_window_even_across_lanes(spark, nothing_is_small):
+    chance = random.Random(0)
+    parts = [" ".join(chance.choices("abcé", k=chance.randrange(1, 9))) for _ in range(40)]
+    rows = [(n, " ".join(chance.choices(parts, k=chance.randrange(9)))) for n in range(200)]
+    wanted = with_verdicts(rows, 34, 12)
+    assert len({(row[2] > 0, row[-1]) for row in wanted}) == 3
+    got = dedup_substrings(documents(spark, rows), min_bytes=34, lane_size=2, min_words=12)
+    assert Counter(
+        (*counts, tuple(map(tuple, spans)), kept, has_repeats)
+        for *counts, spans, kept, has_repeats in got.drop("text").collect()
+    ) == Counter(wanted)
+
+
+def test_repeated_words_are_found_in_odd_rows_and_in_removed_text(spark):
+    quoted, echoed, twice = (" ".join(f"{letter}{n}" for n in range(50)) for letter in "qet")
+    copied = f"{prose(1, 90)} {quoted} {prose(2, 90)}"
+    rows = [
+        *enumerate(ODD_TEXTS),
+        *[(20, copied), (21, twice)] * 2,
+        (20, prose(3, 90)),
+        (22, f"{echoed} and {echoed}"),
+        (None, quoted),
+        (None, prose(4, 90)),
+    ]
+    got = dedup_substrings(with_clashing_columns(documents(spark, rows)), min_words=50)
+    assert Counter(rows_of(got.select("doc_id", "has_repeats"))) == Counter(repeats_words(rows, 50))
+
+
+def test_an_empty_table_gives_no_verdicts(spark):
+    assert rows_of(dedup_substrings(documents(spark, []), min_words=50)) == []
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(dedup_substrings(documents(spark, []))) == []
