erase_source: scan each table twice before its rewrite, not five times

Symptom: Erasing an outlet read bronze, silver, gold and the warehouse copy five times each before rewriting them, and parsed all of bronze's JSON every time.
Evidence: Row counts, the outlet's urls, hot join keys, rows without a source and rows with one each had their own scan. On 1,000,000 bronze rows the query read 21,484,986 rows in 50 scans and 101 stages.
Fix: One grouped scan now gives the counts, the outlet's urls and the hot keys. Only urls that also occur without a source go into the lookup, so one more scan filters a table. A lookup too large to broadcast takes a third scan, which shuffles only rows that have a url and no source.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1736 -> 1493 s, shuffle 0.87 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 8.25 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7849 -> 6819 s, shuffle 13.38 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 74.99 -> 49.70 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1924 -> 1558 s, shuffle 0.96 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 8.30 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,7 +1,7 @@
 """Erasure job: one outlet's articles leave every layer, the warehouse and the marts."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.text import is_filled, tidy
-from presslake.operators.counting import labelled, sums, union_all
-from presslake.operators.joins import Lookup
+from presslake.operators.counting import labelled, no_rows, sums, union_all
+from presslake.operators.joins import Lookup, salted_join
 from presslake.plans.daily import Site
 from presslake.refine.merged_silver import MergedSilver
 from presslake.sources.files import child, exists, touch
 from presslake.sources.layers import GOLD_LAYER, SILVER_LAYER, TRACED_BRONZE_LAYER
 from presslake.sources.rewrites import Rewrite
-from presslake.sources.scratch import checkpoint
+from presslake.sources.scratch import checkpoint, scratch_table, temporary_tables
 from presslake.warehouse.build import build_models
 from presslake.warehouse.loader import load_gold
 from presslake.warehouse.names import DAILY_TRENDS, DIM_SOURCES, FACT_ARTICLES, RAW_GOLD
@@ -24,6 +24,9 @@ from presslake.warehouse.names import DAILY_TRENDS, DIM_SOURCES, FACT_ARTICLES,
 # The marts whose rows hold figures, and what besides the category identifies such a row.
 _FIGURE_KEYS = {DIM_SOURCES: "source_name", DAILY_TRENDS: "publish_date"}
 
+_PER_CATEGORY = ("layer", "category")
+_PER_URL = ("url_md5", "is_theirs")
+
 
 @dataclass(frozen=True)
 class _Holder:
@@ -51,28 +54,28 @@ def erase_outlet(spark: SparkSession, site: Site, outlet: str) -> DataFrame:
     for holder in holders:
         holder.removal.finish()
 
-    is_named = is_filled(tidy("source"))
-    is_theirs = is_named & (tidy("source") == tidy(F.lit(outlet)))
-    sources = union_all([holder.read().select("source", "url") for holder in holders])
-    their_urls = sources.filter(is_theirs & is_filled("url")).select(_url_hash()).distinct()
     request = hashlib.md5(outlet.strip(" ").lower().encode()).hexdigest()
     notes = child(site.control, "erasure", request)
-    if not exists(spark, child(notes, "_counted")):
-        _census(site, holders).write.parquet(child(notes, "before"), "overwrite")
-        touch(spark, child(notes, "_counted"))
-    their_urls.write.parquet(child(notes, "urls"), "append")
-
-    noted = spark.read.parquet(child(notes, "urls")).distinct()
-    erased_urls = Lookup.measure(noted.withColumn("is_erased", F.lit(True)))
-    for holder in holders:
-        rows = holder.read()
-        unnamed = erased_urls.join(rows.filter(~is_named).select("*", _url_hash()), ["url_md5"])
-        others = unnamed.filter(F.isnull("is_erased")).select(*rows.columns)
-        holder.removal.run(rows.filter(is_named & ~is_theirs).unionByName(others))
+    held = {holder.name: holder.read() for holder in holders}
+    with temporary_tables(spark):
+        counts, their_urls, unnamed_urls = _take_stock(site, held, outlet)
+        if not exists(spark, child(notes, "_counted")):
+            _census(site, counts).write.parquet(child(notes, "before"), "overwrite")
+            touch(spark, child(notes, "_counted"))
+        their_urls.write.parquet(child(notes, "urls"), "append")
+
+        # Only the urls that also occur without a source matter. Either list may be long.
+        noted = spark.read.schema(their_urls.schema).parquet(child(notes, "urls"))
+        shared = unnamed_urls.join(noted.hint("merge"), "url_md5", "left_semi")
+        erased_urls = Lookup.measure(shared.select("url_md5", F.lit(True).alias("is_erased")))
+        for holder in holders:
+            holder.removal.run(_remaining(held[holder.name], outlet, erased_urls, unnamed_urls))
     build_models(site.warehouse)
 
-    report = checkpoint(_report(spark.read.parquet(child(notes, "before")), _census(site, holders)))
-    their_urls.limit(0).write.parquet(notes, "overwrite")
+    left = {holder.name: holder.read() for holder in holders}
+    after = _census(site, _row_counts(left | _facts(site)))
+    report = checkpoint(_report(spark.read.parquet(child(notes, "before")), after))
+    no_rows(spark, noted.schema).write.parquet(notes, "overwrite")
     return report
 
 
@@ -104,18 +107,77 @@ def _holders(spark: SparkSession, site: Site) -> list[_Holder]:
     ]
 
 
-def _url_hash() -> Column:
-    return F.md5("url").alias("url_md5")
+def _facts(site: Site) -> dict[str, DataFrame]:
+    return {FACT_ARTICLES.name: site.warehouse.read(FACT_ARTICLES)}
 
 
-def _census(site: Site, holders: list[_Holder]) -> DataFrame:
-    """Row counts per layer and category. Rows of figures are listed one by one, under a key."""
-    counted = {holder.name: holder.read() for holder in holders}
-    counted[FACT_ARTICLES.name] = site.warehouse.read(FACT_ARTICLES)
-    parts = [
-        labelled(rows.groupBy("category").count(), layer=name, key="", figures="")
-        for name, rows in counted.items()
-    ]
+def _is_theirs(outlet: str) -> Column:
+    return is_filled(tidy("source")) & (tidy("source") == tidy(F.lit(outlet)))
+
+
+def _has_only_url() -> Column:
+    """Whether a row names no source, but has a url that may tie it to one."""
+    return ~is_filled(tidy("source")) & is_filled("url")
+
+
+def _url_hash(where: Column) -> Column:
+    return F.when(where, F.md5("url")).alias("url_md5")
+
+
+def _stacked(tables: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:
+    return union_all([labelled(rows.select(*columns), layer=name) for name, rows in tables.items()])
+
+
+def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return _stacked(tables, "category").groupBy(*_PER_CATEGORY).count()
+
+
+def _take_stock(
+    site: Site, held: Mapping[str, DataFrame], outlet: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All that must be known before rows are removed, from one scan of each table.
+
+    These are the ``count`` per layer and category, the outlet's urls, and the ``count`` of rows
+    without a source per url.
+    """
+    is_theirs = _is_theirs(outlet)
+    url_hash = _url_hash((is_theirs & is_filled("url")) | _has_only_url())
+    groups = (
+        _stacked(held, "category", url_hash, is_theirs.alias("is_theirs"))
+        .groupingSets([_PER_CATEGORY, _PER_URL], *_PER_CATEGORY, *_PER_URL)
+        .count()
+    )
+    stock = scratch_table(groups, "erasure")
+    counts = stock.filter(F.isnotnull("layer")).select(*_PER_CATEGORY, "count")
+    urls = stock.filter(F.isnotnull("url_md5"))
+    return (
+        counts.unionByName(_row_counts(_facts(site))),
+        urls.filter("is_theirs").select("url_md5"),
+        urls.filter("NOT is_theirs").select("url_md5", "count"),
+    )
+
+
+def _remaining(
+    rows: DataFrame, outlet: str, erased_urls: Lookup, unnamed_urls: DataFrame
+) -> DataFrame:
+    """The rows that stay: in one scan without a shuffle, if ``erased_urls`` can be broadcast.
+
+    If not, a second scan picks the rows that their url decides on, and only those are shuffled.
+    """
+    by_url = _has_only_url()
+    others = rows.filter(~_is_theirs(outlet)).select("*", _url_hash(by_url))
+    if erased_urls.small:
+        marked = erased_urls.join(others, ["url_md5"])
+    else:
+        marked = salted_join(
+            others.filter(by_url), erased_urls.table, ["url_md5"], key_counts=unnamed_urls
+        ).unionByName(others.filter(~by_url), allowMissingColumns=True)
+    return marked.filter(F.isnull("is_erased")).select(*rows.columns)
+
+
+def _census(site: Site, counts: DataFrame) -> DataFrame:
+    """The ``counts`` per layer and category, and the rows of figures one by one, under a key."""
+    parts = [labelled(counts, key="", figures="")]
     for table, key in _FIGURE_KEYS.items():
         listed = site.warehouse.read(table).select(
             "category",

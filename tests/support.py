@@ -126,6 +126,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How much a local session has read from files so far. Shuffles are not part of it."""
+    systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(system.getBytesRead() for system in systems)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

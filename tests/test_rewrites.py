@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from presslake.operators.joins import BROADCAST_LIMIT_SETTING
 from presslake.plans.daily import Site
 from presslake.plans.erasure import erase_outlet
 from presslake.refine.merged_silver import MergedSilver
@@ -16,6 +17,7 @@ from presslake.refine.retention import expire, retained
 from presslake.refine.silver import clean
 from presslake.refine.sql import RETAINED_BRONZE
 from presslake.schemas import BRONZE, GOLD, SILVER
+from presslake.sources.files import size_of
 from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER, SILVER_LAYER, Layer
 from presslake.sources.rewrites import UnfinishedRewriteError
 from presslake.sources.stores import FolderStore
@@ -27,8 +29,18 @@ from presslake.streaming.landing import land_in_bronze
 from presslake.streaming.sql import MESSAGE_OUTCOMES
 from presslake.warehouse.build import build_models
 from presslake.warehouse.loader import load_gold
-from presslake.warehouse.names import FACT_ARTICLES
-from tests.support import article, assert_matches_sql, assert_same_rows, delivery, frame, values_of
+from presslake.warehouse.names import FACT_ARTICLES, RAW_GOLD
+from tests.support import (
+    article,
+    assert_matches_sql,
+    assert_same_rows,
+    bytes_read,
+    delivery,
+    frame,
+    rows_of,
+    settings,
+    values_of,
+)
 
 CUT_OFF, TODAY = datetime(2025, 3, 17), date(2025, 4, 3)
 
@@ -131,6 +143,59 @@ def site(spark, tmp_path):
     return Site.under(f"{tmp_path}/lake", *stores)
 
 
+def fill(spark, site, bronze, gold):
+    BRONZE_LAYER.append(frame(spark, bronze, BRONZE), site.bronze)
+    SILVER_LAYER.overwrite(frame(spark, gold, SILVER), site.silver)
+    GOLD_LAYER.overwrite(frame(spark, gold, GOLD), site.gold)
+    load_gold(GOLD_LAYER.read(spark, site.gold), site.warehouse)
+    build_models(site.warehouse)
+
+
+@pytest.mark.parametrize("broadcast_limit, scans", [("1k", 2), (-1, 3)])
+def test_an_erasure_takes_counts_and_urls_from_one_scan(spark, site, broadcast_limit, scans):
+    # Long texts make plain bronze outweigh all else that is read. Its urls exceed the limit.
+    bronze = [delivery(url=str(n), description="x" * 100_000) for n in range(100)]
+    fill(spark, site, [*bronze, delivery(source=None, url="0")], [article()])
+    bronze_bytes, before = size_of(spark, site.bronze), bytes_read(spark)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        erase_outlet(spark, site, "wire")
+    assert round((bytes_read(spark) - before) / bronze_bytes) == scans
+    assert BRONZE_LAYER.read(spark, site.bronze).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_an_erasure_counts_repeats_and_matches_no_blank_url(spark, site, broadcast_limit):
+    going = [
+        {"source": " WIRE ", "url": "theirs"},
+        {"source": "wire", "url": None},
+        {"source": "wire", "url": "", "category": ""},
+        {"source": None, "url": "theirs", "category": None},
+        {"source": "  ", "url": "theirs"},
+    ] * 2
+    staying = [
+        {"source": "other", "url": "theirs"},
+        {"source": None, "url": "Theirs"},
+        {"source": "", "url": ""},
+        {"source": None, "url": None, "category": None},
+    ] * 3
+    rows = going + staying
+    fill(spark, site, [delivery(**row) for row in rows], [article(**row) for row in rows])
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        report = rows_of(erase_outlet(spark, site, "Wire"))
+
+    articles = [article(**row) for row in staying]
+    layers = {
+        "bronze": (BRONZE_LAYER.read(spark, site.bronze), [delivery(**row) for row in staying]),
+        "silver": (SILVER_LAYER.read(spark, site.silver), articles),
+        "gold": (GOLD_LAYER.read(spark, site.gold), articles),
+        RAW_GOLD.name: (site.warehouse.read(RAW_GOLD), articles),
+    }
+    for layer, (stored, expected) in layers.items():
+        assert_same_rows(stored, frame(spark, expected, stored.schema))
+        counts = {row[1]: row[2:] for row in report if row[0] == layer}
+        assert counts == {"health": (15, 6, 0, 9), None: (7, 4, 0, 3)}
+
+
 def test_an_erasure_that_dies_still_knows_the_urls_that_only_bronze_had(spark, site):
     bronze = [delivery(source=" The WIRE", url="theirs"), delivery(source="other", url="theirs")]
     bronze.append(delivery(source=None, url=None))
