daily_refresh: count bronze in the scan that cleans it

Symptom: The daily job's cleaner went through all of bronze's JSON twice, once only to report how many rows it had read.
Evidence: On 1,000,000 bronze rows the count was a stage of 74 tasks that read 540 MB, half of all the bytes that the query read.
Fix: The rows are counted on their way into the cleaner's shuffle. Each task also names its partition, so a task that Spark ran twice is noticed. Only then, or when silver comes out empty, is bronze counted in a pass of its own.
Effect: at 1 GB of input CPU 716 -> 808 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 13.23 -> 7.83 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 247 -> 247 MB; at 6 GB of input CPU 2623 -> 3209 s, shuffle 8.98 -> 8.98 GB, spill 0.00 -> 0.00 GB, read 79.10 -> 46.62 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 816 -> 744 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 13.25 -> 7.85 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 247 -> 247 MB.

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 # The part of a report that counts the rows which none of its named parts does.
 OTHER = "other"
 
+# ``monotonically_increasing_id`` starts each partition at a multiple of this.
+_IDS_PER_PARTITION = 2**33
+
 
 class RowCounter:
     """Counts rows while an action runs anyway, which saves a second pass over the data.
@@ -53,6 +56,31 @@ class RowCounter:
         return self.parts | ({OTHER: remaining} if remaining else {})
 
 
+class ScanCounter:
+    """Counts stored rows on their way into a shuffle, where a ``RowCounter`` may count twice.
+
+    Each task also reports which partition it read. If Spark ran one of them again, its partition
+    turns up twice, and only then are the rows counted in a pass of their own.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._observation = Observation()
+
+    def watch(self) -> DataFrame:
+        """The same rows, for one action that reads them all."""
+        is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+        marked = self._rows.withColumn("_partition", F.when(is_first, F.spark_partition_id()))
+        measures = F.count("*").alias("rows"), F.collect_list("_partition").alias("partitions")
+        return marked.observe(self._observation, *measures).drop("_partition")
+
+    def total(self) -> int:
+        """The count of all rows, once the action has finished with a result that is not empty."""
+        seen = self._observation.get
+        read_once = len(set(seen["partitions"])) == len(seen["partitions"])
+        return seen["rows"] if read_once else self._rows.count()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from presslake.functions.rows import Preference
 from presslake.functions.text import empty_to_null, is_filled, is_proper_title, tidy, tidy_category
 from presslake.functions.times import parse_published
+from presslake.operators.counting import ScanCounter
 from presslake.operators.ranking import first_row
 from presslake.schemas import SILVER
 from presslake.sources.layers import SILVER_LAYER
@@ -82,8 +83,11 @@ def clean(bronze: DataFrame, run_date: date) -> DataFrame:
 
 
 def run_cleaner(bronze: DataFrame, silver_path: str, run_date: date) -> CleanReport:
-    """Rebuild the silver layer in one shuffle. Bronze is counted apart, which decodes no field."""
-    read, written = bronze.count(), SILVER_LAYER.overwrite(clean(bronze, run_date), silver_path)
+    """Rebuild the silver layer in one scan and one shuffle. Bronze is counted on the way."""
+    deliveries = ScanCounter(bronze)
+    written = SILVER_LAYER.overwrite(clean(deliveries.watch(), run_date), silver_path)
+    # Spark may drop the stages behind an empty result from its plan, and their counts with them.
+    read = deliveries.total() if written else bronze.count()
     log.info("cleaned %d bronze rows into %d silver rows", read, written)
     return CleanReport(read, written)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from presslake.operators.components import connected_components
-from presslake.operators.counting import RowCounter
+from presslake.operators.counting import RowCounter, ScanCounter
 from presslake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join
 from presslake.operators.linear import NotConverged, solve_linear
 from presslake.operators.percentiles import exact_percentiles
@@ -146,3 +146,14 @@ def test_rows_are_counted_during_a_write(spark, size):
     rows = spark.range(10).filter(F.col("id") < size).distinct()
     counter.watch(rows, parts={"even": F.col("id") % 2 == 0}).write.save(None, "noop", "overwrite")
     assert (counter.total, counter.parts) == (size, {"even": size // 2})
+
+
+def test_a_scan_that_runs_again_counts_its_rows_once(spark):
+    every_pass = RowCounter()
+    counter = ScanCounter(spark.range(0, 100, numPartitions=8).filter("id >= 40"))
+    shuffled = every_pass.watch(counter.watch()).repartition("id")
+    shuffled._jdf.queryExecution().toRdd().count()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert len(shuffled.collect()) == 60
+    assert (every_pass.total, counter.total()) == (120, 60)

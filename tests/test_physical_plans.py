@@ -45,6 +45,13 @@ def test_the_cleaner_sorts_no_aggregate(bronze, monkeypatch):
     assert "SortAggregate" not in final_plan(write.call_args.args[0])
 
 
+def test_counting_bronze_keeps_the_cleaners_scan_and_shuffle_small(bronze, monkeypatch):
+    monkeypatch.setattr(Layer, "overwrite", write := MagicMock(return_value=0))
+    run_cleaner(bronze, "unused", date(2025, 4, 3))
+    _, before_shuffle = final_plan(write.call_args.args[0]).split(SHUFFLE)
+    assert "WindowGroupLimit" in before_shuffle and "load_timestamp" not in before_shuffle
+
+
 def test_both_sides_of_the_history_join_share_one_scan(bronze):
     assert final_plan(revision_history(bronze)).count("FileScan") == 1
 

@@ -21,7 +21,7 @@ from presslake.schemas import BRONZE, GOLD, SILVER
 from presslake.sources import files
 from presslake.sources.layers import BRONZE_LAYER, GOLD_LAYER
 from presslake.sources.tables import read_table
-from tests.support import article, assert_same_rows, delivery, frame, rows_of, values_of
+from tests.support import article, assert_same_rows, bytes_read, delivery, frame, rows_of, values_of
 
 TODAY = date(2025, 4, 3)
 
@@ -52,6 +52,26 @@ def test_the_cleaner_deduplicates_first_and_validates_after(spark, tmp_path):
     }
 
 
+def test_the_cleaner_reads_bronze_once_and_counts_every_row(spark, tmp_path):
+    source = str(tmp_path / "bronze")
+    rows = [delivery(), delivery(article_id=None, category=""), delivery(article_id="2", url=None)]
+    BRONZE_LAYER.append(frame(spark, [*rows, {}] * 500, BRONZE), source)
+    # A cut-off line and a blank one, made up for the test. Only the first is a row.
+    Path(source, "category=health", "broken.json").write_text('{"article_id": "3", "tit\n\n')
+    before = bytes_read(spark)
+    report = run_cleaner(BRONZE_LAYER.read(spark, source), str(tmp_path / "silver"), TODAY)
+    assert report == CleanReport(2001, 2)
+    assert round((bytes_read(spark) - before) / files.size_of(spark, source)) == 1
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_the_cleaner_counts_a_bronze_of_which_nothing_stays(spark, tmp_path, n_rows):
+    source = str(tmp_path / "bronze")
+    BRONZE_LAYER.append(frame(spark, [delivery(title=None)] * n_rows, BRONZE), source)
+    report = run_cleaner(BRONZE_LAYER.read(spark, source), str(tmp_path / "silver"), TODAY)
+    assert report == CleanReport(n_rows, 0)
+
+
 def test_silver_does_not_depend_on_the_order_of_bronze(spark, bronze, tmp_path):
     run_cleaner(bronze.repartition(5).sortWithinPartitions(F.rand(1)), str(tmp_path), TODAY)
     assert_same_rows(read_silver(spark, str(tmp_path)), clean(bronze, TODAY))
